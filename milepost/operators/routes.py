@@ -47,8 +47,8 @@ def answer_travel_times(requests: DataFrame, tolls: DataFrame) -> DataFrame:
         .withColumn("known", on_route)
         .select(
             *requests.columns,
-            F.when(_is_route(), travel_s).alias("travel_s"),
-            F.when(_is_route(), route_toll).alias("route_toll"),
+            F.when(is_route(), travel_s).alias("travel_s"),
+            F.when(is_route(), route_toll).alias("route_toll"),
         )
     )
 
@@ -60,7 +60,7 @@ def replay_routes(requests: DataFrame, tolls: DataFrame, shard_size: int = 100_0
     stepped through in NumPy. A task gets about ``shard_size`` different journeys that start on
     one road in one period, and that road's conditions for as long as any of them can last.
     """
-    requests = requests.where(_is_route())
+    requests = requests.where(is_route())
     stretch = (*ROAD, "period")
     journeys = (
         requests.select(*_JOURNEY)
@@ -157,7 +157,8 @@ def _on_road(column: str) -> Column:
     return F.col(column).between(FIRST_SEG, LAST_SEG)
 
 
-def _is_route() -> Column:
+def is_route() -> Column:
+    """Whether a request names an expressway and two segments that lie on it."""
     return F.col("xway").isNotNull() & _on_road("s_init") & _on_road("s_end")
 
 

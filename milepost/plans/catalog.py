@@ -5,11 +5,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.plans import answers, intake, journeys, live, safety, spending, tolling, traffic
+from milepost.plans import (
+    answers,
+    forecasts,
+    intake,
+    journeys,
+    live,
+    safety,
+    spending,
+    tolling,
+    traffic,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-SUBJECTS = (answers, intake, traffic, safety, tolling, spending, journeys, live)
+SUBJECTS = (answers, intake, traffic, safety, tolling, spending, journeys, forecasts, live)
 
 
 def named_queries() -> dict[str, Query]:
