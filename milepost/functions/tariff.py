@@ -9,7 +9,7 @@ VELOCITY_PLACES = 6
 _NOISE_PLACES = 11
 
 
-def published_velocity(mean_speed: Column) -> Column:
+def published_velocity(mean_speed: Column | str) -> Column:
     """An average velocity as it is shown and compared with the tariff's limit.
 
     The last bits of a floating-point sum depend on how the rows were partitioned. They are

@@ -43,7 +43,7 @@ def answer(
     traffic = positions if traffic is None else traffic
     with storage.cached(accidents.accident_zones(traffic, rules)) as zones:
         prices = tolls.price_segments(segments.occupied_minutes(traffic), zones, rules)
-        lines = billing.ledger(positions, rules, segment_tolls=prices, accounts=accounts)
+        lines = billing.ledger(records, rules, segment_tolls=prices, accounts=accounts)
         with storage.cached(lines.select(*billing.ACCOUNT_LINE)) as ledger:
             combined = answers.combine(
                 billing.quotes(ledger),

@@ -26,15 +26,15 @@ class Accounts(KeyedTable):
         """Start from the accounts that an earlier system saved."""
         self.upsert(saved.withColumn("origin", F.lit("saved")), OPENING_VERSION)
 
-    def bill(self, positions: DataFrame, run_no: int, rules: Rules = STANDARD) -> None:
+    def bill(self, records: DataFrame, run_no: int, rules: Rules = STANDARD) -> None:
         """Continue the accounts of the vehicles priced in a run, and open those that are new."""
         if self.has(run_no):
             return
-        priced_vehicles = tolls.priceable(positions, rules).select("vid").distinct()
+        priced_vehicles = tolls.priceable(feed.positions(records), rules).select("vid").distinct()
         known = self.read(before=run_no).join(priced_vehicles, "vid", "left_semi")
-        closing = billing.closing_accounts(billing.ledger(positions, rules, accounts=known))
+        ledger = billing.ledger(records, rules, accounts=known, money_only=True)
         origin = F.when(F.col("continued"), "continued").otherwise("new")
-        self.upsert(closing.withColumn("origin", origin), run_no)
+        self.upsert(billing.closing_accounts(ledger).withColumn("origin", origin), run_no)
 
 
 class DailyTotals(KeyedTable):

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.operators import ordering, tolls
+from milepost.functions import tariff
+from milepost.operators import feed, ordering, tolls
 from milepost.operators.joins import lookup
 from milepost.rules import STANDARD, Rules
 from milepost.schema import EXIT_LANE, SEGMENT
@@ -18,16 +19,19 @@ from milepost.schema import EXIT_LANE, SEGMENT
 QUOTED_SEGMENT = tuple(f"quote_{name}" for name in SEGMENT)
 # The ledger columns that answers and accounts need, and so the ones worth caching.
 ACCOUNT_LINE = (*tolls.PRICED_REPORT, "charge", "line_no", "balance")
-_QUOTE_FIELDS = ("time_s", *SEGMENT, "nov", "lav", "in_zone", "toll")
+
+_CONDITIONS = ("nov", "lav", "in_zone")
+_QUOTE_FIELDS = ("time_s", *SEGMENT, *_CONDITIONS, "toll")
 
 
 def ledger(
-    positions: DataFrame,
+    records: DataFrame,
     rules: Rules = STANDARD,
     *,
     segment_tolls: DataFrame | None = None,
     accounts: DataFrame | None = None,
     busy: Sequence[int] | None = None,
+    money_only: bool = False,
 ) -> DataFrame:
     """One line for each quote, with the charge that falls due at it and the balance after it.
 
@@ -36,19 +40,26 @@ def ledger(
     ``balance``. Spark computes only the ones that are used.
 
     Args:
-        positions: The reports to bill.
+        records: The feed whose position reports are billed.
         rules: The tariff and pricing rule.
-        segment_tolls: The prices. By default they are set from ``positions``.
+        segment_tolls: The prices. By default they are set from ``records``.
         accounts: Saved accounts to continue. Each opens its vehicle's ledger with a line brought
             forward, whose ``time_s`` is null and whose ``charge`` is the saved balance.
-        busy: Ids to spread over tasks. By default a light job looks for them in ``positions``.
+        busy: Ids to spread over tasks. By default a light job looks for them in ``records``.
+        money_only: Leave out the traffic conditions behind each toll. Only the few congested
+            minutes then have to be joined to the reports.
     """
+    positions = feed.positions(records)
     if segment_tolls is None:
         segment_tolls = tolls.segment_tolls(positions, rules)
+    if money_only:
+        segment_tolls = segment_tolls.where(tariff.is_congested(rules))
     if busy is None:
-        busy = ordering.busy_vehicles(positions)
+        busy = ordering.busy_vehicles(records)
 
     rows = tolls.price_positions(positions, segment_tolls, rules)
+    if money_only:
+        rows = rows.drop(*_CONDITIONS)
     rows = rows.withColumn("brought_forward", F.lit(None).cast("long"))
     if accounts is not None:
         saved = accounts.select(
@@ -62,12 +73,13 @@ def ledger(
 
 
 def _post(priced: DataFrame, walk: ordering.Walk) -> DataFrame:
-    quotes = walk.with_previous(priced, {"last_seg": "seg"}).where(
+    entries = walk.with_previous(priced, {"last_seg": "seg"}).where(
         ~F.col("last_seg").eqNullSafe(F.col("seg"))
     )
     due = F.when(F.col("lane") != EXIT_LANE, F.col("quote_toll"))
+    previous_quote = {f"quote_{name}": name for name in _QUOTE_FIELDS if name in priced.columns}
     lines = (
-        walk.with_previous(quotes, {f"quote_{name}": name for name in _QUOTE_FIELDS})
+        walk.with_previous(entries, previous_quote)
         .withColumn("charge", F.coalesce("brought_forward", due))
         .drop("last_seg", "brought_forward")
     )

@@ -1,8 +1,5 @@
 """Pick the kinds of record out of the mixed feed. All of these also accept streams."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +9,8 @@ from milepost.functions import clock
 
 def is_position() -> Column:
     """Whether the record is a position report with all the fields that place a vehicle."""
-    filled = [F.col(name).isNotNull() for name in schema.POSITION]
-    return reduce(and_, filled, F.col("rec_type") == schema.POSITION_REPORT)
+    filled = " AND ".join(f"{name} IS NOT NULL" for name in schema.POSITION)
+    return F.expr(f"rec_type = {schema.POSITION_REPORT} AND {filled}")
 
 
 def positions(records: DataFrame, *extra_columns: str) -> DataFrame:

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from milepost.functions import tariff
 from milepost.rules import HOUR_S, MINUTE_S, STANDARD, Rules
 from milepost.schema import ROAD, SEGMENT
+from milepost.session import ship_with_tasks
 from milepost.sources import storage
 
+ship_with_tasks(__name__)
+
 # A cell's number is window_end * _STRIDE + seg, which orders cells by time and then by place.
 _STRIDE = 2**32
 

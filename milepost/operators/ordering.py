@@ -32,13 +32,14 @@ class Walk(Protocol):
 
 
 def busy_vehicles(rows: DataFrame) -> list[int]:
-    """Estimate which ids have more than ``BUSY_ROWS`` rows. This runs one light job.
+    """Estimate which ids have more than ``BUSY_ROWS`` rows. This runs a job over one column.
 
     The list is bounded: it has the busiest ``MAX_BUSY_VEHICLES`` ids, and an id that is left out
     holds less than one part in that many of the rows.
     """
     busiest = (
         rows.select("vid")
+        .dropna()
         .sample(_PROBE_SHARE, seed=0)
         .groupBy("vid")
         .count()

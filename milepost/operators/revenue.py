@@ -98,14 +98,14 @@ def quote_outcomes(ledger: DataFrame) -> DataFrame:
     )
 
 
-def compare_pricing_rules(positions: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+def compare_pricing_rules(records: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Each vehicle's quotes and charges when priced by the closing and by the prior minute."""
-    segment_tolls = tolls.segment_tolls(positions, rules)
-    busy = ordering.busy_vehicles(positions)
+    prices = tolls.segment_tolls(feed.positions(records), rules)
+    busy = ordering.busy_vehicles(records)
 
     def totals(label: str, prior_minute: bool) -> DataFrame:
         pricing = replace(rules, prior_minute=prior_minute)
-        ledger = billing.ledger(positions, pricing, segment_tolls=segment_tolls, busy=busy)
+        ledger = billing.ledger(records, pricing, segment_tolls=prices, busy=busy, money_only=True)
         return billing.account_totals(ledger).toDF("vid", f"{label}_quotes", f"{label}_total")
 
     return (
@@ -118,10 +118,10 @@ def compare_pricing_rules(positions: DataFrame, rules: Rules = STANDARD) -> Data
 
 def late_adjustments(records: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Vehicles whose charges change once the records that missed the live run are counted."""
-    busy = ordering.busy_vehicles(feed.positions(records))
+    busy = ordering.busy_vehicles(records)
 
     def totals(counted: DataFrame, name: str) -> DataFrame:
-        ledger = billing.ledger(feed.positions(counted), rules, busy=busy)
+        ledger = billing.ledger(counted, rules, busy=busy, money_only=True)
         return billing.account_totals(ledger).select("vid", F.col("total_charged").alias(name))
 
     return (

@@ -10,6 +10,9 @@ from milepost.operators import billing
 from milepost.operators.joins import lookup
 from milepost.rules import HOUR_S, MINUTE_S
 from milepost.schema import ASCENDING, DESCENDING, FIRST_SEG, LAST_SEG, ROAD, SEGMENT
+from milepost.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 EMPTY_ROAD_MPH = 60
 SLOWEST_MPH = 1

@@ -38,40 +38,35 @@ def segment_statistics(positions: DataFrame) -> DataFrame:
     the per-segment results are turned back into rows.
     """
     ends = range(MINUTE_S, VELOCITY_WINDOW_S + 1, MINUTE_S)
-    own_block = clock.window_start(VELOCITY_WINDOW_S)
-    last_minute_reached = F.col("time_s").cast("long") + (VELOCITY_WINDOW_S - MINUTE_S)
-    blocks = F.sequence(own_block, last_minute_reached, F.lit(VELOCITY_WINDOW_S))
-    second = F.col("second")
-
-    per_vehicle = (
-        positions.withColumn("block", F.explode(blocks))
-        .withColumn("second", F.col("time_s") - F.col("block"))
-        .groupBy("block", *SEGMENT, "vid")
-        .agg(
-            *[
-                F.avg(
-                    F.when(second.between(end - VELOCITY_WINDOW_S, end - 1), F.col("speed"))
-                ).alias(f"speed_{end}")
-                for end in ends
-            ],
-            *[F.max(second.between(end - MINUTE_S, end - 1)).alias(f"seen_{end}") for end in ends],
+    of_vehicle, of_segment = [], []
+    for end in ends:
+        in_window = f"offset_s BETWEEN {end - VELOCITY_WINDOW_S} AND {end - 1}"
+        in_last_minute = f"offset_s BETWEEN {end - MINUTE_S} AND {end - 1}"
+        of_vehicle += [
+            F.expr(f"avg(speed) FILTER (WHERE {in_window}) AS speed_{end}"),
+            F.expr(f"bool_or({in_last_minute}) AS present_{end}"),
+        ]
+        of_segment.append(
+            F.expr(
+                f"struct(try_cast(block + {end} AS INT) AS window_end,"
+                f" count_if(present_{end}) AS nov, avg(speed_{end}) AS speed)"
+            )
         )
+
+    last_minute_reached = F.col("time_s").cast("long") + (VELOCITY_WINDOW_S - MINUTE_S)
+    blocks = F.sequence(
+        clock.window_start(VELOCITY_WINDOW_S), last_minute_reached, F.lit(VELOCITY_WINDOW_S)
     )
-    windows = [
-        F.struct(
-            (F.col("block") + end).try_cast("int").alias("window_end"),
-            F.count_if(f"seen_{end}").alias("nov"),
-            F.avg(f"speed_{end}").alias("speed"),
-        )
-        for end in ends
-    ]
     return (
-        per_vehicle.groupBy("block", *SEGMENT)
-        .agg(F.array(*windows).alias("windows"))
+        positions.withColumn("block", F.explode(blocks))
+        .withColumn("offset_s", F.col("time_s") - F.col("block"))
+        .groupBy("block", *SEGMENT, "vid")
+        .agg(*of_vehicle)
+        .groupBy("block", *SEGMENT)
+        .agg(F.array(*of_segment).alias("windows"))
         .select(*SEGMENT, F.inline("windows"))
         .where(F.col("speed").isNotNull())
-        .withColumn("lav", tariff.published_velocity(F.col("speed")))
-        .select("window_end", *SEGMENT, "nov", "lav")
+        .select("window_end", *SEGMENT, "nov", tariff.published_velocity("speed").alias("lav"))
     )
 
 

@@ -19,8 +19,9 @@ def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and sum of tolls on each trip."""
-    positions = tables.positions(spark, data_dir)
-    return sessions.trip_bills(positions, billing.charges(billing.ledger(positions)))
+    records = tables.car_reports(spark, data_dir)
+    charges = billing.charges(billing.ledger(records, money_only=True))
+    return sessions.trip_bills(feed.positions(records), charges)
 
 
 def travel_time_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,4 +40,5 @@ def route_replay_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expected_onward_toll(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a vehicle in each segment can expect to pay from there on."""
-    return routes.expected_onward_toll(billing.ledger(tables.positions(spark, data_dir)))
+    ledger = billing.ledger(tables.car_reports(spark, data_dir), money_only=True)
+    return routes.expected_onward_toll(ledger)

@@ -22,14 +22,15 @@ def history_day_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of daily totals after the run's charges have replaced its provisional entries."""
     totals = closing.DailyTotals(spark, storage.scratch_path(spark, "daily-totals"))
     totals.open(tables.toll_history(spark, data_dir))
-    totals.close_day(billing.charges(billing.ledger(tables.positions(spark, data_dir))))
+    ledger = billing.ledger(tables.car_reports(spark, data_dir), money_only=True)
+    totals.close_day(billing.charges(ledger))
     return totals.read()
 
 
 def vehicle_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """One statement per vehicle, over its history and its charges in the run."""
-    run_totals = billing.account_totals(billing.ledger(tables.positions(spark, data_dir)))
-    return history.statements(daily_toll_totals(spark, data_dir), run_totals)
+    ledger = billing.ledger(tables.car_reports(spark, data_dir), money_only=True)
+    return history.statements(daily_toll_totals(spark, data_dir), billing.account_totals(ledger))
 
 
 def top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:

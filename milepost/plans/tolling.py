@@ -30,35 +30,35 @@ def priced_reports_prior_minute(spark: SparkSession, data_dir: str) -> DataFrame
 
 def toll_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toll and velocity that each vehicle is told on entering a segment."""
-    return billing.notifications(_ledger(spark, data_dir))
+    return billing.notifications(billing.ledger(tables.car_reports(spark, data_dir)))
 
 
 def toll_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of charges: each quote, due when its segment is left other than by exit."""
-    return storage.stage(billing.assessments(_ledger(spark, data_dir)), "toll-assessments")
+    return storage.stage(billing.assessments(_money_ledger(spark, data_dir)), "toll-assessments")
 
 
 def running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's balance after every one of its charges."""
-    return billing.running_balance(_ledger(spark, data_dir))
+    return billing.running_balance(_money_ledger(spark, data_dir))
 
 
 def account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's number of quotes and total charged in the run."""
-    return billing.account_totals(_ledger(spark, data_dir))
+    return billing.account_totals(_money_ledger(spark, data_dir))
 
 
 def account_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to each balance request: the vehicle's charges up to that second."""
     requests = feed.balance_requests(tables.car_reports(spark, data_dir))
-    return billing.answer_balances(requests, _ledger(spark, data_dir))
+    return billing.answer_balances(requests, _money_ledger(spark, data_dir))
 
 
 def account_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account table after the run has been billed on top of the saved accounts."""
     accounts = closing.Accounts(spark, storage.scratch_path(spark, "accounts"))
     accounts.open(tables.vehicle_accounts(spark, data_dir))
-    accounts.bill(tables.positions(spark, data_dir), run_no=1)
+    accounts.bill(tables.car_reports(spark, data_dir), run_no=1)
     return accounts.read()
 
 
@@ -78,12 +78,12 @@ def late_billing_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toll_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and payers per segment, direction, expressway and network."""
-    return revenue.rollup(billing.charges(_ledger(spark, data_dir)))
+    return revenue.rollup(billing.charges(_money_ledger(spark, data_dir)))
 
 
 def quote_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's quoted tolls, split into charged, cancelled and still open."""
-    return revenue.quote_outcomes(_ledger(spark, data_dir))
+    return revenue.quote_outcomes(_money_ledger(spark, data_dir))
 
 
 def pricing_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,8 @@ def tariff_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
         Rules(nov_limit=nov_limit, lav_limit=lav_limit)
         for nov_limit, lav_limit in product(TRIAL_NOV_LIMITS, TRIAL_LAV_LIMITS)
     ]
-    return revenue.under_tariffs(billing.charges(_ledger(spark, data_dir)), tariffs)
+    ledger = billing.ledger(tables.car_reports(spark, data_dir))
+    return revenue.under_tariffs(billing.charges(ledger), tariffs)
 
 
 def _priced(positions: DataFrame, rules: Rules) -> DataFrame:
@@ -105,5 +106,5 @@ def _priced(positions: DataFrame, rules: Rules) -> DataFrame:
     return priced.select(*tolls.PRICED_REPORT)
 
 
-def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return billing.ledger(tables.positions(spark, data_dir))
+def _money_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return billing.ledger(tables.car_reports(spark, data_dir), money_only=True)

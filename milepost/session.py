@@ -1,12 +1,16 @@
 """A Spark session with the settings that suit these jobs."""
 
+import sys
 from collections.abc import Mapping
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A live micro-batch reuses several hundred generated classes; Spark keeps 100 by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -19,3 +23,8 @@ def build_session(
     """Start or reuse a session. Leave ``master`` out when spark-submit provides it."""
     builder = SparkSession.builder.appName("milepost").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's pandas helpers along with their tasks, so executors need not install it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

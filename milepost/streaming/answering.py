@@ -95,7 +95,7 @@ def _start_billing(
     def handle(batch: SettledBatch) -> None:
         prices = tolls.segment_tolls(batch.traffic, rules)
         ledger = billing.ledger(
-            batch.positions, rules, segment_tolls=prices, accounts=accounts.before(batch)
+            batch.records, rules, segment_tolls=prices, accounts=accounts.before(batch)
         )
         with storage.cached(ledger.select(*billing.ACCOUNT_LINE)) as lines:
             output.append(result(batch, lines), batch.number)
