@@ -28,12 +28,11 @@ def answer_travel_times(requests: DataFrame, tolls: DataFrame) -> DataFrame:
     A road's segments are packed into one row per minute, at most a hundred to a row, so that a
     request needs a single lookup however long its route is.
     """
-    key = ("window_end", *ROAD)
-    mile_s = HOUR_S / F.greatest("lav", F.lit(SLOWEST_MPH))
+    mile_s = (HOUR_S / F.greatest("lav", F.lit(SLOWEST_MPH))).alias("mile_s")
     roads = (
         tolls.where(_on_road("seg"))
-        .groupBy(*key)
-        .agg(F.sort_array(F.collect_list(F.struct("seg", mile_s.alias("mile_s"), "toll"))).alias("known"))
+        .groupBy("window_end", "xway", F.col("dir").alias("heading"))
+        .agg(F.sort_array(F.collect_list(F.struct("seg", mile_s, "toll"))).alias("known"))
     )
     low, high = F.least("s_init", "s_end"), F.greatest("s_init", "s_end")
     on_route = F.filter(F.coalesce("known", F.array()), lambda mile: mile["seg"].between(low, high))
@@ -44,9 +43,11 @@ def answer_travel_times(requests: DataFrame, tolls: DataFrame) -> DataFrame:
     route_toll = F.aggregate(
         "known", F.lit(0).cast("long"), lambda total, mile: total + mile["toll"]
     )
-    asked = requests.withColumns({"dir": _direction(), "window_end": clock.window_start(MINUTE_S)})
+    asked = requests.select(
+        "*", _direction().alias("heading"), clock.window_start(MINUTE_S).alias("window_end")
+    )
     return (
-        lookup(asked, roads, key)
+        lookup(asked, roads, ["window_end", "xway", "heading"])
         .withColumn("known", on_route)
         .select(
             *requests.columns,

@@ -64,17 +64,18 @@ def for_each_settled(
         released.write.mode("overwrite").parquet(journal.folder(number))
         records = journal.read([number], released.schema)
         first_s = records.agg(F.min("time_s")).first()[0]
-        if first_s is None:
-            return
-        storage.first_marked(spark, marker(number))
 
         # Every batch with records moves time on by at least one window.
         with_records = (n for n in journal.newest_first(number) if storage.exists(spark, marker(n)))
-        recent = [number, *islice(with_records, LOOKBACK_S // REPORT_INTERVAL_S)]
-        traffic = journal.read(recent, released.schema).where(
-            F.col("time_s") >= first_s - LOOKBACK_S
-        )
-        handle(SettledBatch(number, records, feed.positions(traffic)))
+        earlier = list(islice(with_records, LOOKBACK_S // REPORT_INTERVAL_S))
+        if first_s is not None:
+            storage.first_marked(spark, marker(number))
+            recent = journal.read([number, *earlier], released.schema)
+            traffic = recent.where(F.col("time_s") >= first_s - LOOKBACK_S)
+            handle(SettledBatch(number, records, feed.positions(traffic)))
+        elif number > 0 and not earlier:
+            # The first batch is always empty. If more are, the output should still come to exist.
+            handle(SettledBatch(number, records, feed.positions(records)))
 
     is_wanted = feed.is_position() | F.col("rec_type").isin(list(request_types))
     wanted = windows.on_event_time(stream).where(is_wanted).select(*_FIELDS, "event_time")

@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             # The rest only trims the fixed cost of running thousands of tiny jobs.
             "spark.buffer.pageSize": "1m",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         },
@@ -41,6 +41,13 @@ def rough_dir(tmp_path_factory):
     return rough_data.write_tables(tmp_path_factory.mktemp("rough"), rough_data.tables())
 
 
+@pytest.fixture(scope="session")
+def flooded_dir(tmp_path_factory):
+    """Rough tables in which one vehicle id, segment and second hold most of the feed."""
+    flooded = rough_data.tables(seed=8, flood=40_000)
+    return rough_data.write_tables(tmp_path_factory.mktemp("flooded"), flooded)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """All input tables, without a single row."""

@@ -43,15 +43,13 @@ UNUSUAL_LINES = [
 ]
 
 
-def tables(seed=7):
-    """The rows of all five input tables."""
+def tables(seed=7, flood=0):
+    """The rows of all five input tables, with ``flood`` copies of one report added to the feed."""
     rng = random.Random(seed)
     reports = _damaged(rng, _queues(rng) + _pile_up() + _cloned_id(rng) + _requests(rng))
     history = _history(rng)
-    # One report is repeated until its vehicle, segment and second hold most of the feed.
-    flood = [position(CLONED_VID, 345, 3, speed=0)] * 20_000
     return {
-        "car_reports": reports + flood,
+        "car_reports": reports + [position(CLONED_VID, 345, 3, speed=0)] * flood,
         "toll_history": history,
         "vehicle_accounts": [
             (vid, rng.choice([0, 12, 2**33]), rng.randrange(4), rng.choice([0, 8, 50]))

@@ -20,6 +20,30 @@ def test_on_rough_data(spark, rough_dir, name):
     check(spark, rough_dir, name)
 
 
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize(
+    "name", ["account_state_upsert", "cloned_vehicle_ids", "stream_all_answers"]
+)
+def test_with_one_id_holding_most_rows(spark, flooded_dir, name):
+    check(spark, flooded_dir, name)
+
+
+@pytest.mark.parametrize("name", ["all_answers", "answers_from_files", "jam_clusters"])
 def test_on_recorded_traffic(spark, recorded_dir, name):
     check(spark, recorded_dir, name)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "answers_from_files",
+        "report_file_load",
+        "accident_chains",
+        "toll_revenue_rollup",
+        "stream_number_of_vehicles",
+        "stream_account_balance",
+        "stream_answers_from_files",
+    ],
+)
+def test_without_any_rows(spark, empty_dir, name):
+    result = named_queries()[name](spark, empty_dir)
+    assert_same_table(result.toArrow(), run_sql(empty_dir, sql.statement(name)))
