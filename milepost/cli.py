@@ -119,7 +119,7 @@ def _add_answer_options(options: argparse.ArgumentParser) -> None:
         if rule.type is bool:
             rules.add_argument(flag, action="store_true")
         else:
-            rules.add_argument(flag, type=rule.type, default=rule.default, metavar=str(rule.default))
+            rules.add_argument(flag, type=int, default=rule.default, metavar=str(rule.default))
 
 
 def _rules(args: argparse.Namespace) -> Rules:

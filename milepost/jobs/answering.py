@@ -92,9 +92,10 @@ def answer_files(
     totals_path = storage.scratch_path(spark, "daily-totals")
     daily_totals = loading.load_history(spark, history_path, totals_path, f"{rejects_path}/history")
 
-    parsed = loading.parse_report_files(spark, reports_path)
-    storage.save(parsing.malformed(parsed), f"{rejects_path}/reports")
-    records = storage.stage(parsing.well_formed(parsed).select(*schema.RECORD.names), "records")
+    report_lines = text.read_lines(spark, reports_path)
+    storage.save(parsing.malformed(report_lines, schema.RECORD), f"{rejects_path}/reports")
+    parsed = parsing.well_formed(report_lines, schema.RECORD)
+    records = storage.stage(parsed.select(*schema.ANSWERED_FIELDS), "records")
 
     with answer(records, daily_totals, rules) as answered:
         lines = answers.to_lines(answers.stamp(answered.answers, started_at))

@@ -7,16 +7,12 @@ from pyspark.sql import functions as F
 
 from milepost import schema
 from milepost.operators import feed, history, parsing, quality
+from milepost.operators.joins import lookup
 from milepost.sources import storage, text
 
 log = logging.getLogger(__name__)
 
 
-def parse_report_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the report files at ``path``, with its 15 fields or its ``fault``."""
-    return parsing.parse_lines(text.read_lines(spark, path), schema.RECORD)
-
-
 def load_reports(
     spark: SparkSession, input_path: str, table_path: str, quarantine_path: str
 ) -> DataFrame:
@@ -25,9 +21,10 @@ def load_reports(
     Both tables are partitioned by file name, and a load replaces only the partitions of its own
     files. New files therefore add rows, and loading a file again adds none.
     """
-    parsed = parse_report_files(spark, input_path)
-    records = parsing.well_formed(parsed).select("file_name", *schema.RECORD.names)
-    for rows, path in ((records, table_path), (parsing.malformed(parsed), quarantine_path)):
+    lines = text.read_lines(spark, input_path)
+    records = parsing.well_formed(lines, schema.RECORD)
+    rejects = parsing.malformed(lines, schema.RECORD)
+    for rows, path in ((records, table_path), (rejects, quarantine_path)):
         by_file = rows.write.partitionBy("file_name").option("partitionOverwriteMode", "dynamic")
         by_file.mode("overwrite").parquet(path)
     return spark.read.schema(records.schema).parquet(table_path).drop("file_name")
@@ -41,11 +38,12 @@ def load_history(
     Part of a file would give wrong totals, so one malformed line refuses its whole file. The
     table at ``refusals_path`` lists the refused files with their malformed lines.
     """
-    parsed = parsing.parse_lines(text.read_lines(spark, input_path), schema.HISTORY)
-    refusals = storage.save(parsing.malformed(parsed), refusals_path)
+    lines = text.read_lines(spark, input_path)
+    refusals = storage.save(parsing.malformed(lines, schema.HISTORY), refusals_path)
     if not refusals.isEmpty():
         log.warning("Some history files were refused; they are listed in %s", refusals_path)
-    accepted = parsed.join(refusals.select("file_name"), "file_name", "left_anti")
+    tolls = parsing.well_formed(lines, schema.HISTORY)
+    accepted = lookup(tolls, refusals.select("file_name").distinct(), ["file_name"], "left_anti")
     return storage.save(history.daily_totals(accepted), table_path)
 
 

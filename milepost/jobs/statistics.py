@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.jobs import loading
 from milepost.operators import feed, parsing, segments
-from milepost.schema import SEGMENT_WINDOW
-from milepost.sources import storage
+from milepost.schema import RECORD, SEGMENT_WINDOW
+from milepost.sources import storage, text
 
 _KEY_FIELDS = "window_end int, xway long, dir int, seg int"
 
@@ -16,7 +15,7 @@ def write_segment_statistics(spark: SparkSession, reports_path: str, output_path
 
     Their lines are ``window_end,xway,dir,seg,nov`` and ``window_end,xway,dir,seg,lav``.
     """
-    records = parsing.well_formed(loading.parse_report_files(spark, reports_path))
+    records = parsing.well_formed(text.read_lines(spark, reports_path), RECORD)
     with storage.cached(segments.segment_statistics(feed.positions(records))) as statistics:
         counts = statistics.where(F.col("nov") > 0).drop("lav")
         counts.write.mode("overwrite").csv(f"{output_path}/counts")
@@ -27,4 +26,5 @@ def read_segment_statistics(spark: SparkSession, path: str) -> DataFrame:
     """Both folders as one table. ``nov`` is null for a minute that has only a velocity."""
     counts = spark.read.csv(f"{path}/counts", f"{_KEY_FIELDS}, nov long")
     velocities = spark.read.csv(f"{path}/velocities", f"{_KEY_FIELDS}, lav double")
-    return velocities.join(counts, list(SEGMENT_WINDOW), "left").select(*SEGMENT_WINDOW, "nov", "lav")
+    joined = velocities.join(counts, list(SEGMENT_WINDOW), "left")
+    return joined.select(*SEGMENT_WINDOW, "nov", "lav")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from milepost.models.learning import TRAINING_END_S, fit_value
 from milepost.operators import routes, segments, trips
-from milepost.rules import HOUR_S
+from milepost.rules import HOUR_S, TRIP_GAP_S
 from milepost.schema import ROAD
 from milepost.sources import storage
 
@@ -25,7 +25,9 @@ def predict_durations(positions: DataFrame, training_end_s: int = TRAINING_END_S
     delay_s = F.greatest(F.col("travel_s") - miles * HOUR_S / routes.EMPTY_ROAD_MPH, F.lit(0))
     predicted = fit_value(training, [miles, F.sqrt(delay_s)], "duration_s", F.col("travel_s"))
 
-    later = trips.trips(positions).where(F.col("start_s") >= training_end_s)
+    # Whether a report starts a trip shows from the last two minutes before it.
+    recent = positions.where(F.col("time_s") >= training_end_s - TRIP_GAP_S)
+    later = trips.trips(recent).where(F.col("start_s") >= training_end_s)
     return _examples(later, conditions).select(
         "vid",
         *ROAD,

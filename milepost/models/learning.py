@@ -22,7 +22,9 @@ TRAINING_END_S = 2 * HOUR_S
 _RIDGE = 1e-4
 
 
-def fit_value(training: DataFrame, features: Sequence[Column], label: str, default: Column) -> Column:
+def fit_value(
+    training: DataFrame, features: Sequence[Column], label: str, default: Column
+) -> Column:
     """A least-squares prediction of ``label``; ``default`` if there is nothing to learn from."""
     examples = _examples(training, features, label)
     if not _label_varies(examples):
@@ -30,7 +32,9 @@ def fit_value(training: DataFrame, features: Sequence[Column], label: str, defau
     return _linear_score(LinearRegression(regParam=_RIDGE, solver="normal"), examples, features)
 
 
-def fit_chance(training: DataFrame, features: Sequence[Column], label: str, default: Column) -> Column:
+def fit_chance(
+    training: DataFrame, features: Sequence[Column], label: str, default: Column
+) -> Column:
     """The chance that the boolean ``label`` is true; ``default`` unless both outcomes occur."""
     examples = _examples(training, features, label)
     if not _label_varies(examples):

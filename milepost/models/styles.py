@@ -32,7 +32,9 @@ def assign_profiles(vehicles: DataFrame, n_profiles: int = 3) -> DataFrame:
     """Add a ``profile`` by k-means on the standardized ``HABITS``; profile 0 is the slowest."""
     vehicles = storage.stage(vehicles, "driving-habits")
     moments = vehicles.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in HABITS]).first()
-    scores = [(F.col(name) - mean) / spread for name, (mean, spread) in zip(HABITS, moments) if spread]
+    scores = [
+        (F.col(name) - mean) / spread for name, (mean, spread) in zip(HABITS, moments) if spread
+    ]
     if not scores:
         return vehicles.withColumn("profile", F.lit(0))
 

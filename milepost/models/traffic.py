@@ -41,7 +41,7 @@ def segment_features(positions: DataFrame) -> DataFrame:
     averages = {
         "usual_speed": (F.sum("speed").over(so_far) + _PRIOR_MINUTES * EMPTY_ROAD_MPH) / n_minutes,
         "congested_share": F.count_if(tariff.is_congested()).over(so_far) / n_minutes,
-        "speed_around": F.sum(F.col("speed") * F.col("nov")).over(around) / F.sum("nov").over(around),
+        "speed_around": F.sum(F.expr("speed * nov")).over(around) / F.sum("nov").over(around),
     }
     return (
         segments.occupied_minutes(positions)

@@ -52,6 +52,31 @@ def stamp(answers: DataFrame, started_at: float) -> DataFrame:
     return answers.withColumn("emit", F.floor(elapsed))
 
 
+def reconcile(delivered: DataFrame, correct: DataFrame) -> DataFrame:
+    """For each type, how many ``delivered`` answers are among the ``correct`` ones.
+
+    Equal answers are matched one to one. An answer with a wrong value counts both as wrong and,
+    for the right one that it stands in for, as missing.
+    """
+    delivered = delivered.select(*schema.ANSWER_COLUMNS, F.lit(True).alias("is_delivered"))
+    correct = correct.select(*schema.ANSWER_COLUMNS, F.lit(False).alias("is_delivered"))
+    n_confirmed = F.sum(F.least("n_delivered", "n_correct"))
+    return (
+        delivered.unionByName(correct)
+        .groupBy(*schema.ANSWER_COLUMNS)
+        .agg(
+            F.count_if("is_delivered").alias("n_delivered"),
+            F.count_if(~F.col("is_delivered")).alias("n_correct"),
+        )
+        .groupBy("answer_type")
+        .agg(
+            n_confirmed.alias("n_confirmed"),
+            (F.sum("n_delivered") - n_confirmed).alias("n_wrong"),
+            (F.sum("n_correct") - n_confirmed).alias("n_missing"),
+        )
+    )
+
+
 def to_lines(answers: DataFrame) -> DataFrame:
     """Format stamped answers as ``line_text``. A null leaves its field empty."""
     line = F.coalesce(

@@ -19,12 +19,13 @@ def speed_grid(statistics: DataFrame) -> DataFrame:
     measured_at = F.col("measured_at")
     last_occupied = F.max(F.when(F.col("nov") > 0, measured_at)).over(segment)
     before_next = F.lead(measured_at).over(segment.orderBy(measured_at)) - MINUTE_S
+    valid_minutes = F.sequence(measured_at, "valid_until", F.lit(MINUTE_S))
     age_s = F.col("window_end") - measured_at
     return (
         statistics.withColumnRenamed("window_end", "measured_at")
         .withColumn("valid_until", F.least(last_occupied, before_next))
         .where(measured_at <= F.col("valid_until"))
-        .withColumn("window_end", F.explode(F.sequence(measured_at, "valid_until", F.lit(MINUTE_S))))
+        .withColumn("window_end", F.explode(valid_minutes))
         .select(
             *SEGMENT,
             "window_end",

@@ -8,7 +8,7 @@ from milepost.operators import accidents
 from milepost.operators.episodes import EPISODE, with_episode_start
 from milepost.operators.joins import lookup
 from milepost.rules import REPORT_INTERVAL_S, STANDARD, STOP_WINDOW_S, Rules
-from milepost.schema import ROAD, SEGMENT, SEGMENT_WINDOW
+from milepost.schema import ROAD, SEGMENT_WINDOW
 from milepost.sources import storage
 
 

@@ -23,7 +23,9 @@ ship_with_tasks(__name__)
 _STRIDE = 2**32
 
 
-def jam_clusters(minutes: DataFrame, rules: Rules = STANDARD, tile_s: int = 6 * HOUR_S) -> DataFrame:
+def jam_clusters(
+    minutes: DataFrame, rules: Rules = STANDARD, tile_s: int = 6 * HOUR_S
+) -> DataFrame:
     """One row for each jam among the occupied ``minutes``, with its origin, extent and size."""
     cells = minutes.where(tariff.is_slow(rules)).select(
         *SEGMENT, "window_end", "nov", F.floor(F.col("window_end") / tile_s).alias("tile")

@@ -16,7 +16,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     task. Joining on a hash of the key as well gives the table its own shuffle, and gives the
     sort a selective prefix. Spark still broadcasts a table that it finds small enough.
     """
-    key_hash = F.xxhash64(*[F.col(name).cast("long") for name in key])
+    types = dict(table.dtypes)
+    key_hash = F.xxhash64(*[F.col(name).try_cast(types[name]) for name in key])
     return (
         rows.withColumn("key_hash", key_hash)
         .join(table.withColumn("key_hash", key_hash), ["key_hash", *key], how)

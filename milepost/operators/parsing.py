@@ -7,7 +7,7 @@ anything but an optional sign and ASCII digits in every field is a fault.
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,12 +17,13 @@ BAD_NUMBER = "bad_number"
 FAULTS = (BLANK, WRONG_WIDTH, BAD_NUMBER)
 
 _INTEGER = "[+-]?+[0-9]++"
+_SHORT_ENOUGH_TO_FIT = {"int": "[+-]?+[0-9]{1,9}+", "bigint": "[+-]?+[0-9]{1,18}+"}
 
 
 def parse_lines(lines: DataFrame, layout: StructType) -> DataFrame:
     """Add the fields of ``layout`` from ``line_text``, and ``fault``, null on well-formed lines."""
     text = F.col("line_text")
-    all_integers = text.rlike(r"\A" + ",".join([_INTEGER] * len(layout)) + r"\z")
+    all_integers = _consists_of([_INTEGER] * len(layout))
     fields = [
         F.col("parts")[place].try_cast(field.dataType).alias(field.name)
         for place, field in enumerate(layout)
@@ -42,24 +43,43 @@ def parse_lines(lines: DataFrame, layout: StructType) -> DataFrame:
     )
 
 
-def well_formed(parsed: DataFrame) -> DataFrame:
-    """Parsed lines without a fault."""
-    return parsed.where(F.col("fault").isNull())
+def well_formed(lines: DataFrame, layout: StructType) -> DataFrame:
+    """The fields of each line without a fault, with its ``file_name``."""
+    parsed = parse_lines(lines, layout)
+    return parsed.where(F.col("fault").isNull()).select("file_name", *layout.names)
 
 
-def malformed(parsed: DataFrame) -> DataFrame:
-    """Faulty lines, unchanged, with their file and what is wrong with them."""
+def malformed(lines: DataFrame, layout: StructType) -> DataFrame:
+    """Faulty lines, unchanged, with their file and what is wrong with them.
+
+    A line of short integers cannot be faulty, so nearly all lines are passed over unparsed.
+    """
+    is_plain = _consists_of([_SHORT_ENOUGH_TO_FIT[f.dataType.simpleString()] for f in layout])
+    parsed = parse_lines(lines.where(~is_plain), layout)
     return parsed.where(F.col("fault").isNotNull()).select("file_name", "line_text", "fault")
 
 
+def damaged_files(malformed: DataFrame) -> DataFrame:
+    """For each file with :func:`malformed` lines, their number by fault and one example."""
+    return malformed.groupBy("file_name").agg(*_fault_counts(), F.max("line_text").alias("example"))
+
+
 def audit_files(parsed: DataFrame) -> DataFrame:
     """For each report file, its lines by fault and the span of time that the good ones cover."""
     accepted = F.col("fault").isNull()
     time_s = F.when(accepted, F.col("time_s"))
     return parsed.groupBy("file_name").agg(
         F.count("*").alias("n_lines"),
-        *[F.count_if(F.col("fault") == fault).alias(f"n_{fault}") for fault in FAULTS],
+        *_fault_counts(),
         F.count_if(accepted).alias("n_accepted"),
         F.min(time_s).alias("first_time_s"),
         F.max(time_s).alias("last_time_s"),
     )
+
+
+def _fault_counts() -> list[Column]:
+    return [F.count_if(F.col("fault") == fault).alias(f"n_{fault}") for fault in FAULTS]
+
+
+def _consists_of(field_patterns: list[str]) -> Column:
+    return F.col("line_text").rlike(r"\A" + ",".join(field_patterns) + r"\z")

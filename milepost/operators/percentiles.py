@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def histogram(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+def histogram(rows: DataFrame, group: Sequence[str], value: str, *others: Column) -> DataFrame:
     """For each group and value: its ``n`` rows, ``n_up_to`` it, and ``n_all`` in the group.
 
     Counting comes first, so a group is only as large as its number of different values.
+    ``others`` are further aggregates of the rows with each value.
     """
     whole_group = Window.partitionBy(*group)
     return (
         rows.groupBy(*group, value)
-        .agg(F.count("*").alias("n"))
+        .agg(F.count("*").alias("n"), *others)
         .withColumns(
             {
                 "n_up_to": F.sum("n").over(whole_group.orderBy(value)),
@@ -28,3 +29,8 @@ def percentile(value: str, percent: int) -> Column:
     """Aggregate of a histogram: the smallest value that ``percent`` of the rows do not exceed."""
     reached = F.col("n_up_to") * 100 >= F.col("n_all") * percent
     return F.min(F.when(reached, F.col(value))).alias(f"p{percent}_{value}")
+
+
+def mean(value: str) -> Column:
+    """Aggregate of a histogram: the mean value of its rows."""
+    return (F.sum(F.col("n") * F.col(value)) / F.sum("n")).alias(f"mean_{value}")

@@ -140,7 +140,9 @@ def cloned_vehicle_ids(positions: DataFrame) -> DataFrame:
 
 
 def _jumps(positions: DataFrame, walk: ordering.Walk) -> DataFrame:
-    steps = walk.with_previous(positions, {"from_s": "time_s", "from_xway": "xway", "from_seg": "seg"})
+    steps = walk.with_previous(
+        positions, {"from_s": "time_s", "from_xway": "xway", "from_seg": "seg"}
+    )
     soon_after = F.col("time_s").cast("long") - F.col("from_s") <= REPORT_INTERVAL_S
     far_away = (F.col("xway") != F.col("from_xway")) | (
         F.abs(F.col("seg") - F.col("from_seg")) > MAX_SEGMENT_STEP

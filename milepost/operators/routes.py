@@ -138,14 +138,17 @@ def expected_onward_toll(ledger: DataFrame) -> DataFrame:
         .groupBy(*SEGMENT, came_from)
         .agg(F.count("*").alias("n_quotes"), F.sum("charge").alias("revenue"))
         .groupBy(*ROAD)
-        .applyInPandas(_solve_road, "xway long, dir int, seg int, n_quotes long, onward_toll double")
+        .applyInPandas(
+            _solve_road, "xway long, dir int, seg int, n_quotes long, onward_toll double"
+        )
     )
 
 
 def _solve_road(road: tuple, arrivals: pd.DataFrame) -> pd.DataFrame:
     """Back-substitute along one road. An arrival from its own segment is a quote but no move."""
     xway, direction = road
-    n_quotes = arrivals.groupby("seg")["n_quotes"].sum().sort_index(ascending=direction == DESCENDING)
+    n_quotes = arrivals.groupby("seg")["n_quotes"].sum()
+    n_quotes = n_quotes.sort_index(ascending=bool(direction == DESCENDING))
     moves = arrivals[arrivals["from_seg"] != arrivals["seg"]]
     origin, target = (n_quotes.index.get_indexer(moves[end]) for end in ("from_seg", "seg"))
     n_moves, revenue = moves["n_quotes"].to_numpy(), moves["revenue"].to_numpy(np.float64)

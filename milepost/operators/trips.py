@@ -1,10 +1,10 @@
 """Trips: a vehicle's positions on one road, up to a silence of more than two minutes."""
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from milepost.functions import clock
-from milepost.operators.percentiles import histogram, percentile
+from milepost.operators.percentiles import histogram, mean, percentile
 from milepost.rules import TRIP_GAP_S
 from milepost.schema import EXIT_LANE, ROAD
 
@@ -53,19 +53,23 @@ def trip_bills(positions: DataFrame, charges: DataFrame) -> DataFrame:
 
 def origin_destination_flows(trips: DataFrame) -> DataFrame:
     """Finished trips, vehicles and travel times between each entry and exit segment."""
-    route = [*ROAD, "entry_seg", "exit_seg"]
-    finished = trips.where("exited").withColumn("duration_s", F.col("end_s") - F.col("start_s"))
-    counts = finished.groupBy(*route).agg(
-        F.count("*").alias("n_trips"),
-        F.count_distinct("vid").alias("n_vehicles"),
-        F.avg("duration_s").alias("mean_duration_s"),
+    route = (*ROAD, "entry_seg", "exit_seg")
+    # Trips are already partitioned by vehicle and road, so this window needs no shuffle.
+    is_first = F.row_number().over(Window.partitionBy("vid", *route).orderBy("start_s")) == 1
+    finished = trips.where("exited").withColumns(
+        {"duration_s": F.col("end_s") - F.col("start_s"), "is_first": is_first}
     )
-    durations = (
-        histogram(finished, route, "duration_s")
+    return (
+        histogram(finished, route, "duration_s", F.count_if("is_first").alias("n_vehicles"))
         .groupBy(*route)
-        .agg(percentile("duration_s", 50), percentile("duration_s", 95))
+        .agg(
+            F.sum("n").alias("n_trips"),
+            F.sum("n_vehicles").alias("n_vehicles"),
+            mean("duration_s"),
+            percentile("duration_s", 50),
+            percentile("duration_s", 95),
+        )
     )
-    return counts.join(durations, route)
 
 
 def _by_trip(rows: DataFrame) -> GroupedData:

@@ -1,22 +1,45 @@
 """The whole job as a batch: all four kinds of answer together."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from milepost.jobs import answering
+from milepost.operators import answers, feed, history
 from milepost.sources import storage, tables, text
 
 
 def all_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of toll notifications, accident alerts, balances and expenditures."""
-    records, history = tables.car_reports(spark, data_dir), tables.toll_history(spark, data_dir)
+    records, paid = tables.car_reports(spark, data_dir), tables.toll_history(spark, data_dir)
     output = storage.scratch_path(spark, "answers")
-    return answering.answer_tables(records, history, output).drop("emit")
+    return answering.answer_tables(records, paid, output).drop("emit")
 
 
 def answers_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to the archived report and history files, written as text and read back."""
     work = storage.scratch_path(spark, "answer-files")
-    reports = text.unpack(tables.report_lines(spark, data_dir), f"{work}/reports")
-    history = text.unpack(tables.history_lines(spark, data_dir), f"{work}/history")
-    answering.answer_files(spark, reports, history, f"{work}/answers")
+    report_files = text.unpack(tables.report_lines(spark, data_dir), f"{work}/reports")
+    history_files = text.unpack(tables.history_lines(spark, data_dir), f"{work}/history")
+    answering.answer_files(spark, report_files, history_files, f"{work}/answers")
     return answering.read_answer_lines(spark, f"{work}/answers").drop("emit")
+
+
+def answer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored feed's answers as written text lines, in a form that two runs can be compared by.
+
+    Each line has its record's own time in place of the emit time, which no two runs share.
+    """
+    totals = history.daily_totals(tables.toll_history(spark, data_dir))
+    output = storage.scratch_path(spark, "answer-lines")
+    with answering.answer(tables.car_reports(spark, data_dir), totals) as answered:
+        instant = answered.answers.withColumn("emit", F.col("time_s"))
+        text.write_lines(answers.to_lines(instant), output)
+    return text.read_lines(spark, output).select("line_text")
+
+
+def live_answer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price of answering live: answers that late and early records make wrong or missing."""
+    records, paid = tables.car_reports(spark, data_dir), tables.toll_history(spark, data_dir)
+    output = storage.scratch_path(spark, "timely-answers")
+    timely_answers = answering.answer_tables(feed.timely(records), paid, output)
+    return answers.reconcile(timely_answers, all_answers(spark, data_dir))

@@ -32,5 +32,5 @@ def driver_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each expressway's daily number of tolls in the latest week, forecast from the weeks before."""
+    """Each expressway's tolls per day in the latest week, forecast from the weeks before."""
     return demand.forecast_week(tables.toll_history(spark, data_dir))

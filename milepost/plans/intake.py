@@ -39,6 +39,12 @@ def report_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.audit_files(parsing.parse_lines(lines, schema.RECORD))
 
 
+def refused_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived history files that a load refuses, and what their senders must repair."""
+    lines = tables.history_lines(spark, data_dir)
+    return parsing.damaged_files(parsing.malformed(lines, schema.HISTORY))
+
+
 def split_report_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four narrow tables that the feed is split into, stacked and named in ``routed_to``."""
     records = tables.car_reports(spark, data_dir)

@@ -1,14 +1,3 @@
-WITH parsed AS (
-  SELECT file_name,
-         try_cast(split_part(line_text, ',', 1) AS BIGINT) AS vid,
-         try_cast(split_part(line_text, ',', 2) AS INT) AS day_no,
-         try_cast(split_part(line_text, ',', 3) AS BIGINT) AS xway,
-         try_cast(split_part(line_text, ',', 4) AS INT) AS toll,
-         regexp_full_match(line_text, '[+-]?[0-9]+(,[+-]?[0-9]+){3}')
-           AND vid IS NOT NULL AND day_no IS NOT NULL
-           AND xway IS NOT NULL AND toll IS NOT NULL AS well_formed
-  FROM history_lines
-)
 SELECT vid, day_no, xway, toll
-FROM parsed
-QUALIFY bool_and(well_formed) OVER (PARTITION BY file_name)
+FROM ${classified_history_lines}
+QUALIFY count(fault) OVER (PARTITION BY file_name) = 0

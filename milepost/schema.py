@@ -33,6 +33,8 @@ ROAD = ("xway", "dir")
 SEGMENT = (*ROAD, "seg")
 SEGMENT_WINDOW = ("window_end", *SEGMENT)
 POSITION = ("vid", "time_s", *SEGMENT, "lane", "speed")
+# The fields of a record that the four kinds of answer depend on.
+ANSWERED_FIELDS = ("rec_type", *POSITION, "qid", "day_no")
 HISTORY_KEY = ("vid", "day_no", "xway")
 
 _INT, _LONG, _TEXT = IntegerType(), LongType(), StringType()

@@ -6,7 +6,6 @@ It counts once Spark has left its success marker there. Finished folders are nev
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,9 +47,6 @@ class NumberedFolders:
     def read(self, numbers: Sequence[int], layout: StructType) -> DataFrame:
         """The rows of these writes, with each row's number in a column named after the label."""
         labelled = StructType(list(layout)).add(self.label, "long")
-        if not numbers:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in labelled]
-            return self.spark.range(1).select(*nulls).limit(0)
         reader = self.spark.read.schema(labelled).option("basePath", self.path)
         return reader.load([self.folder(n) for n in numbers], format=self.file_format)
 
@@ -59,8 +55,8 @@ class KeyedTable:
     """A Parquet table with one row for each key, changed by numbered upserts.
 
     An upsert writes only its own rows, and a read lays them over the latest full snapshot. More
-    than ``max_change_sets`` of them are folded into a new snapshot, so reads stay short. Folders
-    numbered below the second-newest snapshot are no longer needed.
+    than ``max_change_sets`` of them are folded into a new snapshot, so reads stay short. Only the
+    two newest snapshots, and the changes after them, are ever needed again.
     """
 
     def __init__(
@@ -71,27 +67,38 @@ class KeyedTable:
         key: Sequence[str],
         max_change_sets: int = 16,
     ) -> None:
+        self._spark = spark
+        self._path = path
         self._layout = StructType.fromDDL(layout) if isinstance(layout, str) else layout
         self._key = list(key)
         self._max_change_sets = max_change_sets
         self._snapshots = NumberedFolders(spark, f"{path}/snapshots", "version")
-        self._changes = NumberedFolders(spark, f"{path}/changes", "version")
 
     def has(self, version: int) -> bool:
         """Whether the upsert with this number has been applied."""
-        return self._snapshots.has(version) or self._changes.has(version)
+        snapshot = self._latest_snapshot(before=version + 1)
+        if snapshot is None:
+            return False
+        return snapshot == version or self._changes_after(snapshot).has(version)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given version."""
-        snapshot, change_sets = self._versions(before)
-        rows = self._snapshots.read(snapshot, self._layout).drop("version")
-        if not change_sets:
+        snapshot = self._latest_snapshot(before)
+        if snapshot is None:
+            nulls = [F.lit(None).alias(name) for name in self._layout.names]
+            return self._conform(self._spark.range(1).select(*nulls).limit(0))
+
+        rows = self._snapshots.read([snapshot], self._layout).drop("version")
+        change_sets = self._changes_after(snapshot)
+        versions = list(change_sets.newest_first(before))
+        if not versions:
             return rows
-        changes = self._changes.read(change_sets, self._layout)
-        if len(change_sets) > 1:
+        changes = change_sets.read(versions, self._layout)
+        untouched = rows.join(changes, self._key, "left_anti")
+        if len(versions) > 1:
             newest = F.max("version").over(Window.partitionBy(*self._key))
             changes = changes.withColumn("newest", newest).where("version = newest")
-        return rows.join(changes, self._key, "left_anti").unionByName(changes.select(rows.columns))
+        return untouched.unionByName(changes.select(*rows.columns))
 
     def upsert(self, changes: DataFrame, version: int) -> bool:
         """Insert or replace ``changes``, which have one row for each key.
@@ -100,19 +107,24 @@ class KeyedTable:
         """
         if self.has(version):
             return False
-        snapshot, change_sets = self._versions()
-        if any(version < applied for applied in snapshot + change_sets):
+        snapshot = self._latest_snapshot()
+        if snapshot is None:
+            return self._snapshots.append(self._conform(changes), version)
+
+        change_sets = self._changes_after(snapshot)
+        applied = list(change_sets.newest_first())
+        if version < max(applied, default=snapshot):
             raise ValueError(f"Version {version} is older than the table's latest version.")
-        rows = changes.select(*[F.col(field.name).cast(field.dataType) for field in self._layout])
-        (self._changes if snapshot else self._snapshots).append(rows, version)
-        if len(change_sets) >= self._max_change_sets:
+        change_sets.append(self._conform(changes), version)
+        if len(applied) >= self._max_change_sets:
             self._snapshots.append(self.read(), version)
         return True
 
-    def _versions(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if there is one, and the change sets written after it."""
-        snapshot = next(self._snapshots.newest_first(before), None)
-        if snapshot is None:
-            return [], []
-        later = takewhile(lambda version: version > snapshot, self._changes.newest_first(before))
-        return [snapshot], list(later)
+    def _latest_snapshot(self, before: int | None = None) -> int | None:
+        return next(self._snapshots.newest_first(before), None)
+
+    def _changes_after(self, snapshot: int) -> NumberedFolders:
+        return NumberedFolders(self._spark, f"{self._path}/changes/after={snapshot}", "version")
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*[F.col(field.name).cast(field.dataType) for field in self._layout])

@@ -104,7 +104,9 @@ def _start_billing(
     return for_each_settled(stream, outlet, handle, request_types)
 
 
-def start_expenditures(stream: DataFrame, daily_totals: DataFrame, outlet: Outlet) -> StreamingQuery:
+def start_expenditures(
+    stream: DataFrame, daily_totals: DataFrame, outlet: Outlet
+) -> StreamingQuery:
     """Answer expenditure requests as they arrive, however late, from stored ``daily_totals``."""
     output = NumberedFolders(stream.sparkSession, outlet.output_path)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.operators.percentiles import histogram, percentile
+from milepost.operators.percentiles import histogram, mean, percentile
 from milepost.streaming import answering
 from milepost.streaming.inbox import RecordInbox
 from milepost.streaming.outlet import Outlet
@@ -31,9 +31,11 @@ def response_times(
 
     inbox = RecordInbox(spark, f"{path}/inbox")
     outlet = Outlet(f"{path}/answers", f"{path}/state")
-    stops = paced_stops(extent, answering.first_start(spark, outlet), speedup)
     replay(
-        recording, inbox, lambda: answering.start_answers(inbox.stream(), daily_totals, outlet), stops
+        recording,
+        inbox,
+        lambda: answering.start_answers(inbox.stream(), daily_totals, outlet),
+        paced_stops(extent, answering.first_start(spark, outlet), speedup),
     )
     due_s = F.floor((F.col("time_s") - extent.first_s) / speedup)
     answers = spark.read.parquet(outlet.output_path).withColumn("lag_s", F.col("emit") - due_s)
@@ -47,7 +49,7 @@ def summarize_lags(answers: DataFrame) -> DataFrame:
         .groupBy("answer_type")
         .agg(
             F.sum("n").alias("n_answers"),
-            (F.sum(F.col("n") * F.col("lag_s")) / F.sum("n")).alias("mean_lag_s"),
+            mean("lag_s"),
             percentile("lag_s", 50),
             percentile("lag_s", 99),
             F.max("lag_s").alias("max_lag_s"),

@@ -1,18 +1,18 @@
 """Where a live job writes, where it keeps its state, and how often it runs."""
 
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from milepost.sources import storage
+from milepost.session import configured
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 # State grows with the traffic, so it lives on disk and only its changes are checkpointed.
-STATE_SETTINGS = {
+# The session's own settings take precedence.
+STATE_DEFAULTS = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -32,11 +32,14 @@ class Outlet:
         state_path: The folder for the checkpoint and whatever else the job must remember.
         interval_s: Seconds between micro-batches. Without it, the query handles what has arrived
             and then stops.
+        state_partitions: The parts that the state is divided into, which is fixed at the first
+            start. By default there is one for each core that the cluster has at that moment.
     """
 
     output_path: str
     state_path: str
     interval_s: float | None = None
+    state_partitions: int | None = None
 
     def append(self, stream: DataFrame) -> StreamingQuery:
         """Append a stream's rows to the output as Parquet, exactly once."""
@@ -66,7 +69,9 @@ class Outlet:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.interval_s} seconds")
-        with _stream_defaults(spark):
+        settings = {key: spark.conf.get(key, default) for key, default in STATE_DEFAULTS.items()}
+        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
+        with configured(spark, {**settings, "spark.sql.shuffle.partitions": str(partitions)}):
             return writer.start()
 
 
@@ -79,18 +84,3 @@ def finish(queries: StreamingQuery | Iterable[StreamingQuery]) -> None:
     finally:
         for query in running:
             query.stop()
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, while a starting query copies them."""
-    state_partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    defaults = {**STATE_SETTINGS, **state_partitions}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

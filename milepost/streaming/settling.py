@@ -25,7 +25,6 @@ from milepost.streaming.outlet import Outlet
 # No price or alert depends on a position that is more than this much older than its report.
 LOOKBACK_S = VELOCITY_WINDOW_S + MINUTE_S
 
-_FIELDS = ("rec_type", *schema.POSITION, "qid", "day_no")
 _NOT_EMPTY = "_NOT_EMPTY"
 
 
@@ -66,7 +65,7 @@ def for_each_settled(
         first_s = records.agg(F.min("time_s")).first()[0]
 
         # Every batch with records moves time on by at least one window.
-        with_records = (n for n in journal.newest_first(number) if storage.exists(spark, marker(n)))
+        with_records = (n for n in reversed(range(number)) if storage.exists(spark, marker(n)))
         earlier = list(islice(with_records, LOOKBACK_S // REPORT_INTERVAL_S))
         if first_s is not None:
             storage.first_marked(spark, marker(number))
@@ -78,5 +77,6 @@ def for_each_settled(
             handle(SettledBatch(number, records, feed.positions(records)))
 
     is_wanted = feed.is_position() | F.col("rec_type").isin(list(request_types))
-    wanted = windows.on_event_time(stream).where(is_wanted).select(*_FIELDS, "event_time")
-    return outlet.start(spark, windows.settled(wanted).writeStream.foreachBatch(handle_released))
+    wanted = windows.on_event_time(stream).where(is_wanted)
+    settled = windows.settled(wanted.select(*schema.ANSWERED_FIELDS, "event_time"))
+    return outlet.start(spark, settled.writeStream.foreachBatch(handle_released))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from milepost import schema
 from milepost.functions import clock
@@ -59,7 +60,7 @@ def start_counting(stream: DataFrame, outlet: Outlet) -> StreamingQuery:
 
 def vehicle_positions(spark: SparkSession, path: str) -> KeyedTable:
     """The table that :func:`start_tracking` keeps."""
-    layout = "vid long, time_s int, xway long, dir int, seg int, lane int, speed int, on_road boolean"
+    layout = StructType([schema.FEED[name] for name in schema.POSITION]).add("on_road", "boolean")
     return KeyedTable(spark, path, layout, ["vid"])
 
 

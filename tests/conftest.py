@@ -1,11 +1,12 @@
 """One Spark session and the data folders for all tests."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from milepost.session import build_session
+from milepost.session import build_session, configured
 from tests import rough_data
 
 
@@ -57,16 +58,5 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    before = {}
-
-    def apply(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(configured(spark, settings))

@@ -7,7 +7,9 @@ from milepost.functions import tariff
 from milepost.operators import billing, feed, history, tolls
 from tests.support import frame, position, positions_of, queue, record, standstill, values
 
-TOLLS = "window_end int, xway long, dir int, seg int, nov long, lav double, in_zone boolean, toll long"
+TOLLS = (
+    "window_end int, xway long, dir int, seg int, nov long, lav double, in_zone boolean, toll long"
+)
 
 
 @pytest.fixture(params=[[], [1]], ids=["ordinary", "busy"])
@@ -98,7 +100,8 @@ def test_a_balance_includes_the_charges_of_its_own_second(spark, ledger_of):
 
 
 def test_expenditure_sums_one_day_and_nulls_match_nothing(spark):
-    paid = frame(spark, [(1, 3, 0, 5), (1, 3, 0, 7), (1, 3, 0, None), (1, None, 0, 9)], schema.HISTORY)
+    entries = [(1, 3, 0, 5), (1, 3, 0, 7), (1, 3, 0, None), (1, None, 0, 9)]
+    paid = frame(spark, entries, schema.HISTORY)
     rows = [record(schema.EXPENDITURE_REQUEST, 1, 0, xway=0, day_no=day) for day in (3, 4, None)]
     requests = feed.expenditure_requests(frame(spark, rows))
     answered = history.answer_expenditures(requests, history.daily_totals(paid))

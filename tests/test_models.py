@@ -53,8 +53,8 @@ def test_velocity_forecast(spark, recorded_dir, stated, other_future):
     examples = minutes.merge(later[[*KEY, "actual_lav"]]).query("window_end >= 7200")
     assert rows_of(found, found.columns[:-1]) == rows_of(examples, found.columns[:-1])
 
-    error, unchanged = (np.linalg.norm(found[c] - found.actual_lav) for c in ("predicted_lav", "lav"))
-    assert error < 0.8 * unchanged
+    error = np.linalg.norm(found.predicted_lav - found.actual_lav)
+    assert error < 0.8 * np.linalg.norm(found.lav - found.actual_lav)
     altered = traffic.forecast_velocity(other_future)
     assert_same_predictions(found[found.window_end <= CUT_S], altered, KEY, "predicted_lav")
 
@@ -99,8 +99,8 @@ def test_trip_durations(spark, recorded_dir, stated, other_future):
     assert rows_of(found, found.columns[:-1]) == rows_of(examples, found.columns[:-1])
 
     usual_s = trips.query("end_s < 7200").duration_s.median()
-    error, simple = ((guess - found.duration_s).abs().mean() for guess in (found.predicted_s, usual_s))
-    assert error < 0.7 * simple
+    error = (found.predicted_s - found.duration_s).abs().mean()
+    assert error < 0.7 * (usual_s - found.duration_s).abs().mean()
     altered = durations.predict_durations(other_future)
     trip = ["vid", "xway", "dir", "start_s"]
     assert_same_predictions(found[found.start_s <= CUT_S], altered, trip, "predicted_s")
@@ -112,8 +112,8 @@ def test_demand_forecast(spark, recorded_dir, stated):
     assert rows_of(found, found.columns[:-1]) == rows_of(days[days.day_no <= 7], found.columns[:-1])
 
     usual = found.xway.map(days[days.day_no > 7].groupby("xway").n_entries.mean())
-    error, simple = ((guess - found.n_entries).abs().sum() for guess in (found.predicted_entries, usual))
-    assert error < 0.7 * simple
+    error = (found.predicted_entries - found.n_entries).abs().sum()
+    assert error < 0.7 * (usual - found.n_entries).abs().sum()
     blind = demand.forecast_week(tables.toll_history(spark, recorded_dir).where("day_no > 7"))
     assert_same_predictions(found, blind, ["xway", "day_no"], "predicted_entries")
 
@@ -132,8 +132,8 @@ def test_driving_styles_are_compact_and_ordered_by_speed(spark, recorded_dir):
 
 def test_habits_count_only_moving_reports_in_travel_lanes(spark):
     counted = [position(1, 0, 5, speed=40, lane=1)] * 8 + [position(1, 0, 5, speed=90, lane=3)] * 2
-    ignored = [position(vid, 0, 5, speed, lane=lane) for vid in (1, 2) for speed, lane in [(0, 2), (9, 4)]]
-    too_few = [position(2, 0, 5)] * 9
+    ignored = [position(1, 0, 5, speed=0), position(1, 0, 5, lane=4)]
+    too_few = [position(2, 0, 5)] * 9 + [position(2, 0, 5, lane=0)]
     habits = styles.habits(positions_of(spark, counted + ignored + too_few))
     assert values(styles.assign_profiles(habits)) == [(1, 50, 0.8, 0.2, 0)]
 

@@ -33,7 +33,7 @@ def test_filters_and_column_choice_reach_the_scan(spark, rough_dir, plan_of, con
     assert set(read_columns) == {"rec_type", *schema.POSITION}
 
 
-def test_billing_stays_in_the_jvm_and_shuffles_by_vehicle_once(spark, rough_dir, plan_of, configure):
+def test_billing_shuffles_by_vehicle_once_and_needs_no_udf(spark, rough_dir, plan_of, configure):
     configure(NO_BROADCAST)
     plan = plan_of(tolling.running_balance(spark, rough_dir))
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|Broadcast|SinglePartition", plan)

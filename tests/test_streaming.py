@@ -1,5 +1,7 @@
 """What the live jobs deliver and when, however the feed is cut and wherever they fail."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,6 +12,7 @@ from milepost.streaming import answering, latency, upkeep, windows
 from milepost.streaming.inbox import RecordInbox
 from milepost.streaming.outlet import Outlet, finish
 from milepost.streaming.replay import replay
+from milepost.streaming.settling import for_each_settled
 from tests.support import frame, position, record, standstill, values
 
 # One slow vehicle is enough for a toll of 2.
@@ -22,9 +25,8 @@ def inbox(spark, tmp_path):
 
 
 @pytest.fixture
-def outlet(tmp_path, configure):
-    configure({"spark.sql.shuffle.partitions": "2"})
-    return Outlet(str(tmp_path / "output"), str(tmp_path / "state"))
+def outlet(tmp_path):
+    return Outlet(str(tmp_path / "output"), str(tmp_path / "state"), state_partitions=2)
 
 
 @pytest.fixture
@@ -83,7 +85,7 @@ def test_a_price_looks_back_over_a_dozen_micro_batches(spark, inbox, outlet, mon
         seen[min(values(batch.records, "time_s"))] = values(batch.traffic, "time_s")
 
     one_by_one = RecordInbox(spark, inbox.path, files_per_batch=1).stream()
-    finish(answering.for_each_settled(one_by_one, outlet, note))
+    finish(for_each_settled(one_by_one, outlet, note))
     assert seen[330] == list(range(0, 331, 30))
     assert seen[360] == list(range(0, 421, 30))
 
@@ -139,7 +141,7 @@ def test_cleaning_remembers_records_across_restarts_and_diverts_the_untimely(
 
 
 def test_a_job_with_an_interval_keeps_running(spark, inbox, outlet):
-    running = Outlet(outlet.output_path, outlet.state_path, interval_s=0.1)
+    running = replace(outlet, interval_s=0.1)
     inbox.deliver(frame(spark, [position(1, 60, 6, lane=4)]))
     query = upkeep.start_tracking(inbox.stream(), running)
     try:

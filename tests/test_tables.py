@@ -43,7 +43,7 @@ def test_an_unfinished_write_is_invisible_and_replaced_on_retry(spark, table, tm
     table.upsert(frame(spark, [(1, "first")], PAIRS), 0)
     unfinished = frame(spark, [(2, "half written")], PAIRS).write
     unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-        str(tmp_path / "changes/version=1")
+        str(tmp_path / "changes/after=0/version=1")
     )
     assert values(table.read()) == [(1, "first")]
     table.upsert(frame(spark, [(3, "retried")], PAIRS), 1)
