@@ -106,7 +106,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = add("query", _query, "input")
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of %(choices)s")
-    query.add_argument("--output", metavar="PATH", help="a new Parquet folder; default: preview")
+    query.add_argument("--output", metavar="PATH", help="a new Parquet folder; default: show some")
     return parser
 
 

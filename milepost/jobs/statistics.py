@@ -18,8 +18,8 @@ def write_segment_statistics(spark: SparkSession, reports_path: str, output_path
     records = parsing.well_formed(text.read_lines(spark, reports_path), RECORD)
     with storage.cached(segments.segment_statistics(feed.positions(records))) as statistics:
         counts = statistics.where(F.col("nov") > 0).drop("lav")
-        counts.write.mode("overwrite").csv(f"{output_path}/counts")
-        statistics.drop("nov").write.mode("overwrite").csv(f"{output_path}/velocities")
+        storage.replacing(counts, f"{output_path}/counts").save(format="csv")
+        storage.replacing(statistics.drop("nov"), f"{output_path}/velocities").save(format="csv")
 
 
 def read_segment_statistics(spark: SparkSession, path: str) -> DataFrame:

@@ -57,17 +57,14 @@ def forecast_velocity(
     """Predict ``lav`` after ``horizon_s``, for the segments that are occupied then too."""
     labelled = segment_features(positions).withColumn("actual_lav", _at(horizon_s, F.col("lav")))
     examples = storage.stage(labelled.dropna(subset="actual_lav"), "velocity-examples")
-    # A speed counts for more the more vehicles it was measured from.
-    own, approaching = F.log1p("nov"), F.log1p("nov_approaching")
-    speeds = [F.col(name) for name in ("lav", "speed", "usual_speed")]
+    # How much each speed says depends on how many vehicles are there, and how many are coming.
+    speeds = [F.col(name) for name in ("lav", "speed", "usual_speed", "speed_around")]
+    crowds = [F.log1p("nov"), F.log1p("nov_approaching")]
     features = [
-        *speeds,
-        *[speed * own for speed in speeds],
+        *_strain(),
+        F.col("usual_speed"),
         F.col("speed_around"),
-        F.col("speed_around") * approaching,
-        own,
-        approaching,
-        F.log1p("nov_before"),
+        *[speed * crowd for speed in speeds for crowd in crowds],
     ]
     training, held_out = _split(examples, horizon_s, training_end_s)
     predicted = fit_value(training, features, "actual_lav", default=F.col("lav"))

@@ -57,19 +57,18 @@ def ledger(
     if busy is None:
         busy = ordering.busy_vehicles(records)
 
-    rows = tolls.price_positions(positions, segment_tolls, rules)
-    if money_only:
-        rows = rows.drop(*_CONDITIONS)
-    rows = rows.withColumn("brought_forward", F.lit(None).cast("long"))
-    if accounts is not None:
-        saved = accounts.select(
-            "vid",
-            F.col("last_seg").alias("seg"),
-            F.col("quoted_toll").alias("toll"),
-            F.col("balance").alias("brought_forward"),
+    def bill(walk: ordering.Walk) -> DataFrame:
+        priced = tolls.price_positions(walk.share_of(positions.drop("speed")), segment_tolls, rules)
+        if money_only:
+            priced = priced.drop(*_CONDITIONS)
+        if accounts is None:
+            return _post(priced.withColumn("brought_forward", F.lit(None)), walk)
+        saved = walk.share_of(accounts).selectExpr(
+            "vid", "last_seg AS seg", "quoted_toll AS toll", "balance AS brought_forward"
         )
-        rows = rows.unionByName(saved, allowMissingColumns=True)
-    return ordering.in_travel_order(rows, _post, busy)
+        return _post(priced.unionByName(saved, allowMissingColumns=True), walk)
+
+    return ordering.in_travel_order(bill, busy)
 
 
 def _post(priced: DataFrame, walk: ordering.Walk) -> DataFrame:

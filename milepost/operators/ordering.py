@@ -6,8 +6,8 @@ busy ids take a longer route that works second by second; all others need only o
 routes are exact, so the choice between them affects nothing but speed.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,19 +16,32 @@ from milepost.schema import SEGMENT
 
 TIE_BREAK = (*SEGMENT, "lane")
 
-BUSY_ROWS = 10_000
+BUSY_ROWS = 50_000
 MAX_BUSY_VEHICLES = 10_000
-_PROBE_SHARE = 0.005
+_PROBE_SHARE = 0.002
 
 
-class Walk(Protocol):
-    """Order-dependent columns. Both methods map the names of new columns to their inputs."""
+class Walk(ABC):
+    """A way to compute order-dependent columns for the vehicles that meet a condition.
 
+    The order is that of ``time_s``, segment and lane. Repeated rows may be merged on the way, so
+    what is computed must not depend on them.
+    """
+
+    def __init__(self, condition: Column) -> None:
+        self._condition = condition
+
+    def share_of(self, rows: DataFrame) -> DataFrame:
+        """The rows of this walk's vehicles."""
+        return rows.where(self._condition)
+
+    @abstractmethod
     def with_previous(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-        """Add the values of the vehicle's previous row, or nulls on its first."""
+        """Add, under new names, columns of the vehicle's previous row; nulls on its first."""
 
+    @abstractmethod
     def with_running_sums(self, rows: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
-        """Add sums of non-null terms over the vehicle's rows up to and including this one."""
+        """Add named sums of non-null terms over the vehicle's rows, up to and including this."""
 
 
 def busy_vehicles(rows: DataFrame) -> list[int]:
@@ -50,19 +63,12 @@ def busy_vehicles(rows: DataFrame) -> list[int]:
     return [row.vid for row in busiest.collect()]
 
 
-def in_travel_order(
-    rows: DataFrame, step: Callable[[DataFrame, Walk], DataFrame], busy: Sequence[int]
-) -> DataFrame:
-    """Apply ``step`` with a walk in the order of ``time_s``, segment and lane.
-
-    Repeated rows of ``busy`` vehicles are merged before they are shuffled, so the result of
-    ``step`` must not depend on repeats.
-    """
+def in_travel_order(step: Callable[[Walk], DataFrame], busy: Sequence[int]) -> DataFrame:
+    """Run ``step`` for the ordinary vehicles and for the ``busy`` ones, and stack the results."""
     if not busy:
-        return step(rows, _WholeVehicle())
-    is_busy = F.col("vid").isin(list(busy))
-    ordinary = step(rows.where(~is_busy), _WholeVehicle())
-    return ordinary.unionByName(step(rows.where(is_busy).distinct(), _SecondBySecond()))
+        return step(_WholeVehicle(F.lit(True)))
+    is_busy = F.expr(f"vid IN ({', '.join(map(str, busy))})")
+    return step(_WholeVehicle(~is_busy)).unionByName(step(_SecondBySecond(is_busy)))
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -72,7 +78,8 @@ def _so_far(window: WindowSpec) -> WindowSpec:
 class _WholeVehicle(Walk):
     """One window partition for each vehicle. Successive steps share a shuffle and a sort."""
 
-    def __init__(self) -> None:
+    def __init__(self, condition: Column) -> None:
+        super().__init__(condition)
         self._vehicle = Window.partitionBy("vid").orderBy("time_s", *TIE_BREAK)
 
     def with_previous(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -92,7 +99,8 @@ class _SecondBySecond(Walk):
     linking partition, which therefore has at most one row for each second of the run.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, condition: Column) -> None:
+        super().__init__(condition)
         self._is_head = F.col("is_head")
         self._second = Window.partitionBy("vid", "time_s").orderBy(*TIE_BREAK)
         self._whole_second = self._second.rowsBetween(
@@ -101,6 +109,9 @@ class _SecondBySecond(Walk):
         own_second_unless_head = F.when(~self._is_head, F.col("time_s"))
         self._heads = Window.partitionBy("vid", own_second_unless_head).orderBy("time_s")
 
+    def share_of(self, rows: DataFrame) -> DataFrame:
+        return super().share_of(rows).distinct()
+
     def with_previous(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         within, across = {}, {}
         for name, source in columns.items():

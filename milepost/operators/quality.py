@@ -1,6 +1,6 @@
 """Faults of the feed: invalid, repeated, late and missing reports, and cloned vehicle ids."""
 
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from milepost import schema
 from milepost.functions import clock
-from milepost.operators import ordering
+from milepost.operators import feed, ordering
 from milepost.operators.percentiles import histogram, percentile
 from milepost.rules import MAX_DELAY_S, REPORT_INTERVAL_S
 from milepost.schema import ROAD, SEGMENT
@@ -128,10 +128,11 @@ def reporting_gaps(positions: DataFrame) -> DataFrame:
     )
 
 
-def cloned_vehicle_ids(positions: DataFrame) -> DataFrame:
+def cloned_vehicle_ids(records: DataFrame) -> DataFrame:
     """Ids that jump between places faster than one vehicle could, and when they did."""
-    on_road = positions.where(F.col("seg").between(schema.FIRST_SEG, schema.LAST_SEG)).drop("speed")
-    jumps = ordering.in_travel_order(on_road, _jumps, ordering.busy_vehicles(on_road))
+    positions = feed.positions(records).drop("speed")
+    on_road = positions.where(F.col("seg").between(schema.FIRST_SEG, schema.LAST_SEG))
+    jumps = ordering.in_travel_order(partial(_jumps, on_road), ordering.busy_vehicles(records))
     return jumps.groupBy("vid").agg(
         F.count("*").alias("n_jumps"),
         F.min("time_s").alias("first_jump_s"),
@@ -141,7 +142,7 @@ def cloned_vehicle_ids(positions: DataFrame) -> DataFrame:
 
 def _jumps(positions: DataFrame, walk: ordering.Walk) -> DataFrame:
     steps = walk.with_previous(
-        positions, {"from_s": "time_s", "from_xway": "xway", "from_seg": "seg"}
+        walk.share_of(positions), {"from_s": "time_s", "from_xway": "xway", "from_seg": "seg"}
     )
     soon_after = F.col("time_s").cast("long") - F.col("from_s") <= REPORT_INTERVAL_S
     far_away = (F.col("xway") != F.col("from_xway")) | (

@@ -72,6 +72,17 @@ def stream_account_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _appended(spark, data_dir, answering.start_balances)
 
 
+def stream_account_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts at the end of the feed, when live billing continues the saved ones."""
+    work = storage.scratch_path(spark, "live-accounts")
+    inbox, outlet = RecordInbox(spark, f"{work}/inbox"), Outlet(f"{work}/output", f"{work}/state")
+    accounts = answering.LiveAccounts(spark, outlet)
+    accounts.open(tables.vehicle_accounts(spark, data_dir))
+    recording = tables.car_reports(spark, data_dir)
+    replay(recording, inbox, lambda: answering.start_notifications(inbox.stream(), outlet))
+    return accounts.read()
+
+
 def stream_daily_expenditure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to all expenditure requests, timely or not, sent as they arrive."""
     daily_totals = _stored_totals(spark, data_dir)

@@ -1,0 +1,4 @@
+SELECT (floor(time_s / 3600) * 3600 + 3600)::INT AS window_end, xway, dir, seg,
+       list(speed) AS speeds
+FROM ${positions}
+GROUP BY ALL

@@ -5,10 +5,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SPARK_FILE_PREFIXES = ("part-", ".part-", "_temporary", "._SUCCESS")
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path in the session's checkpoint folder, which every executor can reach."""
@@ -21,9 +24,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/milepost/{name}-{uuid.uuid4().hex}"
 
 
+def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier output at ``path``, and refuses to replace anything else."""
+    spark = frame.sparkSession
+    if exists(spark, path) and not is_complete(spark, path):
+        file_system, located = _locate(spark, path)
+        names = (status.getPath().getName() for status in file_system.listStatus(located))
+        if not all(name.startswith(_SPARK_FILE_PREFIXES) for name in names):
+            raise ValueError(f"{path} holds something other than the output of a Spark job.")
+    return frame.write.mode("overwrite").options(path=path, **_MARK_SUCCESS)
+
+
 def save(frame: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it."""
-    frame.write.mode("overwrite").parquet(path)
+    replacing(frame, path).save(format="parquet")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -58,6 +72,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` lies on a mounted disk, as opposed to HDFS or an object store."""
+    file_system, _ = _locate(spark, path)
+    return file_system.getUri().getScheme() == "file"
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """Base names of the files and folders that match a glob pattern."""
     file_system, located = _locate(spark, pattern)

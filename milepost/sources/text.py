@@ -25,7 +25,7 @@ def write_lines(lines: DataFrame, path: str, single_file: bool = False) -> None:
 
     With ``single_file`` the lines are still computed in parallel, but one task writes them all.
     """
-    (lines.repartition(1) if single_file else lines).write.mode("overwrite").text(path)
+    storage.replacing(lines.repartition(1) if single_file else lines, path).save(format="text")
 
 
 def print_lines(spark: SparkSession, path: str) -> None:

@@ -41,7 +41,7 @@ class NumberedFolders:
         """Write ``rows`` unless this number has finished before, and tell whether it wrote."""
         if self.has(number):
             return False
-        rows.write.mode("overwrite").format(self.file_format).save(self.folder(number))
+        storage.replacing(rows, self.folder(number)).save(format=self.file_format)
         return True
 
     def read(self, numbers: Sequence[int], layout: StructType) -> DataFrame:

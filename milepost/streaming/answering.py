@@ -29,6 +29,10 @@ class LiveAccounts(KeyedTable):
     def __init__(self, spark: SparkSession, outlet: Outlet) -> None:
         super().__init__(spark, f"{outlet.state_path}/accounts", schema.ACCOUNT, ["vid"])
 
+    def open(self, saved: DataFrame) -> None:
+        """Have a job that has not started yet continue these accounts, instead of begin at 0."""
+        self.upsert(saved, version=-1)
+
     def before(self, batch: SettledBatch) -> DataFrame:
         """The accounts of the batch's vehicles as they stood before it."""
         return matching(self.read(before=batch.number), batch.records, ["vid"])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from milepost.session import configured
+from milepost.sources import storage
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
@@ -63,16 +64,30 @@ class Outlet:
         return self.start(stream.sparkSession, writer)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Start any writer with this outlet's checkpoint and trigger."""
-        writer = writer.option("checkpointLocation", f"{self.state_path}/checkpoint")
+        """Start any writer, such as Spark's console sink, with this checkpoint and trigger."""
+        checkpoint = f"{self.state_path}/checkpoint"
+        is_new = not storage.exists(spark, checkpoint)
+        if is_new and storage.matching_names(spark, f"{self.output_path}/*"):
+            # The new query would take the old one's batches for its own, and skip them.
+            raise ValueError(f"{self.output_path} is not empty, but has no state to resume from.")
+
         if self.interval_s is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.interval_s} seconds")
-        settings = {key: spark.conf.get(key, default) for key, default in STATE_DEFAULTS.items()}
+        with configured(spark, self._settings(spark)):
+            return writer.option("checkpointLocation", checkpoint).start()
+
+    def _settings(self, spark: SparkSession) -> dict[str, str]:
+        defaults = dict(STATE_DEFAULTS)
+        if storage.is_local(spark, self.state_path):
+            # Hadoop already keeps a checksum beside every file on a mounted disk.
+            defaults["spark.sql.streaming.checkpoint.fileChecksum.enabled"] = "false"
         partitions = self.state_partitions or spark.sparkContext.defaultParallelism
-        with configured(spark, {**settings, "spark.sql.shuffle.partitions": str(partitions)}):
-            return writer.start()
+        return {
+            **{key: spark.conf.get(key, default) for key, default in defaults.items()},
+            "spark.sql.shuffle.partitions": str(partitions),
+        }
 
 
 def finish(queries: StreamingQuery | Iterable[StreamingQuery]) -> None:

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from milepost import schema
 from milepost.operators import feed
@@ -25,7 +26,9 @@ from milepost.streaming.outlet import Outlet
 # No price or alert depends on a position that is more than this much older than its report.
 LOOKBACK_S = VELOCITY_WINDOW_S + MINUTE_S
 
+_LAYOUT = StructType([schema.RECORD[name] for name in schema.ANSWERED_FIELDS])
 _NOT_EMPTY = "_NOT_EMPTY"
+_FIRST_WITH_A_WATERMARK = 1
 
 
 class SettledBatch(NamedTuple):
@@ -51,7 +54,8 @@ def for_each_settled(
 
     Each batch is first written to the table ``settled`` in the state folder. That cuts its
     lineage, lets adaptive execution plan the work on it, and gives later batches their lookback.
-    After a failure ``handle`` may see a batch again, with the same number and rows.
+    After a failure ``handle`` may see a batch again, with the same number and rows. It sees
+    one batch even if that is empty, so that a job without any records still creates its output.
     """
     spark = stream.sparkSession
     journal = NumberedFolders(spark, f"{outlet.state_path}/settled")
@@ -59,21 +63,22 @@ def for_each_settled(
     def marker(number: int) -> str:
         return f"{journal.folder(number)}/{_NOT_EMPTY}"
 
-    def handle_released(released: DataFrame, number: int) -> None:
-        released.write.mode("overwrite").parquet(journal.folder(number))
-        records = journal.read([number], released.schema)
-        first_s = records.agg(F.min("time_s")).first()[0]
-
+    def traffic_behind(number: int, first_s: int) -> DataFrame:
         # Every batch with records moves time on by at least one window.
         with_records = (n for n in reversed(range(number)) if storage.exists(spark, marker(n)))
-        earlier = list(islice(with_records, LOOKBACK_S // REPORT_INTERVAL_S))
+        recent = journal.read(
+            [number, *islice(with_records, LOOKBACK_S // REPORT_INTERVAL_S)], _LAYOUT
+        )
+        return feed.positions(recent.where(F.col("time_s") >= first_s - LOOKBACK_S))
+
+    def handle_released(released: DataFrame, number: int) -> None:
+        storage.replacing(released, journal.folder(number)).save(format="parquet")
+        records = journal.read([number], _LAYOUT)
+        first_s = records.agg(F.min("time_s")).first()[0]
         if first_s is not None:
             storage.first_marked(spark, marker(number))
-            recent = journal.read([number, *earlier], released.schema)
-            traffic = recent.where(F.col("time_s") >= first_s - LOOKBACK_S)
-            handle(SettledBatch(number, records, feed.positions(traffic)))
-        elif number > 0 and not earlier:
-            # The first batch is always empty. If more are, the output should still come to exist.
+            handle(SettledBatch(number, records, traffic_behind(number, first_s)))
+        elif number == _FIRST_WITH_A_WATERMARK:
             handle(SettledBatch(number, records, feed.positions(records)))
 
     is_wanted = feed.is_position() | F.col("rec_type").isin(list(request_types))

@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 
 from milepost.session import build_session, configured
-from tests import rough_data
+from tests import patterned_data, rough_data
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -22,7 +23,6 @@ def spark(tmp_path_factory):
             "spark.buffer.pageSize": "1m",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -39,20 +39,26 @@ def recorded_dir():
 @pytest.fixture(scope="session")
 def rough_dir(tmp_path_factory):
     """Small made-up tables that are dense in nulls, repeats, ties and boundary values."""
-    return rough_data.write_tables(tmp_path_factory.mktemp("rough"), rough_data.tables())
+    return write_tables(tmp_path_factory.mktemp("rough"), rough_data.tables())
 
 
 @pytest.fixture(scope="session")
 def flooded_dir(tmp_path_factory):
     """Rough tables in which one vehicle id, segment and second hold most of the feed."""
-    flooded = rough_data.tables(seed=8, flood=40_000)
-    return rough_data.write_tables(tmp_path_factory.mktemp("flooded"), flooded)
+    flooded = rough_data.tables(seed=8, flood=100_000)
+    return write_tables(tmp_path_factory.mktemp("flooded"), flooded)
+
+
+@pytest.fixture(scope="session")
+def patterned_dir(tmp_path_factory):
+    """Made-up tables with known patterns in them, and with nulls and repeats."""
+    return write_tables(tmp_path_factory.mktemp("patterned"), patterned_data.tables())
 
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """All input tables, without a single row."""
-    return rough_data.write_tables(tmp_path_factory.mktemp("empty"), {})
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
 @pytest.fixture

@@ -2,10 +2,8 @@
 
 import random
 
-import pyarrow.parquet as pq
-
 from milepost import schema
-from tests.support import LAYOUTS, arrow_table, line_of, position, record, standstill
+from tests.support import line_of, position, record, standstill
 
 CLONED_VID = 2**40
 HUGE_XWAY = 2**53 + 1
@@ -46,7 +44,7 @@ UNUSUAL_LINES = [
 def tables(seed=7, flood=0):
     """The rows of all five input tables, with ``flood`` copies of one report added to the feed."""
     rng = random.Random(seed)
-    reports = _damaged(rng, _queues(rng) + _pile_up() + _cloned_id(rng) + _requests(rng))
+    reports = damaged(rng, _queues(rng) + _pile_up() + _cloned_id(rng) + _requests(rng))
     history = _history(rng)
     return {
         "car_reports": reports + [position(CLONED_VID, 345, 3, speed=0)] * flood,
@@ -60,13 +58,6 @@ def tables(seed=7, flood=0):
     }
 
 
-def write_tables(folder, rows_by_table):
-    """Write one Parquet file for each input table, and return the folder's path."""
-    for name, layout in LAYOUTS.items():
-        pq.write_table(arrow_table(rows_by_table.get(name, []), layout), folder / f"{name}.parquet")
-    return str(folder)
-
-
 def _queues(rng):
     """Two slow platoons, one in each direction, that hover around the congestion limits."""
     rows = []
@@ -130,7 +121,7 @@ def _requests(rng):
     ]
 
 
-def _damaged(rng, rows):
+def damaged(rng, rows):
     """The rows in order of arrival, with some repeated, delayed or robbed of a field."""
     delivered = []
     for row in rows + rng.sample(rows, len(rows) // 20):

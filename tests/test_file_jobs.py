@@ -114,6 +114,13 @@ def test_statistics_are_written_as_bare_lines(run, tmp_path):
     assert "300,0,0,20,30.0" in lines_in(tmp_path / "out/velocities")
 
 
+@pytest.mark.parametrize("target", ["history", "history/good.dat"])
+def test_only_earlier_output_is_replaced(spark, run, tmp_path, target):
+    with pytest.raises(ValueError, match="something other than"):
+        text.write_lines(frame(spark, [("line",)], "line_text string"), str(tmp_path / target))
+    assert (tmp_path / "history/good.dat").is_file()
+
+
 def test_a_named_query_can_be_saved(spark, run, rough_dir, tmp_path):
     run("query", "accidents", input=rough_dir, output="out")
     assert min(values(table_at(spark, tmp_path / "out"), "n_stopped")) == 2

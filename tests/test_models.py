@@ -14,17 +14,22 @@ KEY = list(SEGMENT_WINDOW)
 CUT_S = 8400
 
 
+@pytest.fixture(params=["patterned_dir", "recorded_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
-def stated(recorded_dir):
-    """The result of a named SQL statement on the recorded traffic."""
-    return lambda name: run_sql(recorded_dir, sql.statement(name)).to_pandas()
+def stated(data_dir):
+    """The result of a named SQL statement."""
+    return lambda name: run_sql(data_dir, sql.statement(name)).to_pandas()
 
 
 @pytest.fixture
-def other_future(spark, recorded_dir):
-    """The recorded positions, except that everything stands still from ``CUT_S`` on."""
+def other_future(spark, data_dir):
+    """The positions, except that everything stands still from ``CUT_S`` on."""
     speed = F.when(F.col("time_s") < CUT_S, F.col("speed")).otherwise(0)
-    return tables.positions(spark, recorded_dir).withColumn("speed", speed)
+    return tables.positions(spark, data_dir).withColumn("speed", speed)
 
 
 def rows_of(table, columns):
@@ -46,8 +51,8 @@ def assert_same_predictions(first, second, key, prediction):
     np.testing.assert_allclose(both[f"{prediction}_x"], both[f"{prediction}_y"], atol=1e-6)
 
 
-def test_velocity_forecast(spark, recorded_dir, stated, other_future):
-    found = forecasts.segment_speed_forecast(spark, recorded_dir).toPandas()
+def test_velocity_forecast(spark, data_dir, stated, other_future):
+    found = forecasts.segment_speed_forecast(spark, data_dir).toPandas()
     minutes = stated("segment_statistics")
     later = minutes.assign(window_end=minutes.window_end - 300, actual_lav=minutes.lav)
     examples = minutes.merge(later[[*KEY, "actual_lav"]]).query("window_end >= 7200")
@@ -59,8 +64,8 @@ def test_velocity_forecast(spark, recorded_dir, stated, other_future):
     assert_same_predictions(found[found.window_end <= CUT_S], altered, KEY, "predicted_lav")
 
 
-def test_congestion_forecast(spark, recorded_dir, stated, other_future):
-    found = forecasts.congestion_forecast(spark, recorded_dir).toPandas()
+def test_congestion_forecast(spark, data_dir, stated, other_future):
+    found = forecasts.congestion_forecast(spark, data_dir).toPandas()
     minutes, congested = stated("number_of_vehicles"), stated("congested_segments")
     examples = minutes[minutes.window_end.between(7200, minutes.window_end.max() - 120)]
     examples = examples.assign(
@@ -76,8 +81,8 @@ def test_congestion_forecast(spark, recorded_dir, stated, other_future):
     assert_same_predictions(found[found.window_end <= CUT_S], altered, KEY, "probability")
 
 
-def test_accident_risk(spark, recorded_dir, stated, other_future):
-    found = forecasts.accident_risk_scores(spark, recorded_dir).toPandas()
+def test_accident_risk(spark, data_dir, stated, other_future):
+    found = forecasts.accident_risk_scores(spark, data_dir).toPandas()
     minutes, accidents = stated("number_of_vehicles"), stated("accidents")
     examples = minutes[minutes.window_end.between(7200, minutes.window_end.max() - 300)]
     examples = examples[np.logical_not(occurs_in(examples, accidents, [0]))]
@@ -91,8 +96,8 @@ def test_accident_risk(spark, recorded_dir, stated, other_future):
     assert_same_predictions(found[found.window_end <= CUT_S], altered, KEY, "risk")
 
 
-def test_trip_durations(spark, recorded_dir, stated, other_future):
-    found = forecasts.trip_duration_model(spark, recorded_dir).toPandas()
+def test_trip_durations(spark, data_dir, stated, other_future):
+    found = forecasts.trip_duration_model(spark, data_dir).toPandas()
     trips = stated("trips").query("exited and 0 <= entry_seg <= 99 and 0 <= exit_seg <= 99")
     trips = trips.assign(duration_s=trips.end_s - trips.start_s)
     examples = trips.query("start_s >= 7200")
@@ -106,20 +111,20 @@ def test_trip_durations(spark, recorded_dir, stated, other_future):
     assert_same_predictions(found[found.start_s <= CUT_S], altered, trip, "predicted_s")
 
 
-def test_demand_forecast(spark, recorded_dir, stated):
-    found = forecasts.daily_demand_forecast(spark, recorded_dir).toPandas()
+def test_demand_forecast(spark, data_dir, stated):
+    found = forecasts.daily_demand_forecast(spark, data_dir).toPandas()
     days = stated("history_days")
     assert rows_of(found, found.columns[:-1]) == rows_of(days[days.day_no <= 7], found.columns[:-1])
 
     usual = found.xway.map(days[days.day_no > 7].groupby("xway").n_entries.mean())
     error = (found.predicted_entries - found.n_entries).abs().sum()
     assert error < 0.7 * (usual - found.n_entries).abs().sum()
-    blind = demand.forecast_week(tables.toll_history(spark, recorded_dir).where("day_no > 7"))
+    blind = demand.forecast_week(tables.toll_history(spark, data_dir).where("day_no > 7"))
     assert_same_predictions(found, blind, ["xway", "day_no"], "predicted_entries")
 
 
-def test_driving_styles_are_compact_and_ordered_by_speed(spark, recorded_dir):
-    found = forecasts.driver_profiles(spark, recorded_dir).toPandas()
+def test_driving_styles_are_compact_and_ordered_by_speed(spark, data_dir):
+    found = forecasts.driver_profiles(spark, data_dir).toPandas()
     habits = found[list(styles.HABITS)]
     points = ((habits - habits.mean()) / habits.std(ddof=0)).to_numpy()
     centres = np.array([points[found.profile == profile].mean(axis=0) for profile in range(3)])

@@ -61,7 +61,7 @@ def test_a_busy_id_is_spread_over_all_tasks(spark, configure):
         "7 AS vid", "id DIV 100 AS time_s", "0 AS xway", "0 AS dir", "id % 100 AS seg", "1 AS lane"
     )
     walked = ordering.in_travel_order(
-        rows, lambda part, walk: walk.with_previous(part, {"before": "seg"}), busy=[7]
+        lambda walk: walk.with_previous(walk.share_of(rows), {"before": "seg"}), busy=[7]
     )
     loads = walked.groupBy(F.spark_partition_id()).agg(F.count("before").alias("n"))
     assert max(values(loads, "n")) < 20_000 / 4

@@ -12,44 +12,29 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+def stated(data_dir, name):
+    return sorted(tuple(row.values()) for row in run_sql(data_dir, sql.statement(name)).to_pylist())
+
+
 def assert_close_counts(estimated, exact):
     """All columns agree, except that the last may be a little off."""
-    exact = sorted(tuple(row.values()) for row in exact.to_pylist())
     estimated = values(estimated)
     assert [row[:-1] for row in estimated] == [row[:-1] for row in exact]
     assert [row[-1] for row in estimated] == pytest.approx([row[-1] for row in exact], 0.03, 1)
 
 
 def test_distinct_vehicles(spark, data_dir):
-    exact = f"""
-        SELECT CASE grouping(xway, window_end)
-                 WHEN 0 THEN 'quarter' WHEN 1 THEN 'expressway' ELSE 'network'
-               END,
-               coalesce(xway, -1), coalesce(window_end, -1), count(*), count(DISTINCT vid)
-        FROM (SELECT *, floor(time_s / 900) * 900 + 900 AS window_end
-              FROM ({sql.statement("positions")}))
-        GROUP BY ROLLUP (xway, window_end)
-    """
-    assert_close_counts(traffic.approx_distinct_vehicles(spark, data_dir), run_sql(data_dir, exact))
+    exact = stated(data_dir, "exact_distinct_vehicles")
+    assert_close_counts(traffic.approx_distinct_vehicles(spark, data_dir), exact)
 
 
 def test_rolling_payers(spark, data_dir):
-    exact = """
-        SELECT xway, span, count(*), count(DISTINCT vid)
-        FROM (SELECT *, day_no - unnest(range(7)) AS span FROM toll_history)
-        WHERE span BETWEEN 1 AND 63 AND toll > 0 AND vid IS NOT NULL AND xway IS NOT NULL
-        GROUP BY ALL
-    """
-    assert_close_counts(spending.approx_rolling_payers(spark, data_dir), run_sql(data_dir, exact))
+    exact = stated(data_dir, "exact_rolling_payers")
+    assert_close_counts(spending.approx_rolling_payers(spark, data_dir), exact)
 
 
 def test_speed_percentiles(spark, data_dir):
-    speeds = f"""
-        SELECT floor(time_s / 3600) * 3600 + 3600, xway, dir, seg, list(speed)
-        FROM ({sql.statement("positions")})
-        GROUP BY ALL
-    """
-    groups = sorted(tuple(row.values()) for row in run_sql(data_dir, speeds).to_pylist())
+    groups = stated(data_dir, "hourly_speeds")
     estimates = values(traffic.approx_speed_percentiles(spark, data_dir))
     for (*key, reported), estimate in zip(groups, estimates, strict=True):
         assert estimate[:5] == (*key, len(reported))

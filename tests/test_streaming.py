@@ -74,7 +74,7 @@ def test_a_report_out_of_order_joins_two_pieces_of_a_trip(publish):
     assert values(done, "vid", "start_s", "end_s", "n_reports") == [(1, 0, 150, 3)]
 
 
-def test_a_price_looks_back_over_a_dozen_micro_batches(spark, inbox, outlet, monkeypatch):
+def test_a_price_looks_back_over_a_dozen_micro_batches(spark, inbox, outlet):
     seen = {}
     rows = [position(1, time_s, 5) for time_s in range(0, 450, 30)]
     for row in rows:
@@ -82,7 +82,7 @@ def test_a_price_looks_back_over_a_dozen_micro_batches(spark, inbox, outlet, mon
     inbox.close()
 
     def note(batch):
-        seen[min(values(batch.records, "time_s"))] = values(batch.traffic, "time_s")
+        seen[min(values(batch.records, "time_s"), default=None)] = values(batch.traffic, "time_s")
 
     one_by_one = RecordInbox(spark, inbox.path, files_per_batch=1).stream()
     finish(for_each_settled(one_by_one, outlet, note))
@@ -155,11 +155,21 @@ def test_a_job_with_an_interval_keeps_running(spark, inbox, outlet):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_new_job_refuses_the_output_of_another(publish, inbox, outlet, tmp_path):
+    publish(windows.number_of_vehicles, position(1, 0, 1))
+    without_state = replace(outlet, state_path=str(tmp_path / "other-state"))
+    with pytest.raises(ValueError, match="no state to resume from"):
+        answering.start_alerts(inbox.stream(), without_state)
+
+
 def test_response_times_cover_every_answer_at_real_time_pace(spark, tmp_path):
     rows = [
         position(1, 30, 5),
+        position(1, 30, 5, delay=1),
         position(2, 31, 5),
-        record(schema.BALANCE_REQUEST, 1, 32),
+        position(3, 31, 5, lane=None),
+        position(4, 990, 5, delay=-958),
+        record(schema.BALANCE_REQUEST, None, 32),
         record(schema.EXPENDITURE_REQUEST, 1, 33),
     ]
     no_history = frame(spark, [], "vid long, day_no int, xway long, total_toll long")
