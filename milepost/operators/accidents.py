@@ -44,7 +44,7 @@ def zone_segments(rules: Rules = STANDARD) -> Column:
     """Array of the segments that an accident in the row's ``dir`` and ``seg`` affects."""
     seg = F.col("seg").cast("long")
     reach = F.when(_extends_upward(rules), rules.zone_reach).otherwise(-rules.zone_reach)
-    return F.sequence(seg, seg + reach).try_cast("array<int>")
+    return F.array_compact(F.sequence(seg, seg + reach).try_cast("array<int>"))
 
 
 def covered_segments(

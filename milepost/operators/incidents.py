@@ -80,24 +80,20 @@ def _parent_links(episodes: DataFrame, rules: Rules, aftermath_s: int) -> DataFr
     Every episode claims the segments and windows in which a child of it could begin, and the
     best claim wins each. Episodes are never compared in pairs.
     """
-    seg, first = F.col("seg"), F.col("first_window_end")
+    seg, first = F.col("seg").cast("long"), F.col("first_window_end")
     nearby = F.sequence(seg - rules.zone_reach, seg + rules.zone_reach)
     afterwards = F.sequence(first, F.col("last_window_end") + aftermath_s, F.lit(REPORT_INTERVAL_S))
     claims = (
-        episodes.withColumn("parent", F.struct(seg, first))
+        episodes.withColumns({"parent": F.struct("seg", first), "rank": F.struct(first, -seg)})
         .withColumn("seg", F.explode(nearby))
         .withColumn("first_window_end", F.explode(afterwards))
         .where(first > F.col("parent.first_window_end"))
         .groupBy(*EPISODE)
-        .agg(
-            F.max_by("parent", F.struct("parent.first_window_end", -F.col("parent.seg"))).alias(
-                "parent"
-            )
-        )
+        .agg(F.max_by("parent", "rank").alias("parent"))
     )
     return episodes.join(claims, list(EPISODE), "left").select(
         *EPISODE,
-        F.coalesce("parent.seg", seg).alias("root_seg"),
+        F.coalesce("parent.seg", "seg").alias("root_seg"),
         F.coalesce("parent.first_window_end", first).alias("root_window_end"),
         F.col("parent").isNotNull().cast("int").alias("n_steps"),
         F.col("parent").isNull().alias("at_root"),

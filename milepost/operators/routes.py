@@ -122,9 +122,37 @@ def _travel(journeys: pd.DataFrame, conditions: pd.DataFrame) -> pd.DataFrame:
 def expected_onward_toll(ledger: DataFrame) -> DataFrame:
     """What a vehicle quoted in each segment goes on to pay, on average, along the same road.
 
-    Spark reduces the ledger to counts and revenue per pair of segments. That leaves a road with
-    a few thousand rows whatever its traffic, and these are solved from the far end backwards.
+    The ledger is reduced to the moves between each pair of segments, which are a few thousand for
+    a road whatever its traffic. Moves only lead ahead, so one fold over the road's segments, from
+    the far end backwards, finds each value from those that are already known.
     """
+    far_end_first = F.col("seg").cast("long") * F.when(F.col("dir") == DESCENDING, 1).otherwise(-1)
+    move = F.when(F.col("to_seg").isNotNull(), F.struct("to_seg", "n"))
+    roads = (
+        _quotes_and_moves(ledger)
+        .groupBy(*SEGMENT, "to_seg")
+        .agg(F.count("*").alias("n"), F.sum("charge").alias("revenue"))
+        .repartition(*ROAD)
+        .groupBy(*SEGMENT)
+        .agg(
+            F.sum(F.when(F.col("to_seg").isNull(), F.col("n"))).alias("n_quotes"),
+            F.sum("revenue").cast("double").alias("revenue"),
+            F.sort_array(F.collect_list(move)).alias("moves"),
+        )
+        .withColumn("mile", F.struct(far_end_first, "seg", "n_quotes", "revenue", "moves"))
+        .groupBy(*ROAD)
+        .agg(F.sort_array(F.collect_list("mile")).alias("miles"))
+    )
+    nothing_known = F.create_map().cast("map<int, double>")
+    return (
+        roads.withColumn("onward", F.aggregate("miles", nothing_known, _add_onward_toll))
+        .select(*ROAD, "onward", F.inline("miles"))
+        .select(*SEGMENT, "n_quotes", F.col("onward")[F.col("seg")].alias("onward_toll"))
+    )
+
+
+def _quotes_and_moves(ledger: DataFrame) -> DataFrame:
+    """A row for each quote, with a null ``to_seg``, and one for each charged move ahead."""
     seg, quote_seg = F.col("seg"), F.col("quote_seg")
     is_move = (
         F.col("charge").isNotNull()
@@ -132,32 +160,17 @@ def expected_onward_toll(ledger: DataFrame) -> DataFrame:
         & (F.col("dir") == F.col("quote_dir"))
         & F.when(F.col("dir") == DESCENDING, seg < quote_seg).otherwise(seg > quote_seg)
     )
-    came_from = F.when(is_move, quote_seg).otherwise(seg).alias("from_seg")
-    return (
-        billing.quotes(ledger)
-        .groupBy(*SEGMENT, came_from)
-        .agg(F.count("*").alias("n_quotes"), F.sum("charge").alias("revenue"))
-        .groupBy(*ROAD)
-        .applyInPandas(
-            _solve_road, "xway long, dir int, seg int, n_quotes long, onward_toll double"
-        )
-    )
+    quote = F.struct(seg, F.lit(None).alias("to_seg"), F.lit(0).alias("charge"))
+    move = F.struct(quote_seg.alias("seg"), seg.alias("to_seg"), "charge")
+    entries = F.when(is_move, F.array(quote, move)).otherwise(F.array(quote))
+    return billing.quotes(ledger).select(*ROAD, F.inline(entries))
 
 
-def _solve_road(road: tuple, arrivals: pd.DataFrame) -> pd.DataFrame:
-    """Back-substitute along one road. An arrival from its own segment is a quote but no move."""
-    xway, direction = road
-    n_quotes = arrivals.groupby("seg")["n_quotes"].sum()
-    n_quotes = n_quotes.sort_index(ascending=bool(direction == DESCENDING))
-    moves = arrivals[arrivals["from_seg"] != arrivals["seg"]]
-    origin, target = (n_quotes.index.get_indexer(moves[end]) for end in ("from_seg", "seg"))
-    n_moves, revenue = moves["n_quotes"].to_numpy(), moves["revenue"].to_numpy(np.float64)
-
-    onward = np.zeros(len(n_quotes))
-    for place, quoted in enumerate(n_quotes):
-        out = origin == place
-        onward[place] = (revenue[out].sum() + n_moves[out] @ onward[target[out]]) / quoted
-    return n_quotes.reset_index().assign(xway=xway, dir=direction, onward_toll=onward)
+def _add_onward_toll(known: Column, mile: Column) -> Column:
+    paid_from_here = F.aggregate(
+        mile["moves"], mile["revenue"], lambda paid, move: paid + move["n"] * known[move["to_seg"]]
+    )
+    return F.map_concat(known, F.create_map(mile["seg"], paid_from_here / mile["n_quotes"]))
 
 
 def _on_road(column: str) -> Column:

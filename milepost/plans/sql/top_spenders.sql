@@ -1,5 +1,5 @@
 WITH weekly AS (
-  SELECT xway, (day_no + 6) // 7 AS week_no, vid, sum(toll)::BIGINT AS total_toll
+  SELECT xway, (day_no - 1) // 7 + 1 AS week_no, vid, sum(toll)::BIGINT AS total_toll
   FROM toll_history
   WHERE vid IS NOT NULL AND xway IS NOT NULL AND day_no >= 1
   GROUP BY ALL

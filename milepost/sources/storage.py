@@ -78,10 +78,10 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return file_system.getUri().getScheme() == "file"
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+def matching_names(spark: SparkSession, pattern: str) -> Iterator[str]:
     """Base names of the files and folders that match a glob pattern."""
     file_system, located = _locate(spark, pattern)
-    return [status.getPath().getName() for status in file_system.globStatus(located) or []]
+    return (status.getPath().getName() for status in file_system.globStatus(located) or [])
 
 
 def first_marked(spark: SparkSession, path: str) -> float:

@@ -11,7 +11,7 @@ _NEEDS_ESCAPING = r"\A[%\x{FEFF}]|[\r\n]"
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a text file, of the files in a folder, or of the output of :func:`unpack`."""
-    if storage.matching_names(spark, f"{path}/file_name=*"):
+    if any(storage.matching_names(spark, f"{path}/file_name=*")):
         parts = spark.read.schema("value string, file_name string").text(path)
         return parts.select(
             F.coalesce("file_name", F.lit("")).alias("file_name"),

@@ -67,7 +67,7 @@ class Outlet:
         """Start any writer, such as Spark's console sink, with this checkpoint and trigger."""
         checkpoint = f"{self.state_path}/checkpoint"
         is_new = not storage.exists(spark, checkpoint)
-        if is_new and storage.matching_names(spark, f"{self.output_path}/*"):
+        if is_new and any(storage.matching_names(spark, f"{self.output_path}/*")):
             # The new query would take the old one's batches for its own, and skip them.
             raise ValueError(f"{self.output_path} is not empty, but has no state to resume from.")
 
