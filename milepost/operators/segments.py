@@ -37,21 +37,19 @@ def segment_statistics(positions: DataFrame) -> DataFrame:
     columns. A position then takes part in at most two blocks instead of five windows, and only
     the per-segment results are turned back into rows.
     """
-    ends = range(MINUTE_S, VELOCITY_WINDOW_S + 1, MINUTE_S)
-    of_vehicle, of_segment = [], []
-    for end in ends:
+    speeds, windows = [], []
+    for minute, end in enumerate(range(MINUTE_S, VELOCITY_WINDOW_S + 1, MINUTE_S)):
         in_window = f"offset_s BETWEEN {end - VELOCITY_WINDOW_S} AND {end - 1}"
-        in_last_minute = f"offset_s BETWEEN {end - MINUTE_S} AND {end - 1}"
-        of_vehicle += [
-            F.expr(f"avg(speed) FILTER (WHERE {in_window}) AS speed_{end}"),
-            F.expr(f"bool_or({in_last_minute}) AS present_{end}"),
-        ]
-        of_segment.append(
+        speeds.append(F.expr(f"avg(speed) FILTER (WHERE {in_window}) AS speed_{minute}"))
+        windows.append(
             F.expr(
                 f"struct(try_cast(block + {end} AS INT) AS window_end,"
-                f" count_if(present_{end}) AS nov, avg(speed_{end}) AS speed)"
+                f" sum(bit_get(minutes_present, {minute})) AS nov, avg(speed_{minute}) AS speed)"
             )
         )
+    minutes_present = F.expr(
+        f"bit_or(shiftleft(1, offset_s DIV {MINUTE_S})) FILTER (WHERE offset_s >= 0)"
+    )
 
     last_minute_reached = F.col("time_s").cast("long") + (VELOCITY_WINDOW_S - MINUTE_S)
     blocks = F.sequence(
@@ -61,9 +59,9 @@ def segment_statistics(positions: DataFrame) -> DataFrame:
         positions.withColumn("block", F.explode(blocks))
         .withColumn("offset_s", F.col("time_s") - F.col("block"))
         .groupBy("block", *SEGMENT, "vid")
-        .agg(*of_vehicle)
+        .agg(*speeds, F.zeroifnull(minutes_present).alias("minutes_present"))
         .groupBy("block", *SEGMENT)
-        .agg(F.array(*of_segment).alias("windows"))
+        .agg(F.array(*windows).alias("windows"))
         .select(*SEGMENT, F.inline("windows"))
         .where(F.col("speed").isNotNull())
         .select("window_end", *SEGMENT, "nov", tariff.published_velocity("speed").alias("lav"))

@@ -4,6 +4,7 @@ import pytest
 
 from milepost.plans import sql
 from milepost.plans.catalog import named_queries
+from milepost.streaming import replay
 from tests.support import assert_same_table, run_sql
 
 STATED = [name for name in named_queries() if sql.has_statement(name)]
@@ -27,6 +28,12 @@ def test_with_one_id_holding_most_rows(spark, flooded_dir, name):
     check(spark, flooded_dir, name)
 
 
+@pytest.mark.parametrize("name", ["stream_segment_tolls", "stream_toll_notifications"])
+def test_with_many_restarts(spark, rough_dir, name, monkeypatch):
+    monkeypatch.setattr(replay, "MIN_DELIVERIES", 7)
+    check(spark, rough_dir, name)
+
+
 @pytest.mark.parametrize("name", ["all_answers", "answers_from_files", "jam_clusters"])
 def test_on_recorded_traffic(spark, recorded_dir, name):
     check(spark, recorded_dir, name)
