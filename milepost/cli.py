@@ -1,6 +1,7 @@
 """Toll-road analytics on Spark: replay or stream report files, load them, or run a named query."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
@@ -10,7 +11,7 @@ from milepost.jobs import answering, loading, statistics
 from milepost.plans.catalog import named_queries
 from milepost.rules import Rules
 from milepost.session import build_session
-from milepost.streaming.answering import start_answering_files
+from milepost.streaming.files import start_answering_files
 from milepost.streaming.outlet import finish
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -19,6 +20,8 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and run their command."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("milepost").setLevel(logging.INFO)
     args.command(build_session(args.master), args)
 
 
@@ -47,6 +50,7 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
         rejects_path=args.rejects,
         interval_s=None if args.catch_up else args.interval,
         files_per_batch=args.files_per_batch,
+        run_start=args.run_start,
         rules=_rules(args),
         print_answers=args.print,
     )
@@ -98,7 +102,13 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--state", metavar="PATH", help="default: OUTPUT-state")
     live.add_argument("--interval", type=float, default=5, help="seconds between micro-batches")
     live.add_argument("--catch-up", action="store_true", help="stop when all files are answered")
-    live.add_argument("--files-per-batch", type=int, metavar="N")
+    live.add_argument("--files-per-batch", type=int, metavar="N", help="limit for a backlog")
+    live.add_argument(
+        "--run-start",
+        type=int,
+        metavar="UNIX_TIME",
+        help="when the run began; file times then tell which lines are late or early",
+    )
 
     add("load-reports", _load_reports, "input", "output", "rejects")
     add("load-history", _load_history, "input", "output", "rejects")

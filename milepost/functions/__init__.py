@@ -1 +1 @@
-"""Column expressions: time windows, the tariff and text lines."""
+"""Column expressions: time windows, the tariff and sortable pairs."""

@@ -24,6 +24,11 @@ def window_end(length_s: int) -> Column:
     return (window_start(length_s) + length_s).try_cast("int").alias("window_end")
 
 
+def previous_window_end(length_s: int) -> Column:
+    """End of the last tumbling window that had finished by the row's time."""
+    return window_start(length_s).try_cast("int").alias("window_end")
+
+
 def sliding_window_ends(length_s: int, slide_s: int) -> Column:
     """Generator of one row for each sliding window that holds the row."""
     start = window_start(slide_s)

@@ -13,6 +13,8 @@ from milepost.operators import accidents, answers, billing, feed, history, parsi
 from milepost.rules import STANDARD, Rules
 from milepost.sources import storage, text
 
+_ANSWERED_FROM_LEDGER = ("vid", "time_s", "seg", "lav", "toll", "charge")
+
 
 class Answered(NamedTuple):
     """The answers to some records, and the billing ledger behind them."""
@@ -37,14 +39,16 @@ def answer(
         daily_totals: The toll history by vehicle, day and expressway.
         rules: The tariff and accident rules.
         traffic: The positions that set tolls and accidents; by default those of ``records``.
-        accounts: Accounts to continue; by default every vehicle starts at 0.
+        accounts: Accounts to continue, which the ledger can then close. By default every vehicle
+            starts at 0.
     """
     positions = feed.positions(records)
     traffic = positions if traffic is None else traffic
+    kept = _ANSWERED_FROM_LEDGER + (() if accounts is None else billing.RUNNING_COLUMNS)
     with storage.cached(accidents.accident_zones(traffic, rules)) as zones:
         prices = tolls.price_segments(segments.occupied_minutes(traffic), zones, rules)
         lines = billing.ledger(records, rules, segment_tolls=prices, accounts=accounts)
-        with storage.cached(lines.select(*billing.ACCOUNT_LINE)) as ledger:
+        with storage.cached(lines.select(*kept)) as ledger:
             combined = answers.combine(
                 billing.quotes(ledger),
                 accidents.alerts(positions, zones, rules),
@@ -88,7 +92,7 @@ def answer_files(
         print_answers: Also copy the lines to standard output.
     """
     started_at = time.time()
-    rejects_path = rejects_path or beside(output_path, "rejects")
+    rejects_path = rejects_path or storage.beside(output_path, "rejects")
     totals_path = storage.scratch_path(spark, "daily-totals")
     daily_totals = loading.load_history(spark, history_path, totals_path, f"{rejects_path}/history")
 
@@ -107,8 +111,3 @@ def answer_files(
 def read_answer_lines(spark: SparkSession, path: str) -> DataFrame:
     """The answers in a text folder written by the replay or the live job."""
     return answers.from_lines(text.read_lines(spark, path))
-
-
-def beside(path: str, suffix: str) -> str:
-    """A sibling of ``path`` that is named after it."""
-    return f"{path.rstrip('/')}-{suffix}"

@@ -46,6 +46,8 @@ def segment_features(positions: DataFrame) -> DataFrame:
     return (
         segments.occupied_minutes(positions)
         .join(last_minute, list(SEGMENT_WINDOW))
+        # A road has one row per segment and minute, and this one shuffle serves every window.
+        .repartition(*ROAD)
         .withColumns({**counts, **averages})
         .fillna(0, list(counts))
     )

@@ -74,12 +74,10 @@ def alerts(positions: DataFrame, zones: DataFrame, rules: Rules = STANDARD) -> D
     if rules.prior_minute:
         minute_end = F.col("window_end") + F.pmod("window_end", F.lit(MINUTE_S))
         zones = merge_zones(zones.withColumn("window_end", minute_end), rules)
-        applicable = clock.window_start(MINUTE_S)
+        applicable = clock.previous_window_end(MINUTE_S)
     else:
         applicable = clock.window_end(REPORT_INTERVAL_S)
-    alerted = lookup(
-        positions.withColumn("window_end", applicable), zones, SEGMENT_WINDOW, "inner"
-    )
+    alerted = lookup(positions.select("*", applicable), zones, SEGMENT_WINDOW, "inner")
     return alerted.select("vid", "time_s", *SEGMENT, "accident_seg")
 
 

@@ -17,8 +17,8 @@ from milepost.rules import STANDARD, Rules
 from milepost.schema import EXIT_LANE, SEGMENT
 
 QUOTED_SEGMENT = tuple(f"quote_{name}" for name in SEGMENT)
-# The ledger columns that answers and accounts need, and so the ones worth caching.
-ACCOUNT_LINE = (*tolls.PRICED_REPORT, "charge", "line_no", "balance")
+# A ledger that is cut down to be cached must keep these if accounts are to be closed from it.
+RUNNING_COLUMNS = ("line_no", "balance")
 
 _CONDITIONS = ("nov", "lav", "in_zone")
 _QUOTE_FIELDS = ("time_s", *SEGMENT, *_CONDITIONS, "toll")

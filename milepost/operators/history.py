@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.operators.joins import lookup
+from milepost.operators.joins import lookup, matching
 from milepost.rules import WEEK_DAYS
 from milepost.schema import HISTORY_KEY, OLDEST_DAY, RUN_DAY
 
@@ -21,8 +21,12 @@ def daily_totals(history: DataFrame) -> DataFrame:
 
 
 def answer_expenditures(requests: DataFrame, totals: DataFrame) -> DataFrame:
-    """Give each request the daily total that it asks for, or 0 if there is none."""
-    paid = totals.select(*HISTORY_KEY, F.col("total_toll").alias("expenditure"))
+    """Give each request the daily total that it asks for, or 0 if there is none.
+
+    The history is far larger than the requests, so it is first cut down to the keys they name.
+    """
+    asked_for = matching(totals, requests, HISTORY_KEY)
+    paid = asked_for.select(*HISTORY_KEY, F.col("total_toll").alias("expenditure"))
     answered = lookup(requests, paid, HISTORY_KEY).fillna({"expenditure": 0})
     return answered.select(*requests.columns, "expenditure")
 

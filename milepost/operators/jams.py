@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions import tariff
+from milepost.functions.packing import INT_RANGE, ordered_pair
 from milepost.rules import HOUR_S, MINUTE_S, STANDARD, Rules
 from milepost.schema import ROAD, SEGMENT
 from milepost.session import ship_with_tasks
@@ -19,9 +20,6 @@ from milepost.sources import storage
 
 ship_with_tasks(__name__)
 
-# A cell's number is window_end * _STRIDE + seg, which orders cells by time and then by place.
-_STRIDE = 2**32
-
 
 def jam_clusters(
     minutes: DataFrame, rules: Rules = STANDARD, tile_s: int = 6 * HOUR_S
@@ -30,8 +28,12 @@ def jam_clusters(
     cells = minutes.where(tariff.is_slow(rules)).select(
         *SEGMENT, "window_end", "nov", F.floor(F.col("window_end") / tile_s).alias("tile")
     )
-    labelled = cells.groupBy(*ROAD, "tile").applyInPandas(
-        _label_pieces, f"{cells.schema.toDDL()}, piece long"
+    # Tiles are few bytes for the work they take. A fixed task count keeps them from being merged.
+    n_tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    labelled = (
+        cells.repartition(n_tasks, *ROAD, "tile")
+        .groupBy(*ROAD, "tile")
+        .applyInPandas(_label_pieces, f"{cells.schema.toDDL()}, piece long")
     )
     cells = storage.stage(labelled, "jam-pieces")
     merged = (
@@ -44,7 +46,7 @@ def jam_clusters(
         .groupBy(*ROAD, F.coalesce("jam", "piece").alias("jam"))
         .agg(
             F.min("window_end").alias("first_window_end"),
-            F.min_by("seg", F.struct("window_end", "seg")).alias("origin_seg"),
+            F.min_by("seg", ordered_pair("window_end", "seg")).alias("origin_seg"),
             F.max("window_end").alias("last_window_end"),
             F.min("seg").alias("min_seg"),
             F.max("seg").alias("max_seg"),
@@ -70,9 +72,9 @@ def _links_between_tiles(cells: DataFrame, tile_s: int) -> DataFrame:
 def _label_pieces(tile: pd.DataFrame) -> pd.DataFrame:
     """Name each cell's piece after the first cell that it is connected to within the tile."""
     tile = tile.sort_values(["window_end", "seg"])
-    cells = tile["window_end"].to_numpy(np.int64) * _STRIDE + tile["seg"].to_numpy(np.int64)
+    cells = tile["window_end"].to_numpy(np.int64) * INT_RANGE + tile["seg"].to_numpy(np.int64)
     origins = np.concatenate([cells, cells])
-    neighbours = np.concatenate([cells + 1, cells + MINUTE_S * _STRIDE])
+    neighbours = np.concatenate([cells + 1, cells + MINUTE_S * INT_RANGE])
     touching = np.isin(neighbours, cells)
     return tile.assign(piece=_smallest_connected(cells, origins[touching], neighbours[touching]))
 

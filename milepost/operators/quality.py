@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from milepost import schema
 from milepost.functions import clock
+from milepost.functions.packing import ordered_pair
 from milepost.operators import feed, ordering
 from milepost.operators.percentiles import histogram, percentile
 from milepost.rules import MAX_DELAY_S, REPORT_INTERVAL_S
@@ -102,29 +103,26 @@ def reporting_gaps(positions: DataFrame) -> DataFrame:
     """
     on_one_road = Window.partitionBy("vid", *ROAD).orderBy("from_s")
     silence_s = F.col("to_s").cast("long") - F.col("from_s")
+    n_missed = (F.ceil(silence_s / REPORT_INTERVAL_S) - 1).cast("int")
     return (
         positions.groupBy("vid", *ROAD, F.col("time_s").alias("from_s"))
-        .agg(F.min(F.struct("seg", "lane")).alias("before"))
+        .agg(
+            F.min("seg").alias("from_seg"),
+            F.min_by("lane", ordered_pair("seg", "lane")).alias("from_lane"),
+        )
         .withColumns(
             {
                 "to_s": F.lead("from_s").over(on_one_road),
-                "after": F.lead("before").over(on_one_road),
+                "to_seg": F.lead("from_seg").over(on_one_road),
+                "to_lane": F.lead("from_lane").over(on_one_road),
             }
         )
         .where(
             (silence_s > REPORT_INTERVAL_S)
-            & (F.col("before.lane") != schema.EXIT_LANE)
-            & (F.col("after.lane") != schema.ENTRY_LANE)
-        )
-        .select(
-            "vid",
-            *ROAD,
-            "from_s",
-            "to_s",
-            F.col("before.seg").alias("from_seg"),
-            F.col("after.seg").alias("to_seg"),
-            (F.ceil(silence_s / REPORT_INTERVAL_S) - 1).cast("int").alias("n_missed"),
+            & (F.col("from_lane") != schema.EXIT_LANE)
+            & (F.col("to_lane") != schema.ENTRY_LANE)
         )
+        .select("vid", *ROAD, "from_s", "to_s", "from_seg", "to_seg", n_missed.alias("n_missed"))
     )
 
 

@@ -43,9 +43,7 @@ def answer_travel_times(requests: DataFrame, tolls: DataFrame) -> DataFrame:
     route_toll = F.aggregate(
         "known", F.lit(0).cast("long"), lambda total, mile: total + mile["toll"]
     )
-    asked = requests.select(
-        "*", _direction().alias("heading"), clock.window_start(MINUTE_S).alias("window_end")
-    )
+    asked = requests.select("*", _direction().alias("heading"), clock.previous_window_end(MINUTE_S))
     return (
         lookup(asked, roads, ["window_end", "xway", "heading"])
         .withColumn("known", on_route)

@@ -1,19 +1,18 @@
-"""Estimates from fixed-size summaries that merge across tasks, periods and expressways."""
+"""Estimates from small summaries that merge across tasks, periods and expressways."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions import clock
+from milepost.operators.percentiles import histogram, percentile
 from milepost.rules import HOUR_S, WEEK_DAYS
-from milepost.schema import ALL, OLDEST_DAY, RUN_DAY, SEGMENT
+from milepost.schema import ALL, OLDEST_DAY, RUN_DAY, SEGMENT_WINDOW
 
 QUARTER_HOUR_S = 900
 SPEED_PERCENTS = (15, 50, 85)
 
 # 2**14 HyperLogLog buckets: at most 16 KB a sketch, with a standard error of 0.8%.
 _LOG2_BUCKETS = 14
-# A percentile's rank is off by at most one part in this many.
-_RANK_ACCURACY = 1000
 
 
 def vehicle_sketches(positions: DataFrame) -> DataFrame:
@@ -39,19 +38,17 @@ def distinct_vehicles(sketches: DataFrame) -> DataFrame:
 
 
 def speed_percentiles(positions: DataFrame) -> DataFrame:
-    """Slow, typical and fast speeds of each segment and hour; each is a speed that was reported."""
-    shares = [percent / 100 for percent in SPEED_PERCENTS]
-    speeds = [
-        F.col("speeds")[place].alias(f"p{percent}_speed")
-        for place, percent in enumerate(SPEED_PERCENTS)
-    ]
+    """Slow, typical and fast speeds of each segment and hour.
+
+    Speeds take few values, so a histogram is smaller than a quantile sketch, and exact as well.
+    """
     return (
-        positions.groupBy(clock.window_end(HOUR_S), *SEGMENT)
+        histogram(positions.select("*", clock.window_end(HOUR_S)), SEGMENT_WINDOW, "speed")
+        .groupBy(*SEGMENT_WINDOW)
         .agg(
-            F.count("*").alias("n_reports"),
-            F.percentile_approx("speed", shares, _RANK_ACCURACY).alias("speeds"),
+            F.sum("n").alias("n_reports"),
+            *[percentile("speed", percent) for percent in SPEED_PERCENTS],
         )
-        .select("window_end", *SEGMENT, "n_reports", *speeds)
     )
 
 

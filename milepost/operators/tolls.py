@@ -51,8 +51,8 @@ def price_positions(positions: DataFrame, tolls: DataFrame, rules: Rules = STAND
 
     A segment that was empty in the applicable minute has no toll row, and counts as all zeros.
     """
-    applicable = clock.window_start(MINUTE_S) if rules.prior_minute else clock.window_end(MINUTE_S)
-    reports = priceable(positions, rules).withColumn("window_end", applicable)
+    applicable = clock.previous_window_end if rules.prior_minute else clock.window_end
+    reports = priceable(positions, rules).select("*", applicable(MINUTE_S))
     return (
         lookup(reports, tolls, SEGMENT_WINDOW)
         .fillna({"nov": 0, "lav": 0.0, "in_zone": False, "toll": 0})

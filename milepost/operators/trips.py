@@ -4,19 +4,18 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from milepost.functions import clock
+from milepost.functions.packing import ordered_pair
 from milepost.operators.percentiles import histogram, mean, percentile
 from milepost.rules import TRIP_GAP_S
 from milepost.schema import EXIT_LANE, ROAD
 
 # Times are whole seconds, so the half puts a silence of exactly two minutes inside the trip.
 _SESSION_GAP = f"{TRIP_GAP_S}.5 seconds"
-_INT_RANGE = 2**32
 
 
 def trips(positions: DataFrame) -> DataFrame:
     """One row for each trip. Also accepts a stream with a watermark on ``event_time``."""
-    # Orders like (time_s, seg), but as one number it keeps the aggregation hash-based.
-    progress = F.col("time_s").cast("long") * _INT_RANGE + F.col("seg")
+    progress = ordered_pair("time_s", "seg")
     return (
         _by_trip(positions)
         .agg(

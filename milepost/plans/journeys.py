@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.operators import billing, feed, routes, tolls
 from milepost.operators import trips as sessions
-from milepost.sources import tables
+from milepost.sources import storage, tables
 
 
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +34,8 @@ def travel_time_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_replay_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """In hindsight, the duration and cost of each requested journey."""
     records = tables.car_reports(spark, data_dir)
-    conditions = tolls.segment_tolls(feed.positions(records))
-    return routes.replay_routes(feed.travel_time_requests(records), conditions)
+    requests = storage.stage(feed.travel_time_requests(records), "travel-time-requests")
+    return routes.replay_routes(requests, tolls.segment_tolls(feed.positions(records)))
 
 
 def expected_onward_toll(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from milepost.jobs.answering import read_answer_lines
 from milepost.operators import history, trips
 from milepost.rules import Rules
 from milepost.sources import storage, tables, text
-from milepost.streaming import answering, latency, upkeep, windows
+from milepost.streaming import answering, files, latency, upkeep, windows
 from milepost.streaming.inbox import LineInbox, RecordInbox
 from milepost.streaming.outlet import Outlet
 from milepost.streaming.replay import replay
@@ -111,7 +111,7 @@ def stream_answers_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     replay(
         tables.report_lines(spark, data_dir),
         inbox,
-        lambda: answering.start_answering_files(spark, inbox.path, history_files, output),
+        lambda: files.start_answering_files(spark, inbox.path, history_files, output),
     )
     return read_answer_lines(spark, output).drop("emit")
 

@@ -51,7 +51,7 @@ def _alerts(positions: DataFrame, rules: Rules) -> DataFrame:
 
 def accident_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accident log: one entry for each, with its duration and the vehicles involved."""
-    return incidents.episodes(stopped_vehicles(spark, data_dir))
+    return incidents.episodes(storage.stage(stopped_vehicles(spark, data_dir), "stopped-vehicles"))
 
 
 def accident_impact(spark: SparkSession, data_dir: str) -> DataFrame:

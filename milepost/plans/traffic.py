@@ -63,5 +63,5 @@ def approx_distinct_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated 15th, 50th and 85th percentile of speed per segment and hour."""
+    """The 15th, 50th and 85th percentile of speed per segment and hour."""
     return sketches.speed_percentiles(tables.positions(spark, data_dir))

@@ -7,18 +7,15 @@ restart neither loses nor repeats an answer, and none is changed once it is ther
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost import schema
-from milepost.functions import clock
-from milepost.jobs import answering, loading
+from milepost.jobs import answering
 from milepost.operators import accidents, answers, billing, feed, history, tolls
 from milepost.operators.joins import matching
 from milepost.rules import STANDARD, Rules
-from milepost.sources import storage, text
+from milepost.sources import storage
 from milepost.sources.versions import KeyedTable, NumberedFolders
-from milepost.streaming.inbox import LineInbox
 from milepost.streaming.outlet import Outlet
 from milepost.streaming.settling import SettledBatch, for_each_settled
 
@@ -101,7 +98,8 @@ def _start_billing(
         ledger = billing.ledger(
             batch.records, rules, segment_tolls=prices, accounts=accounts.before(batch)
         )
-        with storage.cached(ledger.select(*billing.ACCOUNT_LINE)) as lines:
+        kept = (*tolls.PRICED_REPORT, "charge", *billing.RUNNING_COLUMNS)
+        with storage.cached(ledger.select(*kept)) as lines:
             output.append(result(batch, lines), batch.number)
             accounts.post(lines, batch)
 
@@ -116,8 +114,7 @@ def start_expenditures(
 
     def handle(batch: DataFrame, number: int) -> bool:
         with storage.cached(batch) as requests:
-            asked_for = matching(daily_totals, requests, schema.HISTORY_KEY)
-            return output.append(history.answer_expenditures(requests, asked_for), number)
+            return output.append(history.answer_expenditures(requests, daily_totals), number)
 
     return outlet.for_each_batch(feed.expenditure_requests(stream), handle)
 
@@ -140,13 +137,9 @@ def start_answers(
     started_at = first_start(spark, outlet)
 
     def handle(batch: SettledBatch) -> None:
-        requests = feed.expenditure_requests(batch.records)
+        opening = accounts.before(batch)
         with answering.answer(
-            batch.records,
-            matching(daily_totals, requests, schema.HISTORY_KEY),
-            rules,
-            traffic=batch.traffic,
-            accounts=accounts.before(batch),
+            batch.records, daily_totals, rules, traffic=batch.traffic, accounts=opening
         ) as answered:
             publish(answers.stamp(answered.answers, started_at), batch.number)
             accounts.post(answered.ledger, batch)
@@ -158,71 +151,3 @@ def start_answers(
 def first_start(spark: SparkSession, outlet: Outlet) -> float:
     """Unix time at which the job first started. Emit times count from it, also after restarts."""
     return storage.first_marked(spark, f"{outlet.state_path}/_STARTED")
-
-
-def start_answering_files(
-    spark: SparkSession,
-    reports_path: str,
-    history_path: str,
-    output_path: str,
-    *,
-    state_path: str | None = None,
-    rejects_path: str | None = None,
-    interval_s: float | None = None,
-    files_per_batch: int | None = None,
-    rules: Rules = STANDARD,
-    print_answers: bool = False,
-) -> list[StreamingQuery]:
-    """The whole job on a folder that report files arrive in, with answers as text lines.
-
-    Args:
-        spark: The session to run in.
-        reports_path: The folder to watch; see :class:`LineInbox`.
-        history_path: Toll-history files. They are checked and loaded on the first start only, so
-            that a restart answers from the same history.
-        output_path: The folder for the answers.
-        state_path: The folder that a restart resumes from. By default it lies beside the output.
-        rejects_path: Where the tables ``reports`` and ``history`` list malformed, late and early
-            report lines and refused history files. By default it lies beside the output.
-        interval_s: Seconds between micro-batches; without it the job stops when it has caught up.
-        files_per_batch: The most files that one micro-batch reads.
-        rules: The tariff and accident rules.
-        print_answers: Also copy the lines to standard output.
-
-    Returns:
-        The query that answers, and the one that sets lines aside.
-    """
-    state_path = state_path or answering.beside(output_path, "state")
-    rejects_path = rejects_path or answering.beside(output_path, "rejects")
-    outlet = Outlet(output_path, f"{state_path}/answers", interval_s)
-    first_start(spark, outlet)
-
-    totals_path = f"{state_path}/daily-totals"
-    if storage.is_complete(spark, totals_path):
-        daily_totals = spark.read.parquet(totals_path)
-    else:
-        refusals_path = f"{rejects_path}/history"
-        daily_totals = loading.load_history(spark, history_path, totals_path, refusals_path)
-
-    output = NumberedFolders(spark, output_path, file_format="text")
-
-    def publish(stamped: DataFrame, number: int) -> None:
-        if output.append(answers.to_lines(stamped), number) and print_answers:
-            text.print_lines(spark, output.folder(number))
-
-    lines = LineInbox(spark, reports_path, files_per_batch).stream()
-    usable = lines.where(F.col("fault").isNull() | F.col("end_of_feed"))
-    set_aside = Outlet(f"{rejects_path}/reports", f"{state_path}/rejects", interval_s)
-    return [
-        start_answers(usable, daily_totals, outlet, rules, publish=publish),
-        set_aside.append(_unusable_lines(lines)),
-    ]
-
-
-def _unusable_lines(lines: DataFrame) -> DataFrame:
-    untimely = F.when(clock.delay_s() < 0, "early").when(~clock.is_timely(), "late")
-    return (
-        lines.withColumn("fault", F.coalesce("fault", untimely))
-        .where(F.col("fault").isNotNull() & ~F.col("end_of_feed"))
-        .select("file_name", "line_text", "fault", "arrival_s")
-    )

@@ -64,25 +64,32 @@ class RecordInbox(Inbox):
         self.deliver(self.spark.range(1, numPartitions=1).select(F.lit(True).alias("end_of_feed")))
 
 
+@dataclass(frozen=True)
 class LineInbox(Inbox):
     """Text files of report lines. The stream also has ``file_name``, ``line_text`` and ``fault``.
 
-    A line may start with its second of arrival and a tab. One that does not is taken to have
-    arrived on time, so such files must be in time order to within 30 seconds.
+    A line's second of arrival is the first of these that is known:
+
+    1. a number that stands before the line, followed by a tab;
+    2. its file's modification time, counted from the Unix time ``run_start``;
+    3. its own ``time_s``. Such lines are all timely, and must be in order to within 30 seconds.
     """
 
+    run_start: int | None = None
+
     def stream(self) -> DataFrame:
         value = F.col("value")
         stamp = F.substring_index(value, "\t", 1)
-        arrival_s = F.when(value.contains("\t"), stamp.try_cast("int"))
+        stamped_s = F.when(value.contains("\t"), stamp.try_cast("int"))
         after_stamp = text.unescape(F.substr(value, F.length(stamp) + 2))
+        written_s = F.unix_seconds("_metadata.file_modification_time") - F.lit(self.run_start)
         lines = (
             self._reader()
             .text(self.path)
             .select(
                 "_metadata.file_name",
-                F.when(arrival_s.isNull(), value).otherwise(after_stamp).alias("line_text"),
-                arrival_s.alias("arrival_s"),
+                F.when(stamped_s.isNull(), value).otherwise(after_stamp).alias("line_text"),
+                F.coalesce(stamped_s, written_s.cast("int")).alias("arrival_s"),
                 (value == END_OF_FEED_LINE).alias("end_of_feed"),
             )
         )

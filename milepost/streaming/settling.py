@@ -6,6 +6,7 @@ would do the same for a cloned id. Instead Spark's state only holds records unti
 complete. Each released batch then goes through the batch operators, which split hot keys.
 """
 
+import logging
 from collections.abc import Callable
 from itertools import islice
 from typing import NamedTuple
@@ -23,6 +24,8 @@ from milepost.sources.versions import NumberedFolders
 from milepost.streaming import windows
 from milepost.streaming.outlet import Outlet
 
+log = logging.getLogger(__name__)
+
 # No price or alert depends on a position that is more than this much older than its report.
 LOOKBACK_S = VELOCITY_WINDOW_S + MINUTE_S
 
@@ -76,6 +79,7 @@ def for_each_settled(
         records = journal.read([number], _LAYOUT)
         first_s = records.agg(F.min("time_s")).first()[0]
         if first_s is not None:
+            log.info("Batch %d of %s begins at second %d", number, outlet.output_path, first_s)
             storage.first_marked(spark, marker(number))
             handle(SettledBatch(number, records, traffic_behind(number, first_s)))
         elif number == _FIRST_WITH_A_WATERMARK:

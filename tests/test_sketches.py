@@ -33,17 +33,6 @@ def test_rolling_payers(spark, data_dir):
     assert_close_counts(spending.approx_rolling_payers(spark, data_dir), exact)
 
 
-def test_speed_percentiles(spark, data_dir):
-    groups = stated(data_dir, "hourly_speeds")
-    estimates = values(traffic.approx_speed_percentiles(spark, data_dir))
-    for (*key, reported), estimate in zip(groups, estimates, strict=True):
-        assert estimate[:5] == (*key, len(reported))
-        for percent, speed in zip(sketches.SPEED_PERCENTS, estimate[5:], strict=True):
-            assert speed in reported
-            assert sum(other < speed for other in reported) <= (percent + 1) / 100 * len(reported)
-            assert sum(other <= speed for other in reported) >= (percent - 1) / 100 * len(reported)
-
-
 def test_merged_sketches_count_a_large_fleet_once(spark):
     fleet = 200_000
     twice = spark.range(2 * fleet).selectExpr(

@@ -1,5 +1,6 @@
 """What the live jobs deliver and when, however the feed is cut and wherever they fail."""
 
+import os
 from dataclasses import replace
 
 import pytest
@@ -9,11 +10,11 @@ from milepost import Rules, schema
 from milepost.operators import trips
 from milepost.sources.versions import KeyedTable
 from milepost.streaming import answering, latency, upkeep, windows
-from milepost.streaming.inbox import RecordInbox
+from milepost.streaming.inbox import LineInbox, RecordInbox
 from milepost.streaming.outlet import Outlet, finish
 from milepost.streaming.replay import replay
 from milepost.streaming.settling import for_each_settled
-from tests.support import frame, position, record, standstill, values
+from tests.support import frame, line_of, position, record, standstill, values
 
 # One slow vehicle is enough for a toll of 2.
 EAGER_TOLLS = Rules(nov_limit=0)
@@ -155,6 +156,16 @@ def test_a_job_with_an_interval_keeps_running(spark, inbox, outlet):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_line_arrives_at_its_stamp_or_else_when_its_file_was_written(spark, outlet, tmp_path):
+    run_start, line = 1_700_000_000, line_of(position(1, 40, 5))
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines/hub.dat").write_text(f"{line}\n55\t{line}\n")
+    os.utime(tmp_path / "lines/hub.dat", (run_start + 99, run_start + 99))
+    finish(outlet.append(LineInbox(spark, str(tmp_path / "lines"), run_start=run_start).stream()))
+    arrived = spark.read.parquet(outlet.output_path)
+    assert values(arrived, "time_s", "arrival_s") == [(40, 55), (40, 99)]
+
+
 def test_a_new_job_refuses_the_output_of_another(publish, inbox, outlet, tmp_path):
     publish(windows.number_of_vehicles, position(1, 0, 1))
     without_state = replace(outlet, state_path=str(tmp_path / "other-state"))
