@@ -93,17 +93,18 @@ def answer_files(
     """
     started_at = time.time()
     rejects_path = rejects_path or storage.beside(output_path, "rejects")
-    totals_path = storage.scratch_path(spark, "daily-totals")
-    daily_totals = loading.load_history(spark, history_path, totals_path, f"{rejects_path}/history")
-
     report_lines = text.read_lines(spark, reports_path)
     storage.save(parsing.malformed(report_lines, schema.RECORD), f"{rejects_path}/reports")
-    parsed = parsing.well_formed(report_lines, schema.RECORD)
-    records = storage.stage(parsed.select(*schema.ANSWERED_FIELDS), "records")
 
-    with answer(records, daily_totals, rules) as answered:
-        lines = answers.to_lines(answers.stamp(answered.answers, started_at))
-        text.write_lines(lines, output_path, single_file)
+    with storage.workspace(spark, "replay") as work:
+        daily_totals = loading.load_history(
+            spark, history_path, f"{work}/daily-totals", f"{rejects_path}/history"
+        )
+        parsed = parsing.well_formed(report_lines, schema.RECORD)
+        records = storage.save(parsed.select(*schema.ANSWERED_FIELDS), f"{work}/records")
+        with answer(records, daily_totals, rules) as answered:
+            lines = answers.to_lines(answers.stamp(answered.answers, started_at))
+            text.write_lines(lines, output_path, single_file)
     if print_answers:
         text.print_lines(spark, output_path)
 

@@ -17,11 +17,13 @@ def all_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answers_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to the archived report and history files, written as text and read back."""
-    work = storage.scratch_path(spark, "answer-files")
-    report_files = text.unpack(tables.report_lines(spark, data_dir), f"{work}/reports")
-    history_files = text.unpack(tables.history_lines(spark, data_dir), f"{work}/history")
-    answering.answer_files(spark, report_files, history_files, f"{work}/answers")
-    return answering.read_answer_lines(spark, f"{work}/answers").drop("emit")
+    output = storage.scratch_path(spark, "answer-files")
+    with (
+        text.unpacked(tables.report_lines(spark, data_dir)) as report_files,
+        text.unpacked(tables.history_lines(spark, data_dir)) as history_files,
+    ):
+        answering.answer_files(spark, report_files, history_files, output)
+    return answering.read_answer_lines(spark, output).drop("emit")
 
 
 def answer_lines(spark: SparkSession, data_dir: str) -> DataFrame:

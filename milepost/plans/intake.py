@@ -13,24 +13,24 @@ from milepost.sources import storage, tables, text
 
 def report_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table that the archived report files load into; bad lines are quarantined."""
-    work = storage.scratch_path(spark, "report-load")
-    files = text.unpack(tables.report_lines(spark, data_dir), f"{work}/files")
-    return loading.load_reports(spark, files, f"{work}/records", f"{work}/quarantine")
+    output = storage.scratch_path(spark, "report-load")
+    with text.unpacked(tables.report_lines(spark, data_dir)) as files:
+        return loading.load_reports(spark, files, f"{output}/records", f"{output}/quarantine")
 
 
 def toll_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily totals that the archived history files load into; damaged files are refused."""
-    work = storage.scratch_path(spark, "history-load")
-    files = text.unpack(tables.history_lines(spark, data_dir), f"{work}/files")
-    return loading.load_history(spark, files, f"{work}/totals", f"{work}/refusals")
+    output = storage.scratch_path(spark, "history-load")
+    with text.unpacked(tables.history_lines(spark, data_dir)) as files:
+        return loading.load_history(spark, files, f"{output}/totals", f"{output}/refusals")
 
 
 def segment_stats_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and velocities from the archived report files, written as text and read back."""
-    work = storage.scratch_path(spark, "segment-statistics")
-    files = text.unpack(tables.report_lines(spark, data_dir), f"{work}/files")
-    statistics.write_segment_statistics(spark, files, f"{work}/output")
-    return statistics.read_segment_statistics(spark, f"{work}/output")
+    output = storage.scratch_path(spark, "segment-statistics")
+    with text.unpacked(tables.report_lines(spark, data_dir)) as files:
+        statistics.write_segment_statistics(spark, files, output)
+    return statistics.read_segment_statistics(spark, output)
 
 
 def report_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,13 +74,14 @@ def stream_account_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_account_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts at the end of the feed, when live billing continues the saved ones."""
-    work = storage.scratch_path(spark, "live-accounts")
-    inbox, outlet = RecordInbox(spark, f"{work}/inbox"), Outlet(f"{work}/output", f"{work}/state")
-    accounts = answering.LiveAccounts(spark, outlet)
-    accounts.open(tables.vehicle_accounts(spark, data_dir))
-    recording = tables.car_reports(spark, data_dir)
-    replay(recording, inbox, lambda: answering.start_notifications(inbox.stream(), outlet))
-    return accounts.read()
+    with storage.workspace(spark, "live") as work:
+        inbox = RecordInbox(spark, f"{work}/inbox")
+        outlet = Outlet(f"{work}/notifications", f"{work}/state")
+        accounts = answering.LiveAccounts(spark, outlet)
+        accounts.open(tables.vehicle_accounts(spark, data_dir))
+        recording = tables.car_reports(spark, data_dir)
+        replay(recording, inbox, lambda: answering.start_notifications(inbox.stream(), outlet))
+        return storage.stage(accounts.read(), "accounts")
 
 
 def stream_daily_expenditure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,14 +106,19 @@ def stream_all_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_answers_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole live job on the archived text files, with its answer lines read back."""
-    work = storage.scratch_path(spark, "live-files")
-    history_files = text.unpack(tables.history_lines(spark, data_dir), f"{work}/history")
-    inbox, output = LineInbox(spark, f"{work}/inbox"), f"{work}/answers"
-    replay(
-        tables.report_lines(spark, data_dir),
-        inbox,
-        lambda: files.start_answering_files(spark, inbox.path, history_files, output),
-    )
+    output = storage.scratch_path(spark, "live-answers")
+    with (
+        storage.workspace(spark, "live") as work,
+        text.unpacked(tables.history_lines(spark, data_dir)) as history_files,
+    ):
+        inbox = LineInbox(spark, f"{work}/inbox")
+
+        def start() -> list[StreamingQuery]:
+            return files.start_answering_files(
+                spark, inbox.path, history_files, output, state_path=f"{work}/state"
+            )
+
+        replay(tables.report_lines(spark, data_dir), inbox, start)
     return read_answer_lines(spark, output).drop("emit")
 
 
@@ -128,10 +134,10 @@ def stream_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_report_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each different record once; rows that come too late or too early go to a side table."""
-    side = storage.scratch_path(spark, "untimely")
 
     def start(stream: DataFrame, outlet: Outlet) -> list[StreamingQuery]:
-        return upkeep.start_cleaning(stream, outlet, Outlet(f"{side}/output", f"{side}/state"))
+        side = Outlet(f"{outlet.output_path}-untimely", f"{outlet.state_path}-untimely")
+        return upkeep.start_cleaning(stream, outlet, side)
 
     return _appended(spark, data_dir, start)
 
@@ -148,10 +154,11 @@ def stream_vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run(spark: SparkSession, data_dir: str, job: LiveJob) -> str:
     """Replay the recorded feed through a job, and return the job's output path."""
-    work = storage.scratch_path(spark, "live")
-    inbox, outlet = RecordInbox(spark, f"{work}/inbox"), Outlet(f"{work}/output", f"{work}/state")
-    replay(tables.car_reports(spark, data_dir), inbox, lambda: job(inbox.stream(), outlet))
-    return outlet.output_path
+    output = storage.scratch_path(spark, "live-output")
+    with storage.workspace(spark, "live") as work:
+        inbox, outlet = RecordInbox(spark, f"{work}/inbox"), Outlet(output, f"{work}/state")
+        replay(tables.car_reports(spark, data_dir), inbox, lambda: job(inbox.stream(), outlet))
+    return output
 
 
 def _appended(spark: SparkSession, data_dir: str, job: LiveJob) -> DataFrame:

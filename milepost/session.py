@@ -8,6 +8,8 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 SETTINGS = {
+    # Without it, Spark cannot see a skewed partition among more than 2,000, and so cannot split it.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A live micro-batch reuses several hundred generated classes; Spark keeps 100 by default.

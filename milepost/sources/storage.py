@@ -24,6 +24,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/milepost/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def workspace(spark: SparkSession, name: str) -> Iterator[str]:
+    """Make a new scratch folder for the length of the block, and remove it afterwards."""
+    path = scratch_path(spark, name)
+    file_system, own_folder = _locate(spark, path)
+    file_system.mkdirs(own_folder)
+    try:
+        yield path
+    finally:
+        file_system.delete(own_folder, True)
+
+
 def beside(path: str, suffix: str) -> str:
     """A sibling of ``path`` that is named after it."""
     return f"{path.rstrip('/')}-{suffix}"

@@ -1,5 +1,8 @@
 """Text files as DataFrames of ``file_name`` and ``line_text``."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ _NEEDS_ESCAPING = r"\A[%\x{FEFF}]|[\r\n]"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a text file, of the files in a folder, or of the output of :func:`unpack`."""
+    """Lines of a text file, of the files in a folder, or of an :func:`unpacked` archive."""
     if any(storage.matching_names(spark, f"{path}/file_name=*")):
         parts = spark.read.schema("value string, file_name string").text(path)
         return parts.select(
@@ -34,15 +37,17 @@ def print_lines(spark: SparkSession, path: str) -> None:
         print(row.value)
 
 
-def unpack(archive: DataFrame, path: str) -> str:
-    """Turn a table of archived lines back into text files under ``path``, which is returned.
+@contextmanager
+def unpacked(archive: DataFrame) -> Iterator[str]:
+    """Turn a table of archived lines back into text files, for the length of the block.
 
     Each file becomes a folder ``file_name=...`` of parts, so that a huge one is written by many
     tasks.
     """
-    lines = archive.select("file_name", escape(F.col("line_text")))
-    lines.write.partitionBy("file_name").text(path)
-    return path
+    with storage.workspace(archive.sparkSession, "unpacked") as work:
+        lines = archive.select("file_name", escape(F.col("line_text")))
+        lines.write.partitionBy("file_name").text(f"{work}/files")
+        yield f"{work}/files"
 
 
 def escape(line: Column) -> Column:

@@ -7,7 +7,7 @@ import pytest
 from milepost import cli, schema
 from milepost.jobs import answering
 from milepost.operators import answers, parsing
-from milepost.sources import text
+from milepost.sources import storage, text
 from tests.rough_data import MALFORMED_LINES, UNUSUAL_LINES
 from tests.support import frame, line_of, position, record, standstill, values
 
@@ -132,12 +132,13 @@ def test_each_line_gets_the_first_fault_that_fits(spark):
     assert dict(values(parsing.parse_lines(lines, schema.RECORD), "line_text", "fault")) == expected
 
 
-def test_unpacked_files_read_back_exactly(spark, tmp_path):
+def test_unpacked_files_read_back_exactly(spark):
     rows = [(name, line) for name in ("", "1", "01", "a/b=ü") for line in MALFORMED_LINES]
     rows += [(f"alone-{n}", line) for n, line in enumerate(MALFORMED_LINES)]
     archive = frame(spark, rows, "file_name string, line_text string")
-    unpacked = text.unpack(archive, str(tmp_path / "files"))
-    assert values(text.read_lines(spark, unpacked)) == sorted(rows)
+    with text.unpacked(archive) as files:
+        assert values(text.read_lines(spark, files)) == sorted(rows)
+    assert not storage.exists(spark, files)
 
 
 def test_stored_answers_have_emit_times_and_keep_nulls_as_lines(spark, tmp_path):
