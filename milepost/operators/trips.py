@@ -1,6 +1,6 @@
 """Trips: a vehicle's positions on one road, up to a silence of more than two minutes."""
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions import clock
@@ -15,18 +15,26 @@ _SESSION_GAP = f"{TRIP_GAP_S}.5 seconds"
 
 def trips(positions: DataFrame) -> DataFrame:
     """One row for each trip. Also accepts a stream with a watermark on ``event_time``."""
-    progress = ordered_pair("time_s", "seg")
-    return (
-        _by_trip(positions)
-        .agg(
-            *_span(),
-            F.min_by("seg", progress).alias("entry_seg"),
-            F.max_by("seg", progress).alias("exit_seg"),
-            F.count("*").alias("n_reports"),
-            F.avg("speed").alias("mean_speed"),
-            F.bool_or(F.col("lane") == EXIT_LANE).alias("exited"),
-        )
-        .drop("session_window")
+    pieces = positions.withColumns(
+        {
+            "entry_seg": F.col("seg"),
+            "exit_seg": F.col("seg"),
+            "n_reports": F.lit(1),
+            "speed_sum": F.col("speed"),
+            "exited": F.col("lane") == EXIT_LANE,
+        }
+    )
+    joined = _join_pieces(
+        pieces,
+        entry_seg=F.min_by("entry_seg", ordered_pair("start_s", "entry_seg")),
+        exit_seg=F.max_by("exit_seg", ordered_pair("end_s", "exit_seg")),
+        n_reports=F.sum("n_reports"),
+        speed_sum=F.sum("speed_sum"),
+        exited=F.bool_or("exited"),
+    )
+    mean_speed = (F.col("speed_sum") / F.col("n_reports")).alias("mean_speed")
+    return joined.select(
+        "vid", *ROAD, "start_s", "end_s", "entry_seg", "exit_seg", "n_reports", mean_speed, "exited"
     )
 
 
@@ -36,18 +44,14 @@ def trip_bills(positions: DataFrame, charges: DataFrame) -> DataFrame:
     A quote shares its time and road with one of the trip's positions, so adding the charges to
     the positions puts them in their trips without a join.
     """
+    free = positions.select("vid", *ROAD, "time_s", F.lit(0).alias("amount"))
     quoted = charges.where(F.col("charge") > 0).select(
-        "vid", *[F.col(f"quote_{name}").alias(name) for name in (*ROAD, "time_s")], "charge"
-    )
-    return (
-        _by_trip(positions.unionByName(quoted, allowMissingColumns=True))
-        .agg(
-            *_span(),
-            F.count("charge").alias("n_tolls"),
-            F.coalesce(F.sum("charge"), F.lit(0)).alias("amount"),
-        )
-        .drop("session_window")
+        "vid",
+        *[F.col(f"quote_{name}").alias(name) for name in (*ROAD, "time_s")],
+        F.col("charge").alias("amount"),
     )
+    pieces = free.unionByName(quoted).withColumn("n_tolls", (F.col("amount") > 0).cast("int"))
+    return _join_pieces(pieces, n_tolls=F.sum("n_tolls"), amount=F.sum("amount"))
 
 
 def origin_destination_flows(trips: DataFrame) -> DataFrame:
@@ -71,12 +75,27 @@ def origin_destination_flows(trips: DataFrame) -> DataFrame:
     )
 
 
-def _by_trip(rows: DataFrame) -> GroupedData:
-    """Group by trip. Rows of one second are combined before the shuffle, even for a hot id."""
-    if not rows.isStreaming:
-        rows = rows.withColumn("event_time", clock.event_time(F.col("time_s")))
-    return rows.groupBy("vid", *ROAD, F.session_window("event_time", _SESSION_GAP))
+def _join_pieces(pieces: DataFrame, **merges: Column) -> DataFrame:
+    """Merge rows into trips, with aggregates that can be applied to their own results again.
+
+    In a batch, rows are first merged within fixed two-minute blocks, which cannot hold the end of
+    one trip and the start of another. Even a hot id then has few rows left to put in order.
+    """
+    merges = {"start_s": F.min("start_s"), "end_s": F.max("end_s"), **merges}
+
+    def merged(rows: DataFrame, group: Column) -> DataFrame:
+        aggregates = [merge.alias(name) for name, merge in merges.items()]
+        return rows.groupBy("vid", *ROAD, group).agg(*aggregates).select("vid", *ROAD, *merges)
 
+    pieces = pieces.withColumns({"start_s": F.col("time_s"), "end_s": F.col("time_s")})
+    if pieces.isStreaming:
+        return merged(pieces, F.session_window("event_time", _SESSION_GAP))
 
-def _span() -> list[Column]:
-    return [F.min("time_s").alias("start_s"), F.max("time_s").alias("end_s")]
+    in_time = Window.partitionBy("vid", *ROAD).orderBy("start_s")
+    silence_s = F.col("start_s").cast("long") - F.lag("end_s").over(in_time)
+    numbered = (
+        merged(pieces, clock.window_end(TRIP_GAP_S))
+        .withColumn("resumes", silence_s > TRIP_GAP_S)
+        .withColumn("trip_no", F.count_if("resumes").over(in_time))
+    )
+    return merged(numbered, F.col("trip_no"))

@@ -11,13 +11,11 @@ from milepost.sources import storage
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
-# State grows with the traffic, so it lives on disk and only its changes are checkpointed.
-# The session's own settings take precedence.
+# State grows with the traffic, so it lives on disk. The session's own settings take precedence.
 STATE_DEFAULTS = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
@@ -80,6 +78,9 @@ class Outlet:
 
     def _settings(self, spark: SparkSession) -> dict[str, str]:
         defaults = dict(STATE_DEFAULTS)
+        if self.interval_s is not None:
+            # Logging changes makes each batch quicker but a restart slower, as it replays the log.
+            defaults[f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled"] = "true"
         if storage.is_local(spark, self.state_path):
             # Hadoop already keeps a checksum beside every file on a mounted disk.
             defaults["spark.sql.streaming.checkpoint.fileChecksum.enabled"] = "false"
