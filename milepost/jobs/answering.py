@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from milepost import schema
 from milepost.jobs import loading
 from milepost.operators import accidents, answers, billing, feed, history, parsing, segments, tolls
+from milepost.operators.skew import HotKeys
 from milepost.rules import STANDARD, Rules
 from milepost.sources import storage, text
 
@@ -44,14 +45,15 @@ def answer(
     """
     positions = feed.positions(records)
     traffic = positions if traffic is None else traffic
+    hot = HotKeys.of(records)
     kept = _ANSWERED_FROM_LEDGER + (() if accounts is None else billing.RUNNING_COLUMNS)
     with storage.cached(accidents.accident_zones(traffic, rules)) as zones:
         prices = tolls.price_segments(segments.occupied_minutes(traffic), zones, rules)
-        lines = billing.ledger(records, rules, segment_tolls=prices, accounts=accounts)
+        lines = billing.ledger(records, rules, segment_tolls=prices, accounts=accounts, hot=hot)
         with storage.cached(lines.select(*kept)) as ledger:
             combined = answers.combine(
                 billing.quotes(ledger),
-                accidents.alerts(positions, zones, rules),
+                accidents.alerts(positions, zones, rules, hot),
                 billing.answer_balances(feed.balance_requests(records), ledger),
                 history.answer_expenditures(feed.expenditure_requests(records), daily_totals),
             )

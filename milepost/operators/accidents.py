@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from milepost.functions import clock
 from milepost.operators import feed
 from milepost.operators.joins import lookup
+from milepost.operators.skew import NONE_HOT, HotKeys
 from milepost.rules import MINUTE_S, REPORT_INTERVAL_S, STANDARD, STOP_WINDOW_S, Rules
 from milepost.schema import DESCENDING, ROAD, SEGMENT, SEGMENT_WINDOW
 
@@ -69,7 +70,9 @@ def accident_zones(positions: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     return merge_zones(covered_segments(accidents, rules), rules)
 
 
-def alerts(positions: DataFrame, zones: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+def alerts(
+    positions: DataFrame, zones: DataFrame, rules: Rules = STANDARD, hot: HotKeys = NONE_HOT
+) -> DataFrame:
     """One alert for every position inside a zone, the stopped vehicles' own included."""
     if rules.prior_minute:
         minute_end = F.col("window_end") + F.pmod("window_end", F.lit(MINUTE_S))
@@ -77,7 +80,8 @@ def alerts(positions: DataFrame, zones: DataFrame, rules: Rules = STANDARD) -> D
         applicable = clock.previous_window_end(MINUTE_S)
     else:
         applicable = clock.window_end(REPORT_INTERVAL_S)
-    alerted = lookup(positions.select("*", applicable), zones, SEGMENT_WINDOW, "inner")
+    reports = positions.select("*", applicable)
+    alerted = lookup(reports, zones, SEGMENT_WINDOW, "inner", hot.is_hot_segment())
     return alerted.select("vid", "time_s", *SEGMENT, "accident_seg")
 
 

@@ -5,14 +5,13 @@ The quote is charged at the next change, unless the vehicle is then in the exit
 here is a view of one :func:`ledger`.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions import tariff
 from milepost.operators import feed, ordering, tolls
 from milepost.operators.joins import lookup
+from milepost.operators.skew import HotKeys
 from milepost.rules import STANDARD, Rules
 from milepost.schema import EXIT_LANE, SEGMENT
 
@@ -30,7 +29,7 @@ def ledger(
     *,
     segment_tolls: DataFrame | None = None,
     accounts: DataFrame | None = None,
-    busy: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
     money_only: bool = False,
 ) -> DataFrame:
     """One line for each quote, with the charge that falls due at it and the balance after it.
@@ -45,7 +44,7 @@ def ledger(
         segment_tolls: The prices. By default they are set from ``records``.
         accounts: Saved accounts to continue. Each opens its vehicle's ledger with a line brought
             forward, whose ``time_s`` is null and whose ``charge`` is the saved balance.
-        busy: Ids to spread over tasks. By default a light job looks for them in ``records``.
+        hot: Keys to spread over tasks. By default a light job looks for them in ``records``.
         money_only: Leave out the traffic conditions behind each toll. Only the few congested
             minutes then have to be joined to the reports.
     """
@@ -54,11 +53,12 @@ def ledger(
         segment_tolls = tolls.segment_tolls(positions, rules)
     if money_only:
         segment_tolls = segment_tolls.where(tariff.is_congested(rules))
-    if busy is None:
-        busy = ordering.busy_vehicles(records)
+    if hot is None:
+        hot = HotKeys.of(records)
 
     def bill(walk: ordering.Walk) -> DataFrame:
-        priced = tolls.price_positions(walk.share_of(positions.drop("speed")), segment_tolls, rules)
+        reports = walk.share_of(positions.drop("speed"))
+        priced = tolls.price_positions(reports, segment_tolls, rules, hot)
         if money_only:
             priced = priced.drop(*_CONDITIONS)
         if accounts is None:
@@ -68,7 +68,7 @@ def ledger(
         )
         return _post(priced.unionByName(saved, allowMissingColumns=True), walk)
 
-    return ordering.in_travel_order(bill, busy)
+    return ordering.in_travel_order(bill, hot)
 
 
 def _post(priced: DataFrame, walk: ordering.Walk) -> DataFrame:

@@ -7,6 +7,7 @@ from milepost.functions import clock
 from milepost.operators import accidents
 from milepost.operators.episodes import EPISODE, with_episode_start
 from milepost.operators.joins import lookup
+from milepost.operators.skew import NONE_HOT, HotKeys
 from milepost.rules import REPORT_INTERVAL_S, STANDARD, STOP_WINDOW_S, Rules
 from milepost.schema import ROAD, SEGMENT_WINDOW
 from milepost.sources import storage
@@ -27,7 +28,11 @@ def episodes(stopped: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 
 
 def impact(
-    episodes: DataFrame, positions: DataFrame, rules: Rules = STANDARD, margin_s: int = 300
+    episodes: DataFrame,
+    positions: DataFrame,
+    rules: Rules = STANDARD,
+    hot: HotKeys = NONE_HOT,
+    margin_s: int = 300,
 ) -> DataFrame:
     """Vehicles in each accident's zone, and their speed before, during and after it.
 
@@ -49,7 +54,7 @@ def impact(
     before, after = F.col("time_s") < began_s, F.col("time_s") >= ended_s
     during = ~before & ~after
     return (
-        lookup(located, cells, SEGMENT_WINDOW, "inner")
+        lookup(located, cells, SEGMENT_WINDOW, "inner", hot.is_hot_segment())
         .groupBy(*entry)
         .agg(
             F.count_distinct(F.when(during, F.col("vid"))).alias("n_affected"),

@@ -2,31 +2,48 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_KEYS = 500_000
+SALTS = 256
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    how: str = "left",
+    is_hot: Column | None = None,
+) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows for each key.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A
-    table that was just aggregated by ``key`` needs none, which would leave the hot key in one
-    task. Joining on a hash of the key as well gives the table its own shuffle, and gives the
-    sort a selective prefix. Spark still broadcasts a table that it finds small enough.
+    Keys that meet ``is_hot``, a condition on the key columns, are salted: the table's rows are
+    repeated, and each task sends its rows to a different copy. That spreads identical rows too.
+
+    Other skew is left to adaptive execution, which can split a join only if both sides come
+    straight from a shuffle. A table that was just aggregated by ``key`` would need none. Joining
+    on a hash of the key as well gives it one, and gives the sort a selective prefix. Spark still
+    broadcasts a table that it finds small enough.
     """
+    added = []
+    if is_hot is not None:
+        rows = rows.withColumn("salt", F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0))
+        last_salt = F.when(is_hot, SALTS - 1).otherwise(0)
+        table = table.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        added.append("salt")
+
     types = dict(table.dtypes)
-    key_hash = F.xxhash64(*[F.col(name).try_cast(types[name]) for name in key])
+    key_hash = F.xxhash64(*[F.col(name).try_cast(types[name]) for name in (*key, *added)])
     return (
         rows.withColumn("key_hash", key_hash)
-        .join(table.withColumn("key_hash", key_hash), ["key_hash", *key], how)
-        .drop("key_hash")
+        .join(table.withColumn("key_hash", key_hash), ["key_hash", *key, *added], how)
+        .drop("key_hash", *added)
     )
 
 
 def matching(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The part of a large ``table`` whose key occurs in ``rows``, which are stored or cached.
+    """The part of a large ``table`` whose key occurs in ``rows``.
 
     The rows are counted at once. If there are few, their keys are broadcast and the table is
     filtered where it lies; otherwise both sides are shuffled.

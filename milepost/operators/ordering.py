@@ -2,24 +2,21 @@
 
 A real vehicle sends two reports a minute, and one window partition holds them with ease. A cloned
 or factory-default id can hold a large share of the feed, and must not end up in one task. Such
-busy ids take a longer route that works second by second; all others need only one shuffle. Both
+hot ids take a longer route that works second by second; all others need only one shuffle. Both
 routes are exact, so the choice between them affects nothing but speed.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from milepost.operators.skew import HotKeys
 from milepost.schema import SEGMENT
 
 TIE_BREAK = (*SEGMENT, "lane")
 
-BUSY_ROWS = 50_000
-MAX_BUSY_VEHICLES = 10_000
-_PROBE_SHARE = 0.002
-
 
 class Walk(ABC):
     """A way to compute order-dependent columns for the vehicles that meet a condition.
@@ -44,31 +41,12 @@ class Walk(ABC):
         """Add named sums of non-null terms over the vehicle's rows, up to and including this."""
 
 
-def busy_vehicles(rows: DataFrame) -> list[int]:
-    """Estimate which ids have more than ``BUSY_ROWS`` rows. This runs a job over one column.
-
-    The list is bounded: it has the busiest ``MAX_BUSY_VEHICLES`` ids, and an id that is left out
-    holds less than one part in that many of the rows.
-    """
-    busiest = (
-        rows.select("vid")
-        .dropna()
-        .sample(_PROBE_SHARE, seed=0)
-        .groupBy("vid")
-        .count()
-        .where(F.col("count") > BUSY_ROWS * _PROBE_SHARE)
-        .orderBy(F.desc("count"))
-        .limit(MAX_BUSY_VEHICLES)
-    )
-    return [row.vid for row in busiest.collect()]
-
-
-def in_travel_order(step: Callable[[Walk], DataFrame], busy: Sequence[int]) -> DataFrame:
-    """Run ``step`` for the ordinary vehicles and for the ``busy`` ones, and stack the results."""
-    if not busy:
+def in_travel_order(step: Callable[[Walk], DataFrame], hot: HotKeys) -> DataFrame:
+    """Run ``step`` for the ordinary vehicles and for the ``hot`` ones, and stack the results."""
+    is_hot = hot.is_hot_vehicle()
+    if is_hot is None:
         return step(_WholeVehicle(F.lit(True)))
-    is_busy = F.expr(f"vid IN ({', '.join(map(str, busy))})")
-    return step(_WholeVehicle(~is_busy)).unionByName(step(_SecondBySecond(is_busy)))
+    return step(_WholeVehicle(~is_hot)).unionByName(step(_SecondBySecond(is_hot)))
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:

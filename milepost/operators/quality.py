@@ -11,6 +11,7 @@ from milepost.functions import clock
 from milepost.functions.packing import ordered_pair
 from milepost.operators import feed, ordering
 from milepost.operators.percentiles import histogram, percentile
+from milepost.operators.skew import HotKeys
 from milepost.rules import MAX_DELAY_S, REPORT_INTERVAL_S
 from milepost.schema import ROAD, SEGMENT
 
@@ -130,7 +131,7 @@ def cloned_vehicle_ids(records: DataFrame) -> DataFrame:
     """Ids that jump between places faster than one vehicle could, and when they did."""
     positions = feed.positions(records).drop("speed")
     on_road = positions.where(F.col("seg").between(schema.FIRST_SEG, schema.LAST_SEG))
-    jumps = ordering.in_travel_order(partial(_jumps, on_road), ordering.busy_vehicles(records))
+    jumps = ordering.in_travel_order(partial(_jumps, on_road), HotKeys.of(records))
     return jumps.groupBy("vid").agg(
         F.count("*").alias("n_jumps"),
         F.min("time_s").alias("first_jump_s"),

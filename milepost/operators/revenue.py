@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions import tariff
-from milepost.operators import billing, feed, ordering, tolls
+from milepost.operators import billing, feed, tolls
+from milepost.operators.skew import HotKeys
 from milepost.rules import STANDARD, Rules
 from milepost.schema import ALL, ROAD, SEGMENT
 
@@ -101,11 +102,11 @@ def quote_outcomes(ledger: DataFrame) -> DataFrame:
 def compare_pricing_rules(records: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Each vehicle's quotes and charges when priced by the closing and by the prior minute."""
     prices = tolls.segment_tolls(feed.positions(records), rules)
-    busy = ordering.busy_vehicles(records)
+    hot = HotKeys.of(records)
 
     def totals(label: str, prior_minute: bool) -> DataFrame:
         pricing = replace(rules, prior_minute=prior_minute)
-        ledger = billing.ledger(records, pricing, segment_tolls=prices, busy=busy, money_only=True)
+        ledger = billing.ledger(records, pricing, segment_tolls=prices, hot=hot, money_only=True)
         return billing.account_totals(ledger).toDF("vid", f"{label}_quotes", f"{label}_total")
 
     return (
@@ -118,10 +119,10 @@ def compare_pricing_rules(records: DataFrame, rules: Rules = STANDARD) -> DataFr
 
 def late_adjustments(records: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Vehicles whose charges change once the records that missed the live run are counted."""
-    busy = ordering.busy_vehicles(records)
+    hot = HotKeys.of(records)
 
     def totals(counted: DataFrame, name: str) -> DataFrame:
-        ledger = billing.ledger(counted, rules, busy=busy, money_only=True)
+        ledger = billing.ledger(counted, rules, hot=hot, money_only=True)
         return billing.account_totals(ledger).select("vid", F.col("total_charged").alias(name))
 
     return (

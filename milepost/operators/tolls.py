@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from milepost.functions import clock, tariff
 from milepost.operators import accidents, segments
 from milepost.operators.joins import lookup
+from milepost.operators.skew import NONE_HOT, HotKeys
 from milepost.rules import MINUTE_S, REPORT_INTERVAL_S, STANDARD, Rules
 from milepost.schema import SEGMENT, SEGMENT_WINDOW
 
@@ -46,7 +47,9 @@ def priceable(positions: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     return positions.where(F.pmod("time_s", F.lit(MINUTE_S)) >= MINUTE_S - REPORT_INTERVAL_S)
 
 
-def price_positions(positions: DataFrame, tolls: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+def price_positions(
+    positions: DataFrame, tolls: DataFrame, rules: Rules = STANDARD, hot: HotKeys = NONE_HOT
+) -> DataFrame:
     """Give each priceable position the ``nov``, ``lav``, ``in_zone`` and ``toll`` it falls under.
 
     A segment that was empty in the applicable minute has no toll row, and counts as all zeros.
@@ -54,7 +57,7 @@ def price_positions(positions: DataFrame, tolls: DataFrame, rules: Rules = STAND
     applicable = clock.previous_window_end if rules.prior_minute else clock.window_end
     reports = priceable(positions, rules).select("*", applicable(MINUTE_S))
     return (
-        lookup(reports, tolls, SEGMENT_WINDOW)
+        lookup(reports, tolls, SEGMENT_WINDOW, is_hot=hot.is_hot_segment())
         .fillna({"nov": 0, "lav": 0.0, "in_zone": False, "toll": 0})
         .select("vid", "time_s", *SEGMENT, "lane", "nov", "lav", "in_zone", "toll")
     )

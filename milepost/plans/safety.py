@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.operators import accidents as detection
-from milepost.operators import incidents
+from milepost.operators import feed, incidents
+from milepost.operators.skew import HotKeys
 from milepost.rules import STANDARD, Rules
 from milepost.sources import storage, tables
 
@@ -35,18 +36,19 @@ def accident_zones_directional(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accident_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each report from inside an accident zone, as the accident is detected."""
-    return _alerts(tables.positions(spark, data_dir), STANDARD)
+    return _alerts(tables.car_reports(spark, data_dir), STANDARD)
 
 
 def accident_alerts_prior_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each report from a zone that was detected in the minute before."""
-    return _alerts(tables.positions(spark, data_dir), Rules(prior_minute=True))
+    return _alerts(tables.car_reports(spark, data_dir), Rules(prior_minute=True))
 
 
-def _alerts(positions: DataFrame, rules: Rules) -> DataFrame:
+def _alerts(records: DataFrame, rules: Rules) -> DataFrame:
+    positions = feed.positions(records)
     # Once stored, the zones have a known size, and if it is small the positions are not shuffled.
     zones = storage.stage(detection.accident_zones(positions, rules), "accident-zones")
-    return detection.alerts(positions, zones, rules)
+    return detection.alerts(positions, zones, rules, HotKeys.of(records))
 
 
 def accident_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +58,8 @@ def accident_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles caught in each accident's zone, and speeds there before, during and after."""
-    return incidents.impact(accident_episodes(spark, data_dir), tables.positions(spark, data_dir))
+    records, episodes = tables.car_reports(spark, data_dir), accident_episodes(spark, data_dir)
+    return incidents.impact(episodes, feed.positions(records), hot=HotKeys.of(records))
 
 
 def accident_chains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.jobs import closing
 from milepost.operators import billing, feed, revenue, tolls
+from milepost.operators.skew import HotKeys
 from milepost.rules import STANDARD, Rules
 from milepost.sources import storage, tables
 
@@ -20,12 +21,12 @@ def segment_tolls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priced_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports from the second half of a minute, with that minute's toll and velocity."""
-    return _priced(tables.positions(spark, data_dir), STANDARD)
+    return _priced(tables.car_reports(spark, data_dir), STANDARD)
 
 
 def priced_reports_prior_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report, with the toll and velocity of the minute before."""
-    return _priced(tables.positions(spark, data_dir), Rules(prior_minute=True))
+    return _priced(tables.car_reports(spark, data_dir), Rules(prior_minute=True))
 
 
 def toll_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,7 @@ def quote_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pricing_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each vehicle pays when priced by the closing minute and by the minute before."""
-    return revenue.compare_pricing_rules(tables.positions(spark, data_dir))
+    return revenue.compare_pricing_rules(tables.car_reports(spark, data_dir))
 
 
 def tariff_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +102,10 @@ def tariff_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.under_tariffs(billing.charges(ledger), tariffs)
 
 
-def _priced(positions: DataFrame, rules: Rules) -> DataFrame:
-    priced = tolls.price_positions(positions, tolls.segment_tolls(positions, rules), rules)
+def _priced(records: DataFrame, rules: Rules) -> DataFrame:
+    positions = feed.positions(records)
+    prices = tolls.segment_tolls(positions, rules)
+    priced = tolls.price_positions(positions, prices, rules, HotKeys.of(records))
     return priced.select(*tolls.PRICED_REPORT)
 
 

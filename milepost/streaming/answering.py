@@ -13,6 +13,7 @@ from milepost import schema
 from milepost.jobs import answering
 from milepost.operators import accidents, answers, billing, feed, history, tolls
 from milepost.operators.joins import matching
+from milepost.operators.skew import HotKeys
 from milepost.rules import STANDARD, Rules
 from milepost.sources import storage
 from milepost.sources.versions import KeyedTable, NumberedFolders
@@ -45,7 +46,8 @@ def start_alerts(stream: DataFrame, outlet: Outlet, rules: Rules = STANDARD) ->
 
     def handle(batch: SettledBatch) -> None:
         zones = accidents.accident_zones(batch.traffic, rules)
-        output.append(accidents.alerts(batch.positions, zones, rules), batch.number)
+        alerts = accidents.alerts(batch.positions, zones, rules, HotKeys.of(batch.records))
+        output.append(alerts, batch.number)
 
     return for_each_settled(stream, outlet, handle)
 
@@ -56,7 +58,7 @@ def start_pricing(stream: DataFrame, outlet: Outlet, rules: Rules = STANDARD) ->
 
     def handle(batch: SettledBatch) -> None:
         prices = tolls.segment_tolls(batch.traffic, rules)
-        priced = tolls.price_positions(batch.positions, prices, rules)
+        priced = tolls.price_positions(batch.positions, prices, rules, HotKeys.of(batch.records))
         output.append(priced.select(*tolls.PRICED_REPORT), batch.number)
 
     return for_each_settled(stream, outlet, handle)

@@ -5,6 +5,7 @@ import pytest
 from milepost import Rules, schema
 from milepost.functions import tariff
 from milepost.operators import billing, feed, history, tolls
+from milepost.operators.skew import HotKeys
 from tests.support import frame, position, positions_of, queue, record, standstill, values
 
 TOLLS = (
@@ -12,7 +13,7 @@ TOLLS = (
 )
 
 
-@pytest.fixture(params=[[], [1]], ids=["ordinary", "busy"])
+@pytest.fixture(params=[HotKeys(), HotKeys([1], [(0, 0, 2)])], ids=["ordinary", "hot"])
 def ledger_of(spark, request):
     """Bill vehicle 1 from steps of ``(time_s, seg, toll, lane)``, by either route."""
 
@@ -26,7 +27,7 @@ def ledger_of(spark, request):
             frame(spark, rows),
             segment_tolls=frame(spark, prices, TOLLS),
             accounts=accounts and frame(spark, accounts, schema.ACCOUNT),
-            busy=request.param,
+            hot=request.param,
         )
 
     return bill

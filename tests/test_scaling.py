@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost import schema
-from milepost.operators import billing, history, joins, ordering
+from milepost.operators import accidents, billing, feed, history, joins, ordering
+from milepost.operators.skew import HotKeys
 from milepost.plans import tolling, traffic
 from milepost.sources import tables
-from tests.rough_data import CLONED_VID
+from tests.rough_data import CLONED_VID, HUGE_XWAY
 from tests.support import values
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -40,28 +41,48 @@ def test_billing_shuffles_by_vehicle_once_and_needs_no_udf(spark, rough_dir, pla
     assert len(re.findall(r"Exchange hashpartitioning\(vid#\w+, \d+\)", plan)) == 1
 
 
-def test_only_the_flooding_id_is_found_busy(spark, rough_dir, flooded_dir):
-    assert ordering.busy_vehicles(tables.car_reports(spark, rough_dir)) == []
-    assert ordering.busy_vehicles(tables.car_reports(spark, flooded_dir)) == [CLONED_VID]
+def test_only_keys_with_very_many_rows_are_found_hot(spark, rough_dir, flooded_dir):
+    assert HotKeys.of(tables.car_reports(spark, rough_dir)) == ([], [])
+    assert HotKeys.of(tables.car_reports(spark, flooded_dir)) == ([CLONED_VID], [])
+    thirds = spark.range(4_500_000).selectExpr(
+        "if(id % 3 = 1, NULL, id) AS vid",
+        "-4 AS xway",
+        "1 AS dir",
+        "CASE id % 3 WHEN 0 THEN 50 WHEN 1 THEN id % 49 END AS seg",
+    )
+    assert HotKeys.of(thirds) == ([], [(-4, 1, 50)])
 
 
-def test_both_routes_give_the_same_ledger(spark, rough_dir):
+def test_spreading_hot_keys_changes_no_result(spark, rough_dir):
     records = tables.car_reports(spark, rough_dir)
     accounts = tables.vehicle_accounts(spark, rough_dir)
-    ordinary, split = (
-        values(billing.ledger(records, accounts=accounts, busy=busy))
-        for busy in ([], [CLONED_VID, *range(200)])
-    )
-    assert ordinary == split
+    positions = feed.positions(records)
+    zones = accidents.accident_zones(positions)
+
+    def results(hot):
+        ledger = billing.ledger(records, accounts=accounts, hot=hot)
+        return values(ledger), values(accidents.alerts(positions, zones, hot=hot))
+
+    hot = HotKeys([CLONED_VID, *range(200)], [(0, 0, 1), (0, 0, 3), (HUGE_XWAY, 1, 97)])
+    assert results(hot) == results(HotKeys())
+
+
+def test_salting_spreads_identical_rows_without_adaptive_execution(spark, configure):
+    configure({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"})
+    copies = spark.range(6400, numPartitions=64).select(F.lit(7).alias("id"))
+    joined = joins.lookup(copies, spark.range(10), ["id"], "inner", is_hot=F.col("id") == 7)
+    loads = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(loads) == 6400
+    assert max(loads) <= 6400 / 4
 
 
-def test_a_busy_id_is_spread_over_all_tasks(spark, configure):
+def test_a_hot_id_is_spread_over_all_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(20_000).selectExpr(
         "7 AS vid", "id DIV 100 AS time_s", "0 AS xway", "0 AS dir", "id % 100 AS seg", "1 AS lane"
     )
     walked = ordering.in_travel_order(
-        lambda walk: walk.with_previous(walk.share_of(rows), {"before": "seg"}), busy=[7]
+        lambda walk: walk.with_previous(walk.share_of(rows), {"before": "seg"}), HotKeys([7])
     )
     loads = walked.groupBy(F.spark_partition_id()).agg(F.count("before").alias("n"))
     assert max(values(loads, "n")) < 20_000 / 4
@@ -75,7 +96,7 @@ def test_a_lookup_in_a_fresh_aggregate_splits_its_hot_key(spark, plan_of, config
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
-    rows = spark.range(60_000).selectExpr("id", "if(id % 50 = 0, id, 0) AS key")
+    rows = spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 50 = 0, id, 0) AS key")
     table = spark.range(60_000).groupBy((F.col("id") % 1000).alias("key")).count()
     joined = joins.lookup(rows, table, ["key"])
     assert len(joined.collect()) == 60_000
