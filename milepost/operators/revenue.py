@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions import tariff
@@ -35,38 +35,47 @@ def rollup(charges: DataFrame) -> DataFrame:
     return (
         paid.unionByName(network, allowMissingColumns=True)
         .groupBy("grain", *SEGMENT)
-        .agg(*_takings())
+        .agg(
+            F.count("charge").alias("n_tolls"),
+            F.count_distinct("vid").alias("n_payers"),
+            F.coalesce(F.sum("charge"), F.lit(0)).alias("revenue"),
+        )
     )
 
 
 def under_tariffs(charges: DataFrame, tariffs: Sequence[Rules]) -> DataFrame:
-    """Each expressway's takings had the same charges been priced by each of ``tariffs``."""
-    prices = [
+    """Each expressway's takings had the same charges been priced by each of ``tariffs``.
+
+    The tariffs are summed side by side for each vehicle. Most charges are free under all of them,
+    and those are merged into one row for their expressway.
+    """
+    prices = {f"toll_{n}": tariff.toll(rules) for n, rules in enumerate(tariffs)}
+    takings = [
         F.struct(
             F.lit(rules.nov_limit).alias("nov_limit"),
             F.lit(rules.lav_limit).alias("lav_limit"),
-            tariff.toll(rules).alias("charge"),
+            F.count_if(F.col(price) > 0).alias("n_tolls"),
+            F.sum(price).alias("revenue"),
         )
-        for rules in tariffs
+        for price, rules in zip(prices, tariffs)
     ]
     as_quoted = [F.col(f"quote_{name}").alias(name) for name in ("xway", "nov", "lav", "in_zone")]
+    payer = F.when(F.greatest(F.lit(0), *prices) > 0, F.col("vid"))
     return (
         charges.select("vid", *as_quoted)
-        .select("vid", "xway", F.inline(F.array(*prices)))
+        .withColumns(prices)
+        .groupBy("xway", payer)
+        .agg(F.array(*takings).alias("takings"))
+        .select("xway", F.inline("takings"))
         .groupBy("nov_limit", "lav_limit", "xway")
-        .agg(*_takings())
+        .agg(
+            F.sum("n_tolls").alias("n_tolls"),
+            F.count_if(F.col("n_tolls") > 0).alias("n_payers"),
+            F.sum("revenue").alias("revenue"),
+        )
     )
 
 
-def _takings() -> list[Column]:
-    is_paid = F.col("charge") > 0
-    return [
-        F.count_if(is_paid).alias("n_tolls"),
-        F.count_distinct(F.when(is_paid, F.col("vid"))).alias("n_payers"),
-        F.coalesce(F.sum("charge"), F.lit(0)).alias("revenue"),
-    ]
-
-
 def quote_outcomes(ledger: DataFrame) -> DataFrame:
     """How much of each segment's quoted tolls was charged, cancelled at an exit or left open.
 

@@ -124,12 +124,10 @@ def stream_answers_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each type of answer lags when the whole feed is played, sped up, against a clock."""
-    return latency.response_times(
-        tables.car_reports(spark, data_dir),
-        _stored_totals(spark, data_dir),
-        storage.scratch_path(spark, "latency-trial"),
-        max_play_s=LATENCY_TRIAL_S,
-    )
+    recording, daily_totals = tables.car_reports(spark, data_dir), _stored_totals(spark, data_dir)
+    with storage.workspace(spark, "latency-trial") as work:
+        lags = latency.response_times(recording, daily_totals, work, max_play_s=LATENCY_TRIAL_S)
+        return storage.stage(lags, "response-times")
 
 
 def stream_report_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             # The rest only trims the fixed cost of running thousands of tiny jobs.
             "spark.buffer.pageSize": "1m",
+            "spark.default.parallelism": "3",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
