@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions import clock
 from milepost.operators.percentiles import histogram, mean, percentile
+from milepost.rules import REPORT_INTERVAL_S
 from milepost.streaming import answering
 from milepost.streaming.inbox import RecordInbox
 from milepost.streaming.outlet import Outlet
 from milepost.streaming.replay import Extent, paced_stops, replay
+from milepost.streaming.windows import WATERMARK_DELAY_S
 
 
 def response_times(
@@ -16,6 +19,8 @@ def response_times(
     """Play a recording against the wall clock, and report by answer type how far answers lag.
 
     An answer's lag is its emit time minus the moment at which its record's own time came up.
+    ``mean_hold_s`` is the part of it, in seconds of the recording, that goes to waiting for the
+    record's window to be complete.
 
     Args:
         recording: Typed records with their ``arrival_s``.
@@ -39,13 +44,13 @@ def response_times(
     )
     due_s = F.floor((F.col("time_s") - extent.first_s) / speedup)
     answers = spark.read.parquet(outlet.output_path).withColumn("lag_s", F.col("emit") - due_s)
-    return summarize_lags(answers).withColumn("speedup", F.lit(speedup))
+    return _summarize(answers).withColumn("speedup", F.lit(speedup))
 
 
-def summarize_lags(answers: DataFrame) -> DataFrame:
-    """The number of answers of each type, and the mean, percentiles and maximum of ``lag_s``."""
+def _summarize(answers: DataFrame) -> DataFrame:
+    hold_s = clock.window_end(REPORT_INTERVAL_S) - F.col("time_s") + WATERMARK_DELAY_S
     return (
-        histogram(answers, ["answer_type"], "lag_s")
+        histogram(answers, ["answer_type"], "lag_s", F.sum(hold_s).alias("hold_s"))
         .groupBy("answer_type")
         .agg(
             F.sum("n").alias("n_answers"),
@@ -53,5 +58,6 @@ def summarize_lags(answers: DataFrame) -> DataFrame:
             percentile("lag_s", 50),
             percentile("lag_s", 99),
             F.max("lag_s").alias("max_lag_s"),
+            (F.sum("hold_s") / F.sum("n")).alias("mean_hold_s"),
         )
     )

@@ -186,5 +186,6 @@ def test_response_times_cover_every_answer_at_real_time_pace(spark, tmp_path):
     no_history = frame(spark, [], "vid long, day_no int, xway long, total_toll long")
     lags = latency.response_times(frame(spark, rows), no_history, str(tmp_path))
     assert values(lags, "answer_type", "n_answers", "speedup") == [(0, 2, 1), (2, 1, 1), (3, 1, 1)]
+    assert values(lags, "answer_type", "mean_hold_s") == [(0, 60.5), (2, 59), (3, 58)]
     for row in lags.collect():
         assert 0 <= row.p50_lag_s <= row.p99_lag_s <= row.max_lag_s
