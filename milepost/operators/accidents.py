@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions import clock
 from milepost.operators import feed
-from milepost.operators.joins import lookup
+from milepost.operators.joins import within
 from milepost.operators.skew import NONE_HOT, HotKeys
 from milepost.rules import MINUTE_S, REPORT_INTERVAL_S, STANDARD, STOP_WINDOW_S, Rules
 from milepost.schema import DESCENDING, ROAD, SEGMENT, SEGMENT_WINDOW
@@ -73,7 +73,10 @@ def accident_zones(positions: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 def alerts(
     positions: DataFrame, zones: DataFrame, rules: Rules = STANDARD, hot: HotKeys = NONE_HOT
 ) -> DataFrame:
-    """One alert for every position inside a zone, the stopped vehicles' own included."""
+    """One alert for every position inside a zone, the stopped vehicles' own included.
+
+    The zones are read twice, so pass them stored or cached.
+    """
     if rules.prior_minute:
         minute_end = F.col("window_end") + F.pmod("window_end", F.lit(MINUTE_S))
         zones = merge_zones(zones.withColumn("window_end", minute_end), rules)
@@ -81,7 +84,7 @@ def alerts(
     else:
         applicable = clock.window_end(REPORT_INTERVAL_S)
     reports = positions.select("*", applicable)
-    alerted = lookup(reports, zones, SEGMENT_WINDOW, "inner", hot.is_hot_segment())
+    alerted = within(reports, zones, SEGMENT_WINDOW, hot.is_hot_segment())
     return alerted.select("vid", "time_s", *SEGMENT, "accident_seg")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from milepost.functions import clock
 from milepost.operators import accidents
 from milepost.operators.episodes import EPISODE, with_episode_start
-from milepost.operators.joins import lookup
+from milepost.operators.joins import lookup, within
 from milepost.operators.skew import NONE_HOT, HotKeys
 from milepost.rules import REPORT_INTERVAL_S, STANDARD, STOP_WINDOW_S, Rules
 from milepost.schema import ROAD, SEGMENT_WINDOW
@@ -54,7 +54,7 @@ def impact(
     before, after = F.col("time_s") < began_s, F.col("time_s") >= ended_s
     during = ~before & ~after
     return (
-        lookup(located, cells, SEGMENT_WINDOW, "inner", hot.is_hot_segment())
+        within(located, cells, SEGMENT_WINDOW, hot.is_hot_segment())
         .groupBy(*entry)
         .agg(
             F.count_distinct(F.when(during, F.col("vid"))).alias("n_affected"),
@@ -96,7 +96,7 @@ def _parent_links(episodes: DataFrame, rules: Rules, aftermath_s: int) -> DataFr
         .groupBy(*EPISODE)
         .agg(F.max_by("parent", "rank").alias("parent"))
     )
-    return episodes.join(claims, list(EPISODE), "left").select(
+    return episodes.join(claims.hint("merge"), list(EPISODE), "left").select(
         *EPISODE,
         F.coalesce("parent.seg", "seg").alias("root_seg"),
         F.coalesce("parent.first_window_end", first).alias("root_window_end"),

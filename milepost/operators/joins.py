@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_KEYS = 500_000
+MAX_BROADCAST_ROWS = 500_000
 SALTS = 256
 
 
@@ -42,6 +42,19 @@ def lookup(
     )
 
 
+def within(
+    rows: DataFrame, cells: DataFrame, key: Sequence[str], is_hot: Column | None = None
+) -> DataFrame:
+    """Inner join of ``rows`` to the ``cells`` that some ranges have been listed as.
+
+    Spark's size estimates overlook such listing, so the cells are counted at once, and should be
+    cheap to compute. If there are few, they are broadcast and the rows are not shuffled.
+    """
+    if cells.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(cells), list(key))
+    return lookup(rows, cells.hint("merge"), key, "inner", is_hot)
+
+
 def matching(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The part of a large ``table`` whose key occurs in ``rows``.
 
@@ -49,5 +62,5 @@ def matching(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame
     filtered where it lies; otherwise both sides are shuffled.
     """
     keys = rows.select(*key)
-    keys = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys.distinct()
+    keys = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys.distinct()
     return table.join(keys, list(key), "left_semi")

@@ -46,7 +46,6 @@ def accident_alerts_prior_minute(spark: SparkSession, data_dir: str) -> DataFram
 
 def _alerts(records: DataFrame, rules: Rules) -> DataFrame:
     positions = feed.positions(records)
-    # Once stored, the zones have a known size, and if it is small the positions are not shuffled.
     zones = storage.stage(detection.accident_zones(positions, rules), "accident-zones")
     return detection.alerts(positions, zones, rules, HotKeys.of(records))
 
@@ -58,7 +57,8 @@ def accident_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles caught in each accident's zone, and speeds there before, during and after."""
-    records, episodes = tables.car_reports(spark, data_dir), accident_episodes(spark, data_dir)
+    records = tables.car_reports(spark, data_dir)
+    episodes = storage.stage(accident_episodes(spark, data_dir), "accident-episodes")
     return incidents.impact(episodes, feed.positions(records), hot=HotKeys.of(records))
 
 

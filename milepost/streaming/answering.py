@@ -45,9 +45,9 @@ def start_alerts(stream: DataFrame, outlet: Outlet, rules: Rules = STANDARD) ->
     output = NumberedFolders(stream.sparkSession, outlet.output_path)
 
     def handle(batch: SettledBatch) -> None:
-        zones = accidents.accident_zones(batch.traffic, rules)
-        alerts = accidents.alerts(batch.positions, zones, rules, HotKeys.of(batch.records))
-        output.append(alerts, batch.number)
+        with storage.cached(accidents.accident_zones(batch.traffic, rules)) as zones:
+            alerts = accidents.alerts(batch.positions, zones, rules, HotKeys.of(batch.records))
+            output.append(alerts, batch.number)
 
     return for_each_settled(stream, outlet, handle)
 

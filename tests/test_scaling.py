@@ -53,7 +53,8 @@ def test_only_keys_with_very_many_rows_are_found_hot(spark, rough_dir, flooded_d
     assert HotKeys.of(thirds) == ([], [(-4, 1, 50)])
 
 
-def test_spreading_hot_keys_changes_no_result(spark, rough_dir):
+def test_spreading_hot_keys_changes_no_result(spark, rough_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     records = tables.car_reports(spark, rough_dir)
     accounts = tables.vehicle_accounts(spark, rough_dir)
     positions = feed.positions(records)
@@ -108,12 +109,23 @@ def test_keys_are_broadcast_only_up_to_the_limit(
     spark, plan_of, configure, monkeypatch, limit, broadcasts
 ):
     configure(NO_BROADCAST)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
     found = joins.matching(spark.range(100), spark.range(95, 105), ["id"])
     assert ("Broadcast" in plan_of(found)) == broadcasts
     assert values(found, "id") == [95, 96, 97, 98, 99]
 
 
+@pytest.mark.parametrize(("limit", "broadcasts"), [(10, True), (9, False)])
+def test_listed_cells_are_broadcast_by_their_count_not_their_estimate(
+    spark, plan_of, monkeypatch, limit, broadcasts
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
+    cells = spark.range(1).selectExpr("explode(sequence(95L, 104L)) AS id")
+    found = joins.within(spark.range(100), cells, ["id"], is_hot=F.col("id") == 97)
+    assert ("Broadcast" in plan_of(found)) == broadcasts
+    assert values(found, "id") == [95, 96, 97, 98, 99]
+
+
 def test_rankings_are_cut_before_their_shuffle(spark, rough_dir, plan_of):
     plan = plan_of(history.top_spenders(tables.toll_history(spark, rough_dir)))
     assert re.search(r"WindowGroupLimit.*Partial", plan)
