@@ -1,10 +1,10 @@
 """Shared scratch space, reuse of intermediate results, and a few file-system questions."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -14,13 +14,16 @@ _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new path in the session's checkpoint folder, which every executor can reach."""
+    """A new path in the session's checkpoint folder, which every executor can reach.
+
+    A cluster must name that folder. A session that runs in a single process and names none uses
+    Spark's own folder for the session, which Spark removes when the session ends.
+    """
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-        root = tempfile.mkdtemp(prefix="milepost-")
-        spark.sparkContext.setCheckpointDir(root)
+        root = SparkFiles.getRootDirectory()
     return f"{root.rstrip('/')}/milepost/{name}-{uuid.uuid4().hex}"
 
 
