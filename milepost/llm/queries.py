@@ -1,9 +1,9 @@
 """Named corpus queries. Each takes ``(spark, data_dir)`` and reads the whole documents table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.llm import language, mixing, pieces, quality, scoring, simhash
+from milepost.llm import language, licences, mixing, pieces, pii, quality, scoring, simhash
 from milepost.llm.corpus import documents, in_fold
 
 
@@ -38,6 +38,26 @@ def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score(documents(spark, data_dir), held_out=in_fold(1, 5))
 
 
+def licence_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's canonical digest, and the known licences that it is or carries."""
+    return licences.scan(documents(spark, data_dir))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those found by rule."""
+    by_rule = F.filter("spans", lambda span: span["by_rule"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda span: span["kind"] == kind)).cast("long")
+
+    return pii.find(documents(spark, data_dir)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(pii.listed(by_rule), 256).alias("base_sha256"),
+        pii.listed(F.col("spans")).alias("spans"),
+    )
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by profiles that are learned from three quarters of the corpus."""
     docs = documents(spark, data_dir).withColumn("held_out", in_fold(2, 4))
