@@ -20,6 +20,7 @@ SPELLINGS = {
     "&": "and",
     "https:": "http:",
     "acknowledgement": "acknowledgment",
+    "agpl": "affero gpl",
     "analogue": "analog",
     "analyse": "analyze",
     "artefact": "artifact",
