@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from milepost.models.learning import TRAINING_END_S, fit_value
 from milepost.operators import routes, segments, trips
+from milepost.operators.skew import HotKeys
 from milepost.rules import HOUR_S, TRIP_GAP_S
 from milepost.schema import ROAD
 from milepost.sources import storage
@@ -18,8 +19,9 @@ def predict_durations(positions: DataFrame, training_end_s: int = TRAINING_END_S
     trips are rebuilt from the earlier reports alone.
     """
     conditions = storage.stage(segments.occupied_minutes(positions), "trip-conditions")
+    hot = HotKeys.of(positions)
     earlier = positions.where(F.col("time_s") < training_end_s)
-    training = storage.stage(_examples(trips.trips(earlier), conditions), "trip-examples")
+    training = storage.stage(_examples(trips.trips(earlier), conditions, hot), "trip-examples")
 
     miles = F.abs(F.col("exit_seg") - F.col("entry_seg")) + 1
     delay_s = F.greatest(F.col("travel_s") - miles * HOUR_S / routes.EMPTY_ROAD_MPH, F.lit(0))
@@ -28,7 +30,7 @@ def predict_durations(positions: DataFrame, training_end_s: int = TRAINING_END_S
     # Whether a report starts a trip shows from the last two minutes before it.
     recent = positions.where(F.col("time_s") >= training_end_s - TRIP_GAP_S)
     later = trips.trips(recent).where(F.col("start_s") >= training_end_s)
-    return _examples(later, conditions).select(
+    return _examples(later, conditions, hot).select(
         "vid",
         *ROAD,
         "start_s",
@@ -39,7 +41,7 @@ def predict_durations(positions: DataFrame, training_end_s: int = TRAINING_END_S
     )
 
 
-def _examples(all_trips: DataFrame, conditions: DataFrame) -> DataFrame:
+def _examples(all_trips: DataFrame, conditions: DataFrame, hot: HotKeys) -> DataFrame:
     """Finished trips with their duration and the ``travel_s`` estimated at their start."""
     as_requests = all_trips.where("exited").withColumns(
         {
@@ -50,4 +52,5 @@ def _examples(all_trips: DataFrame, conditions: DataFrame) -> DataFrame:
         }
     )
     toll_free = conditions.withColumn("toll", F.lit(0))
-    return routes.answer_travel_times(as_requests.where(routes.is_route()), toll_free)
+    on_road = as_requests.where(routes.is_route())
+    return routes.answer_travel_times(on_road, toll_free, hot, direction=F.col("dir"))

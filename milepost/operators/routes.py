@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from milepost.functions import clock
 from milepost.operators import billing
 from milepost.operators.joins import lookup
+from milepost.operators.skew import NONE_HOT, HotKeys
 from milepost.rules import HOUR_S, MINUTE_S
 from milepost.schema import ASCENDING, DESCENDING, FIRST_SEG, LAST_SEG, ROAD, SEGMENT
 from milepost.session import ship_with_tasks
@@ -22,11 +23,14 @@ _LONGEST_JOURNEY_S = _N_SEGS * HOUR_S // SLOWEST_MPH
 _JOURNEY = ("time_s", "xway", "s_init", "s_end")
 
 
-def answer_travel_times(requests: DataFrame, tolls: DataFrame) -> DataFrame:
+def answer_travel_times(
+    requests: DataFrame, tolls: DataFrame, hot: HotKeys = NONE_HOT, direction: Column | None = None
+) -> DataFrame:
     """Estimate each requested journey from the last finished minute; null if it is no route.
 
     A road's segments are packed into one row per minute, at most a hundred to a row, so that a
-    request needs a single lookup however long its route is.
+    request needs a single lookup however long its route is. The carriageway follows from the
+    order of a request's segments, unless its ``direction`` is given.
     """
     mile_s = (HOUR_S / F.greatest("lav", F.lit(SLOWEST_MPH))).alias("mile_s")
     roads = (
@@ -43,9 +47,10 @@ def answer_travel_times(requests: DataFrame, tolls: DataFrame) -> DataFrame:
     route_toll = F.aggregate(
         "known", F.lit(0).cast("long"), lambda total, mile: total + mile["toll"]
     )
-    asked = requests.select("*", _direction().alias("heading"), clock.previous_window_end(MINUTE_S))
+    heading = (_direction() if direction is None else direction).alias("heading")
+    asked = requests.select("*", heading, clock.previous_window_end(MINUTE_S))
     return (
-        lookup(asked, roads, ["window_end", "xway", "heading"])
+        lookup(asked, roads, ["window_end", "xway", "heading"], is_hot=hot.is_hot_road())
         .withColumn("known", on_route)
         .select(
             *requests.columns,
@@ -55,7 +60,9 @@ def answer_travel_times(requests: DataFrame, tolls: DataFrame) -> DataFrame:
     )
 
 
-def replay_routes(requests: DataFrame, tolls: DataFrame, shard_size: int = 100_000) -> DataFrame:
+def replay_routes(
+    requests: DataFrame, tolls: DataFrame, hot: HotKeys = NONE_HOT, shard_size: int = 100_000
+) -> DataFrame:
     """What each valid requested journey would have taken and cost as conditions changed.
 
     When a journey reaches a segment depends on all the segments before it, so journeys are
@@ -63,14 +70,14 @@ def replay_routes(requests: DataFrame, tolls: DataFrame, shard_size: int = 100_0
     one road in one period, and that road's conditions for as long as any of them can last.
     """
     requests = requests.where(is_route())
-    stretch = (*ROAD, "period")
+    stretch, is_hot = (*ROAD, "period"), hot.is_hot_road()
     journeys = (
         requests.select(*_JOURNEY)
         .distinct()
         .withColumns({"dir": _direction(), "period": F.floor(F.col("time_s") / _LONGEST_JOURNEY_S)})
     )
     shards = journeys.groupBy(*stretch).agg(F.ceil(F.count("*") / shard_size).alias("n_shards"))
-    journeys = lookup(journeys, shards, stretch).withColumn(
+    journeys = lookup(journeys, shards, stretch, is_hot=is_hot).withColumn(
         "shard", F.pmod(F.xxhash64(*_JOURNEY), "n_shards")
     )
 
@@ -83,7 +90,7 @@ def replay_routes(requests: DataFrame, tolls: DataFrame, shard_size: int = 100_0
         "toll",
         F.explode(F.array(period - 1, period)).alias("period"),
     )
-    conditions = lookup(conditions, shards, stretch, "inner").withColumn(
+    conditions = lookup(conditions, shards, stretch, "inner", is_hot).withColumn(
         "shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
     )
 
@@ -129,7 +136,7 @@ def expected_onward_toll(ledger: DataFrame) -> DataFrame:
     roads = (
         _quotes_and_moves(ledger)
         .groupBy(*SEGMENT, "to_seg")
-        .agg(F.count("*").alias("n"), F.sum("charge").alias("revenue"))
+        .agg(F.count("*").alias("n"), F.sum(F.col("charge").cast("decimal(38,0)")).alias("revenue"))
         .repartition(*ROAD)
         .groupBy(*SEGMENT)
         .agg(

@@ -12,8 +12,8 @@ HOT_VEHICLE_ROWS = 50_000
 # A segment's rows already divide among its minutes, so it takes more of them to be hot.
 HOT_SEGMENT_ROWS = 1_000_000
 
+# Any key beyond the hottest ten thousand holds under a ten-thousandth of the rows.
 _MAX_KEYS = 10_000
-_MAX_SEGMENTS = 32
 _PROBE_SHARE = 0.002
 
 
@@ -43,7 +43,7 @@ class HotKeys(NamedTuple):
         segments = [tuple(row[name] for name in SEGMENT) for row in hottest]
         return cls(
             vehicles=[row.vid for row in hottest if row.vid is not None],
-            segments=[segment for segment in segments if None not in segment][:_MAX_SEGMENTS],
+            segments=[segment for segment in segments if None not in segment],
         )
 
     def is_hot_vehicle(self) -> Column | None:
@@ -52,8 +52,15 @@ class HotKeys(NamedTuple):
 
     def is_hot_segment(self) -> Column | None:
         """The condition on the segment columns, or None if no segment is hot."""
-        cases = ["xway = {} AND dir = {} AND seg = {}".format(*place) for place in self.segments]
-        return F.expr(" OR ".join(cases)) if cases else None
+        if not self.segments:
+            return None
+        places = ", ".join("'{} {} {}'".format(*place) for place in self.segments)
+        return self.is_hot_road() & F.expr(f"concat_ws(' ', xway, dir, seg) IN ({places})")
+
+    def is_hot_road(self) -> Column | None:
+        """The condition on ``xway`` for having a hot segment or very many requests, or None."""
+        roads = ", ".join({str(xway) for xway, _, _ in self.segments})
+        return F.expr(f"xway IN ({roads})") if roads else None
 
 
 NONE_HOT = HotKeys()

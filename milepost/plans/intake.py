@@ -81,4 +81,4 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cloned_vehicle_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that move in ways no single vehicle can, and so would be billed wrongly."""
-    return quality.cloned_vehicle_ids(tables.positions(spark, data_dir))
+    return quality.cloned_vehicle_ids(tables.car_reports(spark, data_dir))

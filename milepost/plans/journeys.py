@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.operators import billing, feed, routes, tolls
 from milepost.operators import trips as sessions
+from milepost.operators.skew import HotKeys
 from milepost.sources import storage, tables
 
 
@@ -28,14 +29,16 @@ def travel_time_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to each travel-time request, from the conditions of the last finished minute."""
     records = tables.car_reports(spark, data_dir)
     conditions = tolls.segment_tolls(feed.positions(records))
-    return routes.answer_travel_times(feed.travel_time_requests(records), conditions)
+    requests = feed.travel_time_requests(records)
+    return routes.answer_travel_times(requests, conditions, HotKeys.of(records))
 
 
 def route_replay_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """In hindsight, the duration and cost of each requested journey."""
     records = tables.car_reports(spark, data_dir)
     requests = storage.stage(feed.travel_time_requests(records), "travel-time-requests")
-    return routes.replay_routes(requests, tolls.segment_tolls(feed.positions(records)))
+    conditions = tolls.segment_tolls(feed.positions(records))
+    return routes.replay_routes(requests, conditions, HotKeys.of(records))
 
 
 def expected_onward_toll(spark: SparkSession, data_dir: str) -> DataFrame:
