@@ -62,6 +62,17 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def run_on(spark, tmp_path_factory):
+    """Run a named query on a feed and on other tables, all given as rows."""
+
+    def run(query, car_reports=(), **others):
+        tables = {"car_reports": car_reports, **others}
+        return query(spark, write_tables(tmp_path_factory.mktemp("case"), tables))
+
+    return run
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
