@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from milepost.functions import tariff
 from milepost.operators import feed, ordering, tolls
 from milepost.operators.joins import lookup
-from milepost.operators.skew import HotKeys
+from milepost.operators.skew import NONE_HOT, HotKeys
 from milepost.rules import STANDARD, Rules
 from milepost.schema import EXIT_LANE, SEGMENT
+from milepost.sources import storage
 
 QUOTED_SEGMENT = tuple(f"quote_{name}" for name in SEGMENT)
 # A ledger that is cut down to be cached must keep these if accounts are to be closed from it.
@@ -49,12 +50,15 @@ def ledger(
             minutes then have to be joined to the reports.
     """
     positions = feed.positions(records)
+    if hot is None:
+        hot = HotKeys.of(records)
     if segment_tolls is None:
         segment_tolls = tolls.segment_tolls(positions, rules)
+        if hot.vehicles:
+            # Ordinary and hot ids are priced apart, and would each compute the prices.
+            segment_tolls = storage.stage(segment_tolls, "segment-tolls")
     if money_only:
         segment_tolls = segment_tolls.where(tariff.is_congested(rules))
-    if hot is None:
-        hot = HotKeys.of(records)
 
     def bill(walk: ordering.Walk) -> DataFrame:
         reports = walk.share_of(positions.drop("speed"))
@@ -141,7 +145,7 @@ def closing_accounts(ledger: DataFrame) -> DataFrame:
     )
 
 
-def answer_balances(requests: DataFrame, ledger: DataFrame) -> DataFrame:
+def answer_balances(requests: DataFrame, ledger: DataFrame, hot: HotKeys = NONE_HOT) -> DataFrame:
     """Give each request the vehicle's balance at the end of the request's second, or 0.
 
     This as-of join pairs no request with any charge. Both are reduced to one row per vehicle and
@@ -157,4 +161,4 @@ def answer_balances(requests: DataFrame, ledger: DataFrame) -> DataFrame:
         .agg(F.sum("charge").alias("charge"))
         .select(*second, F.sum("charge").over(so_far).alias("balance"))
     )
-    return lookup(requests, balances, second).fillna({"balance": 0})
+    return lookup(requests, balances, second, is_hot=hot.is_hot_vehicle()).fillna({"balance": 0})

@@ -11,6 +11,7 @@ from milepost.operators import billing, feed, tolls
 from milepost.operators.skew import HotKeys
 from milepost.rules import STANDARD, Rules
 from milepost.schema import ALL, ROAD, SEGMENT
+from milepost.sources import storage
 
 GRAINS = {"segment": SEGMENT, "direction": ROAD, "expressway": ("xway",), "network": ()}
 
@@ -111,6 +112,7 @@ def quote_outcomes(ledger: DataFrame) -> DataFrame:
 def compare_pricing_rules(records: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Each vehicle's quotes and charges when priced by the closing and by the prior minute."""
     prices = tolls.segment_tolls(feed.positions(records), rules)
+    prices = storage.stage(prices.where(tariff.is_congested(rules)), "segment-tolls")
     hot = HotKeys.of(records)
 
     def totals(label: str, prior_minute: bool) -> DataFrame:
