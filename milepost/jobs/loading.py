@@ -1,33 +1,59 @@
 """Bring raw files and the mixed feed into typed tables, setting aside what is unusable."""
 
 import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from milepost import schema
 from milepost.operators import feed, history, parsing, quality
-from milepost.operators.joins import lookup
+from milepost.operators.joins import MAX_BROADCAST_ROWS, lookup
 from milepost.sources import storage, text
 
 log = logging.getLogger(__name__)
 
+_FILE = ("file_name", "path_id")
+
+
+@contextmanager
+def parsed_files(
+    spark: SparkSession, path: str, layout: StructType, kept: Sequence[str] | None = None
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The records and the malformed lines of text files, for the length of the block.
+
+    Each line is read and parsed once, into a working table that both are views of. The records
+    have the ``kept`` fields, by default all. Both have ``file_name`` and ``path_id``.
+    """
+    fields = kept or layout.names
+    is_faulty = F.isnotnull("fault")
+    parsed = parsing.parse_lines(text.read_located_lines(spark, path), layout).select(
+        *_FILE, *fields, F.when(is_faulty, F.col("line_text")).alias("line_text"), "fault"
+    )
+    with storage.workspace(spark, "parsed") as work:
+        table = storage.save(parsed, f"{work}/lines")
+        yield (
+            table.where(~is_faulty).select(*_FILE, *fields),
+            table.where(is_faulty).select(*_FILE, "line_text", "fault"),
+        )
+
 
 def load_reports(
     spark: SparkSession, input_path: str, table_path: str, quarantine_path: str
 ) -> DataFrame:
     """Add report files to a typed table, which is returned, and quarantine malformed lines.
 
-    Both tables are partitioned by file name, and a load replaces only the partitions of its own
-    files. New files therefore add rows, and loading a file again adds none.
+    Both tables are partitioned by file, which is known by its full path, and a load replaces only
+    the partitions of its own files. New files therefore add rows, also where they share a name
+    with earlier ones, and loading a file again adds none.
     """
-    lines = text.read_lines(spark, input_path)
-    records = parsing.well_formed(lines, schema.RECORD)
-    rejects = parsing.malformed(lines, schema.RECORD)
-    for rows, path in ((records, table_path), (rejects, quarantine_path)):
-        by_file = rows.write.partitionBy("file_name").option("partitionOverwriteMode", "dynamic")
-        by_file.mode("overwrite").parquet(path)
-    return spark.read.schema(records.schema).parquet(table_path).drop("file_name")
+    with parsed_files(spark, input_path, schema.RECORD) as (records, rejects):
+        for rows, path in ((records, table_path), (rejects, quarantine_path)):
+            by_file = rows.write.partitionBy(*_FILE).option("partitionOverwriteMode", "dynamic")
+            by_file.mode("overwrite").parquet(path)
+    return spark.read.schema(records.schema).parquet(table_path).drop(*_FILE)
 
 
 def load_history(
@@ -35,16 +61,28 @@ def load_history(
 ) -> DataFrame:
     """Replace the table of daily toll totals, which is returned, from history files.
 
+    The table is clustered for lookups. See :func:`accepted_tolls` for the files that are refused.
+    """
+    with accepted_tolls(spark, input_path, refusals_path) as tolls:
+        return storage.save(history.clustered(history.daily_totals(tolls)), table_path)
+
+
+@contextmanager
+def accepted_tolls(spark: SparkSession, input_path: str, refusals_path: str) -> Iterator[DataFrame]:
+    """The tolls in history files, for the length of the block.
+
     Part of a file would give wrong totals, so one malformed line refuses its whole file. The
     table at ``refusals_path`` lists the refused files with their malformed lines.
     """
-    lines = text.read_lines(spark, input_path)
-    refusals = storage.save(parsing.malformed(lines, schema.HISTORY), refusals_path)
-    if not refusals.isEmpty():
-        log.warning("Some history files were refused; they are listed in %s", refusals_path)
-    tolls = parsing.well_formed(lines, schema.HISTORY)
-    accepted = lookup(tolls, refusals.select("file_name").distinct(), ["file_name"], "left_anti")
-    return storage.save(history.daily_totals(accepted), table_path)
+    with parsed_files(spark, input_path, schema.HISTORY) as (tolls, malformed):
+        storage.save(malformed.drop("path_id"), refusals_path)
+        refused = malformed.select(*_FILE).distinct()
+        if n_refused := refused.count():
+            log.warning("%d history files were refused; see %s", n_refused, refusals_path)
+        if n_refused <= MAX_BROADCAST_ROWS:
+            yield tolls.join(F.broadcast(refused), list(_FILE), "left_anti")
+        else:
+            yield lookup(tolls, refused, _FILE, "left_anti", is_hot=F.lit(True))
 
 
 def split_feed(records: DataFrame, path: str) -> dict[str, DataFrame]:

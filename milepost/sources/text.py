@@ -14,13 +14,23 @@ _NEEDS_ESCAPING = r"\A[%\x{FEFF}]|[\r\n]"
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a text file, of the files in a folder, or of an :func:`unpacked` archive."""
+    return read_located_lines(spark, path).drop("path_id")
+
+
+def read_located_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_lines`, with a ``path_id`` that tells files of the same name apart."""
     if any(storage.matching_names(spark, f"{path}/file_name=*")):
         parts = spark.read.schema("value string, file_name string").text(path)
         return parts.select(
             F.coalesce("file_name", F.lit("")).alias("file_name"),
             unescape(F.col("value")).alias("line_text"),
+            F.lit(0).cast("long").alias("path_id"),
         )
-    return spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line_text"))
+    return spark.read.text(path).select(
+        "_metadata.file_name",
+        F.col("value").alias("line_text"),
+        F.xxhash64("_metadata.file_path").alias("path_id"),
+    )
 
 
 def write_lines(lines: DataFrame, path: str, single_file: bool = False) -> None:
