@@ -4,7 +4,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.jobs import closing
+from milepost.jobs import closing, settlement
 from milepost.operators import billing, feed, revenue, tolls
 from milepost.operators.skew import HotKeys
 from milepost.rules import STANDARD, Rules
@@ -51,8 +51,10 @@ def account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to each balance request: the vehicle's charges up to that second."""
-    requests = feed.balance_requests(tables.car_reports(spark, data_dir))
-    return billing.answer_balances(requests, _money_ledger(spark, data_dir))
+    records = tables.car_reports(spark, data_dir)
+    hot = HotKeys.of(records)
+    ledger = billing.ledger(records, hot=hot, money_only=True)
+    return billing.answer_balances(feed.balance_requests(records), ledger, hot)
 
 
 def account_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +65,12 @@ def account_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.read()
 
 
+def day_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balances after the cleaned day is billed, with the charges of cloned ids held back."""
+    records, saved = tables.car_reports(spark, data_dir), tables.vehicle_accounts(spark, data_dir)
+    return settlement.settle_day(records, saved, storage.scratch_path(spark, "settlement"))
+
+
 def segment_toll_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published tolls after late reports were merged in, beside what was first published."""
     records = tables.car_reports(spark, data_dir)
