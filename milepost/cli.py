@@ -41,7 +41,7 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer report files as they arrive in a folder, resuming where the last start ended."""
-    queries = start_answering_files(
+    query = start_answering_files(
         spark,
         args.input,
         args.history,
@@ -49,12 +49,13 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
         state_path=args.state,
         rejects_path=args.rejects,
         interval_s=None if args.catch_up else args.interval,
-        files_per_batch=args.files_per_batch,
+        partitions=args.partitions,
         run_start=args.run_start,
+        stamped=args.stamped,
         rules=_rules(args),
         print_answers=args.print,
     )
-    finish(queries)
+    finish(query)
 
 
 def _load_reports(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,12 +103,14 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--state", metavar="PATH", help="default: OUTPUT-state")
     live.add_argument("--interval", type=float, default=5, help="seconds between micro-batches")
     live.add_argument("--catch-up", action="store_true", help="stop when all files are answered")
-    live.add_argument("--files-per-batch", type=int, metavar="N", help="limit for a backlog")
-    live.add_argument(
+    live.add_argument("--partitions", type=int, metavar="N", help="default: the session's")
+    arrival = live.add_mutually_exclusive_group()
+    arrival.add_argument("--stamped", action="store_true", help="lines begin with their arrival")
+    arrival.add_argument(
         "--run-start",
         type=int,
         metavar="UNIX_TIME",
-        help="when the run began; file times then tell which lines are late or early",
+        help="second 0, from which file times are counted; default: the job's first start",
     )
 
     add("load-reports", _load_reports, "input", "output", "rejects")

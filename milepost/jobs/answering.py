@@ -2,14 +2,14 @@
 
 import time
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost import schema
 from milepost.jobs import loading
-from milepost.operators import accidents, answers, billing, feed, history, parsing, segments, tolls
+from milepost.operators import accidents, answers, billing, feed, history, segments, tolls
 from milepost.operators.skew import HotKeys
 from milepost.rules import STANDARD, Rules
 from milepost.sources import storage, text
@@ -30,8 +30,10 @@ def answer(
     daily_totals: DataFrame,
     rules: Rules = STANDARD,
     *,
-    traffic: DataFrame | None = None,
+    minutes: DataFrame | None = None,
+    zones: DataFrame | None = None,
     accounts: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> Iterator[Answered]:
     """Answer ``records``, keeping what several answers share cached until the block ends.
 
@@ -39,27 +41,37 @@ def answer(
         records: The position reports and requests to answer.
         daily_totals: The toll history by vehicle, day and expressway.
         rules: The tariff and accident rules.
-        traffic: The positions that set tolls and accidents; by default those of ``records``.
+        minutes: The segment statistics that set the tolls; by default those of ``records``.
+        zones: The accident zones; by default those of ``records``.
         accounts: Accounts to continue, which the ledger can then close. By default every vehicle
             starts at 0.
+        hot: Keys to spread over tasks. By default a light job looks for them in ``records``.
     """
     positions = feed.positions(records)
-    traffic = positions if traffic is None else traffic
-    hot = HotKeys.of(records)
+    minutes = segments.occupied_minutes(positions) if minutes is None else minutes
+    zones = accidents.accident_zones(positions, rules) if zones is None else zones
+    hot = HotKeys.of(records) if hot is None else hot
     kept = _ANSWERED_FROM_LEDGER + (() if accounts is None else billing.RUNNING_COLUMNS)
-    with storage.cached(accidents.accident_zones(traffic, rules)) as zones:
-        prices = tolls.price_segments(segments.occupied_minutes(traffic), zones, rules)
+    with storage.cached(zones) as zones, priced(minutes, zones, rules, hot) as prices:
         lines = billing.ledger(records, rules, segment_tolls=prices, accounts=accounts, hot=hot)
         with storage.cached(lines.select(*kept)) as ledger:
             combined = answers.combine(
                 billing.quotes(ledger),
                 accidents.alerts(positions, zones, rules, hot),
-                billing.answer_balances(feed.balance_requests(records), ledger),
-                history.answer_expenditures(feed.expenditure_requests(records), daily_totals),
+                billing.answer_balances(feed.balance_requests(records), ledger, hot),
+                history.answer_expenditures(feed.expenditure_requests(records), daily_totals, hot),
             )
             yield Answered(combined, ledger)
 
 
+def priced(
+    minutes: DataFrame, zones: DataFrame, rules: Rules, hot: HotKeys
+) -> AbstractContextManager[DataFrame]:
+    """Segment tolls for a ledger. With hot ids it reads them twice, so they are then cached."""
+    prices = tolls.price_segments(minutes, zones, rules)
+    return storage.cached(prices) if hot.vehicles else nullcontext(prices)
+
+
 def answer_tables(
     records: DataFrame, toll_history: DataFrame, output_path: str, rules: Rules = STANDARD
 ) -> DataFrame:
@@ -95,16 +107,13 @@ def answer_files(
     """
     started_at = time.time()
     rejects_path = rejects_path or storage.beside(output_path, "rejects")
-    report_lines = text.read_lines(spark, reports_path)
-    storage.save(parsing.malformed(report_lines, schema.RECORD), f"{rejects_path}/reports")
-
-    with storage.workspace(spark, "replay") as work:
-        daily_totals = loading.load_history(
-            spark, history_path, f"{work}/daily-totals", f"{rejects_path}/history"
-        )
-        parsed = parsing.well_formed(report_lines, schema.RECORD)
-        records = storage.save(parsed.select(*schema.ANSWERED_FIELDS), f"{work}/records")
-        with answer(records, daily_totals, rules) as answered:
+    with (
+        loading.accepted_tolls(spark, history_path, f"{rejects_path}/history") as paid,
+        loading.parsed_files(spark, reports_path, schema.RECORD, schema.ANSWERED_FIELDS) as parsed,
+    ):
+        records, malformed = parsed
+        storage.save(malformed.drop("path_id"), f"{rejects_path}/reports")
+        with answer(records, history.daily_totals(paid), rules) as answered:
             lines = answers.to_lines(answers.stamp(answered.answers, started_at))
             text.write_lines(lines, output_path, single_file)
     if print_answers:

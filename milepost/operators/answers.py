@@ -29,7 +29,10 @@ _FIELD_TYPES = {
 
 
 def combine(
-    notifications: DataFrame, alerts: DataFrame, balances: DataFrame, expenditures: DataFrame
+    notifications: DataFrame | None = None,
+    alerts: DataFrame | None = None,
+    balances: DataFrame | None = None,
+    expenditures: DataFrame | None = None,
 ) -> DataFrame:
     """Stack the answers under their ``answer_type``. A column that a kind lacks is null."""
     kinds = {
@@ -41,9 +44,12 @@ def combine(
     tagged = [
         rows.select(F.lit(answer_type).alias("answer_type"), "time_s", "vid", *columns)
         for answer_type, (rows, columns) in kinds.items()
+        if rows is not None
     ]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
-    return stacked.select(*schema.ANSWER_COLUMNS)
+    missing = [name for name in schema.ANSWER_COLUMNS if name not in stacked.columns]
+    nulls = {name: F.lit(None).cast(_FIELD_TYPES[name]) for name in missing}
+    return stacked.withColumns(nulls).select(*schema.ANSWER_COLUMNS)
 
 
 def stamp(answers: DataFrame, started_at: float) -> DataFrame:

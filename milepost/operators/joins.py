@@ -1,6 +1,6 @@
 """Joins that stay cheap when one key holds much of the data, or one side is much smaller."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,11 +56,24 @@ def within(
 
 
 def matching(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The part of a large ``table`` whose key occurs in ``rows``.
+    """The part of a large ``table`` whose key occurs in ``rows``; see :func:`key_filter`."""
+    return key_filter(rows, key)(table)
 
-    The rows are counted at once. If there are few, their keys are broadcast and the table is
-    filtered where it lies; otherwise both sides are shuffled.
+
+def key_filter(rows: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts large tables down to the keys that occur in ``rows``.
+
+    The rows are measured at once. The range of each key column reaches a table's scan, which can
+    then skip files. If the rows are few, their keys are broadcast and the table is filtered where
+    it lies; otherwise both sides are shuffled.
     """
     keys = rows.select(*key)
-    keys = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys.distinct()
-    return table.join(keys, list(key), "left_semi")
+    n_rows, *ranges = keys.agg(F.count("*"), *(F.array(F.min(k), F.max(k)) for k in key)).first()
+    keys = F.broadcast(keys) if n_rows <= MAX_BROADCAST_ROWS else keys.distinct()
+
+    def cut_down(table: DataFrame) -> DataFrame:
+        for name, (low, high) in zip(key, ranges):
+            table = table.where(F.col(name).between(F.lit(low), F.lit(high)))
+        return table.join(keys, list(key), "left_semi")
+
+    return cut_down

@@ -5,7 +5,7 @@ the mean over the last five minutes of each vehicle's own mean speed. Every aggr
 vehicle first, so a segment that holds much of the traffic is still spread over all tasks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions import clock, tariff
@@ -32,15 +32,48 @@ def segment_statistics(positions: DataFrame) -> DataFrame:
     """``nov`` and ``lav`` together, for every window that has a velocity.
 
     ``nov`` is 0 where the segment was used in the last five minutes but not in the last one.
+    """
+    return _statistics(positions, "avg(speed) {only}", F.lit(True))
+
+
+def latest_average_velocity(positions: DataFrame) -> DataFrame:
+    """``lav`` of every segment, every minute, including partial windows at both ends."""
+    return segment_statistics(positions).drop("nov")
+
+
+def occupied_minutes(positions: DataFrame) -> DataFrame:
+    """``nov`` and ``lav`` of the segments and minutes that had at least one vehicle."""
+    return segment_statistics(positions).where(F.col("nov") > 0)
+
+
+def vehicle_minutes(positions: DataFrame) -> DataFrame:
+    """The summed ``speed`` and ``n_reports`` of each vehicle and segment, by the minute's start."""
+    minutes = positions.groupBy(clock.window_start(MINUTE_S).alias("time_s"), *SEGMENT, "vid")
+    return minutes.agg(F.sum("speed").alias("speed"), F.count("*").alias("n_reports"))
+
+
+def occupied_minutes_between(sums: DataFrame, first_end: int, last_end: int) -> DataFrame:
+    """Those :func:`occupied_minutes` that end in a range, from rows of :func:`vehicle_minutes`."""
+    reaching = sums.where(F.col("time_s") >= first_end - VELOCITY_WINDOW_S)
+    is_wanted = F.col("block").between(first_end - VELOCITY_WINDOW_S, last_end - MINUTE_S)
+    statistics = _statistics(
+        reaching, "sum(speed) {only} / sum(n_reports) {only}", is_wanted & (first_end <= last_end)
+    )
+    return statistics.where((F.col("nov") > 0) & F.col("window_end").between(first_end, last_end))
+
+
+def _statistics(rows: DataFrame, mean_speed: str, is_wanted_block: Column) -> DataFrame:
+    """``mean_speed`` is SQL for a vehicle's mean, with ``{only}`` where its filters go.
 
     The five windows that end within one five-minute block are aggregated side by side as
-    columns. A position then takes part in at most two blocks instead of five windows, and only
+    columns. A row then takes part in at most two blocks instead of five windows, and only
     the per-segment results are turned back into rows.
     """
     speeds, windows = [], []
     for minute, end in enumerate(range(MINUTE_S, VELOCITY_WINDOW_S + 1, MINUTE_S)):
         in_window = f"offset_s BETWEEN {end - VELOCITY_WINDOW_S} AND {end - 1}"
-        speeds.append(F.expr(f"avg(speed) FILTER (WHERE {in_window}) AS speed_{minute}"))
+        speed = mean_speed.format(only=f"FILTER (WHERE {in_window})")
+        speeds.append(F.expr(f"{speed} AS speed_{minute}"))
         windows.append(
             F.expr(
                 f"struct(try_cast(block + {end} AS INT) AS window_end,"
@@ -56,7 +89,8 @@ def segment_statistics(positions: DataFrame) -> DataFrame:
         clock.window_start(VELOCITY_WINDOW_S), last_minute_reached, F.lit(VELOCITY_WINDOW_S)
     )
     return (
-        positions.withColumn("block", F.explode(blocks))
+        rows.withColumn("block", F.explode(blocks))
+        .where(is_wanted_block)
         .withColumn("offset_s", F.col("time_s") - F.col("block"))
         .groupBy("block", *SEGMENT, "vid")
         .agg(*speeds, F.zeroifnull(minutes_present).alias("minutes_present"))
@@ -66,13 +100,3 @@ def segment_statistics(positions: DataFrame) -> DataFrame:
         .where(F.col("speed").isNotNull())
         .select("window_end", *SEGMENT, "nov", tariff.published_velocity("speed").alias("lav"))
     )
-
-
-def latest_average_velocity(positions: DataFrame) -> DataFrame:
-    """``lav`` of every segment, every minute, including partial windows at both ends."""
-    return segment_statistics(positions).drop("nov")
-
-
-def occupied_minutes(positions: DataFrame) -> DataFrame:
-    """``nov`` and ``lav`` of the segments and minutes that had at least one vehicle."""
-    return segment_statistics(positions).where(F.col("nov") > 0)

@@ -7,18 +7,22 @@ a query says otherwise, only timely records count.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from milepost.jobs.answering import read_answer_lines
 from milepost.operators import history, trips
 from milepost.rules import Rules
+from milepost.schema import ANSWER_COLUMNS
 from milepost.sources import storage, tables, text
 from milepost.streaming import answering, files, latency, upkeep, windows
 from milepost.streaming.inbox import LineInbox, RecordInbox
 from milepost.streaming.outlet import Outlet
-from milepost.streaming.replay import replay
+from milepost.streaming.replay import periodic_stops, replay
 
-LATENCY_TRIAL_S = 10
+# The hubs deliver one file for each quarter of an hour.
+DELIVERY_S = 900
 
 LiveJob = Callable[[DataFrame, Outlet], StreamingQuery | list[StreamingQuery]]
 
@@ -101,7 +105,7 @@ def stream_all_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     def start(stream: DataFrame, outlet: Outlet) -> StreamingQuery:
         return answering.start_answers(stream, daily_totals, outlet)
 
-    return _appended(spark, data_dir, start).drop("emit")
+    return _appended(spark, data_dir, start).select(*ANSWER_COLUMNS)
 
 
 def stream_answers_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,21 +117,32 @@ def stream_answers_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     ):
         inbox = LineInbox(spark, f"{work}/inbox")
 
-        def start() -> list[StreamingQuery]:
+        def start() -> StreamingQuery:
             return files.start_answering_files(
-                spark, inbox.path, history_files, output, state_path=f"{work}/state"
+                spark, inbox.path, history_files, output, state_path=f"{work}/state", stamped=True
             )
 
         replay(tables.report_lines(spark, data_dir), inbox, start)
     return read_answer_lines(spark, output).drop("emit")
 
 
+def stream_answers_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole live job on quarter-hourly deliveries, with the delivery that each answer left in.
+
+    An expenditure answer leaves with its request's delivery; the others wait for their windows.
+    """
+    answers, _ = _answered_by_delivery(spark, data_dir)
+    delivery_no = F.floor(F.col("read_s") / DELIVERY_S).cast("int")
+    return answers.select(*ANSWER_COLUMNS, delivery_no.alias("delivery_no"))
+
+
 def stream_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each type of answer lags when the whole feed is played, sped up, against a clock."""
-    recording, daily_totals = tables.car_reports(spark, data_dir), _stored_totals(spark, data_dir)
-    with storage.workspace(spark, "latency-trial") as work:
-        lags = latency.response_times(recording, daily_totals, work, max_play_s=LATENCY_TRIAL_S)
-        return storage.stage(lags, "response-times")
+    """How far each type of answer lags when the whole feed comes in quarter-hourly deliveries.
+
+    Waits are read from the feed's own clock and work from the wall clock, so the result is that of
+    a run at real-time pace without the idle time between the deliveries.
+    """
+    return latency.response_times(latency.lags(*_answered_by_delivery(spark, data_dir)))
 
 
 def stream_report_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,6 +174,24 @@ def _run(spark: SparkSession, data_dir: str, job: LiveJob) -> str:
     return output
 
 
+def _answered_by_delivery(
+    spark: SparkSession, data_dir: str
+) -> tuple[DataFrame, list[StreamingQueryProgress]]:
+    """The whole job's output and Spark's progress reports, resuming it for each delivery."""
+    recording, daily_totals = tables.car_reports(spark, data_dir), _stored_totals(spark, data_dir)
+    output, started = storage.scratch_path(spark, "live-output"), []
+    with storage.workspace(spark, "live") as work:
+        inbox, outlet = RecordInbox(spark, f"{work}/inbox"), Outlet(output, f"{work}/state")
+
+        def start() -> StreamingQuery:
+            started.append(answering.start_answers(inbox.stream(), daily_totals, outlet))
+            return started[-1]
+
+        replay(recording, inbox, start, periodic_stops(recording, DELIVERY_S))
+    progress = [report for query in started for report in query.recentProgress]
+    return spark.read.parquet(output), progress
+
+
 def _appended(spark: SparkSession, data_dir: str, job: LiveJob) -> DataFrame:
     return spark.read.parquet(_run(spark, data_dir, job)).drop("batch")
 
@@ -173,4 +206,5 @@ def _published(
 
 
 def _stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return storage.stage(history.daily_totals(tables.toll_history(spark, data_dir)), "daily-totals")
+    totals = history.daily_totals(tables.toll_history(spark, data_dir))
+    return storage.stage(history.clustered(totals), "daily-totals")

@@ -66,5 +66,16 @@ HISTORY = _struct(vid=_LONG, day_no=_INT, xway=_LONG, toll=_INT)
 ACCOUNT = _struct(vid=_LONG, balance=_LONG, last_seg=_INT, quoted_toll=_LONG)
 ANSWER_COLUMNS = ("answer_type", "time_s", "vid", "seg", "qid", "lav", "amount")
 
+# What a live job keeps of each arrived row, and of a vehicle's speeds in a segment and minute.
+JOURNAL = StructType(
+    [
+        *(FEED[name] for name in (*ANSWERED_FIELDS, "arrival_s")),
+        *_struct(complete_s=_LONG, fault=_TEXT, file_name=_TEXT, line_text=_TEXT),
+    ]
+)
+VEHICLE_MINUTE = _struct(
+    time_s=_LONG, xway=_LONG, dir=_INT, seg=_INT, vid=_LONG, speed=_LONG, n_reports=_LONG
+)
+
 REPORT_ARCHIVE = _struct(line_id=_LONG, file_name=_TEXT, arrival_s=_INT, line_text=_TEXT)
 HISTORY_ARCHIVE = _struct(line_id=_LONG, file_name=_TEXT, line_text=_TEXT)

@@ -2,11 +2,13 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from milepost.session import is_single_process
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _SPARK_FILE_PREFIXES = ("part-", ".part-", "_temporary", "._SUCCESS")
@@ -21,7 +23,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_single_process(spark):
             raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
         root = SparkFiles.getRootDirectory()
     return f"{root.rstrip('/')}/milepost/{name}-{uuid.uuid4().hex}"
@@ -36,7 +38,13 @@ def workspace(spark: SparkSession, name: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        file_system.delete(own_folder, True)
+        remove_own(spark, path)
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has made in this run."""
+    file_system, located = _locate(spark, folder)
+    file_system.delete(located, True)
 
 
 def beside(path: str, suffix: str) -> str:
@@ -92,10 +100,29 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def is_local(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` lies on a mounted disk, as opposed to HDFS or an object store."""
-    file_system, _ = _locate(spark, path)
-    return file_system.getUri().getScheme() == "file"
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder."""
+    file_system, located = _locate(spark, folder)
+    return file_system.getContentSummary(located).getLength()
+
+
+def put_note(spark: SparkSession, path: str, note: str) -> None:
+    """Make a small text file appear at ``path`` as a whole, unless there is one already."""
+    file_system, located = _locate(spark, path)
+    if file_system.exists(located):
+        return
+    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(bytearray(note.encode()))
+    if not file_system.rename(draft, located):
+        raise OSError(f"Could not write {path}.")
+
+
+def get_note(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def matching_names(spark: SparkSession, pattern: str) -> Iterator[str]:

@@ -4,15 +4,21 @@ Every write has a number, such as a run or micro-batch number, and goes to a fol
 It counts once Spark has left its success marker there. Finished folders are never changed.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from milepost.sources import storage
 
+# A snapshot is written anew once the changes on top of it take up this share of its size.
+REWRITE_SHARE = 0.25
+
+# For each disposable table, the numbers of the folders that this process has made and not removed.
+_made: dict[str, set[int]] = {}
+
 
 @dataclass(frozen=True)
 class NumberedFolders:
@@ -22,6 +28,7 @@ class NumberedFolders:
     path: str
     label: str = "batch"
     file_format: str = "parquet"
+    disposable: bool = False
 
     def folder(self, number: int) -> str:
         """Where the write with this number goes."""
@@ -31,17 +38,20 @@ class NumberedFolders:
         """Whether the write with this number has finished."""
         return storage.is_complete(self.spark, self.folder(number))
 
-    def newest_first(self, before: int | None = None) -> Iterator[int]:
-        """Numbers of the finished writes, optionally only those below ``before``."""
+    def newest_first(self, before: int | None = None, after: int | None = None) -> Iterator[int]:
+        """Numbers of the finished writes, optionally only those between two others."""
         names = storage.matching_names(self.spark, f"{self.path}/{self.label}=*")
-        numbers = sorted((int(name.partition("=")[2]) for name in names), reverse=True)
-        return (n for n in numbers if (before is None or n < before) and self.has(n))
+        for n in sorted((int(name.partition("=")[2]) for name in names), reverse=True):
+            if (before is None or n < before) and (after is None or n > after) and self.has(n):
+                yield n
 
     def append(self, rows: DataFrame, number: int) -> bool:
         """Write ``rows`` unless this number has finished before, and tell whether it wrote."""
         if self.has(number):
             return False
         storage.replacing(rows, self.folder(number)).save(format=self.file_format)
+        if self.disposable:
+            _made.setdefault(self.path, set()).add(number)
         return True
 
     def read(self, numbers: Sequence[int], layout: StructType) -> DataFrame:
@@ -50,13 +60,22 @@ class NumberedFolders:
         reader = self.spark.read.schema(labelled).option("basePath", self.path)
         return reader.load([self.folder(n) for n in numbers], format=self.file_format)
 
+    def discard_all_but(self, needed: Collection[int]) -> None:
+        """Remove the other folders of a disposable table, as far as this process has made them."""
+        for number in _made.get(self.path, set()).difference(needed):
+            storage.remove_own(self.spark, self.folder(number))
+            _made[self.path].remove(number)
+
 
 class KeyedTable:
     """A Parquet table with one row for each key, changed by numbered upserts.
 
     An upsert writes only its own rows, and a read lays them over the latest full snapshot. More
-    than ``max_change_sets`` of them are folded into a new snapshot, so reads stay short. Only the
-    two newest snapshots, and the changes after them, are ever needed again.
+    than ``max_change_sets`` of them are folded into one, so reads stay short. The snapshot itself
+    is rewritten only when they have grown to a share of its size, so that the cost of upkeep
+    follows the changes and not the table.
+
+    Without ``keep_history``, each fold removes what the fold before it had made obsolete.
     """
 
     def __init__(
@@ -66,39 +85,39 @@ class KeyedTable:
         layout: StructType | str,
         key: Sequence[str],
         max_change_sets: int = 16,
+        keep_history: bool = True,
     ) -> None:
         self._spark = spark
-        self._path = path
         self._layout = StructType.fromDDL(layout) if isinstance(layout, str) else layout
         self._key = list(key)
         self._max_change_sets = max_change_sets
-        self._snapshots = NumberedFolders(spark, f"{path}/snapshots", "version")
+        self._snapshots, self._folded, self._changes = (
+            NumberedFolders(spark, f"{path}/{name}", "version", disposable=not keep_history)
+            for name in ("snapshots", "folded", "changes")
+        )
 
     def has(self, version: int) -> bool:
         """Whether the upsert with this number has been applied."""
-        snapshot = self._latest_snapshot(before=version + 1)
-        if snapshot is None:
-            return False
-        return snapshot == version or self._changes_after(snapshot).has(version)
+        return self._changes.has(version) or self._snapshots.has(version)
+
+    def read(
+        self, before: int | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The table as it is now, or as it was before the given version.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the given version."""
-        snapshot = self._latest_snapshot(before)
-        if snapshot is None:
+        ``only`` filters rows by their key. It is applied to the stored parts before they are
+        merged, so that the rest of the table is never shuffled.
+        """
+        layers = self._layers(before)
+        if not layers[self._snapshots]:
             nulls = [F.lit(None).alias(name) for name in self._layout.names]
             return self._conform(self._spark.range(1).select(*nulls).limit(0))
 
-        rows = self._snapshots.read([snapshot], self._layout).drop("version")
-        change_sets = self._changes_after(snapshot)
-        versions = list(change_sets.newest_first(before))
-        if not versions:
-            return rows
-        changes = change_sets.read(versions, self._layout)
-        untouched = rows.join(changes, self._key, "left_anti")
-        if len(versions) > 1:
-            newest = F.max("version").over(Window.partitionBy(*self._key))
-            changes = changes.withColumn("newest", newest).where("version = newest")
-        return untouched.unionByName(changes.select(*rows.columns))
+        rows = only(self._snapshots.read(layers[self._snapshots], self._layout)).drop("version")
+        if layers[self._folded] or layers[self._changes]:
+            changes = self._latest_changes(layers, only)
+            rows = rows.join(changes, self._key, "left_anti").unionByName(changes)
+        return rows.select(*self._layout.names)
 
     def upsert(self, changes: DataFrame, version: int) -> bool:
         """Insert or replace ``changes``, which have one row for each key.
@@ -107,24 +126,45 @@ class KeyedTable:
         """
         if self.has(version):
             return False
-        snapshot = self._latest_snapshot()
-        if snapshot is None:
+        layers = self._layers()
+        if not layers[self._snapshots]:
             return self._snapshots.append(self._conform(changes), version)
-
-        change_sets = self._changes_after(snapshot)
-        applied = list(change_sets.newest_first())
-        if version < max(applied, default=snapshot):
+        if any(version < number for numbers in layers.values() for number in numbers):
             raise ValueError(f"Version {version} is older than the table's latest version.")
-        change_sets.append(self._conform(changes), version)
-        if len(applied) >= self._max_change_sets:
-            self._snapshots.append(self.read(), version)
-        return True
 
-    def _latest_snapshot(self, before: int | None = None) -> int | None:
-        return next(self._snapshots.newest_first(before), None)
+        self._changes.append(self._conform(changes), version)
+        if len(layers[self._changes]) >= self._max_change_sets:
+            self._fold(version)
+            for folders, numbers in layers.items():
+                folders.discard_all_but({version, *numbers})
+        return True
 
-    def _changes_after(self, snapshot: int) -> NumberedFolders:
-        return NumberedFolders(self._spark, f"{self._path}/changes/after={snapshot}", "version")
+    def _layers(self, before: int | None = None) -> dict[NumberedFolders, list[int]]:
+        """The versions that make up the table: a snapshot, one fold, and the changes since."""
+        layers, after = {}, None
+        for folders in (self._snapshots, self._folded):
+            newest = next(folders.newest_first(before, after), None)
+            layers[folders], after = ([], after) if newest is None else ([newest], newest)
+        return {**layers, self._changes: list(self._changes.newest_first(before, after))}
+
+    def _latest_changes(self, layers: dict[NumberedFolders, list[int]], only) -> DataFrame:
+        parts = [f.read(layers[f], self._layout) for f in (self._folded, self._changes) if layers[f]]
+        changes = only(parts[0] if len(parts) == 1 else parts[0].union(parts[1]))
+        if len(layers[self._folded]) + len(layers[self._changes]) == 1:
+            return changes.drop("version")
+        values = [name for name in self._layout.names if name not in self._key]
+        return changes.groupBy(*self._key).agg(*(F.max_by(v, "version").alias(v) for v in values))
+
+    def _fold(self, version: int) -> None:
+        layers = self._layers()
+        snapshot_bytes, *change_bytes = (
+            sum(storage.size(self._spark, folders.folder(number)) for number in numbers)
+            for folders, numbers in layers.items()
+        )
+        if sum(change_bytes) >= REWRITE_SHARE * snapshot_bytes:
+            self._snapshots.append(self.read(), version)
+        else:
+            self._folded.append(self._latest_changes(layers, lambda rows: rows), version)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in self._layout])

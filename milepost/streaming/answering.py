@@ -7,13 +7,13 @@ restart neither loses nor repeats an answer, and none is changed once it is ther
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost import schema
 from milepost.jobs import answering
 from milepost.operators import accidents, answers, billing, feed, history, tolls
-from milepost.operators.joins import matching
-from milepost.operators.skew import HotKeys
+from milepost.operators.joins import key_filter
 from milepost.rules import STANDARD, Rules
 from milepost.sources import storage
 from milepost.sources.versions import KeyedTable, NumberedFolders
@@ -25,7 +25,8 @@ class LiveAccounts(KeyedTable):
     """Each vehicle's segment, open quote and balance, versioned by micro-batch. None expires."""
 
     def __init__(self, spark: SparkSession, outlet: Outlet) -> None:
-        super().__init__(spark, f"{outlet.state_path}/accounts", schema.ACCOUNT, ["vid"])
+        path = f"{outlet.state_path}/accounts"
+        super().__init__(spark, path, schema.ACCOUNT, ["vid"], keep_history=False)
 
     def open(self, saved: DataFrame) -> None:
         """Have a job that has not started yet continue these accounts, instead of begin at 0."""
@@ -33,7 +34,7 @@ class LiveAccounts(KeyedTable):
 
     def before(self, batch: SettledBatch) -> DataFrame:
         """The accounts of the batch's vehicles as they stood before it."""
-        return matching(self.read(before=batch.number), batch.records, ["vid"])
+        return self.read(before=batch.number, only=key_filter(batch.records, ["vid"]))
 
     def post(self, ledger: DataFrame, batch: SettledBatch) -> None:
         """Save the accounts that the batch's ledger changed."""
@@ -45,11 +46,10 @@ def start_alerts(stream: DataFrame, outlet: Outlet, rules: Rules = STANDARD) ->
     output = NumberedFolders(stream.sparkSession, outlet.output_path)
 
     def handle(batch: SettledBatch) -> None:
-        with storage.cached(accidents.accident_zones(batch.traffic, rules)) as zones:
-            alerts = accidents.alerts(batch.positions, zones, rules, HotKeys.of(batch.records))
-            output.append(alerts, batch.number)
+        with storage.cached(batch.zones) as zones:
+            output.append(accidents.alerts(batch.positions, zones, rules, batch.hot), batch.number)
 
-    return for_each_settled(stream, outlet, handle)
+    return for_each_settled(stream, outlet, handle, rules, needs_prices=False)
 
 
 def start_pricing(stream: DataFrame, outlet: Outlet, rules: Rules = STANDARD) -> StreamingQuery:
@@ -57,11 +57,11 @@ def start_pricing(stream: DataFrame, outlet: Outlet, rules: Rules = STANDARD) ->
     output = NumberedFolders(stream.sparkSession, outlet.output_path)
 
     def handle(batch: SettledBatch) -> None:
-        prices = tolls.segment_tolls(batch.traffic, rules)
-        priced = tolls.price_positions(batch.positions, prices, rules, HotKeys.of(batch.records))
+        prices = tolls.price_segments(batch.minutes, batch.zones, rules)
+        priced = tolls.price_positions(batch.positions, prices, rules, batch.hot)
         output.append(priced.select(*tolls.PRICED_REPORT), batch.number)
 
-    return for_each_settled(stream, outlet, handle)
+    return for_each_settled(stream, outlet, handle, rules)
 
 
 def start_notifications(
@@ -80,7 +80,7 @@ def start_balances(stream: DataFrame, outlet: Outlet, rules: Rules = STANDARD) -
     """Answer each balance request once every charge up to its second is known."""
 
     def reply(batch: SettledBatch, ledger: DataFrame) -> DataFrame:
-        return billing.answer_balances(feed.balance_requests(batch.records), ledger)
+        return billing.answer_balances(feed.balance_requests(batch.records), ledger, batch.hot)
 
     return _start_billing(stream, outlet, rules, reply, (schema.BALANCE_REQUEST,))
 
@@ -96,16 +96,17 @@ def _start_billing(
     accounts = LiveAccounts(stream.sparkSession, outlet)
 
     def handle(batch: SettledBatch) -> None:
-        prices = tolls.segment_tolls(batch.traffic, rules)
-        ledger = billing.ledger(
-            batch.records, rules, segment_tolls=prices, accounts=accounts.before(batch)
-        )
-        kept = (*tolls.PRICED_REPORT, "charge", *billing.RUNNING_COLUMNS)
-        with storage.cached(ledger.select(*kept)) as lines:
-            output.append(result(batch, lines), batch.number)
-            accounts.post(lines, batch)
+        opening = accounts.before(batch)
+        with answering.priced(batch.minutes, batch.zones, rules, batch.hot) as prices:
+            ledger = billing.ledger(
+                batch.records, rules, segment_tolls=prices, accounts=opening, hot=batch.hot
+            )
+            kept = (*tolls.PRICED_REPORT, "charge", *billing.RUNNING_COLUMNS)
+            with storage.cached(ledger.select(*kept)) as lines:
+                output.append(result(batch, lines), batch.number)
+                accounts.post(lines, batch)
 
-    return for_each_settled(stream, outlet, handle, request_types)
+    return for_each_settled(stream, outlet, handle, rules, request_types=request_types)
 
 
 def start_expenditures(
@@ -128,26 +129,48 @@ def start_answers(
     rules: Rules = STANDARD,
     *,
     publish: Callable[[DataFrame, int], object] | None = None,
+    rejects_path: str | None = None,
 ) -> StreamingQuery:
-    """The whole job: all four kinds of answer, each with its emit time.
+    """The whole job: all four kinds of answer.
+
+    Expenditure requests are answered as they arrive, and the other records when their windows
+    close. Each answer has its ``emit`` time and ``read_s``, the latest second of arrival that the
+    job had read when it wrote the answer.
 
     ``publish`` takes each micro-batch's answers and number. By default they go to a Parquet table.
+    ``rejects_path`` names a table for all rows that are not used.
     """
     spark = stream.sparkSession
     publish = publish or NumberedFolders(spark, outlet.output_path).append
     accounts = LiveAccounts(spark, outlet)
     started_at = first_start(spark, outlet)
 
+    def send(answered: DataFrame, batch: SettledBatch) -> None:
+        read_s = F.lit(batch.read_s).cast("int")
+        publish(answers.stamp(answered, started_at).withColumn("read_s", read_s), batch.number)
+
     def handle(batch: SettledBatch) -> None:
-        opening = accounts.before(batch)
+        if batch.zones is None:
+            requests = feed.expenditure_requests(batch.records)
+            paid = history.answer_expenditures(requests, daily_totals)
+            send(answers.combine(expenditures=paid), batch)
+            return
         with answering.answer(
-            batch.records, daily_totals, rules, traffic=batch.traffic, accounts=opening
+            batch.records,
+            daily_totals,
+            rules,
+            minutes=batch.minutes,
+            zones=batch.zones,
+            accounts=accounts.before(batch),
+            hot=batch.hot,
         ) as answered:
-            publish(answers.stamp(answered.answers, started_at), batch.number)
+            send(answered.answers, batch)
             accounts.post(answered.ledger, batch)
 
     request_types = (schema.BALANCE_REQUEST, schema.EXPENDITURE_REQUEST)
-    return for_each_settled(stream, outlet, handle, request_types)
+    return for_each_settled(
+        stream, outlet, handle, rules, request_types=request_types, rejects_path=rejects_path
+    )
 
 
 def first_start(spark: SparkSession, outlet: Outlet) -> float:

@@ -1,10 +1,10 @@
 """The whole live job on text files: report files in, answer lines out."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from milepost.functions import clock
 from milepost.jobs import loading
 from milepost.operators import answers
 from milepost.rules import STANDARD, Rules
@@ -24,13 +24,16 @@ def start_answering_files(
     state_path: str | None = None,
     rejects_path: str | None = None,
     interval_s: float | None = None,
-    files_per_batch: int | None = None,
+    partitions: int | None = None,
     run_start: int | None = None,
+    stamped: bool = False,
     rules: Rules = STANDARD,
     print_answers: bool = False,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """The whole job on a folder that report files arrive in, with answers as text lines.
 
+    Every line is either used or set aside, with its fault and the name of its file.
+
     Args:
         spark: The session to run in.
         reports_path: The folder to watch; see :class:`LineInbox`.
@@ -38,21 +41,24 @@ def start_answering_files(
             that a restart answers from the same history.
         output_path: The folder for the answers.
         state_path: The folder that a restart resumes from. By default it lies beside the output.
-        rejects_path: Where the tables ``reports`` and ``history`` list malformed, late and early
-            report lines and refused history files. By default it lies beside the output.
+        rejects_path: Where the tables ``reports`` and ``history`` list unused report lines and
+            refused history files. By default it lies beside the output.
         interval_s: Seconds between micro-batches; without it the job stops when it has caught up.
-        files_per_batch: The most files that one micro-batch reads.
-        run_start: Unix time of the run's second 0, if file times are to tell when lines arrived.
+        partitions: The number of shuffle partitions; by default the session's.
+        run_start: Unix time of the run's second 0, from which the times of plain files are counted.
+            By default the run begins when the job first starts.
+        stamped: Each line has its second of arrival before it, and file times do not matter.
         rules: The tariff and accident rules.
         print_answers: Also copy the lines to standard output.
-
-    Returns:
-        The query that answers, and the one that sets lines aside.
     """
+    if stamped and run_start is not None:
+        raise ValueError("Lines are timed either by their stamps or from the start of the run.")
     state_path = state_path or storage.beside(output_path, "state")
     rejects_path = rejects_path or storage.beside(output_path, "rejects")
-    outlet = Outlet(output_path, f"{state_path}/answers", interval_s)
-    first_start(spark, outlet)
+    outlet = Outlet(output_path, f"{state_path}/answers", interval_s, partitions)
+    started_at = first_start(spark, outlet)
+    if not stamped and run_start is None:
+        run_start = math.floor(started_at)
 
     totals_path = f"{state_path}/daily-totals"
     if storage.is_complete(spark, totals_path):
@@ -63,23 +69,11 @@ def start_answering_files(
 
     output = NumberedFolders(spark, output_path, file_format="text")
 
-    def publish(stamped: DataFrame, number: int) -> None:
-        if output.append(answers.to_lines(stamped), number) and print_answers:
+    def publish(answered: DataFrame, number: int) -> None:
+        if output.append(answers.to_lines(answered), number) and print_answers:
             text.print_lines(spark, output.folder(number))
 
-    lines = LineInbox(spark, reports_path, files_per_batch, run_start).stream()
-    usable = lines.where(F.col("fault").isNull() | F.col("end_of_feed"))
-    set_aside = Outlet(f"{rejects_path}/reports", f"{state_path}/rejects", interval_s)
-    return [
-        start_answers(usable, daily_totals, outlet, rules, publish=publish),
-        set_aside.append(_unusable_lines(lines)),
-    ]
-
-
-def _unusable_lines(lines: DataFrame) -> DataFrame:
-    untimely = F.when(clock.delay_s() < 0, "early").when(~clock.is_timely(), "late")
-    return (
-        lines.withColumn("fault", F.coalesce("fault", untimely))
-        .where(F.col("fault").isNotNull() & ~F.col("end_of_feed"))
-        .select("file_name", "line_text", "fault", "arrival_s")
+    lines = LineInbox(spark, reports_path, run_start).stream()
+    return start_answers(
+        lines, daily_totals, outlet, rules, publish=publish, rejects_path=f"{rejects_path}/reports"
     )

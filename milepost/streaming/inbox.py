@@ -1,63 +1,67 @@
 """Folders through which the live feed arrives, as typed records or as raw lines.
 
-Both give a stream with the columns of ``schema.FEED`` and ``end_of_feed``. A window closes only
-when later records arrive, so a feed that ends says so with a marker, which closes them all.
+Both give a stream with the columns of ``schema.FEED`` and two that tell how far the feed has come.
+``complete_s`` promises that everything which arrived before that second has been delivered, and
+``end_of_feed`` that nothing more will be. Windows close only on such promises, and nothing inside a
+report can make one.
 """
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from milepost import schema
 from milepost.operators import parsing
-from milepost.sources import text
+from milepost.sources import storage, text
 
-END_OF_FEED_LINE = "END_OF_FEED"
+# Later than any second of a run.
+END_S = 2**40
+
+MARK_SUFFIX = ".mark"
+END_OF_FEED = "END_OF_FEED"
+
+NO_STAMP = "no_stamp"
+BAD_MARK = "bad_mark"
 
 
 @dataclass(frozen=True)
 class Inbox(ABC):
-    """A folder that receives files in the order of their arrival.
-
-    ``files_per_batch`` limits the size of a micro-batch while a job works off a backlog. Use it
-    only where the order of the files' modification times is that of the records in them.
-    """
+    """A folder that receives whole files."""
 
     spark: SparkSession
     path: str
-    files_per_batch: int | None = None
 
     @abstractmethod
     def stream(self) -> DataFrame:
         """Everything that has been delivered, and will be."""
 
     @abstractmethod
-    def deliver(self, rows: DataFrame) -> None:
-        """Add a part of a recording to the folder."""
+    def deliver(self, rows: DataFrame, complete_s: int | None = None) -> None:
+        """Add a part of a recording, which completes the arrivals before ``complete_s``."""
 
     @abstractmethod
     def close(self) -> None:
         """Mark the end of the feed."""
 
     def _reader(self) -> DataStreamReader:
-        reader = self.spark.readStream
-        if self.files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader
+        # By default Spark passes over files that are a week older than the newest.
+        return self.spark.readStream.option("maxFileAge", "36500d")
 
 
 class RecordInbox(Inbox):
-    """Parquet files of typed records."""
+    """Parquet files of typed records in the order of arrival, so each tells how far that is."""
 
     def stream(self) -> DataFrame:
         layout = StructType(list(schema.FEED)).add("end_of_feed", "boolean")
-        return self._reader().schema(layout).parquet(self.path).fillna({"end_of_feed": False})
+        records = self._reader().schema(layout).parquet(self.path).fillna({"end_of_feed": False})
+        complete_s = F.when(F.col("end_of_feed"), END_S).otherwise(F.col("arrival_s"))
+        return records.withColumn("complete_s", complete_s)
 
-    def deliver(self, rows: DataFrame) -> None:
+    def deliver(self, rows: DataFrame, complete_s: int | None = None) -> None:
         rows.write.mode("append").parquet(self.path)
 
     def close(self) -> None:
@@ -68,38 +72,75 @@ class RecordInbox(Inbox):
 class LineInbox(Inbox):
     """Text files of report lines. The stream also has ``file_name``, ``line_text`` and ``fault``.
 
-    A line's second of arrival is the first of these that is known:
+    With ``run_start``, the Unix time of second 0, files hold plain lines. These arrive when their
+    file was last modified, and files are expected in that order.
 
-    1. a number that stands before the line, followed by a tab;
-    2. its file's modification time, counted from the Unix time ``run_start``;
-    3. its own ``time_s``. Such lines are all timely, and must be in order to within 30 seconds.
+    Without it, every line has a stamp and a tab before it. The stamp is its second of arrival,
+    optionally followed by a space and the URL-encoded name of the file that it first came in.
+    Stamped files may come in any order, so only marks tell how far the feed is complete.
+
+    A mark is a file whose name ends in ``.mark``. It holds a second before which all arrivals have
+    been delivered, or ``END_OF_FEED``. In the stream it is a row without a record.
     """
 
     run_start: int | None = None
 
     def stream(self) -> DataFrame:
-        value = F.col("value")
-        stamp = F.substring_index(value, "\t", 1)
-        stamped_s = F.when(value.contains("\t"), stamp.try_cast("int"))
-        after_stamp = text.unescape(F.substr(value, F.length(stamp) + 2))
-        written_s = F.unix_seconds("_metadata.file_modification_time") - F.lit(self.run_start)
-        lines = (
-            self._reader()
-            .text(self.path)
-            .select(
-                "_metadata.file_name",
-                F.when(stamped_s.isNull(), value).otherwise(after_stamp).alias("line_text"),
-                F.coalesce(stamped_s, written_s.cast("int")).alias("arrival_s"),
-                (value == END_OF_FEED_LINE).alias("end_of_feed"),
-            )
+        value, own_name = F.col("value"), F.col("_metadata.file_name")
+        is_mark = own_name.endswith(MARK_SUFFIX)
+        marked_s = F.when(value == END_OF_FEED, END_S).otherwise(value.try_cast("int"))
+        if self.run_start is None:
+            arrival_s, source, line = _unstamped(value)
+            complete_s = F.lit(None)
+        else:
+            modified_s = F.unix_seconds("_metadata.file_modification_time") - self.run_start
+            arrival_s = complete_s = modified_s.try_cast("int")
+            source, line = own_name, value
+
+        files = self._reader().text(self.path)
+        lines = files.select(
+            F.coalesce(source, own_name).alias("file_name"),
+            line.alias("line_text"),
+            F.when(~is_mark, arrival_s).alias("arrival_s"),
+            F.when(is_mark, marked_s).otherwise(complete_s).alias("complete_s"),
+            is_mark.alias("is_mark"),
+        )
+        fault = (
+            F.when(F.col("is_mark"), F.when(F.isnull("complete_s"), BAD_MARK))
+            .when(F.isnull("arrival_s"), NO_STAMP)
+            .otherwise(F.col("fault"))
+        )
+        return (
+            parsing.parse_lines(lines, schema.RECORD)
+            .withColumns({"fault": fault, "end_of_feed": F.col("complete_s").eqNullSafe(END_S)})
+            .drop("is_mark")
         )
-        parsed = parsing.parse_lines(lines, schema.RECORD)
-        return parsed.withColumn("arrival_s", F.coalesce("arrival_s", "time_s"))
 
-    def deliver(self, rows: DataFrame) -> None:
-        stamped = F.concat_ws("\t", "arrival_s", text.escape(F.col("line_text")))
+    def deliver(self, rows: DataFrame, complete_s: int | None = None) -> None:
+        if self.run_start is not None:
+            raise ValueError("A recording can only be delivered to an inbox of stamped lines.")
+        stamp = F.concat_ws(" ", "arrival_s", F.url_encode("file_name"))
+        stamped = F.concat_ws("\t", stamp, text.escape(F.col("line_text")))
         rows.select(stamped).write.mode("append").text(self.path)
+        if complete_s is not None:
+            self._mark(str(complete_s))
 
     def close(self) -> None:
-        marker = self.spark.range(1, numPartitions=1).select(F.lit(END_OF_FEED_LINE))
-        marker.write.mode("append").text(self.path)
+        self._mark(END_OF_FEED)
+
+    def _mark(self, content: str) -> None:
+        storage.put_note(self.spark, f"{self.path}/{content}{MARK_SUFFIX}", content)
+
+
+def _unstamped(value: Column) -> tuple[Column, Column, Column]:
+    """The second and the file name in a line's stamp, and the line behind it."""
+    stamp = F.substring_index(value, "\t", 1)
+    arrival_s = F.when(value.contains("\t"), F.substring_index(stamp, " ", 1).try_cast("int"))
+    is_stamped = arrival_s.isNotNull()
+    source = F.try_url_decode(F.substring_index(stamp, " ", -1))
+    line = text.unescape(F.substr(value, F.length(stamp) + 2))
+    return (
+        arrival_s,
+        F.when(is_stamped & stamp.contains(" "), source),
+        F.when(is_stamped, line).otherwise(value),
+    )

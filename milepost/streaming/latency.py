@@ -1,56 +1,48 @@
 """Measure how long the live job keeps vehicles waiting for their answers."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from milepost import schema
 from milepost.functions import clock
+from milepost.operators.joins import within
 from milepost.operators.percentiles import histogram, mean, percentile
-from milepost.rules import REPORT_INTERVAL_S
-from milepost.streaming import answering
-from milepost.streaming.inbox import RecordInbox
-from milepost.streaming.outlet import Outlet
-from milepost.streaming.replay import Extent, paced_stops, replay
-from milepost.streaming.windows import WATERMARK_DELAY_S
+from milepost.rules import MAX_DELAY_S, REPORT_INTERVAL_S
 
+_PARTS = ("hold_s", "queue_s", "work_s")
 
-def response_times(
-    recording: DataFrame, daily_totals: DataFrame, path: str, max_play_s: float | None = None
-) -> DataFrame:
-    """Play a recording against the wall clock, and report by answer type how far answers lag.
 
-    An answer's lag is its emit time minus the moment at which its record's own time came up.
-    ``mean_hold_s`` is the part of it, in seconds of the recording, that goes to waiting for the
-    record's window to be complete.
+def lags(answers: DataFrame, progress: Iterable[StreamingQueryProgress]) -> DataFrame:
+    """Add to the live job's answers ``lag_s``, the seconds from a record's own time to its answer.
 
-    Args:
-        recording: Typed records with their ``arrival_s``.
-        daily_totals: The stored toll history by vehicle, day and expressway.
-        path: A new folder for the inbox, state and answers.
-        max_play_s: A longer recording is sped up to play in this many seconds, and ``speedup``
-            tells by how much. That shortens the wait for a window to close but raises the load.
-            By default the recording plays in real time.
-    """
-    spark = recording.sparkSession
-    extent = Extent.of(recording)
-    speedup = max(1.0, (extent.last_s - extent.first_s) / max_play_s) if max_play_s else 1.0
-
-    inbox = RecordInbox(spark, f"{path}/inbox")
-    outlet = Outlet(f"{path}/answers", f"{path}/state")
-    replay(
-        recording,
-        inbox,
-        lambda: answering.start_answers(inbox.stream(), daily_totals, outlet),
-        paced_stops(extent, answering.first_start(spark, outlet), speedup),
-    )
-    due_s = F.floor((F.col("time_s") - extent.first_s) / speedup)
-    answers = spark.read.parquet(outlet.output_path).withColumn("lag_s", F.col("emit") - due_s)
-    return _summarize(answers).withColumn("speedup", F.lit(speedup))
+    The lag is the sum of three parts, rounded up:
 
+    - ``hold_s``: until the record's window and the wait for its stragglers are over. Expenditure
+      requests have none.
+    - ``queue_s``: from then until the delivery that let the job answer, by the feed's own clock.
+    - ``work_s``: the wall-clock time of that micro-batch, its write and commit included.
 
-def _summarize(answers: DataFrame) -> DataFrame:
-    hold_s = clock.window_end(REPORT_INTERVAL_S) - F.col("time_s") + WATERMARK_DELAY_S
+    Args:
+        answers: The job's output table, with ``read_s`` and ``batch``.
+        progress: Spark's reports on the micro-batches; answers of other batches are left out.
+    """
+    durations = {p.batchId: p.batchDuration / 1000 for p in progress if "addBatch" in p.durationMs}
+    batches = answers.sparkSession.createDataFrame(durations.items(), "batch int, work_s double")
+    is_immediate = F.col("answer_type") == schema.EXPENDITURE_ANSWER
+    complete_s = clock.window_start(REPORT_INTERVAL_S) + REPORT_INTERVAL_S + MAX_DELAY_S
+    due_s = F.when(is_immediate, F.col("time_s")).otherwise(complete_s)
+    waits = {"hold_s": due_s - F.col("time_s"), "queue_s": F.greatest("read_s", due_s) - due_s}
+    timed = within(answers, batches, ["batch"], is_hot=F.lit(True)).withColumns(waits)
+    return timed.withColumn("lag_s", F.ceil(F.expr(" + ".join(_PARTS))))
+
+
+def response_times(lagged: DataFrame) -> DataFrame:
+    """For each answer type, the distribution of its :func:`lags` and the means of their parts."""
     return (
-        histogram(answers, ["answer_type"], "lag_s", F.sum(hold_s).alias("hold_s"))
+        histogram(lagged, ["answer_type"], "lag_s", *(F.sum(part).alias(part) for part in _PARTS))
         .groupBy("answer_type")
         .agg(
             F.sum("n").alias("n_answers"),
@@ -58,6 +50,6 @@ def _summarize(answers: DataFrame) -> DataFrame:
             percentile("lag_s", 50),
             percentile("lag_s", 99),
             F.max("lag_s").alias("max_lag_s"),
-            (F.sum("hold_s") / F.sum("n")).alias("mean_hold_s"),
+            *((F.sum(part) / F.sum("n")).alias(f"mean_{part}") for part in _PARTS),
         )
     )

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from milepost.session import configured
+from milepost.session import configured, is_single_process
 from milepost.sources import storage
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # State grows with the traffic, so it lives on disk. The session's own settings take precedence.
 STATE_DEFAULTS = {
@@ -31,8 +32,9 @@ class Outlet:
         state_path: The folder for the checkpoint and whatever else the job must remember.
         interval_s: Seconds between micro-batches. Without it, the query handles what has arrived
             and then stops.
-        state_partitions: The parts that the state is divided into, which is fixed at the first
-            start. By default there is one for each core that the cluster has at that moment.
+        state_partitions: The parts that shuffles and state are divided into, which Spark fixes
+            at the first start. By default it is the session's ``spark.sql.shuffle.partitions``; a
+            single-process session that does not set that gets one for each core.
     """
 
     output_path: str
@@ -81,14 +83,14 @@ class Outlet:
         if self.interval_s is not None:
             # Logging changes makes each batch quicker but a restart slower, as it replays the log.
             defaults[f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled"] = "true"
-        if storage.is_local(spark, self.state_path):
-            # Hadoop already keeps a checksum beside every file on a mounted disk.
+        if is_single_process(spark):
+            defaults[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+            # Hadoop already keeps a checksum beside every file on the machine's own disk.
             defaults["spark.sql.streaming.checkpoint.fileChecksum.enabled"] = "false"
-        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
-        return {
-            **{key: spark.conf.get(key, default) for key, default in defaults.items()},
-            "spark.sql.shuffle.partitions": str(partitions),
-        }
+        settings = {key: spark.conf.get(key, default) for key, default in defaults.items()}
+        if self.state_partitions:
+            settings[_PARTITIONS] = str(self.state_partitions)
+        return settings
 
 
 def finish(queries: StreamingQuery | Iterable[StreamingQuery]) -> None:

@@ -5,9 +5,7 @@ delivery, and every delivery after the first resumes it from its checkpoint.
 """
 
 import math
-import time
 from collections.abc import Callable, Iterable, Iterator
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,20 +21,6 @@ ROWS_PER_CORE = 2_000_000
 StartJob = Callable[[], StreamingQuery | Iterable[StreamingQuery]]
 
 
-class Extent(NamedTuple):
-    """The size of a recording, and its first and last second of arrival."""
-
-    n_rows: int
-    first_s: int
-    last_s: int
-
-    @classmethod
-    def of(cls, recording: DataFrame) -> "Extent":
-        """Measure a recording. An empty one lies at second 0."""
-        summary = recording.agg(F.count("*"), F.min("arrival_s"), F.max("arrival_s")).first()
-        return cls(*(value or 0 for value in summary))
-
-
 def replay(
     recording: DataFrame, inbox: Inbox, start_job: StartJob, stops: Iterable[int] | None = None
 ) -> None:
@@ -51,7 +35,7 @@ def replay(
     """
     remaining = recording
     for stop_s in _even_stops(recording) if stops is None else stops:
-        inbox.deliver(remaining.where(F.col("arrival_s") <= stop_s))
+        inbox.deliver(remaining.where(F.col("arrival_s") <= stop_s), complete_s=stop_s + 1)
         finish(start_job())
         remaining = recording.where(F.col("arrival_s") > stop_s)
     inbox.deliver(remaining)
@@ -59,24 +43,15 @@ def replay(
     finish(start_job())
 
 
-def paced_stops(extent: Extent, started_at: float, speedup: float) -> Iterator[int]:
-    """Stops that follow the wall clock, so that no row is delivered before it is due.
-
-    The recording starts at the Unix time ``started_at`` and runs ``speedup`` times as fast as it
-    was recorded.
-    """
-    next_s = extent.first_s
-    while True:
-        time.sleep(max(0.0, started_at + (next_s - extent.first_s) / speedup - time.time()))
-        now_s = max(next_s, extent.first_s + math.floor((time.time() - started_at) * speedup))
-        if now_s >= extent.last_s:
-            return
-        yield now_s
-        next_s = now_s + 1
+def periodic_stops(recording: DataFrame, period_s: int) -> list[int]:
+    """Stops that make each period of arrival, if it has any rows, a delivery of its own."""
+    periods = recording.select(F.floor(F.col("arrival_s") / period_s)).distinct().collect()
+    return sorted((period + 1) * period_s - 1 for (period,) in periods)[:-1]
 
 
 def _even_stops(recording: DataFrame) -> list[int]:
-    n_rows, first_s, last_s = Extent.of(recording)
+    extent = recording.agg(F.count("*"), F.min("arrival_s"), F.max("arrival_s")).first()
+    n_rows, first_s, last_s = (value or 0 for value in extent)
     capacity = ROWS_PER_CORE * recording.sparkSession.sparkContext.defaultParallelism
     deliveries = max(MIN_DELIVERIES, math.ceil(n_rows / capacity))
     return [first_s + (last_s - first_s) * part // deliveries for part in range(1, deliveries)]

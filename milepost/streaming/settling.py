@@ -2,48 +2,73 @@
 
 Answers to single reports need the report's segment and, for billing, its vehicle. A stream-stream
 join would keep all reports of a crowded segment in one state partition, and per-key Python state
-would do the same for a cloned id. Instead Spark's state only holds records until their window is
-complete. Each released batch then goes through the batch operators, which split hot keys.
+would do the same for a cloned id. So each micro-batch is written once, without a shuffle, and read
+again when its windows are complete. It then goes through the batch operators, which split hot keys.
 """
 
+import json
 import logging
 from collections.abc import Callable
-from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from milepost import schema
-from milepost.operators import feed
-from milepost.rules import MINUTE_S, REPORT_INTERVAL_S, VELOCITY_WINDOW_S
+from milepost.functions import clock
+from milepost.operators import accidents, feed, segments
+from milepost.operators.skew import HOT_VEHICLE_ROWS, NONE_HOT, HotKeys
+from milepost.rules import (
+    MAX_DELAY_S,
+    MINUTE_S,
+    REPORT_INTERVAL_S,
+    STANDARD,
+    STOP_WINDOW_S,
+    VELOCITY_WINDOW_S,
+    Rules,
+)
+from milepost.schema import JOURNAL, VEHICLE_MINUTE
 from milepost.sources import storage
 from milepost.sources.versions import NumberedFolders
-from milepost.streaming import windows
+from milepost.streaming.inbox import END_S
 from milepost.streaming.outlet import Outlet
 
 log = logging.getLogger(__name__)
 
-# No price or alert depends on a position that is more than this much older than its report.
-LOOKBACK_S = VELOCITY_WINDOW_S + MINUTE_S
+# Why a well-formed record is not used.
+EARLY = "early"
+LATE = "late"
+NOT_ANSWERED = "not_answered"
+OVERTAKEN = "overtaken"
 
-_LAYOUT = StructType([schema.RECORD[name] for name in schema.ANSWERED_FIELDS])
-_NOT_EMPTY = "_NOT_EMPTY"
-_FIRST_WITH_A_WATERMARK = 1
+BATCHES_BETWEEN_PROBES = 20
 
 
 class SettledBatch(NamedTuple):
-    """Records of complete windows, and the ``traffic`` behind them: theirs and recent positions."""
+    """What one micro-batch has to answer.
+
+    Attributes:
+        number: The micro-batch's number.
+        read_s: The latest second of arrival of all that has been read.
+        records: The records of the windows that it closes, and the expenditure requests that it
+            brought, which wait for no window.
+        minutes: ``nov`` and ``lav`` of the minutes that price these records; None if no window
+            closes or the job needs no prices.
+        zones: The accident zones that bear on these records; None if no window closes.
+        hot: The keys that were hot in a recent batch.
+    """
 
     number: int
+    read_s: int | None
     records: DataFrame
-    traffic: DataFrame
+    minutes: DataFrame | None = None
+    zones: DataFrame | None = None
+    hot: HotKeys = NONE_HOT
 
     @property
     def positions(self) -> DataFrame:
-        """The positions among the batch's own records."""
+        """The positions among the batch's records."""
         return feed.positions(self.records)
 
 
@@ -51,41 +76,199 @@ def for_each_settled(
     stream: DataFrame,
     outlet: Outlet,
     handle: Callable[[SettledBatch], object],
+    rules: Rules = STANDARD,
+    *,
     request_types: tuple[int, ...] = (),
+    needs_prices: bool = True,
+    rejects_path: str | None = None,
 ) -> StreamingQuery:
     """Pass the timely positions and requests of an inbox to ``handle`` as their windows close.
 
-    Each batch is first written to the table ``settled`` in the state folder. That cuts its
-    lineage, lets adaptive execution plan the work on it, and gives later batches their lookback.
-    After a failure ``handle`` may see a batch again, with the same number and rows. It sees
-    one batch even if that is empty, so that a job without any records still creates its output.
+    A 30-second window closes once the inbox is complete up to 30 seconds after its end. After a
+    failure ``handle`` may see a batch again, with the same number and rows. It sees the first batch
+    even if that is empty, so that a job without any records still creates its output.
+
+    Every row that is not used goes to the table at ``rejects_path`` with its ``fault``. Without
+    that path only overtaken records are listed, beside the output: timely ones that were delivered
+    after the inbox had promised their window complete.
     """
     spark = stream.sparkSession
-    journal = NumberedFolders(spark, f"{outlet.state_path}/settled")
+    settler = _Settler(spark, outlet, rules, request_types, needs_prices, rejects_path)
+
+    def handle_arrived(arrived: DataFrame, number: int) -> None:
+        if batch := settler.take(arrived, number):
+            handle(batch)
+
+    return outlet.start(spark, stream.writeStream.foreachBatch(handle_arrived))
+
+
+class _Progress(NamedTuple):
+    """Where a job stands after a micro-batch.
+
+    Windows that end at ``closed_s`` or before have been answered. ``journal`` and ``sums`` list the
+    batches whose folders are still needed, each as its number, latest second and number of rows.
+    """
+
+    read_s: int | None = None
+    closed_s: int = -END_S // MINUTE_S * MINUTE_S
+    journal: tuple[tuple[int, int, int], ...] = ()
+    sums: tuple[tuple[int, int, int], ...] = ()
+
+
+class _Settler:
+    """Keeps two short-lived tables in the state folder, with a subfolder for each micro-batch.
+
+    ``journal`` holds the rows as they arrived. ``sums`` holds each vehicle's speeds by minute and
+    segment, to which a position is reduced once, when its window closes. The folders that this
+    process wrote are removed as soon as neither an open window nor a restart can need them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        outlet: Outlet,
+        rules: Rules,
+        request_types: tuple[int, ...],
+        needs_prices: bool,
+        rejects_path: str | None,
+    ) -> None:
+        self._spark = spark
+        self._rules = rules
+        self._request_types = list(request_types)
+        self._needs_prices = needs_prices
+        self._journal = NumberedFolders(spark, f"{outlet.state_path}/journal", disposable=True)
+        self._sums = NumberedFolders(spark, f"{outlet.state_path}/sums", disposable=True)
+        self._lists_all_faults = rejects_path is not None
+        rejects_path = rejects_path or storage.beside(outlet.output_path, OVERTAKEN)
+        self._rejects = NumberedFolders(spark, rejects_path)
+        self._hot, self._probed_batch, self._probed_rows = NONE_HOT, 0, 0
+
+    def take(self, arrived: DataFrame, number: int) -> SettledBatch | None:
+        """Store a micro-batch, and return what can be answered now, if anything."""
+        before = self._progress_after(number - 1) if number else _Progress()
+        self._journal.discard_all_but({number - 1, number, *(n for n, _, _ in before.journal)})
+        self._sums.discard_all_but({number, *(n for n, _, _ in before.sums)})
+
+        self._journal.append(self._with_faults(arrived, before.closed_s), number)
+        seen = self._survey(number)
+        now = self._advanced(before, seen, number)
+        n_waiting = sum(rows for _, last_s, rows in now.journal if last_s >= before.closed_s)
+        closes = number == 0 or (now.closed_s > before.closed_s and n_waiting > 0)
+
+        is_due = F.col("time_s").between(before.closed_s, now.closed_s - 1) & ~_waits_for_nothing()
+        waiting = _reaching(now.journal, before.closed_s) if closes else []
+        records = self._usable({number, *waiting}).where(
+            is_due | (_waits_for_nothing() & (F.col("batch") == number))
+        )
+        batch = SettledBatch(number, now.read_s, records.select(*schema.ANSWERED_FIELDS))
+        if closes:
+            log.info("Batch %d closes the windows up to second %d", number, now.closed_s)
+            hot = self._hot_keys(batch, n_waiting)
+            batch = batch._replace(zones=self._zones(before, now, number), hot=hot)
+        if closes and self._needs_prices:
+            self._sums.append(segments.vehicle_minutes(batch.positions), number)
+            now = now._replace(sums=(*now.sums, (number, now.closed_s - 1, n_waiting)))
+            batch = batch._replace(minutes=self._minutes(before, now))
 
-    def marker(number: int) -> str:
-        return f"{journal.folder(number)}/{_NOT_EMPTY}"
+        self._save(now, number)
+        return batch if closes or seen.n_immediate else None
 
-    def traffic_behind(number: int, first_s: int) -> DataFrame:
-        # Every batch with records moves time on by at least one window.
-        with_records = (n for n in reversed(range(number)) if storage.exists(spark, marker(n)))
-        recent = journal.read(
-            [number, *islice(with_records, LOOKBACK_S // REPORT_INTERVAL_S)], _LAYOUT
+    def _with_faults(self, arrived: DataFrame, closed_s: int) -> DataFrame:
+        missing = {name: F.lit(None) for name in JOURNAL.names if name not in arrived.columns}
+        is_answered = feed.is_position() | F.col("rec_type").isin(self._request_types)
+        fault = (
+            F.when(F.isnotnull("fault") | F.isnull("arrival_s"), F.col("fault"))
+            .when(clock.delay_s() < 0, EARLY)
+            .when(~clock.is_timely(), LATE)
+            .when(~(is_answered & clock.is_timely()).eqNullSafe(True), NOT_ANSWERED)
+            .when((F.col("time_s") < closed_s) & ~_waits_for_nothing(), OVERTAKEN)
         )
-        return feed.positions(recent.where(F.col("time_s") >= first_s - LOOKBACK_S))
-
-    def handle_released(released: DataFrame, number: int) -> None:
-        storage.replacing(released, journal.folder(number)).save(format="parquet")
-        records = journal.read([number], _LAYOUT)
-        first_s = records.agg(F.min("time_s")).first()[0]
-        if first_s is not None:
-            log.info("Batch %d of %s begins at second %d", number, outlet.output_path, first_s)
-            storage.first_marked(spark, marker(number))
-            handle(SettledBatch(number, records, traffic_behind(number, first_s)))
-        elif number == _FIRST_WITH_A_WATERMARK:
-            handle(SettledBatch(number, records, feed.positions(records)))
-
-    is_wanted = feed.is_position() | F.col("rec_type").isin(list(request_types))
-    wanted = windows.on_event_time(stream).where(is_wanted)
-    settled = windows.settled(wanted.select(*schema.ANSWERED_FIELDS, "event_time"))
-    return outlet.start(spark, settled.writeStream.foreachBatch(handle_released))
+        is_faulty = F.isnotnull("fault")
+        return (
+            arrived.withColumns(missing)
+            .withColumn("fault", fault)
+            .withColumns({n: F.when(is_faulty, F.col(n)) for n in ("file_name", "line_text")})
+            .selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in JOURNAL))
+        )
+
+    def _survey(self, number: int) -> Row:
+        """Summarise a stored micro-batch, and list its rejects."""
+        rows = self._journal.read([number], JOURNAL)
+        is_usable = F.isnull("fault") & F.isnotnull("time_s")
+        is_listed = F.isnotnull("fault") if self._lists_all_faults else F.col("fault") == OVERTAKEN
+        seen = rows.agg(
+            F.max("arrival_s").alias("read_s"),
+            F.max("complete_s").alias("complete_s"),
+            F.max(F.when(is_usable, F.col("time_s"))).alias("last_s"),
+            F.count_if(is_usable).alias("n_usable"),
+            F.count_if(is_usable & _waits_for_nothing()).alias("n_immediate"),
+            F.count_if(is_listed).alias("n_listed"),
+        ).first()
+        if seen.n_listed or (self._lists_all_faults and number == 0):
+            log.info("Batch %d sets %d rows aside in %s", number, seen.n_listed, self._rejects.path)
+            self._rejects.append(rows.where(is_listed).drop("batch", "complete_s"), number)
+        return seen
+
+    def _advanced(self, before: _Progress, seen: Row, number: int) -> _Progress:
+        read_s = max((s for s in (before.read_s, seen.read_s) if s is not None), default=None)
+        closed_s = before.closed_s
+        if seen.complete_s is not None:
+            closed_s = max(closed_s, _floor(seen.complete_s - MAX_DELAY_S, REPORT_INTERVAL_S))
+        added = [(number, seen.last_s, seen.n_usable)] if seen.n_usable else []
+        return _Progress(read_s, closed_s, (*before.journal, *added), before.sums)
+
+    def _first_window_end(self, closed_s: int) -> int:
+        """The end of the earliest window that bears on a report from second ``closed_s`` on."""
+        if self._rules.prior_minute:
+            return _floor(closed_s, MINUTE_S) - REPORT_INTERVAL_S
+        return closed_s + REPORT_INTERVAL_S
+
+    def _zones(self, before: _Progress, now: _Progress, number: int) -> DataFrame:
+        first_end = self._first_window_end(before.closed_s)
+        first_s = first_end - STOP_WINDOW_S
+        recent = self._usable({number, *_reaching(now.journal, first_s)})
+        positions = feed.positions(recent.where(F.col("time_s").between(first_s, now.closed_s - 1)))
+        zones = accidents.accident_zones(positions, self._rules)
+        return zones.where(F.col("window_end").between(first_end, now.closed_s))
+
+    def _minutes(self, before: _Progress, now: _Progress) -> DataFrame:
+        first_end = _floor(self._first_window_end(before.closed_s) + REPORT_INTERVAL_S, MINUTE_S)
+        sums = self._sums.read(_reaching(now.sums, first_end - VELOCITY_WINDOW_S), VEHICLE_MINUTE)
+        return segments.occupied_minutes_between(sums, first_end, now.closed_s)
+
+    def _hot_keys(self, batch: SettledBatch, n_rows: int) -> HotKeys:
+        """Hot keys change slowly, so they are looked for only now and then, or on a surge."""
+        is_stale = batch.number >= self._probed_batch + BATCHES_BETWEEN_PROBES
+        if n_rows > HOT_VEHICLE_ROWS and (is_stale or n_rows > 2 * self._probed_rows):
+            self._hot = HotKeys.of(batch.records)
+            self._probed_batch, self._probed_rows = batch.number, n_rows
+        return self._hot
+
+    def _usable(self, numbers: set[int]) -> DataFrame:
+        return self._journal.read(sorted(numbers), JOURNAL).where(F.isnull("fault"))
+
+    def _progress_after(self, number: int) -> _Progress:
+        return _Progress(**json.loads(storage.get_note(self._spark, self._note_path(number))))
+
+    def _save(self, now: _Progress, number: int) -> None:
+        first_end = self._first_window_end(now.closed_s)
+        needed = now._replace(
+            journal=[entry for entry in now.journal if entry[1] >= first_end - STOP_WINDOW_S],
+            sums=[entry for entry in now.sums if entry[1] >= first_end - VELOCITY_WINDOW_S],
+        )
+        storage.put_note(self._spark, self._note_path(number), json.dumps(needed._asdict()))
+
+    def _note_path(self, number: int) -> str:
+        return f"{self._journal.folder(number)}/_progress.json"
+
+
+def _waits_for_nothing() -> Column:
+    return F.col("rec_type") == schema.EXPENDITURE_REQUEST
+
+
+def _reaching(entries: tuple[tuple[int, int, int], ...], first_s: int) -> list[int]:
+    return [number for number, last_s, _ in entries if last_s >= first_s]
+
+
+def _floor(second: int, length_s: int) -> int:
+    return second // length_s * length_s

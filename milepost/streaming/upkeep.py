@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from milepost import schema
 from milepost.functions import clock
 from milepost.operators import feed
-from milepost.operators.joins import matching
+from milepost.operators.joins import key_filter
 from milepost.rules import MINUTE_S
 from milepost.schema import SEGMENT_WINDOW
 from milepost.sources import storage
@@ -30,7 +30,7 @@ def start_cleaning(stream: DataFrame, clean: Outlet, untimely: Outlet) -> list[S
 def vehicle_counts(spark: SparkSession, path: str) -> KeyedTable:
     """The table that :func:`start_counting` keeps. ``settled_s`` is when ``nov`` last rose."""
     layout = "window_end int, xway long, dir int, seg int, nov long, settled_s int"
-    return KeyedTable(spark, path, layout, SEGMENT_WINDOW)
+    return KeyedTable(spark, path, layout, SEGMENT_WINDOW, keep_history=False)
 
 
 def start_counting(stream: DataFrame, outlet: Outlet) -> StreamingQuery:
@@ -52,7 +52,7 @@ def start_counting(stream: DataFrame, outlet: Outlet) -> StreamingQuery:
 
     def handle(batch: DataFrame, number: int) -> bool:
         with storage.cached(combined(batch)) as added:
-            revised = matching(table.read(before=number), added, SEGMENT_WINDOW)
+            revised = table.read(before=number, only=key_filter(added, SEGMENT_WINDOW))
             return table.upsert(combined(revised.unionByName(added)), number)
 
     return outlet.for_each_batch(newcomers, handle, "update")
@@ -61,7 +61,7 @@ def start_counting(stream: DataFrame, outlet: Outlet) -> StreamingQuery:
 def vehicle_positions(spark: SparkSession, path: str) -> KeyedTable:
     """The table that :func:`start_tracking` keeps."""
     layout = StructType([schema.FEED[name] for name in schema.POSITION]).add("on_road", "boolean")
-    return KeyedTable(spark, path, layout, ["vid"])
+    return KeyedTable(spark, path, layout, ["vid"], keep_history=False)
 
 
 def start_tracking(stream: DataFrame, outlet: Outlet) -> StreamingQuery:

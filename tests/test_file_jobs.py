@@ -1,5 +1,6 @@
 """The jobs on plain text files, run through the command line."""
 
+import os
 import re
 
 import pytest
@@ -11,6 +12,7 @@ from milepost.sources import storage, text
 from tests.rough_data import MALFORMED_LINES, UNUSUAL_LINES
 from tests.support import frame, line_of, position, record, standstill, values
 
+RUN_START = 1_700_000_000
 REPORTS = [
     *standstill(1, 10),
     *standstill(2, 10),
@@ -75,20 +77,68 @@ def test_replay_writes_prints_and_replaces_answer_lines(spark, run, tmp_path, ca
         assert values(rejects) == [(file_name, "broken", "wrong_width")]
 
 
-def test_live_job_holds_open_windows_until_the_feed_ends(spark, run, tmp_path, capsys):
+def test_live_job_uses_or_sets_aside_every_plain_line(spark, run, tmp_path, capsys):
+    def arrive(name, second, *lines):
+        if lines:
+            (tmp_path / "reports" / name).write_text("\n".join(lines))
+        os.utime(tmp_path / "reports" / name, (RUN_START + second, RUN_START + second))
+
     def catch_up():
-        paths = {"input": "reports", "history": "history", "output": "out"}
-        run("live", "--nov-limit=0", "--catch-up", "--print", **paths)
+        options = (f"--run-start={RUN_START}", "--partitions=2", "--nov-limit=0", "--print")
+        run("live", "--catch-up", *options, input="reports", history="history", output="out")
         return without_emit(lines_in(tmp_path / "out"))
 
-    assert catch_up() == ["0,1,30,E,0.0,8", "0,2,30,E,0.0,8", "0,3,45,E,30.0,2"]
-
-    untimely = [f"{arrival_s}\t{line_of(position(4, 110, 9))}" for arrival_s in (109, 141)]
-    (tmp_path / "reports/second.dat").write_text("\n".join([*untimely, "END_OF_FEED"]))
+    def between(first_s, last_s):
+        return [line_of(row) for row in REPORTS if first_s <= row["time_s"] <= last_s]
+
+    clock_ahead, late = line_of(position(9, 3630, 5)), line_of(position(9, 29, 5))
+    travel_time = line_of(record(schema.TRAVEL_TIME_REQUEST, 9, 60))
+    arrive("first.dat", 30, *between(0, 30), clock_ahead, "END_OF_FEED")
+    arrive("second.dat", 60, *between(31, 60), late, f"45\t{late}", travel_time)
+    assert catch_up() == []
+    arrive("third.dat", 110, *between(61, 110))
+    assert catch_up() == ["0,1,30,E,0.0,8", "0,2,30,E,0.0,8", "0,3,45,E,30.0,2", "3,106,E,72,12"]
+    arrive("end.mark", 111, "END_OF_FEED")
     assert catch_up() == ANSWERS
+    arrive("afterwards.dat", 112, line_of(position(9, 112, 5)))
+    assert catch_up() == ANSWERS
+
     assert without_emit(capsys.readouterr().out.splitlines()) == ANSWERS
     rejects = table_at(spark, tmp_path / "out-rejects/reports")
-    assert values(rejects, "fault") == ["early", "late", "wrong_width"]
+    assert values(rejects, "file_name", "fault", "line_text") == [
+        ("afterwards.dat", "overtaken", line_of(position(9, 112, 5))),
+        ("first.dat", "early", clock_ahead),
+        ("first.dat", "wrong_width", "END_OF_FEED"),
+        ("second.dat", "bad_number", f"45\t{late}"),
+        ("second.dat", "late", late),
+        ("second.dat", "not_answered", travel_time),
+    ]
+
+
+def test_hubs_in_separate_batches_lose_nothing(spark, run, tmp_path):
+    def catch_up():
+        paths = {"input": "hubs", "history": "history", "output": "out"}
+        run("live", "--catch-up", "--stamped", "--nov-limit=0", **paths)
+        return without_emit(lines_in(tmp_path / "out"))
+
+    (tmp_path / "hubs").mkdir()
+    for hub in range(4):
+        lines = [f"{row['arrival_s']}\t{line_of(row)}" for row in REPORTS[hub::4]]
+        late = f"899 hub+{hub}.dat\t{line_of(position(9, 0, 5))}"
+        (tmp_path / f"hubs/part-{hub}").write_text("\n".join([*lines, late]))
+        assert catch_up() == (["3,106,E,72,12"] if hub == 3 else [])
+    (tmp_path / "hubs/quarter.mark").write_text("900")
+    assert catch_up() == ANSWERS
+    rejects = table_at(spark, tmp_path / "out-rejects/reports")
+    assert values(rejects, "file_name", "fault") == [(f"hub {n}.dat", "late") for n in range(4)]
+
+
+def test_files_of_one_name_in_two_folders_are_both_loaded(spark, run, tmp_path):
+    for folder, n_rows in (("a", 5), ("b", 2)):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "hub.dat").write_text("\n".join(map(line_of, REPORTS[:n_rows])))
+        run("load-reports", input=folder, output="table", rejects="quarantine")
+    assert table_at(spark, tmp_path / "table").count() == 7
 
 
 def test_loading_adds_new_files_but_never_repeats_one(spark, run, tmp_path):

@@ -6,12 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost import schema
+from milepost.jobs import loading
 from milepost.operators import accidents, billing, feed, history, joins, ordering
 from milepost.operators.skew import HotKeys
 from milepost.plans import tolling, traffic
 from milepost.sources import tables
+from milepost.streaming.answering import LiveAccounts
+from milepost.streaming.outlet import Outlet
+from milepost.streaming.settling import SettledBatch
 from tests.rough_data import CLONED_VID, HUGE_XWAY
-from tests.support import values
+from tests.support import frame, values
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -41,6 +45,58 @@ def test_billing_shuffles_by_vehicle_once_and_needs_no_udf(spark, rough_dir, pla
     assert len(re.findall(r"Exchange hashpartitioning\(vid#\w+, \d+\)", plan)) == 1
 
 
+@pytest.mark.parametrize(
+    ("query", "n_scans", "n_scans_with_a_hot_id"),
+    [
+        (tolling.toll_notifications, 3, 2),
+        (tolling.account_balance, 5, 4),
+        (tolling.pricing_rule_comparison, 2, 4),
+    ],
+)
+def test_prices_are_computed_once_however_many_branches_need_them(
+    spark, rough_dir, flooded_dir, plan_of, configure, query, n_scans, n_scans_with_a_hot_id
+):
+    configure({**NO_BROADCAST, "spark.sql.maxMetadataStringLength": "1000"})
+    plans = [plan_of(query(spark, data_dir)) for data_dir in (rough_dir, flooded_dir)]
+    assert [plan.count("car_reports.parquet") for plan in plans] == [n_scans, n_scans_with_a_hot_id]
+
+
+def test_text_is_parsed_once_for_both_records_and_rejects(spark, plan_of, tmp_path):
+    (tmp_path / "history.dat").write_text("1,2,3,4\n1,2\n")
+    with loading.parsed_files(spark, str(tmp_path), schema.HISTORY) as views:
+        assert [view.count() for view in views] == [1, 1]
+        assert not any(re.search("FileScan text|RLIKE", plan_of(view)) for view in views)
+
+
+def test_live_billing_shuffles_only_the_accounts_of_its_batch(spark, plan_of, configure, tmp_path):
+    configure(NO_BROADCAST)
+    accounts = LiveAccounts(spark, Outlet(str(tmp_path / "output"), str(tmp_path)))
+    for version, n_rows in enumerate((9000, 6000, 3000)):
+        columns = ("id AS vid", f"{version} AS balance", "0 AS last_seg", "0 AS quoted_toll")
+        accounts.upsert(spark.range(n_rows).selectExpr(*columns), version)
+
+    opening = accounts.before(SettledBatch(3, 0, spark.range(0, 12_000, 3000).toDF("vid")))
+    assert values(opening, "vid", "balance") == [(0, 2), (3000, 1), (6000, 0)]
+    steps = re.findall(r"BroadcastHashJoin.*LeftSemi|Exchange hash|FileScan", plan_of(opening))
+    above_scans = [steps[n - 1] for n, step in enumerate(steps) if step == "FileScan"]
+    assert above_scans and all(step.startswith("Broadcast") for step in above_scans)
+
+
+def test_a_history_lookup_pushes_its_days_and_vehicles_to_the_scan(
+    spark, rough_dir, plan_of, configure
+):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    asked = frame(spark, [(5, 3, 0, None), (9, 2, 1, None)], schema.HISTORY)
+    plan = plan_of(joins.matching(tables.toll_history(spark, rough_dir), asked, schema.HISTORY_KEY))
+    assert "LessThanOrEqual(day_no,3)" in plan and "GreaterThanOrEqual(vid,5)" in plan
+
+
+def test_any_number_of_segments_can_be_hot(spark):
+    hot = HotKeys(segments=[(xway, 1, seg) for xway in range(30) for seg in range(0, 100, 2)])
+    places = spark.range(8000).selectExpr("id DIV 200 AS xway", "id % 2 AS dir", "id DIV 2 % 100 seg")
+    assert places.where(hot.is_hot_segment()).count() == 1500
+
+
 def test_only_keys_with_very_many_rows_are_found_hot(spark, rough_dir, flooded_dir):
     assert HotKeys.of(tables.car_reports(spark, rough_dir)) == ([], [])
     assert HotKeys.of(tables.car_reports(spark, flooded_dir)) == ([CLONED_VID], [])

@@ -1,23 +1,28 @@
 """What the live jobs deliver and when, however the feed is cut and wherever they fail."""
 
 import os
+import random
 from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from milepost import Rules, schema
-from milepost.operators import trips
+from milepost.jobs.answering import answer
+from milepost.operators import feed, trips
+from milepost.plans import live
 from milepost.sources.versions import KeyedTable
-from milepost.streaming import answering, latency, upkeep, windows
+from milepost.streaming import answering, upkeep, windows
 from milepost.streaming.inbox import LineInbox, RecordInbox
 from milepost.streaming.outlet import Outlet, finish
 from milepost.streaming.replay import replay
 from milepost.streaming.settling import for_each_settled
-from tests.support import frame, line_of, position, record, standstill, values
+from tests.support import frame, line_of, position, record, standstill, values, write_tables
 
 # One slow vehicle is enough for a toll of 2.
 EAGER_TOLLS = Rules(nov_limit=0)
+PRIOR_MINUTE = Rules(nov_limit=0, prior_minute=True)
+TOTALS = "vid long, day_no int, xway long, total_toll long"
 
 
 @pytest.fixture
@@ -75,20 +80,96 @@ def test_a_report_out_of_order_joins_two_pieces_of_a_trip(publish):
     assert values(done, "vid", "start_s", "end_s", "n_reports") == [(1, 0, 150, 3)]
 
 
-def test_a_price_looks_back_over_a_dozen_micro_batches(spark, inbox, outlet):
-    seen = {}
-    rows = [position(1, time_s, 5) for time_s in range(0, 450, 30)]
-    for row in rows:
-        inbox.deliver(frame(spark, [row]).coalesce(1))
-    inbox.close()
+def test_a_window_is_answered_once_as_soon_as_no_timely_report_can_follow(spark, inbox, outlet):
+    seen = []
 
     def note(batch):
-        seen[min(values(batch.records, "time_s"), default=None)] = values(batch.traffic, "time_s")
+        seen.append((values(batch.records, "time_s"), values(batch.minutes, "window_end", "lav")))
+
+    def deliver(*rows):
+        seen.clear()
+        inbox.deliver(frame(spark, rows))
+        finish(for_each_settled(inbox.stream(), outlet, note))
+        return seen
+
+    assert deliver(position(1, 0, 5, 10), position(2, 89, 9)) == [([0], [])]
+    assert deliver(position(1, 59, 5, 20, delay=30)) == []
+    assert deliver(position(3, 0, 5, delay=90)) == [([59], [(60, 15.0)])]
+    assert deliver(position(1, 270, 5, 60)) == [([89], [(120, 50.0)])]
+    # The last report is timely, but its window was promised complete long ago.
+    overtaken = position(4, 200, 5)
+    assert deliver(position(2, 330, 9), overtaken) == [([270], [(300, 30.0)])]
+    listed = spark.read.parquet(f"{outlet.output_path}-overtaken")
+    assert values(listed, "vid", "fault") == [(4, "overtaken")]
+
+
+def test_expenditures_are_answered_on_arrival_and_only_once(spark, inbox, outlet, monkeypatch):
+    totals = frame(spark, [(1, 2, 0, 12)], TOTALS)
+
+    def resume(*rows):
+        inbox.deliver(frame(spark, rows))
+        finish(answering.start_answers(inbox.stream(), totals, outlet))
+        return values(spark.read.parquet(outlet.output_path), "answer_type", "amount", "read_s")
+
+    def request(time_s, delay):
+        return record(schema.EXPENDITURE_REQUEST, 1, time_s, delay, xway=0, day_no=2)
+
+    assert resume(position(1, 30, 5), request(31, 0), request(1, 31)) == [(3, 12, 32)]
+    assert resume(request(5, 30)) == [(3, 12, 32), (3, 12, 35)]
+    fail_once(monkeypatch, after_writing=False)
+    with pytest.raises(StreamingQueryException, match="made-up outage"):
+        resume(request(90, 0))
+    inbox.close()
+    assert resume() == [(0, 0, 90), (3, 12, 32), (3, 12, 35), (3, 12, 90)]
+
 
-    one_by_one = RecordInbox(spark, inbox.path, files_per_batch=1).stream()
-    finish(for_each_settled(one_by_one, outlet, note))
-    assert seen[330] == list(range(0, 331, 30))
-    assert seen[360] == list(range(0, 421, 30))
+def test_answers_leave_with_the_delivery_that_completes_them(spark, tmp_path):
+    rows = [
+        position(1, 810, 5),
+        position(1, 899, 6),
+        *(record(schema.EXPENDITURE_REQUEST, 1, 890, delay) for delay in (9, 10)),
+        position(1, 2730, 7),
+    ]
+    answered = live.stream_answers_on_arrival(spark, write_tables(tmp_path, {"car_reports": rows}))
+    assert values(answered, "answer_type", "time_s", "delivery_no") == [
+        (0, 810, 0),
+        (0, 899, 3),
+        (0, 2730, 3),
+        (3, 890, 0),
+        (3, 890, 1),
+    ]
+
+
+@pytest.mark.parametrize(("rules", "step_s"), [(EAGER_TOLLS, 30), (PRIOR_MINUTE, 210)])
+def test_a_long_run_equals_the_batch_and_keeps_few_folders(
+    spark, inbox, outlet, tmp_path, rules, step_s
+):
+    chance = random.Random(5)
+    rows = [*standstill(1, 3, range(100, 400, 30)), *standstill(2, 3, range(170, 520, 30))]
+    for time_s in range(0, 960, 6):
+        vid, delay = chance.randrange(3, 8), chance.choice([0, 1, 30])
+        rows.append(position(vid, time_s, chance.randrange(5), chance.randrange(70), delay=delay))
+        rows.append(record(schema.BALANCE_REQUEST, vid, time_s, chance.choice([0, 30, 31, 40])))
+    recording, totals = frame(spark, rows).coalesce(1), frame(spark, [], TOTALS)
+
+    def start():
+        return answering.start_answers(inbox.stream(), totals, outlet, rules)
+
+    replay(recording, inbox, start, range(step_s, 960, step_s))
+    with answer(feed.timely(recording), totals, rules) as expected:
+        delivered = spark.read.parquet(outlet.output_path)
+        assert values(delivered, *schema.ANSWER_COLUMNS) == values(expected.answers)
+    assert len(list(tmp_path.glob("output/batch=*"))) >= 900 // step_s
+    assert len(list(tmp_path.glob("state/journal/*"))) <= 8
+    assert len(list(tmp_path.glob("state/sums/*"))) <= 11
+
+
+def test_state_has_as_many_partitions_as_the_session_says(spark, inbox, outlet, configure):
+    configure({"spark.sql.shuffle.partitions": "5"})
+    inbox.deliver(frame(spark, [position(1, 0, 5)]))
+    query = upkeep.start_tracking(inbox.stream(), replace(outlet, state_partitions=None))
+    finish(query)
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 5
 
 
 @pytest.mark.parametrize("after_writing", [False, True])
@@ -156,14 +237,23 @@ def test_a_job_with_an_interval_keeps_running(spark, inbox, outlet):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_a_line_arrives_at_its_stamp_or_else_when_its_file_was_written(spark, outlet, tmp_path):
-    run_start, line = 1_700_000_000, line_of(position(1, 40, 5))
+@pytest.mark.parametrize(
+    ("run_start", "expected"),
+    [
+        (1_700_000_000, [(None, 99, "bad_number"), (40, 99, None)]),
+        (None, [(40, None, "no_stamp"), (40, 55, None)]),
+    ],
+)
+def test_a_line_arrives_with_its_file_or_at_its_stamp_but_never_at_its_own_time(
+    spark, outlet, tmp_path, run_start, expected
+):
+    line = line_of(position(1, 40, 5))
     (tmp_path / "lines").mkdir()
     (tmp_path / "lines/hub.dat").write_text(f"{line}\n55\t{line}\n")
-    os.utime(tmp_path / "lines/hub.dat", (run_start + 99, run_start + 99))
-    finish(outlet.append(LineInbox(spark, str(tmp_path / "lines"), run_start=run_start).stream()))
+    os.utime(tmp_path / "lines/hub.dat", (1_700_000_099, 1_700_000_099))
+    finish(outlet.append(LineInbox(spark, str(tmp_path / "lines"), run_start).stream()))
     arrived = spark.read.parquet(outlet.output_path)
-    assert values(arrived, "time_s", "arrival_s") == [(40, 55), (40, 99)]
+    assert values(arrived, "time_s", "arrival_s", "fault") == expected
 
 
 def test_a_new_job_refuses_the_output_of_another(publish, inbox, outlet, tmp_path):
@@ -173,7 +263,7 @@ def test_a_new_job_refuses_the_output_of_another(publish, inbox, outlet, tmp_pat
         answering.start_alerts(inbox.stream(), without_state)
 
 
-def test_response_times_cover_every_answer_at_real_time_pace(spark, tmp_path):
+def test_response_times_cover_every_answer_and_no_lag_is_below_its_hold(spark, tmp_path):
     rows = [
         position(1, 30, 5),
         position(1, 30, 5, delay=1),
@@ -181,11 +271,15 @@ def test_response_times_cover_every_answer_at_real_time_pace(spark, tmp_path):
         position(3, 31, 5, lane=None),
         position(4, 990, 5, delay=-958),
         record(schema.BALANCE_REQUEST, None, 32),
-        record(schema.EXPENDITURE_REQUEST, 1, 33),
+        record(schema.EXPENDITURE_REQUEST, 1, 33, delay=2),
+        position(5, 900, 5),
+    ]
+    lags = live.stream_response_times(spark, write_tables(tmp_path, {"car_reports": rows}))
+    assert values(lags, "answer_type", "n_answers", "mean_hold_s", "mean_queue_s") == [
+        (0, 2, 59.5, 810),
+        (2, 1, 58, 810),
+        (3, 1, 0, 2),
     ]
-    no_history = frame(spark, [], "vid long, day_no int, xway long, total_toll long")
-    lags = latency.response_times(frame(spark, rows), no_history, str(tmp_path))
-    assert values(lags, "answer_type", "n_answers", "speedup") == [(0, 2, 1), (2, 1, 1), (3, 1, 1)]
-    assert values(lags, "answer_type", "mean_hold_s") == [(0, 60.5), (2, 59), (3, 58)]
     for row in lags.collect():
-        assert 0 <= row.p50_lag_s <= row.p99_lag_s <= row.max_lag_s
+        assert row.mean_work_s > 0
+        assert row.mean_hold_s + row.mean_queue_s < row.p50_lag_s <= row.p99_lag_s <= row.max_lag_s

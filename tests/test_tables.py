@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost import Rules, schema
-from milepost.jobs import closing, loading
+from milepost.jobs import closing, loading, settlement
 from milepost.sources import storage, tables
-from milepost.sources.versions import KeyedTable
+from milepost.sources.versions import KeyedTable, NumberedFolders
 from tests.support import frame, position, queue, values
 
 PAIRS = "key int, value string"
@@ -30,6 +30,30 @@ def test_upserts_match_a_dict_across_snapshots(spark, table, tmp_path):
         assert values(table.read(before=version)) == sorted(state.items())
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_change_sets=1, keep_history=False)
+    table.upsert(spark.range(20_000).selectExpr("id AS key", "md5(string(id)) AS value"), 0)
+    for version in range(1, 8):
+        table.upsert(frame(spark, [(version % 3, f"v{version}")], PAIRS), version)
+    assert sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/*")) == [
+        *(f"changes/version={version}" for version in (5, 6, 7)),
+        *(f"folded/version={version}" for version in (4, 6)),
+        "snapshots/version=0",
+    ]
+    assert values(table.read().where("key < 3"), "value") == ["v5", "v6", "v7"]
+    assert values(table.read(before=6).where("key < 3"), "value") == ["v3", "v4", "v5"]
+    assert table.read().count() == 20_000
+
+
+def test_only_folders_that_this_process_wrote_are_discarded(spark, tmp_path):
+    folders = NumberedFolders(spark, str(tmp_path), disposable=True)
+    spark.range(1).write.parquet(folders.folder(0))
+    for number in range(3):
+        folders.append(spark.range(1), number)
+    folders.discard_all_but({2})
+    assert list(folders.newest_first()) == [2, 0]
+
+
 def test_a_version_is_applied_once_and_in_order(spark, table):
     table.upsert(frame(spark, [(1, "first")], PAIRS), 5)
     again = frame(spark, [(1, "again")], PAIRS)
@@ -43,7 +67,7 @@ def test_an_unfinished_write_is_invisible_and_replaced_on_retry(spark, table, tm
     table.upsert(frame(spark, [(1, "first")], PAIRS), 0)
     unfinished = frame(spark, [(2, "half written")], PAIRS).write
     unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-        str(tmp_path / "changes/after=0/version=1")
+        str(tmp_path / "changes/version=1")
     )
     assert values(table.read()) == [(1, "first")]
     table.upsert(frame(spark, [(3, "retried")], PAIRS), 1)
@@ -67,6 +91,27 @@ def test_a_run_is_billed_once_and_the_next_continues_it(spark, tmp_path):
     assert values(accounts.read(), "balance") == [0, 5, 5, 110]
 
 
+def test_a_settled_day_holds_back_cloned_ids_and_can_be_settled_again(spark, tmp_path):
+    saved = frame(spark, [(1, 100, 4, 8), (2, 50, 4, 8), (3, 7, 0, 2)], schema.ACCOUNT)
+    resent_elsewhere, invalid = position(1, 30, 70, delay=5), position(1, 150, 7, lane=9)
+    rows = [
+        *(position(1, 30, 5, 10), resent_elsewhere, position(1, 90, 6, delay=900), invalid),
+        *(position(2, 30, 20), position(2, 60, 23)),
+        position(4, 0, 40),
+    ]
+    for _ in range(2):
+        settled = settlement.settle_day(frame(spark, rows), saved, str(tmp_path), Rules(nov_limit=0))
+        assert values(settled) == [
+            (1, 100, 10, False, 110),
+            (2, 50, 8, True, 50),
+            (3, 7, 0, False, 7),
+            (4, 0, 0, False, 0),
+        ]
+    ledger, quarantine = (spark.read.parquet(str(tmp_path / n)) for n in ("ledger", "quarantine"))
+    assert values(ledger, "vid", "charge", "held") == [(1, 2, False), (1, 8, False), (2, 8, True)]
+    assert values(quarantine, "time_s", "reason") == [(150, "out_of_range")]
+
+
 def test_closing_a_day_writes_only_that_day(spark, tmp_path):
     totals = closing.DailyTotals(spark, str(tmp_path))
     totals.open(frame(spark, [(1, 0, 0, 99), (1, 1, 0, 7), (2, 0, 0, 3)], schema.HISTORY))
