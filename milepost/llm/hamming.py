@@ -16,6 +16,7 @@ from milepost.sources import storage
 
 TILE_ROWS = 1024
 
+_ENTRIES_PER_TASK = 10_000_000
 _ENTRIES_AT_ONCE = 200_000
 _PAIRS_AT_ONCE = 500_000
 # An odd constant that keeps the buckets of different partitions apart.
@@ -31,9 +32,12 @@ def links(
     thresholds. Tasks verify the candidates and keep only a spanning forest of the matches, so a
     group of near copies yields links in proportion to its size. ``folder`` takes a working table.
     """
-    shared = fingerprints.sparkSession.sparkContext.broadcast(tuple(plan))
-    max_distance = plan.max_distance
-    entries = fingerprints.mapInArrow(
+    context = fingerprints.sparkSession.sparkContext
+    shared, max_distance = context.broadcast(tuple(plan)), plan.max_distance
+    # Spark sizes tasks by the bytes that they read, and these multiply theirs up to 500 times.
+    n_tasks = 1 + int(plan.n_fingerprints * plan.usual_probes() / _ENTRIES_PER_TASK)
+    n_tasks = max(n_tasks, context.defaultParallelism)
+    entries = fingerprints.repartition(n_tasks, *fingerprints.columns).mapInArrow(
         lambda batches: _entries(batches, SearchPlan(*shared.value)),
         "bucket long, probing boolean, fingerprint long",
     )

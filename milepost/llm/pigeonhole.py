@@ -66,6 +66,10 @@ class SearchPlan(NamedTuple):
         ]
         return allocate(np.array(costs))
 
+    def usual_probes(self) -> float:
+        """How many probes a fingerprint makes where no bucket is crowded."""
+        return _even_probes(len(self.partitions), self.max_distance)
+
     def candidates(self, partition: int, fingerprints: np.ndarray) -> np.ndarray:
         """Estimated candidates by threshold (rows) and query, taking slices as independent."""
         at_distance = np.zeros((self.max_distance + 1, len(fingerprints)))
@@ -132,10 +136,8 @@ def cheapest_partition_count(n: int, max_distance: int) -> int:
     """
 
     def cost(n_partitions: int) -> float:
-        width = BITS // n_partitions
-        by_threshold = _ball_sizes(width, max_distance) * (PROBE_COST + n / 2**width)
-        units = map(len, np.array_split(np.arange(max_distance + 1), n_partitions))
-        return PROBE_COST * n_partitions + sum(by_threshold[u - 1] for u in units if u)
+        per_probe = PROBE_COST + n / 2 ** (BITS // n_partitions)
+        return PROBE_COST * n_partitions + _even_probes(n_partitions, max_distance) * per_probe
 
     return min(range(2, max(2, max_distance) + 1), key=cost)
 
@@ -145,6 +147,12 @@ def set_bits(fingerprints: np.ndarray) -> np.ndarray:
     return np.unpackbits(fingerprints.view(np.uint8), bitorder="little").reshape(-1, BITS)
 
 
+def _even_probes(n_partitions: int, max_distance: int) -> float:
+    by_threshold = _ball_sizes(BITS // n_partitions, max_distance)
+    units = map(len, np.array_split(np.arange(max_distance + 1), n_partitions))
+    return sum(by_threshold[n_units - 1] for n_units in units if n_units)
+
+
 def _ball_sizes(width: int, max_distance: int) -> np.ndarray:
     return np.cumsum([comb(width, distance) for distance in range(max_distance + 1)], dtype=float)
 
