@@ -20,6 +20,7 @@ PROFILE_SIZE = 1000
 MAX_PROFILE_ROWS = 5_000_000
 UNDETERMINED = "und"
 
+_RANKING_PARTS = 256
 _CODE_POINT_BITS = 21
 _SPACE = ord(" ")
 
@@ -42,14 +43,12 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
     """
     labelled = docs.where(F.isnotnull("lang"))
     counts = partial_counts(labelled, F.col("lang"), whole_text(), Tokenizer(_gram_lists, "long"))
-    by_frequency = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    profiles = (
-        counts.groupBy(F.col("label").alias("lang"), F.col("token").alias("gram"))
-        .agg(F.sum("n").alias("n"))
-        .withColumn("place", F.row_number().over(by_frequency))
-        .where(F.col("place") <= size)
-        .select("lang", "gram", (F.col("place") - 1).alias("rank"))
-    )
+    best = counts.toDF("lang", "gram", "n").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    # A language's n-grams are ranked in parts first, so that they never all meet in one task.
+    for group in (["lang", F.pmod(F.hash("gram"), _RANKING_PARTS)], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("n"), "gram"))
+        best = best.withColumn("place", place).where(F.col("place") <= size)
+    profiles = best.select("lang", "gram", (F.col("place") - 1).alias("rank"))
     return storage.stage(profiles, "language-profiles")
 
 
