@@ -107,7 +107,8 @@ def _replaced(characters: Column, spans: Column) -> Column:
         def up_to(span: Column, i: Column) -> Column:
             covered = F.ifnull(F.get(reach, i - 1), F.lit(0))
             label = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            return F.when(span["start"] >= covered, F.concat(between(covered, span["start"]), label))
+            start = span["start"]
+            return F.when(start >= covered, F.concat(between(covered, start), label))
 
         rest = between(F.element_at(reach, -1), F.size(characters))
         return F.concat_ws("", F.transform(spans, up_to), rest)

@@ -36,6 +36,8 @@ _CARDS = ("4###############", "51## #### #### ####", "4###.####.####.####", "37#
 _IBANS = ("DE## #### #### #### #### ##", "GB##!!!!##############", "ES######################")
 _KEYS = ("AKIA" + "!" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32, "AIza" + "*" * 35)
 _DIGESTS = ("%" * 18, "%" * 32, "%" * 40, "%" * 64)
+_NUMBERS = ("^ ### ###", "^#.###.###", "^.######", "^######", "^########", "1#########")
+_UUID = "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"
 
 # Each family of examples: its kind (None if harmless), shapes, and the places where they stand.
 FAMILIES = (
@@ -68,7 +70,7 @@ FAMILIES = (
     ("secret", (*_DIGESTS, "*" * 10, "*" * 24, "~~~~~~##", "!~~~~~###$"), _SECRET_PLACES),
     ("secret", ("*" * 24, "*" * 40, "%" * 40), ("Bearer {}", "the secret is {}")),
     (None, ("20##-0^-1#", "1#.0^.19##", "0^/2#/20##", "19##-20##", "20##-0^-1# 1#:3#"), ANY_PLACE),
-    (None, ("^ ### ###", "^#.###.###", "^.######", "^######", "^########", "1#########"), ANY_PLACE),
+    (None, _NUMBERS, ANY_PLACE),
     (None, ("^## ### ###", "^#########", "^###.####"), ("{} people", "{} bytes", "total {}")),
     (None, ("## ## ## ## ##", "# # # # # # # #", "1#.#.####.###", "19## 19## 20##"), ANY_PLACE),
     (None, ("^##-###-####", "^##-##-####", "0#########", "^########", "!" * 22), REFERENCES),
@@ -76,7 +78,7 @@ FAMILIES = (
     (None, (*_CARDS, *_IBANS, "1############", "9" + "#" * 17), (*ANY_PLACE, *REFERENCES)),
     (None, ("1#:3#:4#", "^:0#:1#", "1#:2#:3#:###"), (*ANY_PLACE, "from {}")),
     (None, ("^ @ ^.##", "~~~~~ @ ^#.##"), ANY_PLACE),
-    (None, (*_DIGESTS, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"), (*ANY_PLACE, "commit {}", "md5={}")),
+    (None, (*_DIGESTS, _UUID), (*ANY_PLACE, "commit {}", "md5={}")),
     (None, ("/~~~/~~~~~/20##/~~~~~~~~", "~~~~-~~~~~~-~~~~~-20##", "!" * 24), ANY_PLACE),
     (None, ("~~~~~~~", "!~~~~~~~~", "~~~~~##", "#.##.##"), ("name={}", "Note: {}", 'mode = "{}"')),
     (None, ("~~~~~~~", "~~~~~~~~~.", "~~~~_~~~~~"), ("the key: {}", "password: {}", "token = {}")),
@@ -84,12 +86,13 @@ FAMILIES = (
 
 
 def labelled_table(spark: SparkSession, count: int, seed: int = 0) -> DataFrame:
-    """``labelled_texts`` as rows ``text, spans``, passed as a literal so that no task runs Python."""
+    """``labelled_texts`` as rows ``text, spans``. Made from a literal, they need no Python task."""
     rows = [
         {"text": text, "spans": [dict(zip(("kind", "start", "end"), span)) for span in spans]}
         for text, spans in labelled_texts(count, seed)
     ]
-    layout = "array<struct<text: string, spans: array<struct<kind: string, start: int, end: int>>>>"
+    span_type = "struct<kind: string, start: int, end: int>"
+    layout = f"array<struct<text: string, spans: array<{span_type}>>>"
     document = spark.range(1, numPartitions=1).select(F.explode(F.lit([json.dumps(rows)])))
     return document.select(F.inline(F.from_json("col", layout)))
 

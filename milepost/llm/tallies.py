@@ -64,7 +64,7 @@ class TokenValues:
         self.frequent = table.sparkSession.sparkContext.broadcast(frequent)
 
     def scan(self, text: Column) -> Column:
-        """A struct of ``n_tokens``, each value's sum over the frequent tokens, and ``rare`` ones."""
+        """A struct of ``n_tokens``, each value's sum over frequent tokens, and the ``rare``."""
         split, names, frequent = self.tokenizer.split, self.values, self.frequent
         sums = "".join(f"{name} double, " for name in names)
 

@@ -31,8 +31,8 @@ def test_inversion_matches_the_distribution_function_also_for_large_means(spark)
 
 
 def test_rates_by_hand(spark):
-    rows = [document(1, "x" * 89), document(2, "x" * 8, source=None), document(3, None, source=None)]
-    docs = corpus(spark, rows)
+    unsourced = [document(2, "x" * 8, source=None), document(3, None, source=None)]
+    docs = corpus(spark, [document(1, "x" * 89), *unsourced])
     assert values(mixing.repetition_rates(docs), "source", "size", "weight", "rate") == [
         (None, 10, pytest.approx(0.25), pytest.approx(2.5)),
         ("web", 90, pytest.approx(0.75), pytest.approx(75 / 90)),

@@ -29,7 +29,8 @@ def rule_spans(found):
 
 def test_rule_spans_match_plain_regular_expressions(spark):
     chance = random.Random(1)
-    bits = [*"0129.. -+@_(é🙂\n", "255", "256", "a@b.c", "1.2.3", CARD, "+1 (417) 555-3020", "0000"]
+    bits = [*"0129.. -+@_(é🙂\n", "255", "256", "a@b.c", "1.2.3", CARD]
+    bits += ["+1 (417) 555-3020", "0000"]
     noise = ["".join(chance.choices(bits, k=chance.randrange(60))) for _ in range(400)]
     edges = ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0001.02.3.255", "0" * 13, "0" * 14, "0" * 20]
     long_texts = [f"{prose(1, 100_000)} 10.0.0.1", "7 " * 20_000, "a@b.c, 1.2.3.4; " * 3000]

@@ -22,14 +22,14 @@ EDITED = f"doc_id long, text string, edits {token_counts.EDITS}"
 def count():
     lines = tokenizer_file(token_counts.RANKS_FILE).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    plain = tiktoken.Encoding("plain", pat_str=PLAIN_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    plain = tiktoken.Encoding("", pat_str=PLAIN_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: len(plain.encode_ordinary(text or ""))
 
 
 @pytest.mark.parametrize("leaf_chars", [1, 4, 32])
 def test_any_series_of_edits_keeps_the_count_exact(count, leaf_chars):
     chance = random.Random(leaf_chars)
-    bits = [" ", " ", "  ", "\n", "\r\n", "\xa0", "\x1c", "'", "'s", "ll", "the", "é", "42", "🙂", "."]
+    bits = [*"  \n\xa0\x1c'é🙂.", "  ", "\r\n", "'s", "ll", "the", "42"]
 
     def noise(most):
         return "".join(chance.choices(bits, k=chance.randrange(most)))
