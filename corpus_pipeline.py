@@ -6,11 +6,14 @@ costs part of one stage at most. All stages but the last return the columns that
 and all turn an empty table into an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.llm import mixing, pieces, pii, quality, simhash
 from milepost.llm.corpus import documents
+from milepost.session import build_session
 from milepost.sources import storage
 
 
@@ -48,14 +51,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_path: str | None = None) -> DataFrame:
     """Apply the stages to the documents table in ``sf_dir``, and return the last one's table.
 
-    The tables between the stages are removed when the run ends.
+    That table goes to a new folder, by default in the checkpoint folder. The tables between the
+    stages are removed when the run ends.
     """
     *earlier, (last_name, last_stage) = STAGES
+    output_path = output_path or storage.scratch_path(spark, last_name)
     docs = documents(spark, sf_dir)
     with storage.workspace(spark, "corpus-pipeline") as folder:
         for name, stage in earlier:
             docs = storage.save(stage(spark, docs, sf_dir), f"{folder}/{name}")
-        return storage.stage(last_stage(spark, docs, sf_dir), last_name)
+        last_stage(spark, docs, sf_dir).write.parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--input", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new Parquet folder for the encodings")
+    parser.add_argument("--master", help="Spark master URL; leave it out under spark-submit")
+    args = parser.parse_args()
+    run(build_session(args.master), args.input, args.output)
+
+
+if __name__ == "__main__":
+    main()
