@@ -158,7 +158,9 @@ def answer_balances(requests: DataFrame, ledger: DataFrame, hot: HotKeys = NONE_
     balances = (
         movements.unionByName(asked)
         .groupBy(*second)
-        .agg(F.sum("charge").alias("charge"))
-        .select(*second, F.sum("charge").over(so_far).alias("balance"))
+        .agg(F.sum("charge").alias("charge"), F.bool_or(F.col("charge") == 0).alias("is_asked"))
+        .withColumn("balance", F.sum("charge").over(so_far))
+        .where("is_asked")
+        .select(*second, "balance")
     )
     return lookup(requests, balances, second, is_hot=hot.is_hot_vehicle()).fillna({"balance": 0})

@@ -67,6 +67,10 @@ class NumberedFolders:
             _made[self.path].remove(number)
 
 
+Layers = dict[NumberedFolders, list[int]]
+KeyFilter = Callable[[DataFrame], DataFrame]
+
+
 class KeyedTable:
     """A Parquet table with one row for each key, changed by numbered upserts.
 
@@ -100,9 +104,7 @@ class KeyedTable:
         """Whether the upsert with this number has been applied."""
         return self._changes.has(version) or self._snapshots.has(version)
 
-    def read(
-        self, before: int | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
+    def read(self, before: int | None = None, only: KeyFilter = lambda rows: rows) -> DataFrame:
         """The table as it is now, or as it was before the given version.
 
         ``only`` filters rows by their key. It is applied to the stored parts before they are
@@ -139,7 +141,7 @@ class KeyedTable:
                 folders.discard_all_but({version, *numbers})
         return True
 
-    def _layers(self, before: int | None = None) -> dict[NumberedFolders, list[int]]:
+    def _layers(self, before: int | None = None) -> Layers:
         """The versions that make up the table: a snapshot, one fold, and the changes since."""
         layers, after = {}, None
         for folders in (self._snapshots, self._folded):
@@ -147,8 +149,9 @@ class KeyedTable:
             layers[folders], after = ([], after) if newest is None else ([newest], newest)
         return {**layers, self._changes: list(self._changes.newest_first(before, after))}
 
-    def _latest_changes(self, layers: dict[NumberedFolders, list[int]], only) -> DataFrame:
-        parts = [f.read(layers[f], self._layout) for f in (self._folded, self._changes) if layers[f]]
+    def _latest_changes(self, layers: Layers, only: KeyFilter) -> DataFrame:
+        used = [folders for folders in (self._folded, self._changes) if layers[folders]]
+        parts = [folders.read(layers[folders], self._layout) for folders in used]
         changes = only(parts[0] if len(parts) == 1 else parts[0].union(parts[1]))
         if len(layers[self._folded]) + len(layers[self._changes]) == 1:
             return changes.drop("version")

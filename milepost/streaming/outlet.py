@@ -18,6 +18,8 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    # Each task merges its own reports into trips, so a hot id sends its partition few rows.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 BatchHandler = Callable[[DataFrame, int], bool]

@@ -39,7 +39,8 @@ def test_travel_times_come_from_the_last_finished_minute_of_the_carriageway(run_
         record(TRAVEL_TIME_REQUEST, 1, time_s, qid=qid, xway=0, s_init=first, s_end=last)
         for qid, (time_s, first, last) in enumerate(asked)
     ]
-    found = run_on(journeys.travel_time_answers, [*queue(51, 0, 5), position(1, 0, 6, 0), *requests])
+    traffic = [*queue(51, 0, 5), position(1, 0, 6, speed=0)]
+    found = run_on(journeys.travel_time_answers, [*traffic, *requests])
     assert values(found, "qid", "travel_s", "route_toll") == [
         (0, 180, 0),
         (1, 60 + 360 + 3600, 2),

@@ -20,6 +20,12 @@ from tests.support import frame, values
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+@pytest.fixture(autouse=True)
+def eight_partitions(configure):
+    """Enough partitions to tell a spread key from one that is not."""
+    configure({"spark.sql.shuffle.partitions": "8"})
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explain(result):
@@ -93,7 +99,9 @@ def test_a_history_lookup_pushes_its_days_and_vehicles_to_the_scan(
 
 def test_any_number_of_segments_can_be_hot(spark):
     hot = HotKeys(segments=[(xway, 1, seg) for xway in range(30) for seg in range(0, 100, 2)])
-    places = spark.range(8000).selectExpr("id DIV 200 AS xway", "id % 2 AS dir", "id DIV 2 % 100 seg")
+    places = spark.range(8000).selectExpr(
+        "id DIV 200 AS xway", "id % 2 AS dir", "id DIV 2 % 100 AS seg"
+    )
     assert places.where(hot.is_hot_segment()).count() == 1500
 
 

@@ -99,8 +99,9 @@ def test_a_settled_day_holds_back_cloned_ids_and_can_be_settled_again(spark, tmp
         *(position(2, 30, 20), position(2, 60, 23)),
         position(4, 0, 40),
     ]
+    records = frame(spark, rows)
     for _ in range(2):
-        settled = settlement.settle_day(frame(spark, rows), saved, str(tmp_path), Rules(nov_limit=0))
+        settled = settlement.settle_day(records, saved, str(tmp_path), Rules(nov_limit=0))
         assert values(settled) == [
             (1, 100, 10, False, 110),
             (2, 50, 8, True, 50),
