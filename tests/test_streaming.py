@@ -23,6 +23,13 @@ from tests.support import frame, line_of, position, record, standstill, values,
 EAGER_TOLLS = Rules(nov_limit=0)
 PRIOR_MINUTE = Rules(nov_limit=0, prior_minute=True)
 TOTALS = "vid long, day_no int, xway long, total_toll long"
+FOR_TINY_BATCHES = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.files.minPartitionNum": "1",
+    "spark.sql.shuffle.partitions": "1",
+}
 
 
 @pytest.fixture
@@ -142,10 +149,12 @@ def test_answers_leave_with_the_delivery_that_completes_them(spark, tmp_path):
 
 @pytest.mark.parametrize(("rules", "step_s"), [(EAGER_TOLLS, 30), (PRIOR_MINUTE, 210)])
 def test_a_long_run_equals_the_batch_and_keeps_few_folders(
-    spark, inbox, outlet, tmp_path, rules, step_s
+    spark, inbox, outlet, tmp_path, configure, rules, step_s
 ):
+    configure(FOR_TINY_BATCHES)
     chance = random.Random(5)
     rows = [*standstill(1, 3, range(100, 400, 30)), *standstill(2, 3, range(170, 520, 30))]
+    rows += [position(9, time_s, time_s // 90 % 5) for time_s in range(0, 960, 30)]
     for time_s in range(0, 960, 6):
         vid, delay = chance.randrange(3, 8), chance.choice([0, 1, 30])
         rows.append(position(vid, time_s, chance.randrange(5), chance.randrange(70), delay=delay))
