@@ -44,7 +44,8 @@ def links(
     return (
         _tiled(entries, folder, tile_rows)
         .repartition("tile")
-        .sortWithinPartitions("tile", "probing")
+        # The full order makes a task that runs again emit the very same forest.
+        .sortWithinPartitions("tile", "probing", "fingerprint")
         .mapInArrow(lambda batches: contract(_verified(batches, max_distance)), LINKS)
     )
 
