@@ -1,8 +1,9 @@
 """Preparing text corpora for language-model training: filtering, scoring, mixing and encoding.
 
 Operators take a DataFrame of documents with the columns ``doc_id`` and ``text``; some also read
-``lang`` or ``source``. Any value may be null, and rows and ids may repeat. Other columns are
-ignored, or passed through untouched by the operators that return documents.
+``lang`` or ``source``. Any value may be null, and rows and ids may repeat. Texts are always read
+whole, however long. Other columns, whatever their names, are ignored, or passed through by the
+operators that return documents; only a column that an operator is said to set is replaced.
 """
 
 from milepost.session import ship_with_tasks

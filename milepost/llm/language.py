@@ -59,7 +59,8 @@ def identify(docs: DataFrame, profiles: DataFrame, size: int = PROFILE_SIZE) ->
     ``size`` if the language's profile lacks it. ``score`` is 1 less the share of the greatest
     possible cost, and ``margin`` is its lead over the next language. Ties go to the language that
     sorts first. A text that is null or has no letter is ``und`` with score 0, as is every text if
-    there are no profiles. Rows do not affect each other, and nothing is shuffled.
+    there are no profiles. Rows do not affect each other, so they may repeat or lack an id, an
+    empty table stays empty, and nothing is shuffled. Other columns pass through.
 
     The profiles are counted and broadcast; over ``MAX_PROFILE_ROWS`` of them are refused.
     """

@@ -80,7 +80,7 @@ def scan(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     A null or empty text has the digest of the empty string and no licence. Rows that are equal in
     id and text are reported once, null ids included. An empty table stays empty. Only ids and
-    digests are shuffled.
+    digests are shuffled. Long texts are scanned whole, and other columns are ignored.
     """
     if known is None:
         known = built_in_digests(docs.sparkSession)

@@ -58,7 +58,7 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 0, numbered: bool = False
     The mean is the ``rate`` that ``rates`` gives the document's ``source``; sources that it lacks
     are left out. Counts and order depend only on ``seed``, the id and the text, so a task that
     runs again makes the same rows. Null ids and texts are drawn like others, repeated rows draw
-    the same count, and an empty table stays empty.
+    the same count, and an empty table stays empty. All columns are copied whole.
 
     Copies are dealt to partitions and sorted there by a random key. With ``numbered``, the result
     also has that ``shuffle_key``, ``copy_no`` (from 0) and ``n_copies``, replacing such columns.

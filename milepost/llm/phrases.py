@@ -20,7 +20,8 @@ SIGNATURE_SIZE = 128
 def fingerprints(docs: DataFrame, size: int = SIGNATURE_SIZE) -> DataFrame:
     """``doc_id`` and the ``signature`` of the whole text, for every row. Nothing is shuffled.
 
-    Null and repeated ids pass through, and an empty table stays empty.
+    Null ids and repeated rows pass through, a null or empty text has an empty signature, and an
+    empty table stays empty. Other columns are ignored.
     """
     return docs.select("doc_id", signature("text", size).alias("signature"))
 

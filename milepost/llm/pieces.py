@@ -47,7 +47,8 @@ def sample_encodings(
 
     Draws depend only on ``seed``, the id and the text, so repeated rows get the same ones and a
     null id is a key like any other. A text with fewer segmentations gets them all. A null or empty
-    text has one, without pieces, and an empty table gives no rows. Nothing is shuffled.
+    text has one, without pieces, and an empty table gives no rows. Other columns are ignored, and
+    nothing is shuffled. Time and memory grow linearly with the length of a text.
 
     ``model_path`` is read by the calling process only, and defaults to ``MODEL_FILE`` in the folder
     that TOKENIZER_DIR names.

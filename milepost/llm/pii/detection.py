@@ -19,7 +19,8 @@ def find(docs: DataFrame, model: SpanModel | None = None, output: str = "spans")
     does not lie within another span; of equal ones the likeliest stays. Spans may overlap in part.
 
     A null or empty text has no spans. Rows do not affect each other, so ids may be null or repeat,
-    an empty table stays empty, and nothing is shuffled. ``model`` defaults to the built-in one.
+    an empty table stays empty, and nothing is shuffled. Other columns pass through. ``model``
+    defaults to the built-in one.
     """
     model = model or built_in_model(docs.sparkSession)
     found = spare_name(docs, "found")

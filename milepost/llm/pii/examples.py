@@ -18,7 +18,7 @@ ALPHABETS = {
     "*": string.ascii_letters + string.digits,
 }
 ANY_PLACE = ("{}", "{},", "{}.", "({})", "see: {}")
-REFERENCES = (
+_ID_PLACES = (
     "order {}",
     "Invoice no. {}",
     "serial number {}",
@@ -73,9 +73,9 @@ FAMILIES = (
     (None, _NUMBERS, ANY_PLACE),
     (None, ("^## ### ###", "^#########", "^###.####"), ("{} people", "{} bytes", "total {}")),
     (None, ("## ## ## ## ##", "# # # # # # # #", "1#.#.####.###", "19## 19## 20##"), ANY_PLACE),
-    (None, ("^##-###-####", "^##-##-####", "0#########", "^########", "!" * 22), REFERENCES),
+    (None, ("^##-###-####", "^##-##-####", "0#########", "^########", "!" * 22), _ID_PLACES),
     (None, ("978-#-###-#####-#", "978##########"), (*ANY_PLACE, "ISBN {}")),
-    (None, (*_CARDS, *_IBANS, "1############", "9" + "#" * 17), (*ANY_PLACE, *REFERENCES)),
+    (None, (*_CARDS, *_IBANS, "1############", "9" + "#" * 17), (*ANY_PLACE, *_ID_PLACES)),
     (None, ("1#:3#:4#", "^:0#:1#", "1#:2#:3#:###"), (*ANY_PLACE, "from {}")),
     (None, ("^ @ ^.##", "~~~~~ @ ^#.##"), ANY_PLACE),
     (None, (*_DIGESTS, _UUID), (*ANY_PLACE, "commit {}", "md5={}")),

@@ -57,6 +57,7 @@ def assess(
     The stratum is the document's language and source, null being a value like any other. With
     under ``min_stratum_docs`` documents that gives way to the whole language, and this in turn to
     the corpus. Repeated rows count each time and share a verdict. An empty table stays empty.
+    Long texts are measured whole, and other columns are ignored.
     """
     return _judged(docs, confidence, min_stratum_docs).select(
         "id.doc_id", *COUNTS, "base_failed", "kept", "distance"

@@ -37,7 +37,8 @@ def score(
 
     A null text, or one without words, is just the end. Repeated rows are learned from and returned
     each time, and ids may be null. Without training rows every byte costs eight bits. An empty
-    table stays empty. ``max_broadcast_tokens`` changes only the plan.
+    table stays empty. Long texts are scored whole, and other columns are ignored.
+    ``max_broadcast_tokens`` changes only the plan.
     """
     if not 0 <= depth <= context_tree.MAX_DEPTH:
         raise ValueError(f"The depth must be 0 to {context_tree.MAX_DEPTH} bytes.")

@@ -46,7 +46,8 @@ def near_duplicates(
     Fingerprints that differ in at most ``max_distance`` bits are linked, and a component is named
     by the smallest id that links reach. Texts without words share the fingerprint 0 and are linked
     like any others. Repeated rows are all returned. A null id names a component only if it has no
-    other. An empty table gives an empty result.
+    other. An empty table gives an empty result. Long texts count whole, and other columns are
+    ignored.
     """
     prints = docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     return group_fingerprints(storage.stage(prints, "fingerprints"), max_distance)

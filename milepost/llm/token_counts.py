@@ -55,7 +55,8 @@ def count_tokens(
     in order, each to the text that the one before left. Bounds are clamped to the text. A null end
     inserts, a null replacement deletes, and an edit that is null or has no start does nothing.
     A null text is empty, and special tokens are ordinary text. Rows do not affect each other, so
-    ids may be null or repeat, an empty table stays empty, and nothing is shuffled.
+    ids may be null or repeat, an empty table stays empty, and nothing is shuffled. Long texts are
+    counted whole, and other columns are ignored.
 
     ``ranks_path`` is read by the calling process only, and defaults to ``RANKS_FILE`` in the folder
     that TOKENIZER_DIR names. A saved tree belongs to the text and ranks that it was made with.

@@ -20,6 +20,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import awkward_rows, corpus, numbered, plan_of, prose
 from tests.support import values
 
+# Made up for the tests: it passes the check digit but belongs to no account.
 CARD = "4111111111111111"
 
 
@@ -85,6 +86,7 @@ def test_context_decides_and_redaction_keeps_the_rest(spark):
         None,
         "",
     ]
+    # The token, numbers and addresses are made up for the test.
     cases = {
         "🙂 call 4175553020 today": "🙂 call [PHONE] today",
         'token = "d720805319a5f323fa112187331997c7863f0ec8"': 'token = "[SECRET]"',
