@@ -2,8 +2,10 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet to the
 session's checkpoint folder and read back as the next stage's ``docs``, so the loss of an executor
-costs part of one stage at most. All stages but the last return the columns that they were given,
-and all turn an empty table into an empty one.
+costs part of one stage at most.
+
+Every stage reads whole texts, however long, and turns an empty table into an empty one. All but the
+last return the columns that they were given, extra ones included, whatever their names.
 """
 
 import argparse
@@ -18,27 +20,45 @@ from milepost.sources import storage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, too short, repetitive, or outliers in their language and source."""
+    """Drop texts that are too short, repetitive, or outliers in their language and source.
+
+    Null and empty texts are too short. A null language or source is a group of its own, ids may be
+    null, and repeated rows stay or go together.
+    """
     return quality.drop_rejected(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of copies and near copies."""
+    """Keep one row, that with the smallest id, of each group of copies and near copies.
+
+    Null ids come last, and of tied or repeated rows one stays. Null and empty texts are one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and count ``n_chars`` anew. Null texts stay null."""
+    """Replace personal data by placeholders, and count ``n_chars`` anew.
+
+    Every row stays, repeated ones too. Null and empty texts remain as they are.
+    """
     return pii.redact(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weight sources by the root of their size, and shuffle. Copies keep their document's id."""
+    """Weight sources by the root of their size, and shuffle. Copies keep their document's id.
+
+    A null source is a source, null texts and ids are drawn like others, and repeated rows are each
+    copied equally often.
+    """
     return mixing.mix(docs, mixing.repetition_rates(docs))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample distinct SentencePiece encodings of every row, and check that each decodes to it."""
+    """Sample distinct SentencePiece encodings of every row, and check that each decodes to it.
+
+    Rows that are equal in id and text get the same samples. A null or empty text gets one, without
+    pieces. Of the input's columns only ``doc_id``, which may be null, is passed on.
+    """
     return pieces.sample_encodings(docs)
 
 
