@@ -150,7 +150,7 @@ class _Settler:
         self._sums.discard_all_but({number, *(n for n, _, _ in before.sums)})
 
         self._journal.append(self._with_faults(arrived, before.closed_s), number)
-        seen = self._survey(number)
+        seen = self._summarise(number)
         now = self._advanced(before, seen, number)
         n_waiting = sum(rows for _, last_s, rows in now.journal if last_s >= before.closed_s)
         closes = number == 0 or (now.closed_s > before.closed_s and n_waiting > 0)
@@ -191,7 +191,7 @@ class _Settler:
             .selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in JOURNAL))
         )
 
-    def _survey(self, number: int) -> Row:
+    def _summarise(self, number: int) -> Row:
         """Summarise a stored micro-batch, and list its rejects."""
         rows = self._journal.read([number], JOURNAL)
         is_usable = F.isnull("fault") & F.isnotnull("time_s")
