@@ -34,6 +34,16 @@ def test_with_many_restarts(spark, rough_dir, name, monkeypatch):
     check(spark, rough_dir, name)
 
 
+def test_answers_on_arrival_are_those_of_the_whole_live_job(spark, rough_dir):
+    found = named_queries()["stream_answers_on_arrival"](spark, rough_dir)
+    expected = run_sql(rough_dir, sql.statement("stream_all_answers"))
+    assert_same_table(found.drop("delivery_no").toArrow(), expected)
+    assert_same_table(
+        found.where("answer_type = 3").select("time_s", "qid", "delivery_no").toArrow(),
+        run_sql(rough_dir, sql.statement("expenditure_deliveries")),
+    )
+
+
 @pytest.mark.parametrize("name", ["all_answers", "answers_from_files", "jam_clusters"])
 def test_on_recorded_traffic(spark, recorded_dir, name):
     check(spark, recorded_dir, name)
