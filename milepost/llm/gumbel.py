@@ -6,8 +6,9 @@ without replacement. The noise is drawn lazily from the top down (Maddison et al
 prefix, and its priority is the best perturbed score below it, which makes the heuristic exact.
 
 When a node is expanded, one child inherits its priority and is therefore expanded next. So each
-node that is taken from the agenda is followed straight down to a whole path, and the children that
-were passed over join the agenda. All texts of a lattice take these steps together.
+node that is taken from the agenda is followed straight down to a whole path. All the children that
+were passed over join the agenda as one node, a remainder, which is split only when its own turn
+comes. All texts of a lattice take these steps together.
 """
 
 from collections.abc import Iterator
@@ -18,16 +19,13 @@ import numpy as np
 from milepost.llm.batches import ranges
 from milepost.llm.lattice import Lattice
 
-# Noise made from doubles spans 41 nats. A child that lies this far below the node that was taken
-# cannot overtake those that were passed over before it, so it need not join the agenda.
-HORIZON = 100.0
-
-# A node shares the path of an earlier sample up to a position, and leaves it there by an edge.
+# A node shares the path of an earlier sample up to a position, and leaves it there by an edge. A
+# remainder has the edge -1, and stands for leaving that path anywhere from the position on.
 _NODE = np.dtype(
     [
         ("text", np.intp),
         ("priority", float),
-        ("log_mass", float),
+        ("log_prefix", float),
         ("sample", np.intp),
         ("position", np.intp),
         ("edge", np.intp),
@@ -54,47 +52,28 @@ def search(lattice: Lattice, seeds: np.ndarray, n_samples: int) -> Iterator[Samp
 
     A text's paths depend only on its own seed.
     """
-    seeds = seeds.view(np.uint64)
+    found = _FoundPaths(lattice, seeds.view(np.uint64), n_samples)
     taken = np.zeros(len(seeds), _NODE)
     taken["text"], taken["edge"] = np.arange(len(seeds)), -1
-    taken["priority"], taken["position"] = _gumbel(_mixed(seeds)), lattice.offsets[:-1]
+    taken["priority"], taken["position"] = _gumbel(_mixed(found.seeds)), lattice.offsets[:-1]
     agenda = taken[:0]
-    # For each sample, the edge that its path takes at each position, or -1 inside a piece.
-    paths = np.full((n_samples, lattice.offsets[-1]), -1, np.int32)
 
-    for number, path in enumerate(paths):
-        texts = taken["text"]
-        if not len(texts):
+    for number in range(n_samples):
+        if number:
+            leaders = _leaders(agenda["text"], agenda["priority"])
+            taken, passed_over = found.narrow(agenda[leaders])
+            agenda = np.concatenate([np.delete(agenda, leaders), *passed_over])
+        if not len(taken):
             return
-        starts, ends = lattice.offsets[texts], lattice.offsets[texts + 1]
-        # Adding a position to its text's key gives the same number wherever the text lies.
-        keys = _mixed(_mixed(seeds[texts]) + np.uint64(number + 1)) - starts.view(np.uint64)
-
-        resumes = _restore_prefixes(lattice, taken, paths, path)
-        _descend(lattice, path, resumes, ends, keys)
-        positions = np.flatnonzero(path >= 0)
-        edges = path.take(positions)
-        offsets = np.append(np.searchsorted(positions, starts), len(positions))
-        surprise = np.concatenate([[0], np.cumsum(-lattice.log_probability.take(edges))])
-
-        first = np.searchsorted(positions, resumes)
-        last = np.minimum(np.searchsorted(surprise, surprise[first] + HORIZON), offsets[1:])
-        steps, owner = ranges(first, last - first), np.repeat(np.arange(len(texts)), last - first)
-        forks = taken[owner]
-        forks["sample"], forks["position"], forks["edge"] = number, positions[steps], edges[steps]
-        forks["log_mass"] = surprise[offsets[owner]] - surprise[steps]
-        agenda = np.concatenate([agenda, _passed_over(lattice, forks, keys[owner])])
+        texts = taken["text"]
+        pieces, offsets, remainders = found.complete(taken, number)
+        agenda = np.concatenate([agenda, remainders])
 
         best = np.full(len(seeds), -np.inf)
         np.maximum.at(best, agenda["text"], agenda["priority"])
-        log_prob = surprise[offsets[:-1]] - surprise[offsets[1:]]
-        pieces = lattice.piece.take(edges)
+        log_prob = found.log_probs[number, texts]
         yield Sample(texts, pieces, offsets, log_prob, taken["priority"], best[texts])
 
-        leaders = np.flatnonzero(agenda["priority"] == best[agenda["text"]])
-        leaders = leaders[np.unique(agenda["text"][leaders], return_index=True)[1]]
-        taken, agenda = agenda[leaders], np.delete(agenda, leaders)
-
 
 def log_inclusion(log_prob: np.ndarray, threshold: np.ndarray) -> np.ndarray:
     """The log probability that a path's perturbed score exceeds ``threshold``."""
@@ -102,19 +81,97 @@ def log_inclusion(log_prob: np.ndarray, threshold: np.ndarray) -> np.ndarray:
     return np.where(gap < -30, gap, np.log(-np.expm1(-np.exp(np.clip(gap, -30, 30)))))
 
 
-def _restore_prefixes(
-    lattice: Lattice, taken: np.ndarray, paths: np.ndarray, path: np.ndarray
-) -> np.ndarray:
-    """Write the prefixes of the nodes into ``path``, and return the positions where they end."""
-    starts = lattice.offsets[taken["text"]]
-    lengths = taken["position"] - starts
-    shared = ranges(starts, lengths)
-    path[shared] = paths[np.repeat(taken["sample"], lengths), shared]
+class _FoundPaths:
+    """The samples so far, along which the nodes of the agenda are described."""
 
-    resumes, forked = taken["position"].copy(), taken["edge"] >= 0
-    path[resumes[forked]] = taken["edge"][forked]
-    resumes[forked] += lattice.length[taken["edge"][forked]]
-    return resumes
+    def __init__(self, lattice: Lattice, seeds: np.ndarray, n_samples: int):
+        self.lattice, self.seeds = lattice, seeds
+        self.log_probs = np.zeros((n_samples, len(seeds)))
+        # For each sample, the edge that its path takes at each position, or -1 inside a piece.
+        self.edges = np.full((n_samples, lattice.offsets[-1]), -1, np.int32)
+        # The places in that table, counted row after row, at which a path had a choice.
+        self.forks = np.empty(0, np.intp)
+
+    def complete(self, taken: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Follow nodes down to whole paths; return their pieces, offsets and remainders."""
+        lattice, texts, path = self.lattice, taken["text"], self.edges[number]
+        starts, ends = lattice.offsets[texts], lattice.offsets[texts + 1]
+        lengths = taken["position"] - starts
+        shared = ranges(starts, lengths)
+        path[shared] = self.edges[np.repeat(taken["sample"], lengths), shared]
+
+        rest, forked = taken.copy(), taken["edge"] >= 0
+        path[taken["position"][forked]] = taken["edge"][forked]
+        rest["position"][forked] += lattice.length[taken["edge"][forked]]
+        rest["sample"], rest["edge"] = number, -1
+        _descend(lattice, path, rest["position"], ends, self._keys(rest))
+
+        positions = np.flatnonzero(path >= 0)
+        edges = path.take(positions).astype(np.intp)
+        steps = lattice.log_probability.take(edges)
+        offsets = np.append(np.searchsorted(positions, starts), len(positions))
+        self.log_probs[number, texts] = np.diff(np.concatenate([[0], np.cumsum(steps)])[offsets])
+        self.forks = np.append(self.forks, positions.compress(steps < 0) + number * len(path))
+
+        rest, _, scores = self._perturbed(rest)
+        rest["priority"] = -np.logaddexp(-rest["priority"], -scores)
+        return lattice.piece.take(edges), offsets, rest
+
+    def narrow(self, taken: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Split remainders until single edges inherit; return those, and the nodes split off."""
+        passed_over = []
+        while len(open_ended := np.flatnonzero(taken["edge"] < 0)):
+            children, parents = self._children(taken[open_ended])
+            children, exists, scores = self._perturbed(children)
+            heirs = _leaders(parents[exists], scores)
+            # Shift each family's noise so that its best score is exactly the parent's priority.
+            with np.errstate(divide="ignore"):
+                behind = np.log(-np.expm1(scores - scores[heirs][parents[exists]])) - scores
+            children["priority"] = -np.logaddexp(-children["priority"], behind)
+            taken[open_ended] = children[heirs]
+            passed_over.append(np.delete(children, heirs))
+        return taken, passed_over
+
+    def _children(self, remainders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The other edges at each remainder's next fork, and what remains beyond that."""
+        lattice, width = self.lattice, self.edges.shape[1]
+        places = remainders["sample"] * width + remainders["position"]
+        positions = self.forks[np.searchsorted(self.forks, places)] % width
+        parents, edges = np.arange(len(remainders)), lattice.longest[lattice.node_at(positions)]
+        chains = []
+        while len(parents):
+            chains.append(np.array([parents, edges]))
+            edges = lattice.shorter[edges]
+            parents, edges = parents[edges >= 0], edges[edges >= 0]
+        parents, edges = np.hstack(chains)
+
+        children, positions = remainders[parents], positions[parents]
+        stays = edges == self.edges[children["sample"], positions]
+        children["log_prefix"] += lattice.log_probability[edges]
+        children["position"] = positions + stays * lattice.length[edges]
+        children["edge"] = np.where(stays, -1, edges)
+        return children, parents
+
+    def _perturbed(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The nodes that hold any path, a mask of them, and their log masses with fresh noise."""
+        beyond = self.log_probs[nodes["sample"], nodes["text"]] - nodes["log_prefix"]
+        share = np.where(nodes["edge"] < 0, -np.expm1(np.minimum(beyond, 0)), 1)
+        nodes, exists = nodes[share > 0], share > 0
+        choice = np.where(nodes["edge"] < 0, 0, self.lattice.length[nodes["edge"]])
+        at_position = _mixed(self._keys(nodes) + nodes["position"].astype(np.uint64))
+        noise = _gumbel(_mixed(at_position + choice.astype(np.uint64)))
+        return nodes, exists, nodes["log_prefix"] + np.log(share[exists]) + noise
+
+    def _keys(self, nodes: np.ndarray) -> np.ndarray:
+        """Adding a position to its key gives a counter that does not depend on the other texts."""
+        of_sample = _mixed(_mixed(self.seeds[nodes["text"]]) + nodes["sample"].astype(np.uint64))
+        return of_sample - self.lattice.offsets[nodes["text"]].view(np.uint64)
+
+
+def _leaders(groups: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """The place of the best score in each group, in the order of the groups."""
+    order = np.lexsort((-scores, groups))
+    return order[np.diff(groups[order], prepend=-1) > 0]
 
 
 def _descend(
@@ -152,25 +209,6 @@ def _descend(
         positions, nodes, keys, edges = (a.take(going) for a in (positions, nodes, keys, edges))
 
 
-def _passed_over(lattice: Lattice, forks: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The other children at each step of a path, with noise cut off at their parent's priority."""
-    parents, edges = np.arange(len(forks)), lattice.longest[lattice.node_at(forks["position"])]
-    found = [np.empty((2, 0), np.intp)]
-    while len(parents):
-        found.append(np.array([parents, edges])[:, edges != forks["edge"][parents]])
-        edges = lattice.shorter[edges]
-        parents, edges = parents[edges >= 0], edges[edges >= 0]
-    parents, edges = np.hstack(found)
-
-    children = forks[parents]
-    children["edge"] = edges
-    children["log_mass"] += lattice.log_probability[edges]
-    at_step = _mixed(keys[parents] + children["position"].astype(np.uint64))
-    noise = _gumbel(_mixed(at_step + lattice.length[edges].astype(np.uint64)))
-    children["priority"] = -np.logaddexp(-children["priority"], -children["log_mass"] - noise)
-    return children
-
-
 def _mixed(counters: np.ndarray) -> np.ndarray:
     """The output of the SplitMix64 generator at these steps."""
     state = (counters + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)

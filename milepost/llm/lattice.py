@@ -170,7 +170,7 @@ class Lattice:
         log_probability = log_weight + onward.take(target) - onward.take(origin)
         self.probability = np.exp(log_probability)
         # Sums of multiples of 2**-28 are exact, whatever other texts share the lattice.
-        self.log_probability = np.minimum(np.rint(log_probability * 2**28) / 2**28, 0)
+        self.log_probability = np.minimum(np.floor(log_probability * 2**28) / 2**28, 0)
 
 
 def _trie(pieces: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
