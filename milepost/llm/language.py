@@ -41,8 +41,8 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
     packs one to three code points. Ranks start at 0, and ties go to the shorter gram and then by
     code points. All rows count, repeated ones too, except those without a language or a letter.
     """
-    labelled = docs.where(F.isnotnull("lang"))
-    counts = partial_counts(labelled, F.col("lang"), whole_text(), Tokenizer(_gram_lists, "long"))
+    labelled, label = docs.where(F.isnotnull("lang")), F.col("lang").cast("string")
+    counts = partial_counts(labelled, label, whole_text(), Tokenizer(_gram_lists, "long"))
     best = counts.toDF("lang", "gram", "n").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     # A language's n-grams are ranked in parts first, so that they never all meet in one task.
     for group in (["lang", F.pmod(F.hash("gram"), _RANKING_PARTS)], ["lang"]):

@@ -144,16 +144,17 @@ def _row_key() -> Column:
     return row_key("text", "lang", "source")
 
 
-def _stratum(*values: Column) -> Column:
+def _stratum(*columns: str) -> Column:
     """Names the corpus, a language, or a language and source."""
-    return F.to_json(F.array(*values).cast("array<string>"))
+    values = F.array(*(F.col(name).cast("string") for name in columns))
+    return F.to_json(values.cast("array<string>"))
 
 
 def _judged(docs: DataFrame, confidence: float, min_stratum_docs: int) -> DataFrame:
     counted = docs.select(
         _row_key().alias("id"),
-        _stratum(F.col("lang"), F.col("source")).alias("group"),
-        _stratum(F.col("lang")).alias("language"),
+        _stratum("lang", "source").alias("group"),
+        _stratum("lang").alias("language"),
         F.inline(F.array(text_counts(whole_text()))),
     )
     failed = (F.col("n_words") < MIN_WORDS) | (

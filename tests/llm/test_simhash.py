@@ -6,7 +6,6 @@ from itertools import product
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from milepost.llm import components, hamming, joins, pigeonhole, queries, simhash
 from milepost.llm.corpus import documents
