@@ -64,12 +64,16 @@ def key_filter(rows: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], Dat
     """A function that cuts large tables down to the keys that occur in ``rows``.
 
     The rows are measured at once. The range of each key column reaches a table's scan, which can
-    then skip files. If the rows are few, their keys are broadcast and the table is filtered where
-    it lies; otherwise both sides are shuffled.
+    then skip files. If the keys are few, they are broadcast and the table is filtered where it
+    lies; otherwise both sides are shuffled.
     """
     keys = rows.select(*key)
     n_rows, *ranges = keys.agg(F.count("*"), *(F.array(F.min(k), F.max(k)) for k in key)).first()
-    keys = F.broadcast(keys) if n_rows <= MAX_BROADCAST_ROWS else keys.distinct()
+    if n_rows > MAX_BROADCAST_ROWS:
+        keys = keys.distinct()
+        n_rows = keys.count()
+    if n_rows <= MAX_BROADCAST_ROWS:
+        keys = F.broadcast(keys)
 
     def cut_down(table: DataFrame) -> DataFrame:
         for name, (low, high) in zip(key, ranges):

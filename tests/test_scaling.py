@@ -174,7 +174,8 @@ def test_keys_are_broadcast_only_up_to_the_limit(
 ):
     configure(NO_BROADCAST)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
-    found = joins.matching(spark.range(100), spark.range(95, 105), ["id"])
+    each_twice = spark.range(95, 105).union(spark.range(95, 105))
+    found = joins.matching(spark.range(100), each_twice, ["id"])
     assert ("Broadcast" in plan_of(found)) == broadcasts
     assert values(found, "id") == [95, 96, 97, 98, 99]
 
