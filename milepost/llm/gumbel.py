@@ -16,9 +16,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from milepost.llm.batches import ranges
+from milepost.llm.batches import offsets_of, ranges
 from milepost.llm.lattice import Lattice
 
+_FORKS_AT_ONCE = 8
+
 # A node shares the path of an earlier sample up to a position, and leaves it there by an edge. A
 # remainder has the edge -1, and stands for leaving that path anywhere from the position on.
 _NODE = np.dtype(
@@ -133,30 +135,37 @@ class _FoundPaths:
         return taken, passed_over
 
     def _children(self, remainders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The other edges at each remainder's next fork, and what remains beyond that."""
-        lattice, width = self.lattice, self.edges.shape[1]
-        places = remainders["sample"] * width + remainders["position"]
-        positions = self.forks[np.searchsorted(self.forks, places)] % width
-        parents, edges = np.arange(len(remainders)), lattice.longest[lattice.node_at(positions)]
-        chains = []
-        while len(parents):
-            chains.append(np.array([parents, edges]))
+        """The other edges at each remainder's next few forks, and what remains beyond those."""
+        lattice, row = self.lattice, remainders["sample"] * self.edges.shape[1]
+        first = np.searchsorted(self.forks, row + remainders["position"])
+        last = np.searchsorted(self.forks, row + lattice.offsets[remainders["text"] + 1])
+        counts = np.minimum(last - first, _FORKS_AT_ONCE)
+        places, owner = self.forks[ranges(first, counts)], np.repeat(np.arange(len(row)), counts)
+        positions, own_edges = places - row[owner], self.edges.take(places)
+        walked = np.concatenate([[0], np.cumsum(lattice.log_probability[own_edges])])
+        bounds = offsets_of(counts)
+
+        forks, edges = np.arange(len(places)), lattice.longest[lattice.node_at(positions)]
+        others = []
+        while len(forks):
+            others.append(np.array([forks, edges])[:, edges != own_edges[forks]])
             edges = lattice.shorter[edges]
-            parents, edges = parents[edges >= 0], edges[edges >= 0]
-        parents, edges = np.hstack(chains)
-
-        children, positions = remainders[parents], positions[parents]
-        stays = edges == self.edges[children["sample"], positions]
-        children["log_prefix"] += lattice.log_probability[edges]
-        children["position"] = positions + stays * lattice.length[edges]
-        children["edge"] = np.where(stays, -1, edges)
+            forks, edges = forks[edges >= 0], edges[edges >= 0]
+        forks, edges = np.hstack(others)
+
+        parents = np.concatenate([owner[forks], np.arange(len(row))])
+        reached = np.append(walked[forks] + lattice.log_probability[edges], walked[bounds[1:]])
+        children = remainders.take(parents)
+        children["log_prefix"] += reached - walked[bounds[parents]]
+        children["position"] = np.concatenate([positions[forks], positions[bounds[1:] - 1] + 1])
+        children["edge"][: len(edges)] = edges
         return children, parents
 
     def _perturbed(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The nodes that hold any path, a mask of them, and their log masses with fresh noise."""
         beyond = self.log_probs[nodes["sample"], nodes["text"]] - nodes["log_prefix"]
         share = np.where(nodes["edge"] < 0, -np.expm1(np.minimum(beyond, 0)), 1)
-        nodes, exists = nodes[share > 0], share > 0
+        nodes, exists = nodes.compress(share > 0), share > 0
         choice = np.where(nodes["edge"] < 0, 0, self.lattice.length[nodes["edge"]])
         at_position = _mixed(self._keys(nodes) + nodes["position"].astype(np.uint64))
         noise = _gumbel(_mixed(at_position + choice.astype(np.uint64)))
@@ -190,15 +199,18 @@ def _descend(
     nodes = np.concatenate([lattice.node_at(resumes), lattice.unit_nodes[units]])
     keys = np.concatenate([keys, np.repeat(keys, counts)])
 
+    def probability(edges: np.ndarray) -> np.ndarray:
+        return np.exp(lattice.log_probability.take(edges))
+
     edges = lattice.longest.take(nodes)
     while len(edges):
-        left = _uniform(_mixed(keys + positions.view(np.uint64))) - lattice.probability.take(edges)
+        left = _uniform(_mixed(keys + positions.view(np.uint64))) - probability(edges)
         undecided = np.flatnonzero(left > 0)
         while len(undecided):
             shorter = lattice.shorter.take(edges.take(undecided))
             undecided, shorter = undecided[shorter >= 0], shorter[shorter >= 0]
             edges[undecided] = shorter
-            left[undecided] = rest = left.take(undecided) - lattice.probability.take(shorter)
+            left[undecided] = rest = left.take(undecided) - probability(shorter)
             undecided = undecided[rest > 0]
         path[positions] = edges
 

@@ -1,6 +1,7 @@
 """The lattice of all ways to spell texts with the pieces of a SentencePiece model."""
 
 from collections import defaultdict
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -8,10 +9,12 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 
-from milepost.llm.batches import as_binaries, flat_bytes
+from milepost.llm.batches import as_binaries, flat_bytes, runs
 
 # No UTF-8 text holds this byte, so no piece matches across it.
 _STOP = 0xFF
+# Blocks of this size are built within the processor's cache.
+_NODES_AT_ONCE = 50_000
 _PROBE = " Aﬁ  b\t"
 
 
@@ -84,7 +87,7 @@ class Vocabulary(NamedTuple):
         return as_binaries(np.delete(data, spaces), offsets - np.searchsorted(spaces, offsets))
 
 
-class Lattice:
+class Lattice(NamedTuple):
     """All segmentations of some texts, with the exact probability of every step.
 
     The texts lie end to end, each behind its leading space; ``offsets`` are their bounds. They are
@@ -92,85 +95,113 @@ class Lattice:
     begins at each of ``unit_starts``, in the node ``unit_nodes``, and each byte is one node on.
 
     The edges of a node form a chain from ``longest[node]`` through ``shorter[edge]`` to -1. An edge
-    has a ``piece``, a ``length`` in bytes, and the ``probability`` that a path through its node
-    takes it, if paths are weighted by the product of their pieces' weights to the power ``alpha``.
+    has a ``piece``, a ``length`` in bytes, and the ``log_probability`` that a path through its node
+    takes it. That is a multiple of 2**-28, so that its sums do not depend on what else is summed.
     """
 
-    def __init__(self, vocabulary: Vocabulary, texts: pa.Array, alpha: float):
+    offsets: np.ndarray
+    unit_starts: np.ndarray
+    unit_nodes: np.ndarray
+    longest: np.ndarray
+    shorter: np.ndarray
+    piece: np.ndarray
+    length: np.ndarray
+    log_probability: np.ndarray
+
+    @classmethod
+    def of(cls, vocabulary: Vocabulary, texts: pa.Array, alpha: float) -> "Lattice":
+        """Weight each path by the product of its pieces' weights, to the power ``alpha``."""
         data, offsets = flat_bytes(texts)
         firsts = offsets[:-1][np.diff(offsets) > 0]
         data = np.insert(data, firsts, ord(" "))
-        self.offsets = offsets + np.searchsorted(firsts, offsets)
+        offsets = offsets + np.searchsorted(firsts, offsets)
 
         is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~vocabulary.adjacent.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        is_cut[self.offsets] = True
+        is_cut[1:-1] = ~vocabulary.adjacent[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         units = as_binaries(data, cuts).dictionary_encode()
         distinct, bounds = flat_bytes(units.dictionary)
-        distinct = np.insert(distinct, bounds[1:], _STOP)
-        bounds = bounds + np.arange(len(bounds))
-        self.unit_starts, self.unit_nodes = cuts[:-1], bounds[units.indices.to_numpy()]
-
-        origin = self._add_edges(vocabulary, distinct)
-        to_end = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(distinct))
-        self._weigh(origin, to_end, alpha * vocabulary.log_weights.take(self.piece))
+        distinct, bounds = np.insert(distinct, bounds[1:], _STOP), bounds + np.arange(len(bounds))
+
+        blocks, n_edges = [], 0
+        for run in list(runs(np.diff(bounds), _NODES_AT_ONCE)) or [slice(0, 0)]:
+            block = distinct[bounds[run.start] : bounds[run.stop]]
+            longest, shorter, origin, piece, length = _edges(vocabulary, block, n_edges)
+            steps = _log_probabilities(block, origin, length, alpha * vocabulary.log_weights[piece])
+            blocks.append((longest, shorter, piece, length, steps))
+            n_edges += len(piece)
+        unit_nodes = bounds[units.indices.to_numpy()]
+        return cls(offsets, cuts[:-1], unit_nodes, *map(np.concatenate, zip(*blocks)))
+
+    def part(self, texts: slice) -> "Lattice":
+        """The lattice of a run of these texts, which shares all nodes and edges."""
+        offsets = self.offsets[texts.start : texts.stop + 1]
+        units = slice(*np.searchsorted(self.unit_starts, offsets[[0, -1]]))
+        return self._replace(
+            offsets=offsets - offsets[0],
+            unit_starts=self.unit_starts[units] - offsets[0],
+            unit_nodes=self.unit_nodes[units],
+        )
 
     def node_at(self, positions: np.ndarray) -> np.ndarray:
         """The nodes of some positions in the texts."""
         unit = np.searchsorted(self.unit_starts, positions, "right") - 1
         return self.unit_nodes[unit] + positions - self.unit_starts[unit]
 
-    def _add_edges(self, vocabulary: Vocabulary, data: np.ndarray) -> np.ndarray:
-        """Chain up the matches of all pieces, and return the node that each edge leaves."""
-        inside_character = data & 0xC0 == 0x80
-        has_piece = data == _STOP
-        matches = []
-        starts = np.flatnonzero(~inside_character & ~has_piece)
-        state, length = np.zeros(len(starts), np.intp), 0
-        while len(starts):
-            slots = vocabulary.base.take(state) + data[length:].take(starts)
-            alive = np.flatnonzero(vocabulary.parent.take(slots) == state)
-            starts, state, length = starts.take(alive), slots.take(alive), length + 1
-            pieces = vocabulary.piece.take(state)
-            found = np.flatnonzero(pieces >= 0)
-            matches.append((starts.take(found), pieces.take(found), length))
-            has_piece[matches[-1][0]] = True
-
-        # Where no piece begins, a character is spelled byte by byte.
-        bare = np.flatnonzero(~has_piece)
-        matches.append((bare, vocabulary.byte_pieces[data[bare]], 1))
-
-        self.longest = np.full(len(data), -1)
-        shorter, n_edges = [], 0
-        for nodes, _, _ in matches:
-            shorter.append(self.longest.take(nodes))
-            self.longest[nodes] = np.arange(n_edges, n_edges + len(nodes))
-            n_edges += len(nodes)
-        origins, pieces, lengths = zip(*matches)
-        self.shorter, self.piece = np.concatenate(shorter), np.concatenate(pieces)
-        self.length = np.repeat(np.array(lengths, np.int16), list(map(len, origins)))
-        return np.concatenate(origins)
-
-    def _weigh(self, origin: np.ndarray, to_end: np.ndarray, log_weight: np.ndarray) -> None:
-        """Sum the weight of all paths onward from each node, working back from the units' ends."""
-        onward, peak, mass = np.zeros((3, len(to_end)))
-        peak[:] = -np.inf
-        target = origin + self.length
-        distance = to_end.astype(np.min_scalar_type(to_end.max(initial=0))).take(origin)
-        order = np.argsort(distance, kind="stable")
-        for edges in np.split(order, np.cumsum(np.bincount(distance))):
-            nodes = origin.take(edges)
-            through = log_weight.take(edges) + onward.take(target.take(edges))
-            np.maximum.at(peak, nodes, through)
-            top = peak.take(nodes)
-            np.add.at(mass, nodes, np.exp(through - top))
-            onward[nodes] = top + np.log(mass.take(nodes))
-
-        log_probability = log_weight + onward.take(target) - onward.take(origin)
-        self.probability = np.exp(log_probability)
-        # Sums of multiples of 2**-28 are exact, whatever other texts share the lattice.
-        self.log_probability = np.minimum(np.floor(log_probability * 2**28) / 2**28, 0)
+
+def _edges(vocabulary: Vocabulary, units: np.ndarray, first_edge: int) -> tuple[np.ndarray, ...]:
+    """Chain up all pieces in some units: ``longest, shorter, origin, piece, length``."""
+    inside_character = units & 0xC0 == 0x80
+    has_piece = units == _STOP
+    matches = []
+    starts = np.flatnonzero(~inside_character & ~has_piece)
+    state, length = np.zeros(len(starts), np.intp), 0
+    while len(starts):
+        slots = vocabulary.base.take(state) + units[length:].take(starts)
+        alive = np.flatnonzero(vocabulary.parent.take(slots) == state)
+        starts, state, length = starts.take(alive), slots.take(alive), length + 1
+        pieces = vocabulary.piece.take(state)
+        found = np.flatnonzero(pieces >= 0)
+        matches.append((starts.take(found), pieces.take(found), length))
+        has_piece[matches[-1][0]] = True
+
+    # Where no piece begins, a character is spelled byte by byte.
+    bare = np.flatnonzero(~has_piece)
+    matches.append((bare, vocabulary.byte_pieces[units[bare]], 1))
+
+    longest, shorter = np.full(len(units), -1, np.int32), []
+    for nodes, _, _ in matches:
+        shorter.append(longest.take(nodes))
+        longest[nodes] = np.arange(first_edge, first_edge + len(nodes), dtype=np.int32)
+        first_edge += len(nodes)
+    origins, pieces, lengths = zip(*matches)
+    lengths = np.repeat(np.array(lengths, np.int16), list(map(len, origins)))
+    return longest, *map(np.concatenate, (shorter, origins, pieces)), lengths
+
+
+def _log_probabilities(
+    units: np.ndarray, origin: np.ndarray, length: np.ndarray, log_weight: np.ndarray
+) -> np.ndarray:
+    """Each edge's share of the paths onward from its node, summed back from the units' ends."""
+    ends = np.flatnonzero(units == _STOP)
+    to_end = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(len(units))
+    distance = to_end.astype(np.min_scalar_type(to_end.max(initial=0))).take(origin)
+    order, target = np.argsort(distance, kind="stable"), origin + length
+
+    onward, peak, mass = np.zeros((3, len(units)))
+    peak[:] = -np.inf
+    for first, last in pairwise(np.cumsum(np.bincount(distance))):
+        edges = order[first:last]
+        nodes = origin.take(edges)
+        through = log_weight.take(edges) + onward.take(target.take(edges))
+        np.maximum.at(peak, nodes, through)
+        top = peak.take(nodes)
+        np.add.at(mass, nodes, np.exp(through - top))
+        onward[nodes] = top + np.log(mass.take(nodes))
+
+    log_probability = log_weight + onward.take(target) - onward.take(origin)
+    return np.floor(log_probability * 2**28) / 2**28
 
 
 def _trie(pieces: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

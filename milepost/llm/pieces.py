@@ -23,7 +23,10 @@ _SAMPLE_COLUMNS = (
     "sample_no int, piece_ids array<int>, n_pieces int, log_prob double, "
     "perturbed_log_prob double, log_inclusion double, round_trips boolean"
 )
-_LATTICE_BYTES = 1 << 20
+# A larger lattice shares more words but takes some 30 bytes of memory for each byte of text. A
+# search is quickest on a small part of it.
+_LATTICE_BYTES = 2 << 20
+_SEARCH_BYTES = 1 << 19
 _IDS_AT_ONCE = 1 << 20
 
 
@@ -61,7 +64,10 @@ def sample_encodings(
         vocabulary = Vocabulary(*shared.value)
         for batch in batches:
             for run in text_runs(batch["text"], _LATTICE_BYTES):
-                yield _sampled(batch[run], vocabulary, n_samples, alpha)
+                lattice = Lattice.of(vocabulary, batch["text"][run], alpha)
+                for part in text_runs(batch["text"][run], _SEARCH_BYTES):
+                    yield _sampled(batch[run][part], lattice.part(part), vocabulary, n_samples)
+                del lattice
 
     keyed = docs.select(
         "doc_id", whole_text().alias("text"), F.xxhash64(F.lit(seed), row_key("text")).alias("seed")
@@ -94,10 +100,9 @@ def _shared_vocabulary(frame: DataFrame, model_path: str | Path | None) -> Broad
 
 
 def _sampled(
-    docs: pa.RecordBatch, vocabulary: Vocabulary, n_samples: int, alpha: float
+    docs: pa.RecordBatch, lattice: Lattice, vocabulary: Vocabulary, n_samples: int
 ) -> pa.RecordBatch:
     texts = docs["text"].cast(pa.large_binary())
-    lattice = Lattice(vocabulary, texts, alpha)
     samples = list(search(lattice, docs["seed"].to_numpy(), n_samples))
     threshold = np.empty(len(texts))
     for sample in samples:

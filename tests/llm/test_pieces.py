@@ -80,7 +80,7 @@ def test_asking_for_more_samples_than_exist_lists_every_segmentation(spark, mode
 def test_draws_are_without_replacement_and_inclusion_weights_are_unbiased(model, vocabulary):
     n, text, alpha = 60_000, "to be", 0.1
     exact = all_segmentations(model, vocabulary, text, alpha)
-    lattice = Lattice(vocabulary, pa.array([text] * n), alpha)
+    lattice = Lattice.of(vocabulary, pa.array([text] * n), alpha)
     first, second = gumbel.search(lattice, np.arange(n), 2)
 
     pairs = Counter(zip(paths_of(first), paths_of(second)))
@@ -98,6 +98,24 @@ def test_draws_are_without_replacement_and_inclusion_weights_are_unbiased(model,
         assert abs(estimated[path] - probability) < 4 * math.sqrt(probability / n)
 
 
+def test_later_samples_may_leave_the_first_anywhere_along_a_text(model, vocabulary):
+    n, text = 6000, " ".join("abcdefghijklmnopqrst")
+    # Each word has two spellings, and nearly every first sample takes the shorter throughout.
+    odds = []
+    for word in text.split():
+        unlikely, likely = sorted(all_segmentations(model, vocabulary, word, 0.8).values())
+        odds.append(unlikely / likely)
+    shares = np.array(odds) / sum(odds)
+    after_another = shares * ((shares / (1 - shares)).sum() - shares / (1 - shares))
+
+    _, *later = gumbel.search(Lattice.of(vocabulary, pa.array([text] * n), 0.8), np.arange(n), 3)
+    for sample, expected in zip(later, (shares, after_another), strict=True):
+        space = model.piece_to_id("▁")
+        split_at = [path.index(space) for path in paths_of(sample) if space in path]
+        found = np.bincount(split_at, minlength=len(shares))
+        assert (abs(found - n * expected) < 4 * np.sqrt(n * expected)).all()
+
+
 def test_draws_depend_on_the_row_key_and_not_on_batches(spark, configure):
     docs = corpus(spark, numbered([prose(1, 100)] * 3 + [prose(n, 30 * n) for n in range(9)]))
     together = values(pieces.sample_encodings(docs.coalesce(1)))
