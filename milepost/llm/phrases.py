@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.arrays import bind
+from milepost.llm.batches import as_lists, offsets_of
 from milepost.llm.corpus import whole_text
 
 SIGNATURE_SIZE = 128
@@ -31,12 +32,20 @@ def signature(text: Column | str, size: int = SIGNATURE_SIZE) -> Column:
 
     A text with fewer phrases keeps them all. A null or empty text has an empty signature.
     """
+    return signatures(text, size=size)[0]
 
-    @F.arrow_udf("array<int>")
-    def smallest_phrase_hashes(texts: pa.Array) -> pa.Array:
-        return pa.array([_signature(text.as_py(), size) for text in texts], pa.list_(pa.int32()))
 
-    return smallest_phrase_hashes(whole_text(text))
+def signatures(*texts: Column | str, size: int = SIGNATURE_SIZE) -> Column:
+    """An array of the ``signature`` of each text. Equal texts in a batch are parsed once."""
+
+    @F.arrow_udf("array<array<int>>")
+    def smallest_phrase_hashes(rows: pa.Array) -> pa.Array:
+        coded = rows.flatten().dictionary_encode()
+        distinct = [_signature(text.as_py(), size) for text in coded.dictionary]
+        each = pa.array(distinct, pa.list_(pa.int32())).take(coded.indices)
+        return as_lists(each, offsets_of(rows.value_lengths().to_numpy()))
+
+    return smallest_phrase_hashes(F.array(*map(whole_text, texts)))
 
 
 def likeness(left: Column, right: Column, size: int = SIGNATURE_SIZE) -> Column:
