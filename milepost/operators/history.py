@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.operators.joins import lookup, matching
-from milepost.operators.skew import NONE_HOT, HotKeys
+from milepost.operators.joins import fetch
 from milepost.rules import WEEK_DAYS
 from milepost.schema import HISTORY_KEY, OLDEST_DAY, RUN_DAY
 
@@ -26,16 +25,10 @@ def clustered(totals: DataFrame) -> DataFrame:
     return totals.repartitionByRange("day_no", "vid").sortWithinPartitions("day_no", "vid")
 
 
-def answer_expenditures(
-    requests: DataFrame, totals: DataFrame, hot: HotKeys = NONE_HOT
-) -> DataFrame:
-    """Give each request the daily total that it asks for, or 0 if there is none.
-
-    The history is far larger than the requests, so it is first cut down to the keys they name.
-    """
-    asked_for = matching(totals, requests, HISTORY_KEY)
-    paid = asked_for.select(*HISTORY_KEY, F.col("total_toll").alias("expenditure"))
-    answered = lookup(requests, paid, HISTORY_KEY, is_hot=hot.is_hot_vehicle())
+def answer_expenditures(requests: DataFrame, totals: DataFrame) -> DataFrame:
+    """Give each request the one of the :func:`daily_totals` that it asks for, or else 0."""
+    paid = totals.select(*HISTORY_KEY, F.col("total_toll").alias("expenditure"))
+    answered = fetch(requests, paid, HISTORY_KEY)
     return answered.fillna({"expenditure": 0}).select(*requests.columns, "expenditure")
 
 

@@ -1,10 +1,12 @@
 """Joins that stay cheap when one key holds much of the data, or one side is much smaller."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.operators.skew import is_hot_key
+
 MAX_BROADCAST_ROWS = 500_000
 SALTS = 256
 
@@ -55,29 +57,38 @@ def within(
     return lookup(rows, cells.hint("merge"), key, "inner", is_hot)
 
 
-def matching(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The part of a large ``table`` whose key occurs in ``rows``; see :func:`key_filter`."""
-    return key_filter(rows, key)(table)
+def fetch(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Left join of ``rows`` to a far larger ``table`` that has one row for each integer ``key``.
+
+    The table is first cut down to the keys that the rows name. If those are few, what is left is
+    broadcast and neither side is shuffled. Otherwise the keys that many rows share are salted.
+    """
+    asked_for = KeyFilter(rows, key)
+    if asked_for.is_small:
+        return rows.join(F.broadcast(asked_for(table)), list(key), "left")
+    return lookup(rows, asked_for(table), key, is_hot=is_hot_key(rows, key))
 
 
-def key_filter(rows: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+class KeyFilter:
     """A function that cuts large tables down to the keys that occur in ``rows``.
 
     The rows are measured at once. The range of each key column reaches a table's scan, which can
-    then skip files. If the keys are few, they are broadcast and the table is filtered where it
-    lies; otherwise both sides are shuffled.
+    then skip files. If the set of keys ``is_small``, it is broadcast and the table is filtered
+    where it lies; otherwise both sides are shuffled.
     """
-    keys = rows.select(*key)
-    n_rows, *ranges = keys.agg(F.count("*"), *(F.array(F.min(k), F.max(k)) for k in key)).first()
-    if n_rows > MAX_BROADCAST_ROWS:
-        keys = keys.distinct()
-        n_rows = keys.count()
-    if n_rows <= MAX_BROADCAST_ROWS:
-        keys = F.broadcast(keys)
-
-    def cut_down(table: DataFrame) -> DataFrame:
-        for name, (low, high) in zip(key, ranges):
-            table = table.where(F.col(name).between(F.lit(low), F.lit(high)))
-        return table.join(keys, list(key), "left_semi")
 
-    return cut_down
+    def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
+        keys = rows.select(*key)
+        bounds = (F.array(F.min(name), F.max(name)) for name in key)
+        n_rows, *ranges = keys.agg(F.count("*"), *bounds).first()
+        if n_rows > MAX_BROADCAST_ROWS:
+            keys = keys.distinct()
+            n_rows = keys.count()
+        self.is_small = n_rows <= MAX_BROADCAST_ROWS
+        self._keys = F.broadcast(keys) if self.is_small else keys
+        self._ranges = dict(zip(key, ranges))
+
+    def __call__(self, table: DataFrame) -> DataFrame:
+        for name, (low, high) in self._ranges.items():
+            table = table.where(F.col(name).between(F.lit(low), F.lit(high)))
+        return table.join(self._keys, list(self._ranges), "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from milepost.functions import clock
 from milepost.operators import billing
 from milepost.operators.joins import lookup
-from milepost.operators.skew import NONE_HOT, HotKeys
+from milepost.operators.skew import NONE_HOT, HotKeys, is_hot_key
 from milepost.rules import HOUR_S, MINUTE_S
 from milepost.schema import ASCENDING, DESCENDING, FIRST_SEG, LAST_SEG, ROAD, SEGMENT
 from milepost.session import ship_with_tasks
@@ -101,7 +101,8 @@ def replay_routes(
     outcomes = journeys.cogroup(conditions).applyInPandas(
         _travel, "time_s int, xway long, s_init int, s_end int, travel_s long, route_toll long"
     )
-    return lookup(requests, outcomes, _JOURNEY).select(*requests.columns, "travel_s", "route_toll")
+    answered = lookup(requests, outcomes, _JOURNEY, is_hot=is_hot_key(requests, _JOURNEY))
+    return answered.select(*requests.columns, "travel_s", "route_toll")
 
 
 def _travel(journeys: pd.DataFrame, conditions: pd.DataFrame) -> pd.DataFrame:

@@ -1,4 +1,4 @@
-"""Find the vehicle ids and segments that hold too many rows for one task."""
+"""Find the vehicle ids, segments and other keys that hold too many rows for one task."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -11,6 +11,7 @@ from milepost.schema import SEGMENT
 HOT_VEHICLE_ROWS = 50_000
 # A segment's rows already divide among its minutes, so it takes more of them to be hot.
 HOT_SEGMENT_ROWS = 1_000_000
+HOT_KEY_ROWS = 50_000
 
 # Any key beyond the hottest ten thousand holds under a ten-thousandth of the rows.
 _MAX_KEYS = 10_000
@@ -64,3 +65,23 @@ class HotKeys(NamedTuple):
 
 
 NONE_HOT = HotKeys()
+
+
+def is_hot_key(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """The condition on integer ``key`` columns for being very frequent in ``rows``, or None.
+
+    Like :class:`HotKeys`, it comes from one light job and only chooses between exact plans.
+    """
+    digest = f"xxhash64({', '.join(f'bigint({name})' for name in key)})"
+    hottest = (
+        rows.selectExpr(f"{digest} AS digest")
+        .sample(_PROBE_SHARE, seed=0)
+        .groupBy("digest")
+        .count()
+        .where(F.col("count") > HOT_KEY_ROWS * _PROBE_SHARE)
+        .orderBy(F.desc("count"))
+        .limit(_MAX_KEYS)
+        .collect()
+    )
+    digests = ", ".join(str(row.digest) for row in hottest)
+    return F.expr(f"{digest} IN ({digests})") if hottest else None

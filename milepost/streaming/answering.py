@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from milepost import schema
 from milepost.jobs import answering
 from milepost.operators import accidents, answers, billing, feed, history, tolls
-from milepost.operators.joins import key_filter
+from milepost.operators.joins import KeyFilter
 from milepost.rules import STANDARD, Rules
 from milepost.sources import storage
 from milepost.sources.versions import KeyedTable, NumberedFolders
@@ -34,7 +34,7 @@ class LiveAccounts(KeyedTable):
 
     def before(self, batch: SettledBatch) -> DataFrame:
         """The accounts of the batch's vehicles as they stood before it."""
-        return self.read(before=batch.number, only=key_filter(batch.records, ["vid"]))
+        return self.read(before=batch.number, only=KeyFilter(batch.records, ["vid"]))
 
     def post(self, ledger: DataFrame, batch: SettledBatch) -> None:
         """Save the accounts that the batch's ledger changed."""

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from milepost import schema
 from milepost.functions import clock
 from milepost.operators import feed
-from milepost.operators.joins import key_filter
+from milepost.operators.joins import KeyFilter
 from milepost.rules import MINUTE_S
 from milepost.schema import SEGMENT_WINDOW
 from milepost.sources import storage
@@ -52,7 +52,7 @@ def start_counting(stream: DataFrame, outlet: Outlet) -> StreamingQuery:
 
     def handle(batch: DataFrame, number: int) -> bool:
         with storage.cached(combined(batch)) as added:
-            revised = table.read(before=number, only=key_filter(added, SEGMENT_WINDOW))
+            revised = table.read(before=number, only=KeyFilter(added, SEGMENT_WINDOW))
             return table.upsert(combined(revised.unionByName(added)), number)
 
     return outlet.for_each_batch(newcomers, handle, "update")

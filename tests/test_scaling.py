@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from milepost import schema
 from milepost.jobs import loading
-from milepost.operators import accidents, billing, feed, history, joins, ordering
-from milepost.operators.skew import HotKeys
+from milepost.operators import accidents, billing, feed, history, joins, ordering, routes
+from milepost.operators.skew import HotKeys, is_hot_key
 from milepost.plans import tolling, traffic
 from milepost.sources import tables
 from milepost.streaming.answering import LiveAccounts
@@ -93,7 +93,8 @@ def test_a_history_lookup_pushes_its_days_and_vehicles_to_the_scan(
 ):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     asked = frame(spark, [(5, 3, 0, None), (9, 2, 1, None)], schema.HISTORY)
-    plan = plan_of(joins.matching(tables.toll_history(spark, rough_dir), asked, schema.HISTORY_KEY))
+    asked_for = joins.KeyFilter(asked, schema.HISTORY_KEY)
+    plan = plan_of(asked_for(tables.toll_history(spark, rough_dir)))
     assert "LessThanOrEqual(day_no,3)" in plan and "GreaterThanOrEqual(vid,5)" in plan
 
 
@@ -175,7 +176,7 @@ def test_keys_are_broadcast_only_up_to_the_limit(
     configure(NO_BROADCAST)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
     each_twice = spark.range(95, 105).union(spark.range(95, 105))
-    found = joins.matching(spark.range(100), each_twice, ["id"])
+    found = joins.KeyFilter(each_twice, ["id"])(spark.range(100))
     assert ("Broadcast" in plan_of(found)) == broadcasts
     assert values(found, "id") == [95, 96, 97, 98, 99]
 
@@ -191,6 +192,54 @@ def test_listed_cells_are_broadcast_by_their_count_not_their_estimate(
     assert values(found, "id") == [95, 96, 97, 98, 99]
 
 
+def test_a_key_is_hot_whatever_the_width_of_its_integers(spark):
+    rows = spark.range(300_000).selectExpr("int(if(id % 3 = 0, -7, id)) AS a", "2 AS b")
+    is_hot = is_hot_key(rows, ["a", "b"])
+    wider = spark.range(-100, 100).selectExpr("id AS a", "explode(array(1L, 2L)) AS b")
+    assert values(wider.where(is_hot)) == [(-7, 2)]
+    assert is_hot_key(wider, ["a", "b"]) is None
+
+
+@pytest.fixture
+def insistent_requests(spark):
+    """Expenditure requests of which nine in ten are the same, and totals for every other key."""
+    day = ("1 AS day_no", "0L AS xway")
+    rows = spark.range(200_000, numPartitions=32)
+    requests = rows.selectExpr("if(id % 10 = 0, id, 0) AS vid", *day)
+    return requests, spark.range(0, 400_000, 20).selectExpr("id AS vid", *day, "5L AS total_toll")
+
+
+def test_requests_for_few_keys_are_answered_without_a_shuffle(
+    insistent_requests, plan_of, configure
+):
+    configure(NO_BROADCAST)
+    answered = history.answer_expenditures(*insistent_requests)
+    assert "Exchange hash" not in plan_of(answered)
+    assert values(answered.groupBy("expenditure").count()) == [(0, 10_000), (5, 190_000)]
+
+
+def test_a_repeated_request_among_too_many_keys_to_broadcast_is_spread(
+    insistent_requests, configure, monkeypatch
+):
+    configure({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1000)
+    answered = history.answer_expenditures(*insistent_requests)
+    assert max(values(answered.groupBy(F.spark_partition_id()).count(), "count")) < 200_000 / 3
+    assert values(answered.groupBy("expenditure").count()) == [(0, 10_000), (5, 190_000)]
+
+
+def test_a_repeated_journey_is_spread(spark, empty_dir, configure):
+    configure({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"})
+    requests = spark.range(200_000, numPartitions=32).selectExpr(
+        "int(id DIV 199999) AS time_s", "id AS qid", "0L AS xway", "1 AS s_init", "3 AS s_end"
+    )
+    answered = routes.replay_routes(requests, tolling.segment_tolls(spark, empty_dir))
+    loads = answered.groupBy(F.spark_partition_id(), "travel_s").count()
+    travel_times, counts = zip(*values(loads, "travel_s", "count"))
+    assert set(travel_times) == {180} and sum(counts) == 200_000
+    assert max(counts) < 200_000 / 3
+
+
 def test_rankings_are_cut_before_their_shuffle(spark, rough_dir, plan_of):
     plan = plan_of(history.top_spenders(tables.toll_history(spark, rough_dir)))
     assert re.search(r"WindowGroupLimit.*Partial", plan)
