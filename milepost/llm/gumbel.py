@@ -20,6 +20,7 @@ from milepost.llm.batches import offsets_of, ranges
 from milepost.llm.lattice import Lattice
 
 _FORKS_AT_ONCE = 8
+_FEW_UNITS = 256
 
 # A node shares the path of an earlier sample up to a position, and leaves it there by an edge. A
 # remainder has the edge -1, and stands for leaving that path anywhere from the position on.
@@ -188,7 +189,8 @@ def _descend(
 ) -> None:
     """Follow the inheriting children to the texts' ends. A child inherits by its probability.
 
-    Choices in different units are independent, so all units advance at once.
+    Choices in different units are independent, so all units advance at once. The last few may be
+    very long; they draw a choice for every byte that is left, and then follow those choices.
     """
     unfinished = resumes < ends
     resumes, ends, keys = resumes[unfinished], ends[unfinished], keys[unfinished]
@@ -199,26 +201,45 @@ def _descend(
     nodes = np.concatenate([lattice.node_at(resumes), lattice.unit_nodes[units]])
     keys = np.concatenate([keys, np.repeat(keys, counts)])
 
+    while len(nodes) > _FEW_UNITS:
+        path[positions] = edges = _inheriting(lattice, nodes, keys + positions.view(np.uint64))
+        lengths = lattice.length.take(edges)
+        positions, nodes = positions + lengths, nodes + lengths
+        going = np.flatnonzero(lattice.longest.take(nodes) >= 0)
+        positions, nodes, keys = (a.take(going) for a in (positions, nodes, keys))
+
+    unit_bounds = np.append(lattice.unit_starts, lattice.offsets[-1])
+    left = unit_bounds[np.searchsorted(unit_bounds, positions, "right")] - positions
+    positions, nodes, keys = ranges(positions, left), ranges(nodes, left), np.repeat(keys, left)
+    edges = _inheriting(lattice, nodes, keys + positions.view(np.uint64))
+    reached = np.fromiter(_landings(lattice.length.take(edges)), np.intp)
+    path[positions.take(reached)] = edges.take(reached)
+
+
+def _inheriting(lattice: Lattice, nodes: np.ndarray, counters: np.ndarray) -> np.ndarray:
+    """One edge of each node, drawn by its probability."""
+
     def probability(edges: np.ndarray) -> np.ndarray:
         return np.exp(lattice.log_probability.take(edges))
 
     edges = lattice.longest.take(nodes)
-    while len(edges):
-        left = _uniform(_mixed(keys + positions.view(np.uint64))) - probability(edges)
-        undecided = np.flatnonzero(left > 0)
-        while len(undecided):
-            shorter = lattice.shorter.take(edges.take(undecided))
-            undecided, shorter = undecided[shorter >= 0], shorter[shorter >= 0]
-            edges[undecided] = shorter
-            left[undecided] = rest = left.take(undecided) - probability(shorter)
-            undecided = undecided[rest > 0]
-        path[positions] = edges
-
-        lengths = lattice.length.take(edges)
-        positions, nodes = positions + lengths, nodes + lengths
-        edges = lattice.longest.take(nodes)
-        going = np.flatnonzero(edges >= 0)
-        positions, nodes, keys, edges = (a.take(going) for a in (positions, nodes, keys, edges))
+    left = _uniform(_mixed(counters)) - probability(edges)
+    undecided = np.flatnonzero(left > 0)
+    while len(undecided):
+        shorter = lattice.shorter.take(edges.take(undecided))
+        undecided, shorter = undecided[shorter >= 0], shorter[shorter >= 0]
+        edges[undecided] = shorter
+        left[undecided] = rest = left.take(undecided) - probability(shorter)
+        undecided = undecided[rest > 0]
+    return edges
+
+
+def _landings(lengths: np.ndarray) -> Iterator[int]:
+    """The places that are reached from 0 by always going on by the length found there."""
+    place, steps = 0, memoryview(lengths)
+    while place < len(steps):
+        yield place
+        place += steps[place]
 
 
 def _mixed(counters: np.ndarray) -> np.ndarray:

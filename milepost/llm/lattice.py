@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from itertools import pairwise
+from math import exp, log1p
 from pathlib import Path
 from typing import NamedTuple
 
@@ -15,6 +16,8 @@ from milepost.llm.batches import as_binaries, flat_bytes, runs
 _STOP = 0xFF
 # Blocks of this size are built within the processor's cache.
 _NODES_AT_ONCE = 50_000
+# A block has too few units longer than this to gain from summing them side by side.
+_LONG_UNIT_BYTES = 2048
 _PROBE = " Aﬁ  b\t"
 
 
@@ -191,7 +194,8 @@ def _log_probabilities(
 
     onward, peak, mass = np.zeros((3, len(units)))
     peak[:] = -np.inf
-    for first, last in pairwise(np.cumsum(np.bincount(distance))):
+    bounds = np.cumsum(np.bincount(distance, minlength=1)[: _LONG_UNIT_BYTES + 1])
+    for first, last in pairwise(bounds):
         edges = order[first:last]
         nodes = origin.take(edges)
         through = log_weight.take(edges) + onward.take(target.take(edges))
@@ -199,11 +203,26 @@ def _log_probabilities(
         top = peak.take(nodes)
         np.add.at(mass, nodes, np.exp(through - top))
         onward[nodes] = top + np.log(mass.take(nodes))
+    far = order[bounds[-1] :]
+    _sum_edge_by_edge(onward, origin.take(far), target.take(far), log_weight.take(far))
 
     log_probability = log_weight + onward.take(target) - onward.take(origin)
     return np.floor(log_probability * 2**28) / 2**28
 
 
+def _sum_edge_by_edge(
+    onward: np.ndarray, origin: np.ndarray, target: np.ndarray, log_weight: np.ndarray
+) -> None:
+    """Fill in ``onward`` for the origins of edges that come after all edges from their targets."""
+    onward[origin] = -np.inf
+    sums = memoryview(onward)
+    for node, following, weight in zip(*map(memoryview, (origin, target, log_weight))):
+        high, low = weight + sums[following], sums[node]
+        if low > high:
+            high, low = low, high
+        sums[node] = high + log1p(exp(low - high))
+
+
 def _trie(pieces: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     children = defaultdict(set)
     for spelling in pieces:

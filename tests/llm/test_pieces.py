@@ -45,7 +45,7 @@ def paths_of(sample):
 
 
 def test_odd_and_very_long_texts_round_trip_in_distinct_samples(spark, model):
-    long_texts = [prose(1, 220_000, "fr"), "a" * 3000, " " * 500]
+    long_texts = [prose(1, 220_000, "fr"), "a" * 200_000, " " * 5000]
     rows = [*numbered(long_texts), *awkward_rows()]
     encoded = pieces.sample_encodings(corpus(spark, rows), n_samples=3)
     assert "Exchange" not in plan_of(encoded)
@@ -116,6 +116,22 @@ def test_later_samples_may_leave_the_first_anywhere_along_a_text(model, vocabula
         assert (abs(found - n * expected) < 4 * np.sqrt(n * expected)).all()
 
 
+@pytest.mark.parametrize(("long_unit_bytes", "few_units"), [(0, 10**6), (3, 10), (10**6, 0)])
+def test_the_ways_to_handle_long_and_short_units_agree(
+    vocabulary, monkeypatch, long_unit_bytes, few_units
+):
+    texts = pa.array([prose(1, 400, "fr"), "", "ab" * 1200, " " * 300, "é漢🙂" * 5])
+
+    def drawn():
+        samples = list(gumbel.search(Lattice.of(vocabulary, texts, 0.5), np.arange(len(texts)), 3))
+        return list(map(paths_of, samples)), np.concatenate([s.log_prob for s in samples])
+
+    paths, log_probs = drawn()
+    monkeypatch.setattr("milepost.llm.lattice._LONG_UNIT_BYTES", long_unit_bytes)
+    monkeypatch.setattr(gumbel, "_FEW_UNITS", few_units)
+    assert drawn() == (paths, pytest.approx(log_probs))
+
+
 def test_draws_depend_on_the_row_key_and_not_on_batches(spark, configure):
     docs = corpus(spark, numbered([prose(1, 100)] * 3 + [prose(n, 30 * n) for n in range(9)]))
     together = values(pieces.sample_encodings(docs.coalesce(1)))
