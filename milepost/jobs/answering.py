@@ -48,9 +48,9 @@ def answer(
         hot: Keys to spread over tasks. By default a light job looks for them in ``records``.
     """
     positions = feed.positions(records)
-    minutes = segments.occupied_minutes(positions) if minutes is None else minutes
-    zones = accidents.accident_zones(positions, rules) if zones is None else zones
     hot = HotKeys.of(records) if hot is None else hot
+    minutes = segments.occupied_minutes(positions, hot) if minutes is None else minutes
+    zones = accidents.accident_zones(positions, rules) if zones is None else zones
     kept = _ANSWERED_FROM_LEDGER + (() if accounts is None else billing.RUNNING_COLUMNS)
     with storage.cached(zones) as zones, priced(minutes, zones, rules, hot) as prices:
         lines = billing.ledger(records, rules, segment_tolls=prices, accounts=accounts, hot=hot)

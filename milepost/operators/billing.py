@@ -53,7 +53,7 @@ def ledger(
     if hot is None:
         hot = HotKeys.of(records)
     if segment_tolls is None:
-        segment_tolls = tolls.segment_tolls(positions, rules)
+        segment_tolls = tolls.segment_tolls(positions, rules, hot)
         if hot.vehicles:
             # Ordinary and hot ids are priced apart, and would each compute the prices.
             segment_tolls = storage.stage(segment_tolls, "segment-tolls")

@@ -11,7 +11,7 @@ from milepost.functions import clock
 from milepost.functions.packing import ordered_pair
 from milepost.operators import feed, ordering
 from milepost.operators.percentiles import histogram, percentile
-from milepost.operators.skew import HotKeys
+from milepost.operators.skew import HotKeys, spread
 from milepost.rules import MAX_DELAY_S, REPORT_INTERVAL_S
 from milepost.schema import ROAD, SEGMENT
 
@@ -60,7 +60,8 @@ def deduplicate_positions(positions: DataFrame) -> DataFrame:
     reading = (*SEGMENT, "lane", "speed")
     conflicting = reduce(or_, [F.min(name) != F.max(name) for name in reading])
     return (
-        positions.groupBy("vid", "time_s")
+        spread(positions, ["vid"])
+        .groupBy("vid", "time_s")
         .agg(
             F.min(F.struct("arrival_s", *reading)).alias("first"),
             F.count("*").alias("n_copies"),

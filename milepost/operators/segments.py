@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions import clock, tariff
+from milepost.operators.skew import NONE_HOT, HotKeys, spread
 from milepost.rules import MINUTE_S, VELOCITY_WINDOW_S
 from milepost.schema import SEGMENT
 
@@ -28,12 +29,12 @@ def vehicle_average_speed(positions: DataFrame) -> DataFrame:
     )
 
 
-def segment_statistics(positions: DataFrame) -> DataFrame:
+def segment_statistics(positions: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """``nov`` and ``lav`` together, for every window that has a velocity.
 
     ``nov`` is 0 where the segment was used in the last five minutes but not in the last one.
     """
-    return _statistics(positions, "avg(speed) {only}", F.lit(True))
+    return _statistics(positions, "avg(speed) {only}", F.lit(True), hot)
 
 
 def latest_average_velocity(positions: DataFrame) -> DataFrame:
@@ -41,9 +42,9 @@ def latest_average_velocity(positions: DataFrame) -> DataFrame:
     return segment_statistics(positions).drop("nov")
 
 
-def occupied_minutes(positions: DataFrame) -> DataFrame:
+def occupied_minutes(positions: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """``nov`` and ``lav`` of the segments and minutes that had at least one vehicle."""
-    return segment_statistics(positions).where(F.col("nov") > 0)
+    return segment_statistics(positions, hot).where(F.col("nov") > 0)
 
 
 def vehicle_minutes(positions: DataFrame) -> DataFrame:
@@ -62,13 +63,27 @@ def occupied_minutes_between(sums: DataFrame, first_end: int, last_end: int) ->
     return statistics.where((F.col("nov") > 0) & F.col("window_end").between(first_end, last_end))
 
 
-def _statistics(rows: DataFrame, mean_speed: str, is_wanted_block: Column) -> DataFrame:
+def _statistics(
+    rows: DataFrame,
+    mean_speed: str,
+    is_wanted_block: Column,
+    hot: HotKeys | None = None,
+    n_rows: int | None = None,
+) -> DataFrame:
     """``mean_speed`` is SQL for a vehicle's mean, with ``{only}`` where its filters go.
 
     The five windows that end within one five-minute block are aggregated side by side as
     columns. A row then takes part in at most two blocks instead of five windows, and only
     the per-segment results are turned back into rows.
+
+    One shuffle by segment serves both aggregations. Only hot segments are divided by vehicle.
     """
+    hot = HotKeys.of(rows) if hot is None else hot
+    if hot.segments:
+        rows = rows.withColumn("share", F.when(hot.is_hot_segment(), F.col("vid")))
+    part = (*SEGMENT, "share") if hot.segments else SEGMENT
+    rows = spread(rows, part, hot if hot.segments else NONE_HOT, n_rows)
+
     speeds, windows = [], []
     for minute, end in enumerate(range(MINUTE_S, VELOCITY_WINDOW_S + 1, MINUTE_S)):
         in_window = f"offset_s BETWEEN {end - VELOCITY_WINDOW_S} AND {end - 1}"
@@ -92,7 +107,7 @@ def _statistics(rows: DataFrame, mean_speed: str, is_wanted_block: Column) -> Da
         rows.withColumn("block", F.explode(blocks))
         .where(is_wanted_block)
         .withColumn("offset_s", F.col("time_s") - F.col("block"))
-        .groupBy("block", *SEGMENT, "vid")
+        .groupBy("block", *part, "vid")
         .agg(*speeds, F.zeroifnull(minutes_present).alias("minutes_present"))
         .groupBy("block", *SEGMENT)
         .agg(F.array(*windows).alias("windows"))

@@ -1,5 +1,6 @@
 """Find the vehicle ids, segments and other keys that hold too many rows for one task."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -12,6 +13,7 @@ HOT_VEHICLE_ROWS = 50_000
 # A segment's rows already divide among its minutes, so it takes more of them to be hot.
 HOT_SEGMENT_ROWS = 1_000_000
 HOT_KEY_ROWS = 50_000
+ROWS_PER_TASK = 500_000
 
 # Any key beyond the hottest ten thousand holds under a ten-thousandth of the rows.
 _MAX_KEYS = 10_000
@@ -67,6 +69,28 @@ class HotKeys(NamedTuple):
 NONE_HOT = HotKeys()
 
 
+def spread(
+    rows: DataFrame, key: Sequence[str], hot: HotKeys | None = None, n_rows: int | None = None
+) -> DataFrame:
+    """Shuffle positions by ``key`` into as many tasks as their number calls for.
+
+    Use it before grouping by ``key``, or by more columns, into nearly as many groups as rows. Spark
+    would otherwise first group each input split, and hold all of it in memory for little gain.
+
+    The rows of ``hot`` vehicles are salted, and then merged by the grouping's own shuffle. Light
+    jobs find ``hot`` and ``n_rows`` if they are not given. Neither affects the result.
+    """
+    is_hot = (HotKeys.of(rows) if hot is None else hot).is_hot_vehicle()
+    n_tasks = max(
+        rows.sparkSession.sparkContext.defaultParallelism,
+        math.ceil((rows.count() if n_rows is None else n_rows) / ROWS_PER_TASK),
+    )
+    if is_hot is None:
+        return rows.repartition(n_tasks, *key)
+    salted = rows.withColumn("salt", F.when(is_hot, F.spark_partition_id()))
+    return salted.repartition(n_tasks, *key, "salt").drop("salt")
+
+
 def is_hot_key(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """The condition on integer ``key`` columns for being very frequent in ``rows``, or None.
 

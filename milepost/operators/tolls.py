@@ -34,10 +34,12 @@ def price_segments(minutes: DataFrame, zones: DataFrame, rules: Rules = STANDARD
     )
 
 
-def segment_tolls(positions: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+def segment_tolls(
+    positions: DataFrame, rules: Rules = STANDARD, hot: HotKeys | None = None
+) -> DataFrame:
     """The whole calculation: statistics, waiver and toll of every occupied segment and minute."""
     zones = accidents.accident_zones(positions, rules)
-    return price_segments(segments.occupied_minutes(positions), zones, rules)
+    return price_segments(segments.occupied_minutes(positions, hot), zones, rules)
 
 
 def priceable(positions: DataFrame, rules: Rules = STANDARD) -> DataFrame:
