@@ -49,6 +49,12 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def small_splits(spark: SparkSession) -> dict[str, str]:
+    """The setting that gives a task about a million stored reports, unless the session has one."""
+    key = "spark.sql.files.maxPartitionBytes"
+    return {key: spark.conf.get(key, "12m")}
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's pandas helpers along with their tasks, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

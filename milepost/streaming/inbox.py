@@ -21,6 +21,9 @@ from milepost.sources import storage, text
 # Later than any second of a run.
 END_S = 2**40
 
+# Spark cannot divide a Parquet row group among tasks, so a large delivery comes as many files.
+ROWS_PER_FILE = 250_000
+
 MARK_SUFFIX = ".mark"
 END_OF_FEED = "END_OF_FEED"
 
@@ -62,7 +65,7 @@ class RecordInbox(Inbox):
         return records.withColumn("complete_s", complete_s)
 
     def deliver(self, rows: DataFrame, complete_s: int | None = None) -> None:
-        rows.write.mode("append").parquet(self.path)
+        rows.write.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(self.path)
 
     def close(self) -> None:
         self.deliver(self.spark.range(1, numPartitions=1).select(F.lit(True).alias("end_of_feed")))

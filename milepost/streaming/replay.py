@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from milepost.session import configured, small_splits
 from milepost.streaming.inbox import Inbox
 from milepost.streaming.outlet import finish
 
@@ -33,12 +34,19 @@ def replay(
         stops: Rising seconds of arrival after which the job is stopped and resumed. By default
             they are evenly spaced, and as few as the size of the recording allows.
     """
+    spark = recording.sparkSession
+
+    def deliver(rows: DataFrame, complete_s: int | None = None) -> None:
+        # A delivery may lie in a small stretch of the recording, which all cores should share.
+        with configured(spark, small_splits(spark)):
+            inbox.deliver(rows, complete_s)
+
     remaining = recording
     for stop_s in _even_stops(recording) if stops is None else stops:
-        inbox.deliver(remaining.where(F.col("arrival_s") <= stop_s), complete_s=stop_s + 1)
+        deliver(remaining.where(F.col("arrival_s") <= stop_s), complete_s=stop_s + 1)
         finish(start_job())
         remaining = recording.where(F.col("arrival_s") > stop_s)
-    inbox.deliver(remaining)
+    deliver(remaining)
     inbox.close()
     finish(start_job())
 

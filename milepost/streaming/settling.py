@@ -119,8 +119,9 @@ class _Settler:
     """Keeps two short-lived tables in the state folder, with a subfolder for each micro-batch.
 
     ``journal`` holds the rows as they arrived. ``sums`` holds each vehicle's speeds by minute and
-    segment, to which a position is reduced once, when its window closes. The folders that this
-    process wrote are removed as soon as neither an open window nor a restart can need them.
+    segment, to which a position is reduced when its window closes, if a later batch needs it. The
+    folders that this process wrote are removed as soon as neither an open window nor a restart can
+    need them.
     """
 
     def __init__(
@@ -166,9 +167,11 @@ class _Settler:
             hot = self._hot_keys(batch, n_waiting)
             batch = batch._replace(zones=self._zones(before, now, number), hot=hot)
         if closes and self._needs_prices:
-            self._sums.append(segments.vehicle_minutes(batch.positions), number)
+            is_kept = F.col("time_s") >= self._first_window_end(now.closed_s) - VELOCITY_WINDOW_S
+            self._sums.append(segments.vehicle_minutes(batch.positions.where(is_kept)), number)
             now = now._replace(sums=(*now.sums, (number, now.closed_s - 1, n_waiting)))
-            batch = batch._replace(minutes=self._minutes(before, now))
+            unsummed = batch.positions.where(~is_kept)
+            batch = batch._replace(minutes=self._minutes(before, now, unsummed))
 
         self._save(now, number)
         return batch if closes or seen.n_immediate else None
@@ -231,9 +234,11 @@ class _Settler:
         zones = accidents.accident_zones(positions, self._rules)
         return zones.where(F.col("window_end").between(first_end, now.closed_s))
 
-    def _minutes(self, before: _Progress, now: _Progress) -> DataFrame:
+    def _minutes(self, before: _Progress, now: _Progress, unsummed: DataFrame) -> DataFrame:
         first_end = _floor(self._first_window_end(before.closed_s) + REPORT_INTERVAL_S, MINUTE_S)
         sums = self._sums.read(_reaching(now.sums, first_end - VELOCITY_WINDOW_S), VEHICLE_MINUTE)
+        single = unsummed.withColumn("n_reports", F.lit(1)).select(*VEHICLE_MINUTE.names)
+        sums = sums.drop("batch").unionByName(single)
         return segments.occupied_minutes_between(sums, first_end, now.closed_s)
 
     def _hot_keys(self, batch: SettledBatch, n_rows: int) -> HotKeys:

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from milepost.operators import quality, segments, skew
 from milepost.sources import tables
+from milepost.streaming.inbox import RecordInbox
+from milepost.streaming.outlet import Outlet, finish
+from milepost.streaming.settling import for_each_settled
 from tests.rough_data import CLONED_VID
-from tests.support import values
+from tests.support import frame, position, values
 
 
 @pytest.fixture
@@ -24,6 +27,16 @@ def steps_after_scans(capsys):
     return steps
 
 
+@pytest.fixture
+def inbox(spark, tmp_path):
+    return RecordInbox(spark, str(tmp_path / "inbox"))
+
+
+@pytest.fixture
+def outlet(tmp_path):
+    return Outlet(str(tmp_path / "output"), str(tmp_path / "state"), state_partitions=2)
+
+
 def task_loads(rows):
     return values(rows.groupBy(F.spark_partition_id()).count(), "count")
 
@@ -53,3 +66,17 @@ def test_dividing_hot_segments_changes_no_statistic(spark, rough_dir, vehicles):
     positions = tables.positions(spark, rough_dir)
     divided = segments.segment_statistics(positions, skew.HotKeys(vehicles, [(0, 0, 1), (0, 0, 3)]))
     assert values(divided) == values(segments.segment_statistics(positions, skew.NONE_HOT))
+
+
+def test_only_the_sums_that_later_windows_need_are_stored(spark, inbox, outlet):
+    minutes = []
+
+    def note(batch):
+        minutes.extend(values(batch.minutes, "window_end", "nov", "lav"))
+
+    for times in (range(0, 1201, 60), range(1260, 1501, 60)):
+        inbox.deliver(frame(spark, [position(1, time_s, 5, time_s // 60) for time_s in times]))
+        finish(for_each_settled(inbox.stream(), outlet, note))
+    stored = spark.read.parquet(f"{outlet.state_path}/sums/batch=0")
+    assert values(stored, "time_s") == [900, 960, 1020, 1080, 1140]
+    assert minutes == [(60 * n + 60, 1, (max(0, n - 4) + n) / 2) for n in range(24)]
