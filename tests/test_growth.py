@@ -80,3 +80,10 @@ def test_only_the_sums_that_later_windows_need_are_stored(spark, inbox, outlet):
     stored = spark.read.parquet(f"{outlet.state_path}/sums/batch=0")
     assert values(stored, "time_s") == [900, 960, 1020, 1080, 1140]
     assert minutes == [(60 * n + 60, 1, (max(0, n - 4) + n) / 2) for n in range(24)]
+
+
+def test_a_delivery_from_one_task_can_be_read_by_many(spark, inbox, monkeypatch):
+    monkeypatch.setattr("milepost.streaming.inbox.ROWS_PER_FILE", 10)
+    inbox.deliver(frame(spark, [position(vid, 0, 5) for vid in range(30)]).coalesce(1))
+    files = spark.read.parquet(inbox.path).groupBy(F.input_file_name()).count()
+    assert values(files, "count") == [10, 10, 10]
