@@ -6,6 +6,7 @@ from contextlib import AbstractContextManager, contextmanager, nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from milepost import schema
 from milepost.jobs import loading
@@ -15,6 +16,7 @@ from milepost.rules import STANDARD, Rules
 from milepost.sources import storage, text
 
 _ANSWERED_FROM_LEDGER = ("vid", "time_s", "seg", "lav", "toll", "charge")
+_REQUEST_FIELDS = ("rec_type", "vid", "time_s", "qid", "xway", "day_no")
 
 
 class Answered(NamedTuple):
@@ -52,14 +54,19 @@ def answer(
     minutes = segments.occupied_minutes(positions, hot) if minutes is None else minutes
     zones = accidents.accident_zones(positions, rules) if zones is None else zones
     kept = _ANSWERED_FROM_LEDGER + (() if accounts is None else billing.RUNNING_COLUMNS)
-    with storage.cached(zones) as zones, priced(minutes, zones, rules, hot) as prices:
+    is_request = F.col("rec_type").isin(schema.BALANCE_REQUEST, schema.EXPENDITURE_REQUEST)
+    with (
+        storage.cached(records.where(is_request).select(*_REQUEST_FIELDS)) as requests,
+        storage.cached(zones) as zones,
+        priced(minutes, zones, rules, hot) as prices,
+    ):
         lines = billing.ledger(records, rules, segment_tolls=prices, accounts=accounts, hot=hot)
         with storage.cached(lines.select(*kept)) as ledger:
             combined = answers.combine(
                 billing.quotes(ledger),
                 accidents.alerts(positions, zones, rules, hot),
-                billing.answer_balances(feed.balance_requests(records), ledger, hot),
-                history.answer_expenditures(feed.expenditure_requests(records), daily_totals),
+                billing.answer_balances(feed.balance_requests(requests), ledger, hot),
+                history.answer_expenditures(feed.expenditure_requests(requests), daily_totals),
             )
             yield Answered(combined, ledger)
 

@@ -5,13 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from milepost import schema
+from milepost.jobs.answering import answer
 from milepost.operators import quality, segments, skew
 from milepost.sources import tables
 from milepost.streaming.inbox import RecordInbox
 from milepost.streaming.outlet import Outlet, finish
 from milepost.streaming.settling import for_each_settled
 from tests.rough_data import CLONED_VID
-from tests.support import frame, position, values
+from tests.support import frame, position, record, values
 
 
 @pytest.fixture
@@ -87,3 +89,20 @@ def test_a_delivery_from_one_task_can_be_read_by_many(spark, inbox, monkeypatch)
     inbox.deliver(frame(spark, [position(vid, 0, 5) for vid in range(30)]).coalesce(1))
     files = spark.read.parquet(inbox.path).groupBy(F.input_file_name()).count()
     assert values(files, "count") == [10, 10, 10]
+
+
+def test_requests_are_picked_out_of_the_feed_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(qid):
+        reads.add(int(qid == 77))
+        return qid
+
+    request = record(schema.EXPENDITURE_REQUEST, 1, 31, qid=77, xway=0, day_no=2)
+    rows = [position(1, 30, 5), request, {**request, "rec_type": schema.BALANCE_REQUEST}]
+    records = frame(spark, rows).withColumn("day_no", (counted("qid") - 75).cast("int"))
+    totals = frame(spark, [(1, 2, 0, 12)], "vid long, day_no int, xway long, total_toll long")
+    with answer(records, totals) as answered:
+        assert values(answered.answers, "answer_type", "amount") == [(0, 0), (2, 0), (3, 12)]
+    assert reads.value == 2
