@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from milepost.session import configured, is_single_process
+from milepost.session import configured, is_single_process, small_splits
 from milepost.sources import storage
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -81,7 +81,8 @@ class Outlet:
             return writer.option("checkpointLocation", checkpoint).start()
 
     def _settings(self, spark: SparkSession) -> dict[str, str]:
-        defaults = dict(STATE_DEFAULTS)
+        # A task sorts or groups its whole split before the shuffle, so splits are kept small.
+        defaults = STATE_DEFAULTS | small_splits(spark)
         if self.interval_s is not None:
             # Logging changes makes each batch quicker but a restart slower, as it replays the log.
             defaults[f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled"] = "true"

@@ -32,7 +32,7 @@ def replay(
         inbox: The folder that the job reads.
         start_job: Starts the job with an outlet that has no interval.
         stops: Rising seconds of arrival after which the job is stopped and resumed. By default
-            they are evenly spaced, and as few as the size of the recording allows.
+            they divide the rows evenly, and are as few as the size of the recording allows.
     """
     spark = recording.sparkSession
 
@@ -58,8 +58,9 @@ def periodic_stops(recording: DataFrame, period_s: int) -> list[int]:
 
 
 def _even_stops(recording: DataFrame) -> list[int]:
-    extent = recording.agg(F.count("*"), F.min("arrival_s"), F.max("arrival_s")).first()
-    n_rows, first_s, last_s = (value or 0 for value in extent)
+    seconds = recording.groupBy("arrival_s").count()
     capacity = ROWS_PER_CORE * recording.sparkSession.sparkContext.defaultParallelism
-    deliveries = max(MIN_DELIVERIES, math.ceil(n_rows / capacity))
-    return [first_s + (last_s - first_s) * part // deliveries for part in range(1, deliveries)]
+    deliveries = max(MIN_DELIVERIES, math.ceil(recording.count() / capacity))
+    shares = [part / deliveries for part in range(1, deliveries)]
+    (stops,) = seconds.agg(F.percentile("arrival_s", shares, F.col("count"))).first()
+    return sorted({math.floor(stop_s) for stop_s in stops or [0]})

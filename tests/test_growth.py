@@ -9,6 +9,7 @@ from milepost import schema
 from milepost.jobs.answering import answer
 from milepost.operators import quality, segments, skew
 from milepost.sources import tables
+from milepost.streaming import replay
 from milepost.streaming.inbox import RecordInbox
 from milepost.streaming.outlet import Outlet, finish
 from milepost.streaming.settling import for_each_settled
@@ -106,3 +107,26 @@ def test_requests_are_picked_out_of_the_feed_once(spark):
     with answer(records, totals) as answered:
         assert values(answered.answers, "answer_type", "amount") == [(0, 0), (2, 0), (3, 12)]
     assert reads.value == 2
+
+
+def test_one_straggler_does_not_put_all_other_rows_in_one_delivery(spark, inbox):
+    delivered = []
+
+    def note():
+        delivered.append(spark.read.parquet(inbox.path).count())
+        return []
+
+    rows = [*(position(1, time_s, 5) for time_s in range(99)), position(2, 0, 5, delay=90_000)]
+    replay.replay(frame(spark, rows), inbox, note)
+    assert delivered[0] == 50
+
+
+def test_a_live_job_reads_small_splits(spark, inbox, outlet):
+    sizes = []
+
+    def note(batch, _):
+        sizes.append(batch.sparkSession.conf.get("spark.sql.files.maxPartitionBytes"))
+
+    inbox.deliver(frame(spark, [position(1, 0, 5)]))
+    finish(outlet.for_each_batch(inbox.stream(), note))
+    assert sizes == ["12m"]
