@@ -72,11 +72,11 @@ def answer(
 
 
 def priced(
-    minutes: DataFrame, zones: DataFrame, rules: Rules, hot: HotKeys
+    minutes: DataFrame, zones: DataFrame, rules: Rules, hot: HotKeys, cache: bool = False
 ) -> AbstractContextManager[DataFrame]:
-    """Segment tolls for a ledger. With hot ids it reads them twice, so they are then cached."""
+    """Segment tolls for a ledger, cached on request or if hot ids make it read them twice."""
     prices = tolls.price_segments(minutes, zones, rules)
-    return storage.cached(prices) if hot.vehicles else nullcontext(prices)
+    return storage.cached(prices) if cache or hot.vehicles else nullcontext(prices)
 
 
 def answer_tables(

@@ -5,12 +5,14 @@ restart neither loses nor repeats an answer, and none is changed once it is ther
 """
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost import schema
+from milepost.functions import tariff
 from milepost.jobs import answering
 from milepost.operators import accidents, answers, billing, feed, history, tolls
 from milepost.operators.joins import KeyFilter
@@ -82,7 +84,7 @@ def start_balances(stream: DataFrame, outlet: Outlet, rules: Rules = STANDARD) -
     def reply(batch: SettledBatch, ledger: DataFrame) -> DataFrame:
         return billing.answer_balances(feed.balance_requests(batch.records), ledger, batch.hot)
 
-    return _start_billing(stream, outlet, rules, reply, (schema.BALANCE_REQUEST,))
+    return _start_billing(stream, outlet, rules, reply, (schema.BALANCE_REQUEST,), money_only=True)
 
 
 def _start_billing(
@@ -91,17 +93,30 @@ def _start_billing(
     rules: Rules,
     result: Callable[[SettledBatch, DataFrame], DataFrame],
     request_types: tuple[int, ...] = (),
+    money_only: bool = False,
 ) -> StreamingQuery:
     output = NumberedFolders(stream.sparkSession, outlet.output_path)
     accounts = LiveAccounts(stream.sparkSession, outlet)
 
+    def priced(batch: SettledBatch) -> AbstractContextManager[DataFrame]:
+        # Only congested minutes cost anything. Once Spark knows how few they are, it can join them
+        # to the reports without a shuffle.
+        minutes = batch.minutes.where(tariff.is_congested(rules)) if money_only else batch.minutes
+        return answering.priced(minutes, batch.zones, rules, batch.hot, cache=money_only)
+
     def handle(batch: SettledBatch) -> None:
         opening = accounts.before(batch)
-        with answering.priced(batch.minutes, batch.zones, rules, batch.hot) as prices:
+        with priced(batch) as prices:
             ledger = billing.ledger(
-                batch.records, rules, segment_tolls=prices, accounts=opening, hot=batch.hot
+                batch.records,
+                rules,
+                segment_tolls=prices,
+                accounts=opening,
+                hot=batch.hot,
+                money_only=money_only,
             )
-            kept = (*tolls.PRICED_REPORT, "charge", *billing.RUNNING_COLUMNS)
+            quoted = ("vid", "time_s", "seg", "toll") if money_only else tolls.PRICED_REPORT
+            kept = (*quoted, "charge", *billing.RUNNING_COLUMNS)
             with storage.cached(ledger.select(*kept)) as lines:
                 output.append(result(batch, lines), batch.number)
                 accounts.post(lines, batch)

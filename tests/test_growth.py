@@ -5,11 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from milepost import schema
+from milepost import Rules, schema
 from milepost.jobs.answering import answer
-from milepost.operators import quality, segments, skew
+from milepost.operators import quality, segments, skew, tolls
 from milepost.sources import tables
-from milepost.streaming import replay
+from milepost.streaming import answering, replay
 from milepost.streaming.inbox import RecordInbox
 from milepost.streaming.outlet import Outlet, finish
 from milepost.streaming.settling import for_each_settled
@@ -130,3 +130,19 @@ def test_a_live_job_reads_small_splits(spark, inbox, outlet):
     inbox.deliver(frame(spark, [position(1, 0, 5)]))
     finish(outlet.for_each_batch(inbox.stream(), note))
     assert sizes == ["12m"]
+
+
+def test_live_balances_join_only_congested_minutes(spark, inbox, outlet, monkeypatch):
+    joined, price_positions = [], tolls.price_positions
+
+    def noting(positions, prices, *options):
+        joined.extend(values(prices, "seg"))
+        return price_positions(positions, prices, *options)
+
+    monkeypatch.setattr(tolls, "price_positions", noting)
+    rows = [position(1, 30, 1, 10), position(1, 90, 2, 70), position(1, 150, 3, 70)]
+    inbox.deliver(frame(spark, [*rows, record(schema.BALANCE_REQUEST, 1, 160)]))
+    inbox.close()
+    finish(answering.start_balances(inbox.stream(), outlet, Rules(nov_limit=0)))
+    assert values(spark.read.parquet(outlet.output_path), "balance") == [2]
+    assert joined == [1]
