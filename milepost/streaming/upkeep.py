@@ -10,7 +10,7 @@ from milepost.functions import clock
 from milepost.operators import feed
 from milepost.operators.joins import KeyFilter
 from milepost.rules import MINUTE_S
-from milepost.schema import SEGMENT_WINDOW
+from milepost.schema import SEGMENT, SEGMENT_WINDOW
 from milepost.sources import storage
 from milepost.sources.versions import KeyedTable, NumberedFolders
 from milepost.streaming import windows
@@ -36,13 +36,13 @@ def vehicle_counts(spark: SparkSession, path: str) -> KeyedTable:
 def start_counting(stream: DataFrame, outlet: Outlet) -> StreamingQuery:
     """Count the vehicles of each segment and minute, revising a minute however late they report.
 
-    No minute ever closes, so there is no watermark. The state keeps one small entry for each
-    vehicle, segment and minute, and a micro-batch only adds the vehicles that are new to it.
+    No minute ever closes, so there is no watermark. The state remembers the vehicles of each
+    segment and minute, and a micro-batch only adds the vehicles that are new to it.
     """
     table = vehicle_counts(stream.sparkSession, outlet.output_path)
-    sightings = feed.positions(stream, "arrival_s").select("*", clock.window_end(MINUTE_S))
+    sightings = feed.positions(stream, "arrival_s").withColumnRenamed("arrival_s", "settled_s")
     newcomers = windows.first_seen(
-        sightings, [*SEGMENT_WINDOW, "vid"], F.min("arrival_s").alias("settled_s")
+        sightings, clock.window_end(MINUTE_S), MINUTE_S, [*SEGMENT, "vid"], settled_s="min"
     ).withColumn("nov", F.lit(1))
 
     def combined(counts: DataFrame) -> DataFrame:

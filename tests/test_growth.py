@@ -9,12 +9,12 @@ from milepost import Rules, schema
 from milepost.jobs.answering import answer
 from milepost.operators import quality, segments, skew, tolls
 from milepost.sources import tables
-from milepost.streaming import answering, replay
+from milepost.streaming import answering, replay, upkeep
 from milepost.streaming.inbox import RecordInbox
 from milepost.streaming.outlet import Outlet, finish
 from milepost.streaming.settling import for_each_settled
 from tests.rough_data import CLONED_VID
-from tests.support import frame, position, record, values
+from tests.support import frame, position, queue, record, values
 
 
 @pytest.fixture
@@ -146,3 +146,21 @@ def test_live_balances_join_only_congested_minutes(spark, inbox, outlet, monkeyp
     finish(answering.start_balances(inbox.stream(), outlet, Rules(nov_limit=0)))
     assert values(spark.read.parquet(outlet.output_path), "balance") == [2]
     assert joined == [1]
+
+
+def state_writes(query):
+    finish(query)
+    return sum(s.numRowsUpdated for report in query.recentProgress for s in report.stateOperators)
+
+
+def test_cleaning_keeps_many_records_in_few_state_entries(spark, inbox, outlet, tmp_path):
+    side = Outlet(str(tmp_path / "side"), str(tmp_path / "side-state"))
+    for n_vehicles in (2000, 3000):
+        rows = [*queue(n_vehicles, 7, 5, lane=None), *queue(n_vehicles, 7, 5, lane=0)]
+        inbox.deliver(frame(spark, rows * 2))
+        clean, untimely = upkeep.start_cleaning(inbox.stream(), outlet, side)
+        finish(untimely)
+        assert state_writes(clean) < 300
+    assert values(spark.read.parquet(outlet.output_path), "vid", "lane") == [
+        (vid, lane) for vid in range(1000, 4000) for lane in (None, 0)
+    ]
