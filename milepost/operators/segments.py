@@ -53,13 +53,21 @@ def vehicle_minutes(positions: DataFrame) -> DataFrame:
     return minutes.agg(F.sum("speed").alias("speed"), F.count("*").alias("n_reports"))
 
 
-def occupied_minutes_between(sums: DataFrame, first_end: int, last_end: int) -> DataFrame:
-    """Those :func:`occupied_minutes` that end in a range, from rows of :func:`vehicle_minutes`."""
+def occupied_minutes_between(
+    sums: DataFrame,
+    first_end: int,
+    last_end: int,
+    hot: HotKeys | None = None,
+    n_rows: int | None = None,
+) -> DataFrame:
+    """Those :func:`occupied_minutes` that end in a range, from rows of :func:`vehicle_minutes`.
+
+    ``hot`` and ``n_rows``, about as many as the sums have, save the jobs that would find them.
+    """
     reaching = sums.where(F.col("time_s") >= first_end - VELOCITY_WINDOW_S)
     is_wanted = F.col("block").between(first_end - VELOCITY_WINDOW_S, last_end - MINUTE_S)
-    statistics = _statistics(
-        reaching, "sum(speed) {only} / sum(n_reports) {only}", is_wanted & (first_end <= last_end)
-    )
+    mean_speed = "sum(speed) {only} / sum(n_reports) {only}"
+    statistics = _statistics(reaching, mean_speed, is_wanted & (first_end <= last_end), hot, n_rows)
     return statistics.where((F.col("nov") > 0) & F.col("window_end").between(first_end, last_end))
 
 

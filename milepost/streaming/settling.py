@@ -171,7 +171,7 @@ class _Settler:
             self._sums.append(segments.vehicle_minutes(batch.positions.where(is_kept)), number)
             now = now._replace(sums=(*now.sums, (number, now.closed_s - 1, n_waiting)))
             unsummed = batch.positions.where(~is_kept)
-            batch = batch._replace(minutes=self._minutes(before, now, unsummed))
+            batch = batch._replace(minutes=self._minutes(before, now, unsummed, hot))
 
         self._save(now, number)
         return batch if closes or seen.n_immediate else None
@@ -234,12 +234,15 @@ class _Settler:
         zones = accidents.accident_zones(positions, self._rules)
         return zones.where(F.col("window_end").between(first_end, now.closed_s))
 
-    def _minutes(self, before: _Progress, now: _Progress, unsummed: DataFrame) -> DataFrame:
+    def _minutes(
+        self, before: _Progress, now: _Progress, unsummed: DataFrame, hot: HotKeys
+    ) -> DataFrame:
         first_end = _floor(self._first_window_end(before.closed_s) + REPORT_INTERVAL_S, MINUTE_S)
         sums = self._sums.read(_reaching(now.sums, first_end - VELOCITY_WINDOW_S), VEHICLE_MINUTE)
         single = unsummed.withColumn("n_reports", F.lit(1)).select(*VEHICLE_MINUTE.names)
         sums = sums.drop("batch").unionByName(single)
-        return segments.occupied_minutes_between(sums, first_end, now.closed_s)
+        n_rows = sum(rows for _, _, rows in now.sums)
+        return segments.occupied_minutes_between(sums, first_end, now.closed_s, hot, n_rows)
 
     def _hot_keys(self, batch: SettledBatch, n_rows: int) -> HotKeys:
         """Hot keys change slowly, so they are looked for only now and then, or on a surge."""

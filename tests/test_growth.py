@@ -164,3 +164,17 @@ def test_cleaning_keeps_many_records_in_few_state_entries(spark, inbox, outlet,
     assert values(spark.read.parquet(outlet.output_path), "vid", "lane") == [
         (vid, lane) for vid in range(1000, 4000) for lane in (None, 0)
     ]
+
+
+@pytest.mark.parametrize("rules", [Rules()])
+def test_live_prices_take_more_tasks_for_a_larger_batch(
+    spark, inbox, outlet, monkeypatch, steps_after_scans, rules
+):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    found = []
+    inbox.deliver(frame(spark, [position(seg, 40, seg) for seg in range(100)]))
+    inbox.close()
+    finish(for_each_settled(inbox.stream(), outlet, lambda b: found.append(b.minutes), rules))
+    assert steps_after_scans(found[0]) == {"Exchange"}
+    loads = task_loads(found[0])
+    assert (len(loads), sum(loads)) == (10, 100)
