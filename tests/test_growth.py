@@ -166,7 +166,7 @@ def test_cleaning_keeps_many_records_in_few_state_entries(spark, inbox, outlet,
     ]
 
 
-@pytest.mark.parametrize("rules", [Rules()])
+@pytest.mark.parametrize("rules", [Rules(), Rules(prior_minute=True)])
 def test_live_prices_take_more_tasks_for_a_larger_batch(
     spark, inbox, outlet, monkeypatch, steps_after_scans, rules
 ):
