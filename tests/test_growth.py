@@ -178,3 +178,20 @@ def test_live_prices_take_more_tasks_for_a_larger_batch(
     assert steps_after_scans(found[0]) == {"Exchange"}
     loads = task_loads(found[0])
     assert (len(loads), sum(loads)) == (10, 100)
+
+
+def test_live_notifications_group_no_whole_split_for_their_prices(
+    spark, inbox, outlet, monkeypatch, steps_after_scans
+):
+    found, price_segments = [], tolls.price_segments
+
+    def noting(minutes, *others):
+        found.append(minutes)
+        return price_segments(minutes, *others)
+
+    monkeypatch.setattr(tolls, "price_segments", noting)
+    inbox.deliver(frame(spark, [position(1, 30, 1, 10), position(1, 90, 2, 70)]))
+    inbox.close()
+    finish(answering.start_notifications(inbox.stream(), outlet, Rules(nov_limit=0)))
+    assert values(spark.read.parquet(outlet.output_path), "toll", "balance") == [(0, 2), (2, 0)]
+    assert steps_after_scans(found[0]) == {"Exchange"}
