@@ -9,7 +9,7 @@ from milepost import Rules, schema
 from milepost.jobs.answering import answer
 from milepost.operators import quality, segments, skew, tolls
 from milepost.sources import tables
-from milepost.streaming import answering, replay, upkeep
+from milepost.streaming import answering, replay, upkeep, windows
 from milepost.streaming.inbox import RecordInbox
 from milepost.streaming.outlet import Outlet, finish
 from milepost.streaming.settling import for_each_settled
@@ -195,3 +195,14 @@ def test_live_notifications_group_no_whole_split_for_their_prices(
     finish(answering.start_notifications(inbox.stream(), outlet, Rules(nov_limit=0)))
     assert values(spark.read.parquet(outlet.output_path), "toll", "balance") == [(0, 2), (2, 0)]
     assert steps_after_scans(found[0]) == {"Exchange"}
+
+
+@pytest.mark.parametrize("operator", [windows.segment_tolls])
+def test_live_velocities_keep_many_vehicles_in_few_state_entries(spark, inbox, outlet, operator):
+    def resume(rows):
+        inbox.deliver(frame(spark, rows))
+        return state_writes(outlet.append(operator(windows.live_positions(inbox.stream()))))
+
+    assert resume(queue(3000, 7, 5, speed=10)) < 1500
+    assert resume([*queue(1500, 37, 5, speed=40) * 2, position(1, 91, 9)]) < 1500
+    assert values(spark.read.parquet(outlet.output_path), "window_end", "lav") == [(60, 20.0)]
