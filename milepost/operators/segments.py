@@ -23,7 +23,8 @@ def number_of_vehicles(positions: DataFrame) -> DataFrame:
 def vehicle_average_speed(positions: DataFrame) -> DataFrame:
     """Each vehicle's mean speed in a segment over the last five minutes, every minute."""
     return (
-        positions.select("*", clock.sliding_window_ends(VELOCITY_WINDOW_S, MINUTE_S))
+        spread(positions, [*SEGMENT, "vid"])
+        .select("*", clock.sliding_window_ends(VELOCITY_WINDOW_S, MINUTE_S))
         .groupBy("window_end", *SEGMENT, "vid")
         .agg(F.count("*").alias("n_reports"), F.avg("speed").alias("mean_speed"))
     )

@@ -49,6 +49,7 @@ def task_loads(rows):
     [
         quality.deduplicate_positions,
         segments.segment_statistics,
+        segments.vehicle_average_speed,
     ],
 )
 def test_no_task_groups_a_whole_input_split(spark, rough_dir, steps_after_scans, operator):
