@@ -11,7 +11,6 @@ from milepost.operators import feed
 from milepost.operators.joins import KeyFilter
 from milepost.rules import MINUTE_S
 from milepost.schema import SEGMENT, SEGMENT_WINDOW
-from milepost.sources import storage
 from milepost.sources.versions import KeyedTable, NumberedFolders
 from milepost.streaming import windows
 from milepost.streaming.outlet import Outlet
@@ -40,6 +39,7 @@ def start_counting(stream: DataFrame, outlet: Outlet) -> StreamingQuery:
     segment and minute, and a micro-batch only adds the vehicles that are new to it.
     """
     table = vehicle_counts(stream.sparkSession, outlet.output_path)
+    additions = NumberedFolders(stream.sparkSession, f"{outlet.state_path}/added", disposable=True)
     sightings = feed.positions(stream, "arrival_s").withColumnRenamed("arrival_s", "settled_s")
     newcomers = windows.first_seen(
         sightings, clock.window_end(MINUTE_S), MINUTE_S, [*SEGMENT, "vid"], settled_s="min"
@@ -51,9 +51,14 @@ def start_counting(stream: DataFrame, outlet: Outlet) -> StreamingQuery:
         )
 
     def handle(batch: DataFrame, number: int) -> bool:
-        with storage.cached(combined(batch)) as added:
-            revised = table.read(before=number, only=KeyFilter(added, SEGMENT_WINDOW))
-            return table.upsert(combined(revised.unionByName(added)), number)
+        # Stored, because Spark runs a cached micro-batch again if one plan reads it twice.
+        counted = combined(batch)
+        has_run = additions.append(counted, number)
+        added = additions.read([number], counted.schema).drop("batch")
+        revised = table.read(before=number, only=KeyFilter(added, SEGMENT_WINDOW))
+        table.upsert(combined(revised.unionByName(added)), number)
+        additions.discard_all_but(())
+        return has_run
 
     return outlet.for_each_batch(newcomers, handle, "update")
 

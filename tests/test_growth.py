@@ -207,3 +207,11 @@ def test_live_velocities_keep_many_vehicles_in_few_state_entries(spark, inbox, o
     assert resume(queue(3000, 7, 5, speed=10)) < 1500
     assert resume([*queue(1500, 37, 5, speed=40) * 2, position(1, 91, 9)]) < 1500
     assert values(spark.read.parquet(outlet.output_path), "window_end", "lav") == [(60, 20.0)]
+
+
+def test_late_counts_pass_each_batch_through_the_state_once(spark, inbox, outlet):
+    for vid in (1, 2):
+        inbox.deliver(frame(spark, [position(vid, 0, 5, delay=900 * vid)]))
+        assert state_writes(upkeep.start_counting(inbox.stream(), outlet)) == 1
+    counts = upkeep.vehicle_counts(spark, outlet.output_path).read()
+    assert values(counts, "nov", "settled_s") == [(2, 1800)]
