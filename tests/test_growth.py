@@ -198,7 +198,7 @@ def test_live_notifications_group_no_whole_split_for_their_prices(
     assert steps_after_scans(found[0]) == {"Exchange"}
 
 
-@pytest.mark.parametrize("operator", [windows.segment_tolls])
+@pytest.mark.parametrize("operator", [windows.segment_tolls, windows.latest_average_velocity])
 def test_live_velocities_keep_many_vehicles_in_few_state_entries(spark, inbox, outlet, operator):
     def resume(rows):
         inbox.deliver(frame(spark, rows))
