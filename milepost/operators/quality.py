@@ -107,7 +107,8 @@ def reporting_gaps(positions: DataFrame) -> DataFrame:
     silence_s = F.col("to_s").cast("long") - F.col("from_s")
     n_missed = (F.ceil(silence_s / REPORT_INTERVAL_S) - 1).cast("int")
     return (
-        positions.groupBy("vid", *ROAD, F.col("time_s").alias("from_s"))
+        spread(positions, ["vid", *ROAD])
+        .groupBy("vid", *ROAD, F.col("time_s").alias("from_s"))
         .agg(
             F.min("seg").alias("from_seg"),
             F.min_by("lane", ordered_pair("seg", "lane")).alias("from_lane"),

@@ -48,6 +48,7 @@ def task_loads(rows):
     "operator",
     [
         quality.deduplicate_positions,
+        quality.reporting_gaps,
         segments.segment_statistics,
         segments.vehicle_average_speed,
     ],
