@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from milepost.operators.skew import is_hot_key
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_HASHES = 2_000_000
 SALTS = 256
 
 
@@ -64,9 +65,10 @@ def fetch(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     broadcast and neither side is shuffled. Otherwise the keys that many rows share are salted.
     """
     asked_for = KeyFilter(rows, key)
+    candidates = asked_for.by_hash(table)
     if asked_for.is_small:
-        return rows.join(F.broadcast(asked_for(table)), list(key), "left")
-    return lookup(rows, asked_for(table), key, is_hot=is_hot_key(rows, key))
+        return rows.join(F.broadcast(candidates), list(key), "left")
+    return lookup(rows, candidates, key, is_hot=is_hot_key(rows, key))
 
 
 class KeyFilter:
@@ -85,10 +87,26 @@ class KeyFilter:
             keys = keys.distinct()
             n_rows = keys.count()
         self.is_small = n_rows <= MAX_BROADCAST_ROWS
-        self._keys = F.broadcast(keys) if self.is_small else keys
+        self._keys, self._n_keys = keys, n_rows
         self._ranges = dict(zip(key, ranges))
 
     def __call__(self, table: DataFrame) -> DataFrame:
+        keys = F.broadcast(self._keys) if self.is_small else self._keys
+        return self._in_ranges(table).join(keys, list(self._ranges), "left_semi")
+
+    def by_hash(self, table: DataFrame) -> DataFrame:
+        """The same rows, and any whose key has the same 64-bit hash; for an exact join to follow.
+
+        One number is looked up several times faster than several columns, and takes less room.
+        """
+        if self._n_keys > MAX_BROADCAST_HASHES:
+            return self(table)
+        types = dict(table.dtypes)
+        key_hash = F.xxhash64(*[F.col(name).try_cast(types[name]) for name in self._ranges])
+        hashes = F.broadcast(self._keys.select(key_hash.alias("asked_hash")))
+        return self._in_ranges(table).join(hashes, key_hash == F.col("asked_hash"), "left_semi")
+
+    def _in_ranges(self, table: DataFrame) -> DataFrame:
         for name, (low, high) in self._ranges.items():
             table = table.where(F.col(name).between(F.lit(low), F.lit(high)))
-        return table.join(self._keys, list(self._ranges), "left_semi")
+        return table

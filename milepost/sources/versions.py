@@ -45,11 +45,11 @@ class NumberedFolders:
             if (before is None or n < before) and (after is None or n > after) and self.has(n):
                 yield n
 
-    def append(self, rows: DataFrame, number: int) -> bool:
+    def append(self, rows: DataFrame, number: int, **options: str) -> bool:
         """Write ``rows`` unless this number has finished before, and tell whether it wrote."""
         if self.has(number):
             return False
-        storage.replacing(rows, self.folder(number)).save(format=self.file_format)
+        storage.replacing(rows, self.folder(number)).save(format=self.file_format, **options)
         if self.disposable:
             _made.setdefault(self.path, set()).add(number)
         return True

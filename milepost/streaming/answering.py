@@ -4,8 +4,8 @@ Answers are appended to the outlet's folder, one subfolder for each micro-batch.
 restart neither loses nor repeats an answer, and none is changed once it is there.
 """
 
-from collections.abc import Callable
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from milepost import schema
 from milepost.functions import tariff
 from milepost.jobs import answering
-from milepost.operators import accidents, answers, billing, feed, history, tolls
-from milepost.operators.joins import KeyFilter
+from milepost.operators import accidents, answers, billing, feed, history, joins, tolls
 from milepost.rules import STANDARD, Rules
 from milepost.sources import storage
 from milepost.sources.versions import KeyedTable, NumberedFolders
@@ -36,7 +35,16 @@ class LiveAccounts(KeyedTable):
 
     def before(self, batch: SettledBatch) -> DataFrame:
         """The accounts of the batch's vehicles as they stood before it."""
-        return self.read(before=batch.number, only=KeyFilter(batch.records, ["vid"]))
+        return self.read(before=batch.number, only=joins.KeyFilter(batch.records, ["vid"]))
+
+    @contextmanager
+    def opening(self, batch: SettledBatch) -> Iterator[DataFrame]:
+        """Like :meth:`before`, but a large batch is searched for its vehicles only once."""
+        if batch.n_rows <= joins.MAX_BROADCAST_ROWS:
+            yield self.before(batch)
+            return
+        with storage.cached(batch.records.select("vid").distinct()) as vehicles:
+            yield self.before(batch._replace(records=vehicles))
 
     def post(self, ledger: DataFrame, batch: SettledBatch) -> None:
         """Save the accounts that the batch's ledger changed."""
@@ -105,8 +113,7 @@ def _start_billing(
         return answering.priced(minutes, batch.zones, rules, batch.hot, cache=money_only)
 
     def handle(batch: SettledBatch) -> None:
-        opening = accounts.before(batch)
-        with priced(batch) as prices:
+        with accounts.opening(batch) as opening, priced(batch) as prices:
             ledger = billing.ledger(
                 batch.records,
                 rules,
@@ -170,15 +177,18 @@ def start_answers(
             paid = history.answer_expenditures(requests, daily_totals)
             send(answers.combine(expenditures=paid), batch)
             return
-        with answering.answer(
-            batch.records,
-            daily_totals,
-            rules,
-            minutes=batch.minutes,
-            zones=batch.zones,
-            accounts=accounts.before(batch),
-            hot=batch.hot,
-        ) as answered:
+        with (
+            accounts.opening(batch) as opening,
+            answering.answer(
+                batch.records,
+                daily_totals,
+                rules,
+                minutes=batch.minutes,
+                zones=batch.zones,
+                accounts=opening,
+                hot=batch.hot,
+            ) as answered,
+        ):
             send(answered.answers, batch)
             accounts.post(answered.ledger, batch)
 

@@ -31,6 +31,15 @@ NO_STAMP = "no_stamp"
 BAD_MARK = "bad_mark"
 
 
+def feed_file_options() -> dict[str, str]:
+    """Parquet options for rows of the feed. Deltas are quicker to write than dictionaries."""
+    return {
+        "maxRecordsPerFile": str(ROWS_PER_FILE),
+        "parquet.enable.dictionary": "false",
+        "parquet.writer.version": "v2",
+    }
+
+
 @dataclass(frozen=True)
 class Inbox(ABC):
     """A folder that receives whole files."""
@@ -65,7 +74,7 @@ class RecordInbox(Inbox):
         return records.withColumn("complete_s", complete_s)
 
     def deliver(self, rows: DataFrame, complete_s: int | None = None) -> None:
-        rows.write.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(self.path)
+        rows.write.mode("append").options(**feed_file_options()).parquet(self.path)
 
     def close(self) -> None:
         self.deliver(self.spark.range(1, numPartitions=1).select(F.lit(True).alias("end_of_feed")))

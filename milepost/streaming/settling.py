@@ -31,7 +31,7 @@ from milepost.rules import (
 from milepost.schema import JOURNAL, VEHICLE_MINUTE
 from milepost.sources import storage
 from milepost.sources.versions import NumberedFolders
-from milepost.streaming.inbox import END_S
+from milepost.streaming.inbox import END_S, feed_file_options
 from milepost.streaming.outlet import Outlet
 
 log = logging.getLogger(__name__)
@@ -57,6 +57,7 @@ class SettledBatch(NamedTuple):
             closes or the job needs no prices.
         zones: The accident zones that bear on these records; None if no window closes.
         hot: The keys that were hot in a recent batch.
+        n_rows: About as many rows as the closing windows can have; 0 if none closes.
     """
 
     number: int
@@ -65,6 +66,7 @@ class SettledBatch(NamedTuple):
     minutes: DataFrame | None = None
     zones: DataFrame | None = None
     hot: HotKeys = NONE_HOT
+    n_rows: int = 0
 
     @property
     def positions(self) -> DataFrame:
@@ -99,7 +101,9 @@ def for_each_settled(
         if batch := settler.take(arrived, number):
             handle(batch)
 
-    return outlet.start(spark, stream.writeStream.foreachBatch(handle_arrived))
+    # Spark reads every column that it hands to a batch function, whether that uses it or not.
+    used = stream.select(*(name for name in stream.columns if name in JOURNAL.names))
+    return outlet.start(spark, used.writeStream.foreachBatch(handle_arrived))
 
 
 class _Progress(NamedTuple):
@@ -150,7 +154,8 @@ class _Settler:
         self._journal.discard_all_but({number - 1, number, *(n for n, _, _ in before.journal)})
         self._sums.discard_all_but({number, *(n for n, _, _ in before.sums)})
 
-        self._journal.append(self._with_faults(arrived, before.closed_s), number)
+        checked = self._with_faults(arrived, before.closed_s)
+        self._journal.append(checked, number, **feed_file_options())
         seen = self._summarise(number)
         now = self._advanced(before, seen, number)
         n_waiting = sum(rows for _, last_s, rows in now.journal if last_s >= before.closed_s)
@@ -158,17 +163,20 @@ class _Settler:
 
         is_due = F.col("time_s").between(before.closed_s, now.closed_s - 1) & ~_waits_for_nothing()
         waiting = _reaching(now.journal, before.closed_s) if closes else []
-        records = self._usable({number, *waiting}).where(
-            is_due | (_waits_for_nothing() & (F.col("batch") == number))
-        )
+        # A plain bound on the time lets every scan skip the files that have been answered.
+        first_s = min(s for s in (before.closed_s, seen.first_s) if s is not None)
+        recent = self._usable({number, *waiting}).where(F.col("time_s") >= first_s)
+        records = recent.where(is_due | (_waits_for_nothing() & (F.col("batch") == number)))
         batch = SettledBatch(number, now.read_s, records.select(*schema.ANSWERED_FIELDS))
         if closes:
             log.info("Batch %d closes the windows up to second %d", number, now.closed_s)
             hot = self._hot_keys(batch, n_waiting)
-            batch = batch._replace(zones=self._zones(before, now, number), hot=hot)
+            zones = self._zones(before, now, number)
+            batch = batch._replace(zones=zones, hot=hot, n_rows=n_waiting)
         if closes and self._needs_prices:
             is_kept = F.col("time_s") >= self._first_window_end(now.closed_s) - VELOCITY_WINDOW_S
-            self._sums.append(segments.vehicle_minutes(batch.positions.where(is_kept)), number)
+            sums = segments.vehicle_minutes(batch.positions.where(is_kept))
+            self._sums.append(sums, number, **feed_file_options())
             now = now._replace(sums=(*now.sums, (number, now.closed_s - 1, n_waiting)))
             unsummed = batch.positions.where(~is_kept)
             batch = batch._replace(minutes=self._minutes(before, now, unsummed, hot))
@@ -202,6 +210,7 @@ class _Settler:
         seen = rows.agg(
             F.max("arrival_s").alias("read_s"),
             F.max("complete_s").alias("complete_s"),
+            F.min(F.when(is_usable, F.col("time_s"))).alias("first_s"),
             F.max(F.when(is_usable, F.col("time_s"))).alias("last_s"),
             F.count_if(is_usable).alias("n_usable"),
             F.count_if(is_usable & _waits_for_nothing()).alias("n_immediate"),

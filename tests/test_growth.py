@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from milepost import Rules, schema
 from milepost.jobs.answering import answer
-from milepost.operators import quality, segments, skew, tolls
+from milepost.operators import history, joins, quality, segments, skew, tolls
 from milepost.sources import tables
 from milepost.streaming import answering, replay, upkeep, windows
 from milepost.streaming.inbox import RecordInbox
 from milepost.streaming.outlet import Outlet, finish
-from milepost.streaming.settling import for_each_settled
+from milepost.streaming.settling import SettledBatch, for_each_settled
 from tests.rough_data import CLONED_VID
 from tests.support import frame, position, queue, record, values
 
@@ -216,3 +216,59 @@ def test_late_counts_pass_each_batch_through_the_state_once(spark, inbox, outlet
         assert state_writes(upkeep.start_counting(inbox.stream(), outlet)) == 1
     counts = upkeep.vehicle_counts(spark, outlet.output_path).read()
     assert values(counts, "nov", "settled_s") == [(2, 1800)]
+
+
+def test_answered_files_are_skipped_but_no_old_request_is(
+    spark, inbox, outlet, configure, monkeypatch, capsys
+):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    monkeypatch.setattr("milepost.streaming.inbox.ROWS_PER_FILE", 10)
+    found = []
+
+    def resume(*rows):
+        inbox.deliver(frame(spark, rows).coalesce(1))
+        finish(for_each_settled(inbox.stream(), outlet, found.append, request_types=(3,)))
+        return found[-1].records
+
+    resume(*(position(1, time_s, 5) for time_s in range(0, 1000, 10)))
+    files = spark.read.parquet(f"{outlet.state_path}/journal").groupBy(F.input_file_name()).count()
+    assert values(files, "count") == [10] * 10
+
+    records = resume(position(1, 1050, 5), record(schema.EXPENDITURE_REQUEST, 1, 900))
+    records.explain()
+    pushed = re.search(r"PushedFilters: \[(.*?)\]", capsys.readouterr().out)[1]
+    assert "GreaterThanOrEqual(time_s,900)" in pushed.split(", ")
+    assert values(records, "time_s") == [900, 960, 970, 980, 990]
+
+
+@pytest.mark.parametrize(("rows", "hashes"), [(9, 9), (1, 9), (1, 1)])
+def test_the_history_is_searched_by_one_number_while_those_can_be_broadcast(
+    spark, monkeypatch, capsys, rows, hashes
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", rows)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", hashes)
+    asked = [(1, 2, 0), (1, 2, 0), (1, None, 0), (2, 1, 0), (3, 2, 0)]
+    requests = frame(spark, asked, "vid int, day_no int, xway int")
+    totals = spark.range(9).selectExpr("id AS vid", "2 AS day_no", "0L AS xway", "id AS total_toll")
+    answered = history.answer_expenditures(requests, totals)
+    answered.explain()
+    by_hash = re.search(r"BroadcastHashJoin \[xxhash64.*LeftSemi", capsys.readouterr().out)
+    assert bool(by_hash) == (hashes == 9)
+    assert values(answered, "vid", "expenditure") == [(1, 0), (1, 1), (1, 1), (2, 0), (3, 3)]
+
+
+def test_a_large_batch_is_searched_for_its_vehicles_once(spark, outlet, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 5)
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(number):
+        reads.add(1)
+        return number % 2
+
+    accounts = answering.LiveAccounts(spark, outlet)
+    accounts.open(frame(spark, [(1, 10, 0, 0), (2, 20, 0, 0)], schema.ACCOUNT))
+    batch = SettledBatch(0, 0, spark.range(10).select(counted("id").alias("vid")), n_rows=10)
+    with accounts.opening(batch) as opening:
+        assert values(opening, "vid", "balance") == [(1, 10)]
+    assert reads.value == 10
