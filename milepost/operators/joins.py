@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.operators.skew import is_hot_key
+from milepost.operators.skew import NONE_HOT, exceeds_one_task, is_hot_key, spread
 
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_HASHES = 2_000_000
@@ -18,6 +18,7 @@ def lookup(
     key: Sequence[str],
     how: str = "left",
     is_hot: Column | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows for each key.
 
@@ -28,6 +29,9 @@ def lookup(
     straight from a shuffle. A table that was just aggregated by ``key`` would need none. Joining
     on a hash of the key as well gives it one, and gives the sort a selective prefix. Spark still
     broadcasts a table that it finds small enough.
+
+    ``n_rows`` is about as many as either side can have. A large join then gets as many tasks as
+    that calls for. Each holds only its part of the table, and the rows pass it without a sort.
     """
     added = []
     if is_hot is not None:
@@ -36,6 +40,10 @@ def lookup(
         table = table.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
         added.append("salt")
 
+    if exceeds_one_task(n_rows):
+        rows, table = (spread(side, [*key, *added], NONE_HOT, n_rows) for side in (rows, table))
+        return rows.join(table.hint("shuffle_hash"), [*key, *added], how).drop(*added)
+
     types = dict(table.dtypes)
     key_hash = F.xxhash64(*[F.col(name).try_cast(types[name]) for name in (*key, *added)])
     return (

@@ -69,6 +69,11 @@ class HotKeys(NamedTuple):
 NONE_HOT = HotKeys()
 
 
+def exceeds_one_task(n_rows: int | None) -> bool:
+    """Whether this many rows, if their number is known, are too many for one task."""
+    return n_rows is not None and n_rows > ROWS_PER_TASK
+
+
 def spread(
     rows: DataFrame, key: Sequence[str], hot: HotKeys | None = None, n_rows: int | None = None
 ) -> DataFrame:

@@ -50,16 +50,21 @@ def priceable(positions: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 
 
 def price_positions(
-    positions: DataFrame, tolls: DataFrame, rules: Rules = STANDARD, hot: HotKeys = NONE_HOT
+    positions: DataFrame,
+    tolls: DataFrame,
+    rules: Rules = STANDARD,
+    hot: HotKeys = NONE_HOT,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Give each priceable position the ``nov``, ``lav``, ``in_zone`` and ``toll`` it falls under.
 
     A segment that was empty in the applicable minute has no toll row, and counts as all zeros.
+    ``n_rows``, about as many as there are positions, sizes the join and does not affect the result.
     """
     applicable = clock.previous_window_end if rules.prior_minute else clock.window_end
     reports = priceable(positions, rules).select("*", applicable(MINUTE_S))
     return (
-        lookup(reports, tolls, SEGMENT_WINDOW, is_hot=hot.is_hot_segment())
+        lookup(reports, tolls, SEGMENT_WINDOW, is_hot=hot.is_hot_segment(), n_rows=n_rows)
         .fillna({"nov": 0, "lav": 0.0, "in_zone": False, "toll": 0})
         .select("vid", "time_s", *SEGMENT, "lane", "nov", "lav", "in_zone", "toll")
     )

@@ -68,7 +68,7 @@ def start_pricing(stream: DataFrame, outlet: Outlet, rules: Rules = STANDARD) ->
 
     def handle(batch: SettledBatch) -> None:
         prices = tolls.price_segments(batch.minutes, batch.zones, rules)
-        priced = tolls.price_positions(batch.positions, prices, rules, batch.hot)
+        priced = tolls.price_positions(batch.positions, prices, rules, batch.hot, batch.n_rows)
         output.append(priced.select(*tolls.PRICED_REPORT), batch.number)
 
     return for_each_settled(stream, outlet, handle, rules)

@@ -272,3 +272,29 @@ def test_a_large_batch_is_searched_for_its_vehicles_once(spark, outlet, monkeypa
     with accounts.opening(batch) as opening:
         assert values(opening, "vid", "balance") == [(1, 10)]
     assert reads.value == 10
+
+
+@pytest.mark.parametrize("n_vehicles", [100, 200])
+def test_live_pricing_joins_a_larger_batch_in_more_tasks(
+    spark, inbox, outlet, monkeypatch, n_vehicles
+):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 40)
+    rows = [position(vid, time_s, vid, vid) for vid in range(n_vehicles) for time_s in (40, 70)]
+    inbox.deliver(frame(spark, rows))
+    inbox.close()
+    finish(answering.start_pricing(inbox.stream(), outlet, Rules(prior_minute=True)))
+    priced = spark.read.parquet(outlet.output_path)
+    assert len(priced.inputFiles()) == len(rows) // 40
+    assert values(priced, "vid", "time_s", "lav") == [
+        row for vid in range(n_vehicles) for row in ((vid, 40, 0), (vid, 70, vid))
+    ]
+
+
+@pytest.mark.parametrize("hot", [skew.NONE_HOT, skew.HotKeys(segments=[(0, 0, 1), (0, 0, 3)])])
+def test_a_sized_price_join_sorts_nothing_and_changes_no_price(spark, rough_dir, capsys, hot):
+    positions, rules = tables.positions(spark, rough_dir), Rules(prior_minute=True)
+    prices = tolls.segment_tolls(positions, rules).localCheckpoint()
+    sized = tolls.price_positions(positions, prices, rules, hot, 5 * skew.ROWS_PER_TASK)
+    sized.explain()
+    assert not re.search("Sort|Broadcast", capsys.readouterr().out)
+    assert values(sized) == values(tolls.price_positions(positions, prices, rules))
