@@ -36,6 +36,7 @@ def answer(
     zones: DataFrame | None = None,
     accounts: DataFrame | None = None,
     hot: HotKeys | None = None,
+    n_rows: int | None = None,
 ) -> Iterator[Answered]:
     """Answer ``records``, keeping what several answers share cached until the block ends.
 
@@ -48,6 +49,7 @@ def answer(
         accounts: Accounts to continue, which the ledger can then close. By default every vehicle
             starts at 0.
         hot: Keys to spread over tasks. By default a light job looks for them in ``records``.
+        n_rows: About as many as there are records, to size the billing's shuffles by.
     """
     positions = feed.positions(records)
     hot = HotKeys.of(records) if hot is None else hot
@@ -60,7 +62,9 @@ def answer(
         storage.cached(zones) as zones,
         priced(minutes, zones, rules, hot) as prices,
     ):
-        lines = billing.ledger(records, rules, segment_tolls=prices, accounts=accounts, hot=hot)
+        lines = billing.ledger(
+            records, rules, segment_tolls=prices, accounts=accounts, hot=hot, n_rows=n_rows
+        )
         with storage.cached(lines.select(*kept)) as ledger:
             combined = answers.combine(
                 billing.quotes(ledger),

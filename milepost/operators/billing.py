@@ -32,6 +32,7 @@ def ledger(
     accounts: DataFrame | None = None,
     hot: HotKeys | None = None,
     money_only: bool = False,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """One line for each quote, with the charge that falls due at it and the balance after it.
 
@@ -48,6 +49,8 @@ def ledger(
         hot: Keys to spread over tasks. By default a light job looks for them in ``records``.
         money_only: Leave out the traffic conditions behind each toll. Only the few congested
             minutes then have to be joined to the reports.
+        n_rows: About as many as there are records. The price join and the sort by vehicle then
+            get as many tasks as that calls for. It does not affect the result.
     """
     positions = feed.positions(records)
     if hot is None:
@@ -59,24 +62,26 @@ def ledger(
             segment_tolls = storage.stage(segment_tolls, "segment-tolls")
     if money_only:
         segment_tolls = segment_tolls.where(tariff.is_congested(rules))
+    # The congested minutes are usually few enough to be broadcast, which a sized join rules out.
+    n_joined = None if money_only else n_rows
 
     def bill(walk: ordering.Walk) -> DataFrame:
         reports = walk.share_of(positions.drop("speed"))
-        priced = tolls.price_positions(reports, segment_tolls, rules, hot)
+        priced = tolls.price_positions(reports, segment_tolls, rules, hot, n_joined)
         if money_only:
             priced = priced.drop(*_CONDITIONS)
         if accounts is None:
-            return _post(priced.withColumn("brought_forward", F.lit(None)), walk)
+            return _post(priced.withColumn("brought_forward", F.lit(None)), walk, n_rows)
         saved = walk.share_of(accounts).selectExpr(
             "vid", "last_seg AS seg", "quoted_toll AS toll", "balance AS brought_forward"
         )
-        return _post(priced.unionByName(saved, allowMissingColumns=True), walk)
+        return _post(priced.unionByName(saved, allowMissingColumns=True), walk, n_rows)
 
     return ordering.in_travel_order(bill, hot)
 
 
-def _post(priced: DataFrame, walk: ordering.Walk) -> DataFrame:
-    entries = walk.with_previous(priced, {"last_seg": "seg"}).where(
+def _post(priced: DataFrame, walk: ordering.Walk, n_rows: int | None) -> DataFrame:
+    entries = walk.with_previous(walk.sized(priced, n_rows), {"last_seg": "seg"}).where(
         ~F.col("last_seg").eqNullSafe(F.col("seg"))
     )
     due = F.when(F.col("lane") != EXIT_LANE, F.col("quote_toll"))

@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from milepost.operators.skew import HotKeys
+from milepost.operators.skew import NONE_HOT, HotKeys, exceeds_one_task, spread
 from milepost.schema import SEGMENT
 
 TIE_BREAK = (*SEGMENT, "lane")
@@ -32,6 +32,10 @@ class Walk(ABC):
         """The rows of this walk's vehicles."""
         return rows.where(self._condition)
 
+    def sized(self, rows: DataFrame, n_rows: int | None) -> DataFrame:
+        """The rows, about ``n_rows`` of them, in the tasks that will walk through them."""
+        return rows
+
     @abstractmethod
     def with_previous(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         """Add, under new names, columns of the vehicle's previous row; nulls on its first."""
@@ -60,6 +64,9 @@ class _WholeVehicle(Walk):
         super().__init__(condition)
         self._vehicle = Window.partitionBy("vid").orderBy("time_s", *TIE_BREAK)
 
+    def sized(self, rows: DataFrame, n_rows: int | None) -> DataFrame:
+        return spread(rows, ["vid"], NONE_HOT, n_rows) if exceeds_one_task(n_rows) else rows
+
     def with_previous(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         return rows.withColumns(
             {name: F.lag(source).over(self._vehicle) for name, source in columns.items()}

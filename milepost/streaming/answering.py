@@ -121,6 +121,7 @@ def _start_billing(
                 accounts=opening,
                 hot=batch.hot,
                 money_only=money_only,
+                n_rows=batch.n_rows,
             )
             quoted = ("vid", "time_s", "seg", "toll") if money_only else tolls.PRICED_REPORT
             kept = (*quoted, "charge", *billing.RUNNING_COLUMNS)
@@ -187,6 +188,7 @@ def start_answers(
                 zones=batch.zones,
                 accounts=opening,
                 hot=batch.hot,
+                n_rows=batch.n_rows,
             ) as answered,
         ):
             send(answered.answers, batch)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from milepost import Rules, schema
 from milepost.jobs.answering import answer
-from milepost.operators import history, joins, quality, segments, skew, tolls
+from milepost.operators import billing, history, joins, quality, segments, skew, tolls
 from milepost.sources import tables
 from milepost.streaming import answering, replay, upkeep, windows
 from milepost.streaming.inbox import RecordInbox
@@ -298,3 +298,21 @@ def test_a_sized_price_join_sorts_nothing_and_changes_no_price(spark, rough_dir,
     sized.explain()
     assert not re.search("Sort|Broadcast", capsys.readouterr().out)
     assert values(sized) == values(tolls.price_positions(positions, prices, rules))
+
+
+def test_live_billing_sorts_a_larger_batch_in_more_tasks(spark, inbox, outlet, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 40)
+    inbox.deliver(frame(spark, [*queue(200, 30, 1), *queue(200, 90, 2, speed=70)]))
+    inbox.close()
+    finish(answering.start_notifications(inbox.stream(), outlet, Rules(nov_limit=199)))
+    notified = spark.read.parquet(outlet.output_path)
+    assert len(notified.inputFiles()) == 10
+    assert values(notified.groupBy("toll", "balance").count()) == [(0, 2, 200), (2, 0, 200)]
+
+
+@pytest.mark.parametrize("hot", [skew.NONE_HOT, skew.HotKeys([CLONED_VID], [(0, 0, 1)])])
+def test_sizing_the_billing_changes_no_line(spark, rough_dir, hot):
+    records = tables.car_reports(spark, rough_dir)
+    accounts = tables.vehicle_accounts(spark, rough_dir)
+    sized = billing.ledger(records, accounts=accounts, hot=hot, n_rows=5 * skew.ROWS_PER_TASK)
+    assert values(sized) == values(billing.ledger(records, accounts=accounts, hot=hot))
