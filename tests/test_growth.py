@@ -316,3 +316,16 @@ def test_sizing_the_billing_changes_no_line(spark, rough_dir, hot):
     accounts = tables.vehicle_accounts(spark, rough_dir)
     sized = billing.ledger(records, accounts=accounts, hot=hot, n_rows=5 * skew.ROWS_PER_TASK)
     assert values(sized) == values(billing.ledger(records, accounts=accounts, hot=hot))
+
+
+def test_live_velocities_keep_no_state_for_each_segment(spark, inbox, outlet, monkeypatch):
+    monkeypatch.setattr("milepost.streaming.bundles.ROWS_AT_ONCE", 2000)
+    speeds = [(1, 10), (1, 20), (2, 60)]
+    rows = [position(vid, 7, 5, speed, xway=xway) for xway in range(2000) for vid, speed in speeds]
+    inbox.deliver(frame(spark, rows))
+    inbox.close()
+    velocities = windows.latest_average_velocity(windows.live_positions(inbox.stream()))
+    assert state_writes(outlet.append(velocities)) < 1500
+    assert values(spark.read.parquet(outlet.output_path), "window_end", "xway", "lav") == [
+        (end, xway, 37.5) for end in range(60, 301, 60) for xway in range(2000)
+    ]
